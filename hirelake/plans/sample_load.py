@@ -1,0 +1,43 @@
+"""From source to summary in one call: sample the postings, analyse their text, load them."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.enrichment.analysis import BUILT_IN, Analysers, analyse, as_replies
+from hirelake.operators.conform import as_feed
+from hirelake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE, draw_sample
+from hirelake.plans.load import LoadReport, load
+from hirelake.runtime import materialize
+from hirelake.sources.store import TableStore
+from hirelake.sources.tables import read_source
+
+
+@dataclass(frozen=True)
+class SampleLoad:
+    """The drawn postings with their analyses, the store they went to, and the load's report."""
+
+    sample: DataFrame
+    store: TableStore
+    report: LoadReport
+
+
+def load_sample(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    size: int = DEFAULT_SIZE,
+    seed: int = DEFAULT_SEED,
+    analysers: Analysers = BUILT_IN,
+) -> SampleLoad:
+    """Load ``size`` postings of a Parquet path or catalog table, or all if it has fewer.
+
+    Only the sample is analysed, and only once, which matters when the analysers call a paid
+    service. The warehouse at ``target`` is created if there is none.
+    """
+    postings = as_feed(read_source(spark, source))
+    sample = draw_sample(postings, size, seed, or_fewer=True)
+    analysed = materialize(analyse(sample, "job_description", analysers))
+    store = TableStore(spark, target)
+    report = load(store.latest(), sample, as_replies(analysed, "job_description"))
+    return SampleLoad(analysed, store, report)
