@@ -41,6 +41,11 @@ def json_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
+def _is_unstated(member: Column) -> Column:
+    """Whether a member is absent or a JSON null."""
+    return member.isNull() | F.is_variant_null(member)
+
+
 def _json_score(member: Column) -> Column:
     is_number = F.schema_of_variant(member).rlike("^(DECIMAL|BIGINT|DOUBLE)")
     return F.when(is_number, member.try_cast(schemas.SCORE))
@@ -62,10 +67,8 @@ def parse_key_phrases(payload: Column | str) -> Column:
 
     def convert(element: Column) -> Column:
         source = element["source"]
-        source_field = F.when(source.isNull(), DEFAULT_SOURCE_FIELD).otherwise(json_string(source))
-        return F.struct(
-            json_string(element["phrase"]).alias("phrase"), source_field.alias("source_field")
-        )
+        field = F.when(_is_unstated(source), DEFAULT_SOURCE_FIELD).otherwise(json_string(source))
+        return F.struct(json_string(element["phrase"]).alias("phrase"), field.alias("source_field"))
 
     def fits(element: Column) -> Column:
         return (F.length(element["phrase"]) <= schemas.NAME_LENGTH) & (
@@ -83,7 +86,7 @@ def parse_entities(payload: Column | str) -> Column:
         return using(
             _json_score(stated),
             lambda confidence: F.when(
-                stated.isNull() | confidence.isNotNull(),
+                _is_unstated(stated) | confidence.isNotNull(),
                 F.struct(
                     json_string(element["entity"]).alias("entity_name"),
                     json_string(element["type"]).alias("entity_type"),
