@@ -1,6 +1,7 @@
 """Key phrases as the runs of words between stop words and punctuation (Rose et al., 2010)."""
 
 from collections.abc import Collection
+from string import ascii_letters
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from hirelake.functions.text import LETTERS_AND_DIGITS
 PHRASES_PER_TEXT = 10
 
 BASIC_STOP_WORDS = tuple(
-    "a after an and are around as at for has in is of on or our the to we will with you your".split()
+    """a after an and are around as at for has in is of on or our the to we will with you
+    your""".split()
 )
 ENGLISH_STOP_WORDS = BASIC_STOP_WORDS + tuple(
     """about all also any be been but by can do each from have if into it its may more most must
@@ -20,7 +22,8 @@ ENGLISH_STOP_WORDS = BASIC_STOP_WORDS + tuple(
 )
 
 _WORD_CHARACTER = f"[{LETTERS_AND_DIGITS}]"
-_PUNCTUATION = f"[^a-z {LETTERS_AND_DIGITS}](?<!{_WORD_CHARACTER}-(?={_WORD_CHARACTER}))"
+_INNER_HYPHEN = f"{_WORD_CHARACTER}-(?={_WORD_CHARACTER})"
+_PUNCTUATION = f"[^{ascii_letters} ](?<!{_WORD_CHARACTER})(?<!{_INNER_HYPHEN})"
 
 
 def key_phrases(

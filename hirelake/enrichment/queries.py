@@ -12,7 +12,7 @@ from hirelake.enrichment.analysis import BUILT_IN, Analysers, analyse, entity_ro
 from hirelake.operators.ordering import first_rows
 from hirelake.operators.replies import distinct_replies, parse_payloads
 from hirelake.runtime import log_reports, materialize, output_folder, spread
-from hirelake.sources.store import Replace, TableStore
+from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table
 from hirelake.warehouse import Warehouse
 
@@ -105,7 +105,7 @@ def enrich_postings(
         "preview": summaries.preview(analysed),
     }
     store = TableStore(spark, output_folder(spark, "enrichment", target))
-    saved = store.latest().commit({name: Replace(rows) for name, rows in (outputs | reports).items()})
+    saved = store.latest().commit(outputs | reports)
     log_reports(log, {name: saved.read(name) for name in reports})
     return analysed.select(
         "ingest_seq",

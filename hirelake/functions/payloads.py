@@ -20,6 +20,8 @@ ENTITY_MEMBERS = {"entity_name": "entity", "entity_type": "type", "confidence":
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+ElementRule = Callable[[Column], Column]
+
 
 def parse_whole_json(text: Column | str, value_type: str) -> Column:
     """Parse a text that is exactly one standard JSON value of the given type, else give null.
@@ -38,69 +40,83 @@ def parse_whole_json(text: Column | str, value_type: str) -> Column:
 
 def json_string(member: Column) -> Column:
     """The text of a variant that is a JSON string; null for any other kind of value."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
-
-
-def _is_unstated(member: Column) -> Column:
-    """Whether a member is absent or a JSON null."""
-    return member.isNull() | F.is_variant_null(member)
+    return F.when(_kind(member) == "STRING", member.cast("string"))
 
 
-def _json_score(member: Column) -> Column:
-    is_number = F.schema_of_variant(member).rlike("^(DECIMAL|BIGINT|DOUBLE)")
-    return F.when(is_number, member.try_cast(schemas.SCORE))
+def _kind(member: Column) -> Column:
+    """The type of a variant; ``VOID`` for a JSON null and for an absent member."""
+    return F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
 
 
 def _parse_objects(
-    payload: Column | str, members: dict[str, str], convert: Callable[[Column], Column]
+    payload: Column | str,
+    members: dict[str, str],
+    is_well_typed: ElementRule,
+    fits: ElementRule,
+    convert: ElementRule,
 ) -> Column:
-    fields = ",".join(f"`{member}`:variant" for member in members.values())
-    return F.transform(parse_whole_json(payload, f"array<struct<{fields}>>"), convert)
+    """Convert all objects of a payload, if all of them pass both rules.
 
+    Reading members as text hides whether they were strings, so ``is_well_typed`` sees a second
+    reading as variants. That is twice as fast as casting every value out of its variant.
+    """
 
-def _all_or_nothing(elements: Column, fits: Callable[[Column], Column]) -> Column:
-    return using(elements, lambda array: F.when(F.forall(array, fits), array))
+    def array_of(member_type: str) -> str:
+        fields = ",".join(f"`{member}`:{member_type}" for member in members.values())
+        return f"array<struct<{fields}>>"
+
+    converted = using(
+        parse_whole_json(payload, array_of("string")),
+        lambda objects: F.when(F.forall(objects, fits), F.transform(objects, convert)),
+    )
+    return F.when(F.forall(F.from_json(payload, array_of("variant")), is_well_typed), converted)
 
 
 def parse_key_phrases(payload: Column | str) -> Column:
     """A sound payload as an array of ``(phrase, source_field)``."""
 
-    def convert(element: Column) -> Column:
-        source = element["source"]
-        field = F.when(_is_unstated(source), DEFAULT_SOURCE_FIELD).otherwise(json_string(source))
-        return F.struct(json_string(element["phrase"]).alias("phrase"), field.alias("source_field"))
+    def source_field(element: Column) -> Column:
+        return F.coalesce(element["source"], F.lit(DEFAULT_SOURCE_FIELD)).alias("source_field")
+
+    def is_well_typed(element: Column) -> Column:
+        has_phrase = _kind(element["phrase"]) == "STRING"
+        return has_phrase & _kind(element["source"]).isin("STRING", "VOID")
 
     def fits(element: Column) -> Column:
-        return (F.length(element["phrase"]) <= schemas.NAME_LENGTH) & (
-            F.length(element["source_field"]) <= schemas.NAME_LENGTH
-        )
+        longest = F.greatest(F.length(element["phrase"]), F.length(element["source"]))
+        return longest <= schemas.NAME_LENGTH
 
-    return _all_or_nothing(_parse_objects(payload, PHRASE_MEMBERS, convert), fits)
+    def convert(element: Column) -> Column:
+        return F.struct(element["phrase"].alias("phrase"), source_field(element))
+
+    return _parse_objects(payload, PHRASE_MEMBERS, is_well_typed, fits, convert)
 
 
 def parse_entities(payload: Column | str) -> Column:
     """A sound payload as an array of ``(entity_name, entity_type, confidence)``."""
 
-    def convert(element: Column) -> Column:
-        stated = element["confidence"]
-        return using(
-            _json_score(stated),
-            lambda confidence: F.when(
-                _is_unstated(stated) | confidence.isNotNull(),
-                F.struct(
-                    json_string(element["entity"]).alias("entity_name"),
-                    json_string(element["type"]).alias("entity_type"),
-                    confidence.alias("confidence"),
-                ),
-            ),
-        )
+    def confidence(element: Column) -> Column:
+        return element["confidence"].try_cast(schemas.SCORE)
+
+    def is_well_typed(element: Column) -> Column:
+        is_named = (_kind(element["entity"]) == "STRING") & (_kind(element["type"]) == "STRING")
+        return is_named & (_kind(element["confidence"]) != "STRING")
 
     def fits(element: Column) -> Column:
-        return (F.length(element["entity_name"]) <= schemas.NAME_LENGTH) & (
-            F.length(element["entity_type"]) <= schemas.ENTITY_TYPE_LENGTH
+        return (
+            (F.length(element["entity"]) <= schemas.NAME_LENGTH)
+            & (F.length(element["type"]) <= schemas.ENTITY_TYPE_LENGTH)
+            & (element["confidence"].isNull() | confidence(element).isNotNull())
+        )
+
+    def convert(element: Column) -> Column:
+        return F.struct(
+            element["entity"].alias("entity_name"),
+            element["type"].alias("entity_type"),
+            confidence(element).alias("confidence"),
         )
 
-    return _all_or_nothing(_parse_objects(payload, ENTITY_MEMBERS, convert), fits)
+    return _parse_objects(payload, ENTITY_MEMBERS, is_well_typed, fits, convert)
 
 
 def to_payload(elements: Column | str, members: dict[str, str]) -> Column:

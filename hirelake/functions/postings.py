@@ -20,7 +20,8 @@ UPPER_BOUND_PATTERN = rf"\A[^-]*-([+-]?{_UNSIGNED_DECIMAL})\z"
 def _salary_bound(salary_range: Column | str, pattern: str) -> Column:
     stated = F.substring(salary_range, 1, schemas.POSTING_LENGTHS["salary_range"])
     digits = F.regexp_extract(F.translate(stated, SALARY_NOISE, ""), pattern, 1)
-    return (digits.try_cast(schemas.MONEY) * SALARY_UNIT).try_cast(schemas.MONEY)
+    thousands = F.nullif(digits, F.lit("")).try_cast(schemas.MONEY)
+    return (thousands * SALARY_UNIT).try_cast(schemas.MONEY)
 
 
 def salary_min(salary_range: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Splitting text into words."""
 
+from string import ascii_letters
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from pyspark.sql import functions as F
 LETTERS = r"\p{L}"
 LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
 
+# Java crosses a run of listed ASCII characters several times faster than one of a Unicode class.
+PLAIN_RUN = f"[{ascii_letters} ]*"
+
 
 def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
     """All non-overlapping matches of a pattern, from left to right."""
@@ -18,5 +23,5 @@ def words(text: Column | str, alphabet: str = LETTERS_AND_DIGITS) -> Column:
 
     Separators are blanked first, because lower-casing can turn one letter into a letter and a mark.
     """
-    blanked = F.regexp_replace(text, f"[^a-z {alphabet}]+", " ")
+    blanked = F.regexp_replace(text, f"(?s)({PLAIN_RUN}[{alphabet} ]*).?", "$1 ")
     return F.array_remove(F.split(F.lower(blanked), " "), "")

@@ -29,6 +29,6 @@ def mean_of(total: Column, count: Column) -> Column:
     return F.try_divide(total.cast(schemas.MEAN), count).cast(schemas.MEAN)
 
 
-def last_non_null(value: Column | str, order: Column) -> Column:
-    """Aggregate: the non-null value that comes last in ``order``."""
-    return F.max_by(value, F.when(F.isnotnull(value), order))
+def last_non_null(value: str, order: str) -> Column:
+    """Aggregate: the non-null value of a column that comes last in the column ``order``."""
+    return F.expr(f"max_by({value}, IF({value} IS NULL, NULL, {order}))")

@@ -35,6 +35,10 @@ class ChildTable:
         fixed = (self.id, "job_id", *self.identity)
         return [name for name in schemas.STAR[self.table].names if name not in fixed]
 
+    def stated(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that state a job's list."""
+        return batch.where(f"job_id IS NOT NULL AND {self.list_column} IS NOT NULL")
+
     def pairing_key(self) -> Column:
         """What a stored row and a listed element must share to be paired."""
         schema = schemas.STAR[self.table]
@@ -51,35 +55,49 @@ ENTITIES = ChildTable("job_entity", "entities", ("entity_name", "entity_type"))
 CHILD_TABLES = (SKILL_LINKS, KEY_PHRASES, ENTITIES)
 
 
-def listing_rows(child: ChildTable, batch: DataFrame) -> DataFrame:
-    """The rows of a batch that state a job's list."""
-    return batch.where(f"job_id IS NOT NULL AND {child.list_column} IS NOT NULL")
-
-
-def sync_annotations(
-    child: ChildTable, stored: DataFrame, batch: DataFrame, after_id: int
+def sync_children(
+    child: ChildTable,
+    stored: DataFrame,
+    batch: DataFrame,
+    after_id: int,
+    skills: DimensionMerge | None = None,
 ) -> DataFrame:
-    """The key phrase or entity table afterwards; ``stored_id`` is null on the new rows."""
-    lists = _latest_lists(child, batch)
-    listed = lists.select("job_id", F.posexplode("elements")).select("job_id", "pos", "col.*")
-    return _sync(child, stored, lists, listed, after_id)
+    """A child table after a batch; new rows get ids above ``after_id`` and a null ``stored_id``.
 
+    The skill links also need ``skills``, the batch's merge into the skill dimension.
+    """
+    lists = _latest_lists(child, batch)
+    if child is SKILL_LINKS:
+        listed = skills.look_up(lists)
+    else:
+        listed = lists.selectExpr("job_id", f"posexplode({child.list_column}) AS (position, entry)")
+        listed = listed.select("job_id", "position", "entry.*")
 
-def sync_skill_links(
-    stored: DataFrame, batch: DataFrame, skills: DimensionMerge, after_id: int
-) -> DataFrame:
-    """The link table afterwards; ``stored_id`` is null on the new links."""
-    lists = _latest_lists(SKILL_LINKS, batch)
-    listed = lists.selectExpr("job_id", "posexplode(elements) AS (pos, skill_name)")
-    return _sync(SKILL_LINKS, stored, lists, skills.look_up(listed), after_id)
+    occurrence = F.row_number().over(Window.partitionBy("pairing").orderBy("position"))
+    synced = (
+        with_fresh_ids(listed, "fresh_id", after_id, "job_id", ["position"])
+        .withColumn("pairing", child.pairing_key())
+        .withColumn("occurrence", occurrence)
+        .join(_reusable_rows(child, stored, lists), "pairing", "left")
+        .withColumn("paired", F.expr("get(reusable, occurrence - 1)"))
+        .selectExpr(
+            f"coalesce(paired.{child.id}, fresh_id) AS {child.id}",
+            "job_id",
+            *(f"coalesce(paired.{name}, {name}) AS {name}" for name in child.identity),
+            *child.overwritten,
+            f"paired.{child.id} AS stored_id",
+        )
+    )
+    untouched = stored.join(lists, "job_id", "left_anti").withColumn("stored_id", F.col(child.id))
+    return synced.unionByName(untouched)
 
 
 def _latest_lists(child: ChildTable, batch: DataFrame) -> DataFrame:
     return (
-        listing_rows(child, batch)
+        child.stated(batch)
         .groupBy("job_id")
         .agg(
-            F.max_by(child.list_column, "ingest_seq").alias("elements"),
+            F.max_by(child.list_column, "ingest_seq").alias(child.list_column),
             F.max_by(F.size(child.list_column), "ingest_seq").alias("list_size"),
         )
     )
@@ -101,25 +119,3 @@ def _reusable_rows(child: ChildTable, stored: DataFrame, lists: DataFrame) -> Da
         .groupBy("pairing")
         .agg(F.sort_array(F.collect_list(F.struct(child.id, *child.identity))).alias("reusable"))
     )
-
-
-def _sync(
-    child: ChildTable, stored: DataFrame, lists: DataFrame, listed: DataFrame, after_id: int
-) -> DataFrame:
-    occurrence = F.row_number().over(Window.partitionBy("pairing").orderBy("pos"))
-    synced = (
-        with_fresh_ids(listed, "fresh_id", after_id, "job_id", ["pos"])
-        .withColumn("pairing", child.pairing_key())
-        .withColumn("occurrence", occurrence)
-        .join(_reusable_rows(child, stored, lists), "pairing", "left")
-        .withColumn("paired", F.expr("get(reusable, occurrence - 1)"))
-        .selectExpr(
-            f"coalesce(paired.{child.id}, fresh_id) AS {child.id}",
-            "job_id",
-            *(f"coalesce(paired.{name}, {name}) AS {name}" for name in child.identity),
-            *child.overwritten,
-            f"paired.{child.id} AS stored_id",
-        )
-    )
-    untouched = stored.join(lists, "job_id", "left_anti").withColumn("stored_id", F.col(child.id))
-    return synced.unionByName(untouched)

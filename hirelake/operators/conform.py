@@ -85,7 +85,7 @@ def has_unreadable_value() -> Column:
 
 def fit_to_warehouse(feed: DataFrame) -> DataFrame:
     """Cut text to the warehouse's lengths and take coordinates to six places; NaN becomes null."""
-    cut = {name: F.substring(name, 1, limit) for name, limit in schemas.POSTING_LENGTHS.items()}
+    cut = {name: F.expr(f"left({name}, {size})") for name, size in schemas.POSTING_LENGTHS.items()}
     placed = {name: F.col(name).try_cast(schemas.COORDINATE) for name in COORDINATES}
     return feed.withColumns(cut | placed)
 

@@ -1,9 +1,8 @@
-"""Finding what a deletion removes and what it leaves."""
+"""Finding the rows that a deletion removes, each with its text for the audit log."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake import schemas
 from hirelake.operators.audit import JOB_DELETED, dimension_text, job_text
 from hirelake.operators.dimensions import DIMENSIONS, SKILL, Dimension
 from hirelake.runtime import union_all
@@ -39,22 +38,3 @@ def unused_dimension_rows(warehouse: Warehouse) -> DataFrame:
         )
 
     return union_all(map(unused, DIMENSIONS))
-
-
-def _without(table: DataFrame, column: str, deleted: DataFrame) -> DataFrame:
-    return table.join(deleted.select("record_id"), F.col(column) == F.col("record_id"), "left_anti")
-
-
-def without_jobs(warehouse: Warehouse, deleted: DataFrame) -> dict[str, DataFrame]:
-    """The fact table and its three child tables without the rows of the deleted jobs."""
-    return {table: _without(warehouse[table], "job_id", deleted) for table in schemas.JOB_TABLES}
-
-
-def without_dimension_rows(warehouse: Warehouse, deleted: DataFrame) -> dict[str, DataFrame]:
-    """The six dimensions without the deleted rows."""
-    return {
-        each.table: _without(
-            warehouse[each.table], each.id, deleted.where(F.col("table_name") == each.table)
-        )
-        for each in DIMENSIONS
-    }

@@ -5,9 +5,10 @@ their id and spelling, new names are spelled as first seen and numbered in order
 and an attribute takes its last non-null value.
 """
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from hirelake.functions.calendar import date_attributes
 from hirelake.functions.names import composite_key
 from hirelake.functions.values import last_non_null
 from hirelake.operators.keys import highest_ids
-from hirelake.operators.ordering import number_rows
-from hirelake.runtime import in_parallel
+from hirelake.operators.ordering import number_parts
+from hirelake.runtime import in_parallel, union_all
 from hirelake.warehouse import Warehouse
 
 
@@ -42,41 +43,48 @@ class Dimension:
     def attributes(self) -> list[str]:
         return [name for name in self.columns if name != self.id and name not in self.names]
 
+    @property
+    def posting_columns(self) -> tuple[str, ...]:
+        """The columns of a posting that hold the names."""
+        return self.names
+
     def key(self) -> Column:
-        """The text by which a dimension row or a mention is matched."""
+        """The text by which a dimension row or a mention is matched; null if a name is null."""
         return composite_key(*self.names)
 
-    def posting_key(self) -> Column:
-        """The same text, taken from a posting."""
-        return self.key()
-
     def label(self) -> Column:
         """A dimension row as the audit log prints it."""
         return F.concat_ws(", ", *self.names)
 
     def mentions(self, postings: DataFrame) -> DataFrame:
-        """The names and attributes that postings bring, by ``ingest_seq`` and ``position``."""
-        return postings.selectExpr("ingest_seq", "0 AS position", *self.names, *self.attributes)
+        """A row per mention: the posting, the ``names``, and the mention's ``position`` in it."""
+        return postings.selectExpr("*", "0 AS position")
+
+    def mention_count(self) -> Column:
+        """How many rows of the dimension a complete posting touches."""
+        return F.lit(1)
 
     def derived(self) -> dict[str, Column]:
-        """The attributes that follow from the names, rather than being brought by postings."""
+        """The attributes that postings do not bring; a null one keeps what is stored."""
         return {}
 
 
 class DateDimension(Dimension):
     """Only dates that were seen get a row, and a null date gets none."""
 
+    posting_columns = ("posting_date",)
+
     def key(self) -> Column:
         return F.col("full_date").cast("string")
 
-    def posting_key(self) -> Column:
-        return F.col("posting_date").cast("string")
-
     def label(self) -> Column:
         return self.key()
 
     def mentions(self, postings: DataFrame) -> DataFrame:
-        return postings.selectExpr("ingest_seq", "0 AS position", "posting_date AS full_date")
+        return postings.selectExpr("*", "0 AS position", "posting_date AS full_date")
+
+    def mention_count(self) -> Column:
+        return F.isnotnull("posting_date").cast("int")
 
     def derived(self) -> dict[str, Column]:
         return date_attributes("full_date")
@@ -85,9 +93,16 @@ class DateDimension(Dimension):
 class SkillDimension(Dimension):
     """A posting mentions every element of its ``skills``, and knows no categories."""
 
+    posting_columns = ("skills",)
+
     def mentions(self, postings: DataFrame) -> DataFrame:
-        listed = postings.selectExpr("ingest_seq", "posexplode(skills) AS (position, skill_name)")
-        return listed.withColumn("skill_category", F.lit(None).cast("string"))
+        return postings.selectExpr("*", "posexplode(skills) AS (position, skill_name)")
+
+    def mention_count(self) -> Column:
+        return F.coalesce(F.array_size("skills"), F.lit(0))
+
+    def derived(self) -> dict[str, Column]:
+        return {"skill_category": F.lit(None).cast("string")}
 
 
 COMPANY = Dimension("dim_company", "Company", ("company_name",))
@@ -126,16 +141,15 @@ class DimensionMerge:
             "coalesce(incoming.mentions, 0) AS mentions",
             "IF(incoming IS NULL, 'untouched', 'updated') AS outcome",
         )
-        created = self.touched.where("created_by IS NOT NULL")
-        return kept.unionByName(
-            created.selectExpr(*dimension.columns, "mentions", "'inserted' AS outcome")
-        )
+        return kept.unionByName(self._created("mentions", "'inserted' AS outcome"))
 
     def table(self) -> DataFrame:
         """The dimension afterwards."""
+        if not self.dimension.attributes:
+            return self.stored.unionByName(self._created())
         return self.outcomes().drop("mentions", "outcome")
 
-    def with_attributes(self, given: DataFrame) -> "DimensionMerge":
+    def with_attributes(self, given: DataFrame) -> DimensionMerge:
         """This merge with its incoming attributes taken from a table of names and attributes."""
         attributes = self.dimension.attributes
         per_name = given.groupBy(self.dimension.key().alias("match_key")).agg(
@@ -144,71 +158,86 @@ class DimensionMerge:
         touched = self.touched.drop(*attributes).join(per_name, "match_key", "left")
         return DimensionMerge(self.dimension, self.stored, touched)
 
-    def look_up(self, frame: DataFrame, *extras: Column) -> DataFrame:
-        """Add the id, and any expressions over ``touched``, to rows that mention the dimension."""
+    def look_up(self, postings: DataFrame, *extras: Column | str) -> DataFrame:
+        """The mentions in postings with their id, and with any expressions over ``touched``."""
         dimension = self.dimension
         found = self.touched.select("match_key", dimension.id, *extras)
-        keyed = frame.withColumn("match_key", dimension.posting_key())
+        keyed = dimension.mentions(postings).withColumn("match_key", dimension.key())
         return keyed.join(found, "match_key", "left").drop("match_key")
 
+    def _created(self, *extras: str) -> DataFrame:
+        created = self.touched.where("created_by IS NOT NULL")
+        return created.selectExpr(*self.dimension.columns, *extras)
 
-def merge_dimension(
-    dimension: Dimension, stored: DataFrame, mentions: DataFrame, after_id: int
-) -> DimensionMerge:
-    """Match mentions to stored rows, the lowest id winning, and number the rest after ``after_id``.
 
-    Mentions are folded to one row per name in each task before anything is shuffled, so a name
-    that a third of all postings share costs no more than any other.
-    """
-    derived = dimension.derived()
-    brought = [name for name in dimension.attributes if name not in derived]
-    arrival, spelling = F.struct("ingest_seq", "position"), F.struct(*dimension.names)
-    match_key = dimension.key().alias("match_key")
-    folded = (
-        mentions.dropna(subset=list(dimension.names))
-        .groupBy(match_key)
-        .agg(
-            F.min(arrival).alias("first_arrival"),
-            F.min_by(spelling, arrival).alias("first_spelling"),
-            F.count("*").alias("mentions"),
-            *(last_non_null(name, arrival).alias(name) for name in brought),
-        )
-    )
-    known = stored.groupBy(match_key).agg(
-        F.min(dimension.id).alias("stored_id"), F.min_by(spelling, dimension.id).alias("spelling")
-    )
-    matched = folded.join(known, "match_key", "left").selectExpr(
-        "match_key",
-        "stored_id",
-        "IF(stored_id IS NULL, first_arrival, NULL) AS created_by",
-        *(f"coalesce(spelling, first_spelling).{name} AS {name}" for name in dimension.names),
-        *brought,
-        "mentions",
-    )
-    new_names_first = [F.asc_nulls_first("stored_id"), "created_by"]
-    touched = (
-        number_rows(matched, new_names_first, "next_id", after_id)
-        .withColumns({dimension.id: F.coalesce("stored_id", "next_id"), **derived})
-        .drop("stored_id", "next_id")
-    )
-    return DimensionMerge(dimension, stored, touched)
+Merges = Mapping[Dimension, DimensionMerge]
 
 
 def merge_dimensions(
     warehouse: Warehouse,
     postings: DataFrame,
-    dimensions: Iterable[Dimension],
-    after_ids: Mapping[str, int] | None = None,
-) -> dict[Dimension, DimensionMerge]:
-    """Merge conformed postings into several dimensions side by side.
+    dimensions: Sequence[Dimension],
+    in_scope: Warehouse | None = None,
+) -> Merges:
+    """Merge conformed postings into several dimensions, all in the same few Spark stages.
 
-    New ids continue after ``after_ids``, by default the largest id of each table.
+    New ids continue after the largest id of each table. ``in_scope`` may narrow the stored rows
+    that take part, as long as it keeps all that the postings mention.
     """
-    dimensions = list(dimensions)
-    after_ids = after_ids or highest_ids(warehouse, (each.table for each in dimensions))
+    in_scope, tables = in_scope or warehouse, [dimension.table for dimension in dimensions]
+
+    def number_new_names() -> dict[str, DataFrame]:
+        names = _mentioned_names(in_scope, postings, dimensions)
+        new_ones_first = [F.asc_nulls_first("stored_id"), "created_by"]
+        return number_parts(names, "dimension", tables, new_ones_first, "turn")
+
+    numbered, highest = in_parallel(
+        warehouse.spark, [number_new_names, lambda: highest_ids(warehouse, tables)]
+    )
 
     def merge(dimension: Dimension) -> DimensionMerge:
-        stored, mentions = warehouse[dimension.table], dimension.mentions(postings)
-        return merge_dimension(dimension, stored, mentions, after_ids[dimension.table])
+        resolved = F.expr(f"coalesce(stored_id, {highest[dimension.table]} + turn)")
+        added = {dimension.id: resolved, **dimension.derived()}
+        touched = numbered[dimension.table].withColumns(added)
+        return DimensionMerge(dimension, in_scope[dimension.table], touched)
+
+    return {dimension: merge(dimension) for dimension in dimensions}
+
+
+def _mentioned_names(
+    warehouse: Warehouse, postings: DataFrame, dimensions: Sequence[Dimension]
+) -> DataFrame:
+    """One row per ``dimension`` and name in the postings, with its ``stored_id`` if it has one.
 
-    return in_parallel(warehouse.spark, {each: partial(merge, each) for each in dimensions})
+    Stored rows and mentions are grouped together rather than joined. Each task folds its own to one
+    row per name first, so a name that a third of all postings share costs no more than any other.
+    A name belongs to its lowest stored id or, failing that, to its earliest mention.
+    """
+    names, brought, sightings = [], [], []
+    for dimension in dimensions:
+        derived = dimension.derived()
+        attributes = [name for name in dimension.attributes if name not in derived]
+        keyed = [dimension.key().alias("match_key"), F.lit(dimension.table).alias("dimension")]
+        stored = warehouse[dimension.table].withColumnRenamed(dimension.id, "stored_id")
+        mentions = dimension.mentions(postings)
+        sightings += [
+            stored.select(*keyed, *dimension.names, "stored_id"),
+            mentions.select(*keyed, *dimension.names, *attributes, "ingest_seq", "position"),
+        ]
+        names += dimension.names
+        brought += attributes
+
+    precedence = F.struct(F.isnull("stored_id"), "stored_id", "ingest_seq", "position", *names)
+    return (
+        union_all(sightings, fill_missing=True)
+        .groupBy("match_key", "dimension")
+        .agg(
+            F.min(precedence).alias("owner"),
+            F.expr("count(ingest_seq, match_key) AS mentions"),
+            *(last_non_null(name, "ingest_seq").alias(name) for name in brought),
+        )
+        .where("mentions > 0")
+        .selectExpr("match_key", "dimension", "mentions", "owner.*", *brought)
+        .withColumn("created_by", F.when(F.isnull("stored_id"), F.struct("ingest_seq", "position")))
+        .drop("ingest_seq", "position")
+    )

@@ -1,7 +1,5 @@
 """Turning postings into fact rows and merging them into the fact table."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +7,16 @@ from hirelake import schemas
 from hirelake.functions.postings import plain_benefits, salary_max, salary_min
 from hirelake.functions.sentiment import sentiment_class
 from hirelake.functions.values import last_non_null
-from hirelake.operators.dimensions import FACT_DIMENSIONS, Dimension, DimensionMerge
+from hirelake.operators.dimensions import FACT_DIMENSIONS, Merges
 
 FACT_COLUMNS = schemas.STAR["fact_job"].names
 FOREIGN_KEYS = [dimension.id for dimension in FACT_DIMENSIONS]
 ATTRIBUTES = [name for name in FACT_COLUMNS if name not in ("job_id", *FOREIGN_KEYS)]
 
-Merges = Mapping[Dimension, DimensionMerge]
-
 
 def _with_foreign_keys(postings: DataFrame, merges: Merges) -> DataFrame:
     for dimension in FACT_DIMENSIONS:
-        postings = merges[dimension].look_up(postings)
+        postings = merges[dimension].look_up(postings).drop("position")
     return postings
 
 
@@ -50,16 +46,15 @@ def merge_jobs(stored: DataFrame, postings: DataFrame, merges: Merges) -> DataFr
     its last non-null value and otherwise stays as stored. The ids are looked up on the narrow
     columns alone, so the long texts are shuffled once however large a dimension is.
     """
-    arrival = F.col("ingest_seq")
     foreign_keys = (
         _with_foreign_keys(postings, merges)
         .groupBy("job_id")
-        .agg(*(F.max_by(name, arrival).alias(name) for name in FOREIGN_KEYS))
+        .agg(*(F.expr(f"max_by({name}, ingest_seq) AS {name}") for name in FOREIGN_KEYS))
     )
     attributes = (
         _with_attributes(postings)
         .groupBy("job_id")
-        .agg(*(last_non_null(name, arrival).alias(name) for name in ATTRIBUTES))
+        .agg(*(last_non_null(name, "ingest_seq").alias(name) for name in ATTRIBUTES))
     )
     incoming = attributes.join(foreign_keys, "job_id").alias("new")
     both = stored.alias("old").join(incoming, F.expr("old.job_id = new.job_id"), "full")

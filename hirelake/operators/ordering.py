@@ -5,37 +5,54 @@ one summary row per range is collected, to tell the later ranges where they star
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.values import last_non_null, long_array
-from hirelake.runtime import materialize, shuffle_width
+from hirelake.runtime import scratch_path, shuffle_width, write_table
 
 BLOCK = "_block"
 MIN_BLOCK_ROWS = 5_000
 
-# monotonically_increasing_id keeps the task number above this many bits of row number.
-_ROW_BITS = 33
+
+def number_parts(
+    frame: DataFrame, part: str, parts: Sequence[str], order: Sequence[Column | str], name: str
+) -> dict[str, DataFrame]:
+    """Split a frame by its ``part`` column, and number each part from 1 in an order without ties.
+
+    ``parts`` are the values of that column, which must be plain words. The parts are materialised,
+    so the numbers never change and Spark knows the size of each.
+    """
+    spark, path = frame.sparkSession, scratch_path(frame.sparkSession)
+    ranges = frame.repartitionByRange(part, *order).sortWithinPartitions(part, *order)
+    positions = {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = write_table(ranges.withColumns(positions), path, [part])
+    runs = sorted(placed.groupBy(part, "_task").agg(F.min("_place"), F.count("*")).collect())
+    unplaced = placed.drop(part)
+
+    def numbered(value: str) -> DataFrame:
+        shifts, last = {}, 0
+        for _, task, first_place, size in (run for run in runs if run[part] == value):
+            shifts[task] = last + 1 - first_place
+            last += size
+        by_task = long_array([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
+        folder = f"{path}/{part}={value}"
+        rows = spark.read.schema(unplaced.schema).parquet(folder) if shifts else unplaced.limit(0)
+        return rows.withColumn(name, F.col("_place") + F.get(by_task, "_task")).drop(*positions)
+
+    return {value: numbered(value) for value in parts}
 
 
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
-    """Add consecutive numbers from ``after + 1`` in an order that has no ties.
-
-    The result is materialised, so the numbers never change and using it twice costs nothing more.
-    """
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()))
-    task = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(task).count().collect())
-    in_task_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_numbers = long_array(list(accumulate(in_task_order, initial=after + 1)))
-    row = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return placed.withColumn(name, F.get(first_numbers, task) + row).drop("_place")
+    """Add consecutive numbers from ``after + 1`` in an order without ties, and materialise them."""
+    whole = frame.withColumn("only_part", F.lit("whole"))
+    numbered = number_parts(whole, "only_part", ["whole"], order, name)["whole"]
+    return numbered.withColumn(name, F.col(name) + after)
 
 
 def first_rows(
@@ -60,9 +77,8 @@ def first_rows_per_group(
     return frame.withColumn(name, rank).where(F.col(name) <= limit)
 
 
-@dataclass(frozen=True)
-class RunningTotal:
-    """``rows`` carry the total before each of them and their `BLOCK`; ``total`` covers them all."""
+class RunningTotal(NamedTuple):
+    """``rows`` carry their `BLOCK` and the total before each; ``total`` covers them all."""
 
     rows: DataFrame
     total: int
@@ -115,7 +131,7 @@ def carry_forward(
     known = initial.select(key, F.col(value).alias("_initial"), F.lit(True).alias("_known"))
     carried = (
         rows.groupBy(BLOCK, key)
-        .agg(last_non_null(value, F.col(order)).alias("_last"))
+        .agg(last_non_null(value, order).alias("_last"))
         .join(known, key, "left")
         .select(
             BLOCK,

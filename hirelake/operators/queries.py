@@ -6,14 +6,20 @@ default a new path in the shared folder, and returns an account of what happened
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.postings import storable_skill_list
-from hirelake.operators import children
-from hirelake.operators.audit import LOADER, Signature, last_log_id, log_postings, search_log
+from hirelake.operators.audit import LOADER, PostingLog, Signature, search_log
+from hirelake.operators.children import (
+    ENTITIES,
+    KEY_PHRASES,
+    SKILL_LINKS,
+    ChildTable,
+    sync_children,
+)
 from hirelake.operators.conform import conform
 from hirelake.operators.dimensions import (
     COMPANY,
@@ -24,9 +30,10 @@ from hirelake.operators.dimensions import (
     ROLE,
     SKILL,
     Dimension,
+    Merges,
     merge_dimensions,
 )
-from hirelake.operators.facts import FOREIGN_KEYS, Merges, fact_rows, merge_jobs
+from hirelake.operators.facts import FOREIGN_KEYS, fact_rows, merge_jobs
 from hirelake.operators.integrity import check_keys
 from hirelake.operators.keys import highest_ids
 from hirelake.operators.replies import distinct_replies, parse_payloads
@@ -37,8 +44,8 @@ from hirelake.operators.validation import (
     count_verdicts,
     rejected_postings,
 )
-from hirelake.runtime import materialize, output_folder, union_all, write_table
-from hirelake.sources.store import Replace, Snapshot, TableStore
+from hirelake.runtime import in_parallel, materialize, output_folder, union_all, write_table
+from hirelake.sources.store import Snapshot, TableStore
 from hirelake.sources.tables import read_table
 from hirelake.warehouse import Warehouse
 
@@ -61,7 +68,7 @@ def _target(spark: SparkSession, target: str | None) -> Snapshot:
 
 def _save(spark: SparkSession, target: str | None, merges: Merges, **tables: DataFrame) -> Snapshot:
     tables |= {dimension.table: merge.table() for dimension, merge in merges.items()}
-    return _target(spark, target).commit({name: Replace(rows) for name, rows in tables.items()})
+    return _target(spark, target).commit(tables)
 
 
 def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +104,7 @@ def _upsert(
     spark: SparkSession,
     data_dir: str,
     postings: DataFrame,
-    dimensions: Iterable[Dimension],
+    dimensions: Sequence[Dimension],
     target: str | None,
 ) -> Merges:
     merges = merge_dimensions(Warehouse.in_folder(spark, data_dir), postings, dimensions)
@@ -189,25 +196,24 @@ def upsert_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -
 def sync_job_skills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make each job's links equal its latest skill list; ``stored_id`` is null on new links."""
     warehouse = Warehouse.in_folder(spark, data_dir)
-    lists = children.listing_rows(children.SKILL_LINKS, _skill_lists(spark, data_dir))
+    lists = SKILL_LINKS.stated(_skill_lists(spark, data_dir))
     after_ids = highest_ids(warehouse, ["dim_skill", "job_skill"])
     merges = merge_dimensions(warehouse, lists, [SKILL], after_ids)
-    links = materialize(
-        children.sync_skill_links(warehouse.job_skill, lists, merges[SKILL], after_ids["job_skill"])
-    )
+    stored, after_id = warehouse.job_skill, after_ids["job_skill"]
+    links = materialize(sync_children(SKILL_LINKS, stored, lists, after_id, merges[SKILL]))
     _save(spark, target, merges, job_skill=links.drop("stored_id"))
     return links
 
 
 def _sync_annotations(
-    spark: SparkSession, data_dir: str, child: children.ChildTable, target: str | None
+    spark: SparkSession, data_dir: str, child: ChildTable, target: str | None
 ) -> DataFrame:
     warehouse, kind = Warehouse.in_folder(spark, data_dir), child.list_column
     replies = read_table(spark, data_dir, "text_analyses")
     replies = distinct_replies(replies.select("ingest_seq", "job_id", f"{kind}_json"))
     parsed = materialize(parse_payloads(replies, kind).drop(f"{kind}_json"))
     after_id = highest_ids(warehouse, [child.table])[child.table]
-    rows = materialize(children.sync_annotations(child, warehouse[child.table], parsed, after_id))
+    rows = materialize(sync_children(child, warehouse[child.table], parsed, after_id))
     _save(spark, target, {}, **{child.table: rows.drop("stored_id")})
     return rows
 
@@ -216,29 +222,35 @@ def sync_job_key_phrases(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Make each job's key phrases equal its latest sound analysis."""
-    return _sync_annotations(spark, data_dir, children.KEY_PHRASES, target)
+    return _sync_annotations(spark, data_dir, KEY_PHRASES, target)
 
 
 def sync_job_entities(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make each job's entities equal its latest sound analysis."""
-    return _sync_annotations(spark, data_dir, children.ENTITIES, target)
+    return _sync_annotations(spark, data_dir, ENTITIES, target)
 
 
 def _write_log(
     spark: SparkSession,
     data_dir: str,
     postings: DataFrame,
-    dimensions: Iterable[Dimension],
+    dimensions: Sequence[Dimension],
     with_jobs: bool,
     signature: Signature,
     target: str | None,
 ) -> DataFrame:
     """Append the entries to the log at ``target``, and return that log."""
-    warehouse, snapshot = Warehouse.in_folder(spark, data_dir), _target(spark, target)
-    merges = merge_dimensions(warehouse, postings, dimensions) if dimensions else {}
+    warehouse, draft = Warehouse.in_folder(spark, data_dir), _target(spark, target).draft()
     stored_jobs = warehouse.fact_job if with_jobs else None
-    entries = log_postings(postings, merges, stored_jobs, last_log_id(snapshot), signature)
-    return snapshot.commit(entries.changes(), **entries.marks()).read("audit_log")
+    merges, entries = in_parallel(
+        spark,
+        [
+            lambda: merge_dimensions(warehouse, postings, dimensions) if dimensions else {},
+            lambda: PostingLog(postings, dimensions, stored_jobs, signature),
+        ],
+    )
+    entries.append_to(draft, merges)
+    return draft.publish().read("audit_log")
 
 
 def audit_jobs(

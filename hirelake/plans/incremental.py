@@ -7,16 +7,16 @@ from the store itself what is left to do, and neither loses nor repeats a postin
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.calendar import month_start
 from hirelake.operators.audit import LOADER, Signature
 from hirelake.operators.validation import check_postings
-from hirelake.plans.load import prepare_load
+from hirelake.plans.load import merge_batch
 from hirelake.runtime import materialize, scratch_space
-from hirelake.sources.store import Append, Snapshot, TableStore
+from hirelake.sources.store import Draft, Snapshot, TableStore
 from hirelake.warehouse import Warehouse
 
 PROGRESS = "load_progress"
@@ -45,24 +45,21 @@ def load_new_months(
     """
     snapshot, finished = store.latest(), []
     pending = pending_postings(snapshot, postings)
+    if pending.isEmpty():
+        return finished
+    jobs = Warehouse.at(snapshot).fact_job.count()
     with scratch_space(store.spark):
         checked = check_postings(pending).withColumn("batch_month", _arrival_month())
         staged = materialize(checked, partition_by=["batch_month"])
-        for (month,) in sorted(staged.select("batch_month").distinct().collect()):
-            batch = staged.where(F.col("batch_month") == month)
-            progress = Append(_progress_row(month, batch, Warehouse.at(snapshot).fact_job))
-            prepared = prepare_load(
-                snapshot,
-                batch,
-                signature,
-                analysed=False,
-                small_batch=True,
-                also={PROGRESS: progress},
-            )
-            if should_stop(month):
+        for batch in _batches(staged):
+            draft = snapshot.draft()
+            rows = staged.where(F.col("batch_month") == batch.batch_month)
+            merge_batch(draft, rows, signature, analysed=False)
+            jobs = _record_progress(draft, batch, jobs)
+            if should_stop(batch.batch_month):
                 break
-            snapshot = prepared.publish()
-            finished.append(month)
+            snapshot = draft.publish()
+            finished.append(batch.batch_month)
     return finished
 
 
@@ -91,23 +88,27 @@ def _arrival_month() -> Column:
     return month_start(F.col("received_at"))
 
 
-def _progress_row(month: date, batch: DataFrame, stored_jobs: DataFrame) -> DataFrame:
-    accepted_jobs = batch.where("accepted").select("job_id").distinct()
-    new_jobs = accepted_jobs.join(stored_jobs, "job_id", "left_anti")
-    counted = batch.selectExpr(
-        "count(*) AS postings",
-        "count_if(NOT accepted) AS rejected",
-        "max(ingest_seq) AS last_ingest_seq",
-    ).withColumns(
-        {
-            "batch_month": F.lit(month),
-            "inserted": new_jobs.selectExpr("count(*)").scalar(),
-            "jobs_before": stored_jobs.selectExpr("count(*)").scalar(),
-        }
+def _batches(staged: DataFrame) -> list[Row]:
+    """One row per month, oldest first."""
+    months = staged.groupBy("batch_month").agg(
+        F.count("*").alias("postings"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+        F.max("ingest_seq").alias("last_ingest_seq"),
     )
-    return counted.withColumns(
-        {
-            "updated": F.expr("postings - rejected - inserted"),
-            "jobs_after": F.expr("jobs_before + inserted"),
-        }
-    ).selectExpr(*PROGRESS_SCHEMA.names)
+    return sorted(months.collect())
+
+
+def _record_progress(draft: Draft, batch: Row, jobs_before: int) -> int:
+    """Add a merged batch's progress row to its draft, and return the number of jobs after it."""
+    jobs_after = draft.read("fact_job").count()
+    inserted = jobs_after - jobs_before
+    progress = batch.asDict() | {
+        "inserted": inserted,
+        "updated": batch.postings - batch.rejected - inserted,
+        "jobs_after": jobs_after,
+    }
+    row = draft.spark.range(1, numPartitions=1).withColumns(
+        {name: F.lit(value) for name, value in progress.items()}
+    )
+    draft.append(PROGRESS, row.to(PROGRESS_SCHEMA))
+    return jobs_after

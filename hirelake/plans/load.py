@@ -1,7 +1,7 @@
 """The load: one batch of postings merged into a stored warehouse, all or nothing.
 
-The batch is checked and parsed once, into a scratch table. The six dimensions are resolved from it
-side by side, and then the dimensions, the fact table, the child tables, the audit log and the
+The batch is checked and parsed once, into a scratch table, and its names are resolved against the
+six dimensions. Then the dimensions, the fact table, the child tables, the audit log and the
 quarantine are written side by side and published as one new version.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.sentiment import ScoreMode
-from hirelake.operators import children
-from hirelake.operators.audit import LOADER, Signature, last_log_id, log_postings
+from hirelake.operators.audit import LOADER, PostingLog, Signature
+from hirelake.operators.children import CHILD_TABLES, SKILL_LINKS, ChildTable, sync_children
 from hirelake.operators.dimensions import DIMENSIONS, SKILL, Dimension, merge_dimensions
 from hirelake.operators.facts import merge_jobs
 from hirelake.operators.keys import highest_ids
@@ -26,7 +26,7 @@ from hirelake.operators.validation import (
 )
 from hirelake.reports.overview import load_summary
 from hirelake.runtime import in_parallel, materialize, scratch_space
-from hirelake.sources.store import Append, Change, Patch, Replace, Snapshot, TableStore
+from hirelake.sources.store import Draft, Snapshot, TableStore
 from hirelake.sources.tables import table_path
 from hirelake.warehouse import Warehouse
 
@@ -64,78 +64,90 @@ def load(
 
     Pass ``store.latest()`` to add to a warehouse, or ``store.new()`` to insist on a first load.
     """
+    draft = snapshot.draft()
     with scratch_space(snapshot.spark):
         checked = materialize(check_postings(postings, replies, score_mode))
         verdicts = count_verdicts(checked)
-        loaded = prepare_load(snapshot, checked, signature, analysed=replies is not None).publish()
+        merge_batch(draft, checked, signature, analysed=replies is not None)
+    loaded = draft.publish()
     stored = dict(load_summary(Warehouse.at(loaded)).collect())
     return LoadReport(loaded.version, verdicts.accepted, verdicts.rejected, **stored)
 
 
-def prepare_load(
-    snapshot: Snapshot,
-    checked: DataFrame,
-    signature: Signature = LOADER,
-    analysed: bool = True,
-    small_batch: bool = False,
-    also: dict[str, Change] | None = None,
-) -> Snapshot:
-    """Write, but do not yet publish, the version that follows from a materialised, checked batch.
-
-    Unless the batch is ``analysed``, key phrases and entities are left as they are. With
-    ``small_batch``, large tables are only scanned for the rows that the batch touches, and only
-    those are shuffled and written. The changes in ``also`` join the same version.
+def merge_batch(
+    draft: Draft, checked: DataFrame, signature: Signature = LOADER, analysed: bool = True
+) -> None:
+    """Write what a materialised, checked batch changes into a draft version.
+
+    Unless the batch is ``analysed``, key phrases and entities are left as they are. A table that
+    dwarfs the batch is only scanned for the rows that the batch touches, and only those are
+    shuffled and written.
     """
-    warehouse = Warehouse.at(snapshot)
-    postings = accepted_postings(checked)
-    annotations = (children.KEY_PHRASES, children.ENTITIES) if analysed else ()
-    child_tables = (children.SKILL_LINKS, *annotations)
-    after_ids = highest_ids(warehouse, (each.table for each in (*DIMENSIONS, *child_tables)))
-
-    job_scopes = {child.table: children.listing_rows(child, postings) for child in child_tables}
-    job_scopes["fact_job"] = postings
-    scopes = _patch_scopes(snapshot, warehouse, postings, job_scopes) if small_batch else {}
+    warehouse, postings = Warehouse.at(draft), accepted_postings(checked)
+    children = CHILD_TABLES if analysed else (SKILL_LINKS,)
+    scopes = _patch_scopes(draft, postings, children)
     stored = warehouse.replacing(
         **{name: warehouse[name].join(keys, keys.columns, "semi") for name, keys in scopes.items()}
     )
-
-    merges = merge_dimensions(stored, postings, DIMENSIONS, after_ids)
-    tables = {dimension.table: merge.table() for dimension, merge in merges.items()}
-    tables["fact_job"] = merge_jobs(stored.fact_job, postings, merges)
-    tables["job_skill"] = children.sync_skill_links(
-        stored.job_skill, postings, merges[SKILL], after_ids["job_skill"]
+    merges, log, after_ids = in_parallel(
+        draft.spark,
+        [
+            lambda: merge_dimensions(warehouse, postings, DIMENSIONS, in_scope=stored),
+            lambda: PostingLog(postings, DIMENSIONS, stored.fact_job, signature),
+            lambda: highest_ids(warehouse, (child.table for child in children)),
+        ],
     )
-    for child in annotations:
-        tables[child.table] = children.sync_annotations(
-            child, stored[child.table], postings, after_ids[child.table]
-        )
-    log = log_postings(postings, merges, stored.fact_job, last_log_id(snapshot), signature)
 
-    changes = {name: Replace(warehouse[name]) for name in schemas.STAR if name not in snapshot}
-    for name, table in tables.items():
-        rows = table.selectExpr(*schemas.STAR[name].names)
-        changes[name] = Patch(rows, scopes[name]) if name in scopes else Replace(rows)
-    changes[QUARANTINE] = Append(rejected_postings(checked))
-    return snapshot.prepare(changes | log.changes() | (also or {}), **log.marks())
+    def save(table: str, rows: DataFrame) -> None:
+        rows = rows.selectExpr(*schemas.STAR[table].names)
+        if table in scopes:
+            draft.patch(table, rows, scopes[table])
+        else:
+            draft.replace(table, rows)
+
+    def save_dimension(dimension: Dimension) -> None:
+        save(dimension.table, merges[dimension].table())
+
+    def save_children(child: ChildTable) -> None:
+        table = child.table
+        if child in children:
+            rows = sync_children(child, stored[table], postings, after_ids[table], merges[SKILL])
+            save(table, rows)
+        elif table not in draft:
+            save(table, stored[table])
+
+    in_parallel(
+        draft.spark,
+        [
+            lambda: log.append_to(draft, merges),
+            lambda: save("fact_job", merge_jobs(stored.fact_job, postings, merges)),
+            *(partial(save_children, child) for child in CHILD_TABLES),
+            *(partial(save_dimension, dimension) for dimension in DIMENSIONS),
+            lambda: draft.append(QUARANTINE, rejected_postings(checked)),
+        ],
+    )
 
 
 def _patch_scopes(
-    snapshot: Snapshot, warehouse: Warehouse, postings: DataFrame, job_scopes: dict[str, DataFrame]
+    snapshot: Snapshot, postings: DataFrame, children: tuple[ChildTable, ...]
 ) -> dict[str, DataFrame]:
-    """For each table that is large enough to patch, the keys of the rows the batch may change."""
+    """For each table that is better patched, the keys of the rows that the batch may change."""
 
     def mentioned_ids(dimension: Dimension) -> DataFrame:
         names = dimension.mentions(postings).select(dimension.key().alias("mentioned")).distinct()
         is_mentioned = dimension.key() == F.col("mentioned")
-        return warehouse[dimension.table].join(names, is_mentioned, "semi").select(dimension.id)
+        return snapshot.read(dimension.table).join(names, is_mentioned, "semi").select(dimension.id)
 
+    changing = {"fact_job": postings} | {child.table: child.stated(postings) for child in children}
     scopes = {
-        name: rows.select("job_id").distinct()
-        for name, rows in job_scopes.items()
-        if snapshot.prefers_patch(name)
+        table: rows.select("job_id").distinct()
+        for table, rows in changing.items()
+        if snapshot.prefers_patch(table, postings)
     }
     scopes |= {
-        each.table: mentioned_ids(each) for each in DIMENSIONS if snapshot.prefers_patch(each.table)
+        dimension.table: mentioned_ids(dimension)
+        for dimension in DIMENSIONS
+        if snapshot.prefers_patch(dimension.table, postings)
     }
-    writes = {name: partial(materialize, keys) for name, keys in scopes.items()}
-    return in_parallel(snapshot.spark, writes)
+    written = in_parallel(snapshot.spark, (partial(materialize, keys) for keys in scopes.values()))
+    return dict(zip(scopes, written))

@@ -1,44 +1,68 @@
-"""Deleting from a stored warehouse. Each deletion is audited and published whole."""
+"""Upkeep of a stored warehouse. Each job is published whole, and each deletion is audited."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hirelake.operators import deletion
-from hirelake.operators.audit import Signature, last_log_id, log_deletions
-from hirelake.sources.store import Replace, Snapshot
+from hirelake import schemas
+from hirelake.operators.audit import SESSION_USER, Signature, log_deletions
+from hirelake.operators.deletion import jobs_to_delete, unused_dimension_rows
+from hirelake.operators.dimensions import DIMENSIONS
+from hirelake.runtime import in_parallel
+from hirelake.sources.store import Snapshot
 from hirelake.warehouse import Warehouse
 
 
 def remove_jobs(
-    snapshot: Snapshot, job_ids: DataFrame, signature: Signature = Signature()
+    snapshot: Snapshot, job_ids: DataFrame, signature: Signature = SESSION_USER
 ) -> DataFrame:
     """Delete jobs with their skill links, key phrases and entities; return the audit entries.
 
     ``job_ids`` is any frame with a ``job_id`` column. Dimension rows stay.
     """
-    doomed = deletion.jobs_to_delete(Warehouse.at(snapshot), job_ids)
-    return _delete(snapshot, doomed, deletion.without_jobs, signature)
+    doomed = jobs_to_delete(Warehouse.at(snapshot), job_ids)
+    return _delete(snapshot, doomed, dict.fromkeys(schemas.JOB_TABLES, "fact_job"), signature)
 
 
 def remove_unused_dimension_rows(
-    snapshot: Snapshot, signature: Signature = Signature()
+    snapshot: Snapshot, signature: Signature = SESSION_USER
 ) -> DataFrame:
     """Delete the dimension rows that nothing points to; return the audit entries."""
-    doomed = deletion.unused_dimension_rows(Warehouse.at(snapshot))
-    return _delete(snapshot, doomed, deletion.without_dimension_rows, signature)
+    doomed = unused_dimension_rows(Warehouse.at(snapshot))
+    return _delete(snapshot, doomed, {each.table: each.table for each in DIMENSIONS}, signature)
+
+
+def compact(snapshot: Snapshot) -> list[str]:
+    """Rewrite the tables that small batches have left in many pieces; return their names."""
+    draft = snapshot.draft()
+    scattered = [
+        name for name, table in snapshot.tables.items() if table.patches or len(table.folders) > 1
+    ]
+
+    def rewrite(name: str) -> None:
+        partition_by = snapshot.tables[name].partition_by
+        draft.replace(name, snapshot.read(name).hint("rebalance", *partition_by), partition_by)
+
+    if scattered:
+        in_parallel(snapshot.spark, (partial(rewrite, name) for name in scattered))
+        draft.publish()
+    return scattered
 
 
 def _delete(
-    snapshot: Snapshot,
-    doomed: DataFrame,
-    remaining: Callable[[Warehouse, DataFrame], dict[str, DataFrame]],
-    signature: Signature,
+    snapshot: Snapshot, doomed: DataFrame, owners: Mapping[str, str], signature: Signature
 ) -> DataFrame:
-    last_id = last_log_id(snapshot)
-    log = log_deletions(doomed, last_id, signature)
-    if log.last_id > last_id:
-        tables = remaining(Warehouse.at(snapshot), log.rows)
-        changes = {name: Replace(rows) for name, rows in tables.items()}
-        snapshot.commit(changes | log.changes(), **log.marks())
-    return log.rows
+    """Each table in ``owners`` loses the rows that hold the id of a doomed row of its owner."""
+    draft = snapshot.draft()
+    entries = log_deletions(draft, doomed, signature)
+
+    def delete(table: str, owner: str) -> None:
+        gone = entries.where(F.col("table_name") == owner)
+        draft.delete(table, gone.selectExpr(f"record_id AS {schemas.primary_key(owner)}"))
+
+    if not entries.isEmpty():
+        in_parallel(snapshot.spark, (partial(delete, *pair) for pair in owners.items()))
+        draft.publish()
+    return entries

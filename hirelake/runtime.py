@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from hirelake.sources import filesystem
 
-Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +29,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A load runs a few hundred distinct stages, and successive batches run the same ones again.
+    # Successive batches of a load run the same stages, whose code need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -84,7 +83,7 @@ def output_folder(spark: SparkSession, label: str, target: str | None = None) ->
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `materialize` writes inside the block when the block ends."""
+    """Remove the scratch tables that are written inside the block when the block ends."""
     folder = filesystem.OwnFolder(spark, shared_folder(spark), "scratch")
     token = _scratch_folder.set(folder.path)
     try:
@@ -94,11 +93,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new shared path that lasts as long as the `scratch_space`, or else the application."""
+    parent = _scratch_folder.get()
+    if parent is None:
+        folder = filesystem.OwnFolder(spark, shared_folder(spark), "scratch")
+        folder.remove_at_exit()
+        parent = folder.path
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, never over an existing one, and return it as read back."""
     frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return written.select(frame.columns) if partition_by else written
+    return written.selectExpr(*frame.columns) if partition_by else written
 
 
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -107,13 +116,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     Unlike a checkpoint, the table lets each reader prune columns and shows the planner its true
     size, so Spark broadcasts it only when it is small and can split skewed joins when it is not.
     """
-    spark = frame.sparkSession
-    parent = _scratch_folder.get()
-    if parent is None:
-        folder = filesystem.OwnFolder(spark, shared_folder(spark), "scratch")
-        folder.remove_at_exit()
-        parent = folder.path
-    return write_table(frame, f"{parent}/{uuid.uuid4().hex}", partition_by)
+    return write_table(frame, scratch_path(frame.sparkSession), partition_by)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -125,7 +128,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal out an input of a few small files to all cores, ahead of costly work on each row.
 
-    An input that already has a split for every core is left where it is. ``key`` must be unique.
+    An input that already has a split for every core is left where it is. ``key`` must have no hot
+    values.
     """
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -137,21 +141,20 @@ def spread(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(cores, key)
 
 
-def in_parallel(
-    spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
-    """Submit independent Spark actions together, so that small ones do not idle the cluster."""
+def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions together, so that small ones do not idle the cluster."""
+    tasks = list(tasks)
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        running = {
-            key: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(task))
-            for key, task in tasks.items()
-        }
-        return {key: future.result() for key, future in running.items()}
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(task))
+            for task in tasks
+        ]
+        return [future.result() for future in running]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of frames, matched by column name; ``fill_missing`` lets a frame lack columns."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+BOOLEAN = BooleanType()
 BIGINT = LongType()
 INT = IntegerType()
 DOUBLE = DoubleType()

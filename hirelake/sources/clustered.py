@@ -6,13 +6,15 @@ rows is then split over neighbouring files and tasks rather than landing in one.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.names import name_key
-from hirelake.sources.store import Append, Snapshot, TableStore
+from hirelake.runtime import in_parallel
+from hirelake.sources.store import Snapshot, TableStore
 from hirelake.warehouse import Warehouse
 
 POSTING_MONTH = "posting_month"
@@ -24,8 +26,11 @@ def month_folder(day: date) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
-def _clustered(table: DataFrame, *order: Column | str) -> DataFrame:
-    return table.repartitionByRange(*order).sortWithinPartitions(*order)
+def _clustered(table: DataFrame, lead: Column | str, *rest: str) -> DataFrame:
+    """Sort a table. A computed ``lead`` is worked out once per row, not once per comparison."""
+    if isinstance(lead, Column):
+        return _clustered(table.withColumn("_lead", lead), "_lead", *rest).drop("_lead")
+    return table.repartitionByRange(lead, *rest).sortWithinPartitions(lead, *rest)
 
 
 def write_clustered(warehouse: Warehouse, store: TableStore) -> Snapshot:
@@ -34,18 +39,24 @@ def write_clustered(warehouse: Warehouse, store: TableStore) -> Snapshot:
     Jobs get one folder per posting month and are sorted by role and location. Links are sorted by
     skill, key phrases by phrase, and entities by type.
     """
-    months = warehouse.dim_date.select("date_id", F.date_format("full_date", "yyyy-MM").alias("day"))
-    jobs = warehouse.fact_job.join(months, "date_id", "left").selectExpr(
-        *schemas.STAR["fact_job"].names, f"coalesce(day, '{UNDATED}') AS {POSTING_MONTH}"
+    month = F.date_format("full_date", "yyyy-MM").alias(POSTING_MONTH)
+    jobs = (
+        warehouse.fact_job.drop(POSTING_MONTH)
+        .join(warehouse.dim_date.select("date_id", month), "date_id", "left")
+        .fillna(UNDATED, POSTING_MONTH)
+        .selectExpr(*schemas.STAR["fact_job"].names, POSTING_MONTH)
     )
     orders = {
+        "fact_job": [POSTING_MONTH, "role_id", "location_id", "job_id"],
         "job_skill": ["skill_id", "job_skill_id"],
         "job_key_phrase": [name_key("phrase"), "phrase", "phrase_id"],
         "job_entity": [name_key("entity_type"), "entity_type", "entity_id"],
     }
-    changes = {name: Append(warehouse[name]) for name in schemas.STAR}
-    changes |= {name: Append(_clustered(warehouse[name], *order)) for name, order in orders.items()}
-    changes["fact_job"] = Append(
-        _clustered(jobs, POSTING_MONTH, "role_id", "location_id", "job_id"), (POSTING_MONTH,)
-    )
-    return store.new().commit(changes)
+    draft = store.new().draft()
+
+    def write(table: str) -> None:
+        rows, folders = (jobs, [POSTING_MONTH]) if table == "fact_job" else (warehouse[table], [])
+        draft.replace(table, _clustered(rows, *orders[table]) if table in orders else rows, folders)
+
+    in_parallel(store.spark, (partial(write, table) for table in schemas.STAR))
+    return draft.publish()

@@ -149,9 +149,11 @@ def export_warehouse(warehouse: Warehouse, database: Database) -> DataFrame:
             writer = warehouse[table].write.format("jdbc").options(**database.options(table))
             writer.mode("overwrite").save()
             arrived = materialize(read_database_table(spark, database, table, *id_range))
-            differing = [name for name, got in _fingerprint(arrived).items() if got != expected[name]]
+            found = _fingerprint(arrived)
+            differing = [name for name in expected if found[name] != expected[name]]
             if not differing:
                 return arrived
         raise RuntimeError(f"after {ATTEMPTS} exports, {table} still differs in {differing}")
 
-    return profile_columns(in_parallel(spark, {name: partial(copy, name) for name in schemas.STAR}))
+    copies = in_parallel(spark, (partial(copy, table) for table in schemas.STAR))
+    return profile_columns(dict(zip(schemas.STAR, copies)))

@@ -75,11 +75,11 @@ def ingest(spark: SparkSession, folders: Mapping[str, str], table: str, target:
     )
     good = records.where("raw_text IS NULL").drop("file_name", "raw_text")
     damaged = records.where("raw_text IS NOT NULL").select("file_format", "file_name", "raw_text")
-    written = in_parallel(
+    _, quarantined = in_parallel(
         spark,
-        {
-            "good": lambda: good.write.saveAsTable(table, "parquet", path=f"{target}/{table}"),
-            "damaged": lambda: write_table(damaged, f"{target}/{table}_damaged"),
-        },
+        [
+            lambda: good.write.saveAsTable(table, "parquet", path=f"{target}/{table}"),
+            lambda: write_table(damaged, f"{target}/{table}_damaged"),
+        ],
     )
-    return Ingested(spark.table(table), written["damaged"])
+    return Ingested(spark.table(table), quarantined)

@@ -1,7 +1,7 @@
 """A folder of Parquet tables that change together.
 
 Plain Parquet has no transactions, and overwriting a folder that a plan is reading destroys it. So
-every change is written to new folders, and one small file then publishes them as the next version::
+Spark writes every change to new folders, and one small file publishes them as the next version::
 
     <root>/<table>/write=<id>/...      data, never changed once written
     <root>/_versions/<number>.json     the folders that make up each table
@@ -15,48 +15,23 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.runtime import empty_frame, in_parallel
 from hirelake.sources import filesystem
 
-# Below this size, rewriting a table is cheaper than reading it through patches.
+# A table is patched rather than rewritten if it has at least this size, fewer patches than this,
+# and the change touches at most one of this many rows.
 PATCH_FROM_BYTES = 256 * 1024 * 1024
 MAX_PATCHES = 16
-
-
-@dataclass(frozen=True)
-class Replace:
-    """The table becomes ``rows``."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Append:
-    """``rows`` are added to the table."""
-
-    rows: DataFrame
-    partition_by: tuple[str, ...] = ()
-
-
-@dataclass(frozen=True)
-class Patch:
-    """The stored rows that match a row of ``keys`` give way to ``rows``; only these are written."""
-
-    rows: DataFrame
-    keys: DataFrame
-
-
-Change = Replace | Append | Patch
+PATCH_ONE_ROW_IN = 20
 
 
 @dataclass(frozen=True)
@@ -74,13 +49,13 @@ class StoredTable:
 class Snapshot:
     """One version of a store. Version 0 is the store before anything was published.
 
-    ``marks`` are small values, such as the last batch applied, saved together with the tables.
+    ``marks`` are counters, such as the last batch applied, that are saved with the tables.
     """
 
     store: TableStore
     version: int = 0
-    tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    marks: Mapping[str, Any] = field(default_factory=dict)
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -94,73 +69,43 @@ class Snapshot:
         if name not in self and or_empty is not None:
             return empty_frame(self.spark, or_empty)
         table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema)
-        if table.partition_by:
-            reader = reader.option("basePath", self.store.path(name))
-        rows = reader.parquet(*map(self.store.path, table.folders)).selectExpr(*schema.names)
-        return self._patched(rows, table) if table.patches else rows
+        return self._patched(table) if table.patches else self._unpatched(table)
 
-    def prefers_patch(self, name: str) -> bool:
-        """Whether a small change to a table should be a `Patch` rather than a `Replace`."""
+    def prefers_patch(self, name: str, changes: DataFrame) -> bool:
+        """Whether so few changes to so large a table are better written beside it than into it."""
         table = self.tables.get(name)
         if table is None or len(table.patches) >= MAX_PATCHES:
             return False
         folders = map(self.store.path, table.folders)
-        size = sum(filesystem.size_in_bytes(self.spark, folder) for folder in folders)
-        return size >= self.store.patch_from_bytes
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> Change:
-        """The cheaper change that makes the stored rows with these ``keys`` give way to ``rows``."""
-        if self.prefers_patch(name):
-            return Patch(rows, keys)
-        kept = self.read(name, or_empty=rows.schema).join(keys, keys.columns, "left_anti")
-        return Replace(rows.unionByName(kept))
-
-    def prepare(self, changes: Mapping[str, Change], **marks: Any) -> Snapshot:
-        """Write the next version's data. Nobody else can see it until it is published."""
-        writes = {name: partial(self._write, name, change) for name, change in changes.items()}
-        tables = {**self.tables, **in_parallel(self.spark, writes)}
-        return Snapshot(self.store, self.version + 1, tables, {**self.marks, **marks})
-
-    def publish(self, **marks: Any) -> Snapshot:
-        """Make a prepared version the latest; ``FileExistsError`` if its number is taken."""
-        published = replace(self, marks={**self.marks, **marks})
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        content = json.dumps({"tables": tables, "marks": published.marks})
-        filesystem.publish_text(self.spark, self.store.version_path(self.version), content)
-        return published
-
-    def commit(self, changes: Mapping[str, Change], **marks: Any) -> Snapshot:
-        """Prepare and publish the next version."""
-        return self.prepare(changes, **marks).publish()
-
-    def _write(self, name: str, change: Change) -> StoredTable:
-        folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex}"
-        rows, blank = change.rows, StoredTable(change.rows.schema.jsonValue())
-        before = self.tables.get(name, blank)
-        match change:
-            case Replace():
-                after = replace(blank, folders=[folder])
-            case Append(partition_by=columns):
-                if before.patches:
-                    raise ValueError(f"{name} has patches, which would hide appended rows")
-                after = replace(before, folders=[*before.folders, folder], partition_by=[*columns])
-            case Patch(keys=keys):
-                if name not in self or before.patch_key not in ([], keys.columns):
-                    raise ValueError(f"{name} cannot be patched by {keys.columns}")
-                after = replace(before, patches=[*before.patches, folder], patch_key=keys.columns)
-                removals = keys.withColumn("_removes", F.lit(True))
-                rows = rows.unionByName(removals, allowMissingColumns=True)
-                rows = rows.withColumn("_patch", F.lit(len(after.patches)))
-        rows.write.partitionBy(*after.partition_by).parquet(self.store.path(folder))
-        return after
-
-    def _patched(self, base: DataFrame, table: StoredTable) -> DataFrame:
+        if sum(filesystem.size_in_bytes(self.spark, path) for path in folders) < PATCH_FROM_BYTES:
+            return False
+        return changes.count() * PATCH_ONE_ROW_IN <= self._unpatched(table).count()
+
+    def draft(self) -> Draft:
+        """Begin the next version."""
+        return Draft(self.store, self.version + 1, dict(self.tables), dict(self.marks))
+
+    def commit(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+        """Publish a next version in which some tables are replaced."""
+        draft = self.draft()
+        in_parallel(self.spark, (partial(draft.replace, *table) for table in tables.items()))
+        return draft.publish()
+
+    def _unpatched(self, table: StoredTable) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        folders = [self.store.path(folder) for folder in table.folders]
+        reader = self.spark.read.schema(schema)
+        if not table.partition_by:
+            return reader.parquet(*folders)
+        parent, _ = folders[0].rsplit("/", 1)
+        return reader.option("basePath", parent).parquet(*folders).selectExpr(*schema.names)
+
+    def _patched(self, table: StoredTable) -> DataFrame:
         """Keep the rows whose key no later patch removes: one anti join, however many patches."""
-        schema = schemas.extended(base.schema, _removes=BooleanType(), _patch=schemas.INT)
+        base = self._unpatched(table)
+        schema = schemas.extended(base.schema, _removes=schemas.BOOLEAN, _patch=schemas.INT)
         patches = self.spark.read.schema(schema).parquet(*map(self.store.path, table.patches))
-        added = patches.where(F.isnull("_removes")).drop("_removes")
+        added = patches.where("_removes IS NULL").drop("_removes")
         rows = base.withColumn("_patch", F.lit(0)).unionByName(added).alias("kept")
         superseded = [F.col(f"kept.{key}") == F.col(f"gone.{key}") for key in table.patch_key]
         superseded.append(F.col("kept._patch") < F.col("gone._patch"))
@@ -168,13 +113,66 @@ class Snapshot:
         return rows.join(removals, superseded, "left_anti").drop("_patch")
 
 
+class Draft(Snapshot):
+    """A version in the making, which nobody else can see until it is published.
+
+    Each change is written at once. Different tables may be changed from different threads.
+    """
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the table hold just ``rows``."""
+        folder = self._write(name, rows, partition_by)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], list(partition_by))
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table, which is created with that partitioning if it is new."""
+        table = self.tables.get(name) or StoredTable(rows.schema.jsonValue(), [], [*partition_by])
+        if table.patches:
+            raise ValueError(f"{name} has patches, which would hide appended rows")
+        folder = self._write(name, rows, table.partition_by)
+        self.tables[name] = replace(table, folders=[*table.folders, folder])
+
+    def patch(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Let the stored rows that match ``keys`` give way to ``rows``, writing only these two."""
+        table = self.tables[name]
+        if table.patch_key not in ([], keys.columns):
+            raise ValueError(f"{name} is patched by {table.patch_key}, not by {keys.columns}")
+        removals = keys.withColumn("_removes", F.lit(True))
+        both = rows.unionByName(removals, allowMissingColumns=True)
+        folder = self._write(name, both.withColumn("_patch", F.lit(len(table.patches) + 1)))
+        self.tables[name] = replace(table, patches=[*table.patches, folder], patch_key=keys.columns)
+
+    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
+        """Like `patch`, but rewrite the table where that is the cheaper way."""
+        if self.prefers_patch(name, keys):
+            self.patch(name, rows, keys)
+        else:
+            kept = self.read(name, or_empty=rows.schema).join(keys, keys.columns, "left_anti")
+            self.replace(name, rows.unionByName(kept))
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows that match ``keys``."""
+        self.upsert(name, self.read(name).limit(0), keys)
+
+    def publish(self) -> Snapshot:
+        """Make this version the latest; ``FileExistsError`` if another writer was first."""
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        content = json.dumps({"tables": tables, "marks": self.marks})
+        filesystem.publish_text(self.spark, self.store.version_path(self.version), content)
+        return Snapshot(self.store, self.version, dict(self.tables), dict(self.marks))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{name}/write=v{self.version}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(self.store.path(folder))
+        return folder
+
+
 class TableStore:
     """The versions kept under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, patch_from_bytes: int = PATCH_FROM_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
-        self.patch_from_bytes = patch_from_bytes
 
     def path(self, folder: str) -> str:
         """The full path of a folder that a version lists."""
@@ -184,6 +182,10 @@ class TableStore:
         """The file that publishes a version."""
         return f"{self.root}/_versions/{version}.json"
 
+    def has_version(self, version: int = 1) -> bool:
+        """Whether a version, by default the first, has been published."""
+        return filesystem.exists(self.spark, self.version_path(version))
+
     def at(self, version: int) -> Snapshot:
         """The store as it was at a version."""
         if version == 0:
@@ -194,18 +196,14 @@ class TableStore:
 
     def latest(self) -> Snapshot:
         """The last published version. Versions have no gaps, so it is found without a listing."""
-
-        def missing(version: int) -> bool:
-            return not filesystem.exists(self.spark, self.version_path(version))
-
         beyond = 1
-        while not missing(beyond):
+        while self.has_version(beyond):
             beyond *= 2
-        return self.at(bisect_left(range(1, beyond), True, key=missing))
+        return self.at(bisect_left(range(1, beyond), True, key=lambda n: not self.has_version(n)))
 
     def new(self) -> Snapshot:
         """Version 0 of a store that holds nothing yet; ``FileExistsError`` otherwise."""
-        if filesystem.exists(self.spark, self.version_path(1)):
+        if self.has_version():
             raise FileExistsError(f"{self.root} already holds tables")
         return Snapshot(self)
 
@@ -214,8 +212,8 @@ class TableStore:
 
         They are read in place and never changed; later versions write under the root.
         """
-        adopted = {
-            name: StoredTable(schema.jsonValue(), [filesystem.qualified(self.spark, path)])
-            for name, (path, schema) in tables.items()
-        }
-        return replace(self.new(), version=1, tables=adopted).publish()
+        draft = self.new().draft()
+        for name, (path, schema) in tables.items():
+            folder = filesystem.qualified(self.spark, path)
+            draft.tables[name] = StoredTable(schema.jsonValue(), [folder])
+        return draft.publish()

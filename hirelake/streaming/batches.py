@@ -7,11 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hirelake import schemas
 from hirelake.runtime import scratch_space
-from hirelake.sources.store import Snapshot, TableStore
+from hirelake.sources.store import Draft, TableStore
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str = "raw_postings", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str = "raw_postings",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that appear in a folder, oldest first, with a feed table's schema."""
     reader = spark.readStream.schema(schemas.FEED[table])
@@ -31,10 +34,10 @@ def apply_batches(
     stream: DataFrame,
     store: TableStore,
     name: str,
-    prepare: Callable[[Snapshot, DataFrame], Snapshot],
+    change: Callable[[Draft, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish the version that ``prepare`` makes of each micro-batch.
+    """Publish a version per micro-batch, with whatever ``change`` writes into its draft.
 
     The batch's number is published with its data. If the stream stops after that but before Spark
     has noted the batch as done, the replay is recognised and changes nothing.
@@ -42,10 +45,12 @@ def apply_batches(
     mark = f"last_batch_of_{name}"
 
     def apply(batch: DataFrame, number: int) -> None:
-        snapshot = store.latest()
-        if number > snapshot.marks.get(mark, -1):
+        draft = store.latest().draft()
+        if number > draft.marks.get(mark, -1):
             with scratch_space(store.spark):
-                prepare(snapshot, batch).publish(**{mark: number})
+                change(draft, batch)
+            draft.marks[mark] = number
+            draft.publish()
         else:
             # A stateful stream saves its state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

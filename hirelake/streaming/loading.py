@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.operators.audit import LOADER, Signature
 from hirelake.operators.validation import check_postings
-from hirelake.plans.load import prepare_load
+from hirelake.plans.load import merge_batch
 from hirelake.runtime import materialize
-from hirelake.sources.store import Append, Snapshot, TableStore
+from hirelake.sources.store import Draft, TableStore
 from hirelake.streaming.batches import apply_batches
 
 UNSEEN_JOBS = "unseen_jobs"
@@ -19,11 +19,10 @@ def load_continuously(
 ) -> StreamingQuery:
     """Run the load on every micro-batch. Batches must follow ``ingest_seq``."""
 
-    def prepare(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        checked = materialize(check_postings(batch))
-        return prepare_load(snapshot, checked, signature, analysed=False, small_batch=True)
+    def change(draft: Draft, batch: DataFrame) -> None:
+        merge_batch(draft, materialize(check_postings(batch)), signature, analysed=False)
 
-    return apply_batches(postings, store, "load", prepare, every)
+    return apply_batches(postings, store, "load", change, every)
 
 
 def pass_on_unseen_jobs(
@@ -35,17 +34,17 @@ def pass_on_unseen_jobs(
     expires, and it picks the lowest ``ingest_seq`` within a batch rather than any row.
     """
 
-    def prepare(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        passed_on = snapshot.read(UNSEEN_JOBS, or_empty=batch.schema)
+    def change(draft: Draft, batch: DataFrame) -> None:
+        passed_on = draft.read(UNSEEN_JOBS, or_empty=batch.schema)
         firsts = materialize(
             batch.groupBy("job_id")
             .agg(F.min_by(F.struct(*batch.columns), "ingest_seq").alias("first"))
             .select("first.*")
         )
-        # Picking out the batch's jobs first lets Spark scan the known ones instead of shuffling them.
+        # Picking out the batch's jobs first lets Spark scan the known ones and not shuffle them.
         known = known_jobs.select("job_id").union(passed_on.select("job_id"))
         repeated = known.join(firsts, "job_id", "left_semi")
         unseen = firsts.join(repeated, "job_id", "left_anti").select(batch.columns)
-        return snapshot.prepare({UNSEEN_JOBS: Append(unseen)})
+        draft.append(UNSEEN_JOBS, unseen)
 
-    return apply_batches(postings.where("job_id IS NOT NULL"), store, UNSEEN_JOBS, prepare, every)
+    return apply_batches(postings.where("job_id IS NOT NULL"), store, UNSEEN_JOBS, change, every)

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelake import schemas
 from hirelake.functions.names import name_key
 from hirelake.functions.postings import storable_skill_list
-from hirelake.runtime import materialize
-from hirelake.sources.store import Snapshot, TableStore
+from hirelake.runtime import in_parallel, materialize
+from hirelake.sources.store import Draft, TableStore
 from hirelake.streaming.batches import apply_batches
 
 POSTING_TREND = "posting_trend"
@@ -21,7 +21,9 @@ TREND_SCHEMA = schemas.record(
     postings=schemas.BIGINT,
     late_postings=schemas.BIGINT,
 )
-DEMAND_SCHEMA = schemas.record(skill=schemas.TEXT, listings=schemas.BIGINT, job_count=schemas.BIGINT)
+DEMAND_SCHEMA = schemas.record(
+    skill=schemas.TEXT, listings=schemas.BIGINT, job_count=schemas.BIGINT
+)
 
 LATE_AFTER_DAYS = 30
 
@@ -44,12 +46,11 @@ def track_posting_trend(
         )
     )
 
-    def prepare(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
+    def change(draft: Draft, changed: DataFrame) -> None:
         changed = materialize(changed)
-        keys = changed.select("posting_date", "portal")
-        return snapshot.prepare({POSTING_TREND: snapshot.upsert(POSTING_TREND, changed, keys)})
+        draft.upsert(POSTING_TREND, changed, changed.select("posting_date", "portal"))
 
-    return apply_batches(counts, store, POSTING_TREND, prepare, every)
+    return apply_batches(counts, store, POSTING_TREND, change, every)
 
 
 def track_skill_demand(
@@ -61,9 +62,9 @@ def track_skill_demand(
     and adds its own, so its work follows the size of the batch, not of all jobs so far.
     """
 
-    def prepare(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+    def change(draft: Draft, batch: DataFrame) -> None:
         latest = materialize(_latest_lists(batch))
-        stored = snapshot.read(SKILL_LISTS, or_empty=latest.schema).join(latest, "job_id", "semi")
+        stored = draft.read(SKILL_LISTS, or_empty=latest.schema).join(latest, "job_id", "semi")
         newer = materialize(
             latest.join(stored.toDF("job_id", "old_seq", "old_skills"), "job_id", "left").where(
                 "old_seq IS NULL OR old_seq < ingest_seq"
@@ -72,7 +73,7 @@ def track_skill_demand(
         moves = _demand(newer, "skills", 1).unionByName(_demand(newer, "old_skills", -1))
         moved = moves.select("skill").distinct()
         demand = (
-            snapshot.read(SKILL_DEMAND, or_empty=DEMAND_SCHEMA)
+            draft.read(SKILL_DEMAND, or_empty=DEMAND_SCHEMA)
             .join(moved, "skill", "semi")
             .unionByName(moves)
             .groupBy("skill")
@@ -80,14 +81,15 @@ def track_skill_demand(
             .where("listings > 0")
         )
         lists = newer.select(latest.columns)
-        return snapshot.prepare(
-            {
-                SKILL_LISTS: snapshot.upsert(SKILL_LISTS, lists, lists.select("job_id")),
-                SKILL_DEMAND: snapshot.upsert(SKILL_DEMAND, demand, moved),
-            }
+        in_parallel(
+            draft.spark,
+            [
+                lambda: draft.upsert(SKILL_LISTS, lists, lists.select("job_id")),
+                lambda: draft.upsert(SKILL_DEMAND, demand, moved),
+            ],
         )
 
-    return apply_batches(postings, store, SKILL_DEMAND, prepare, every)
+    return apply_batches(postings, store, SKILL_DEMAND, change, every)
 
 
 def _latest_lists(batch: DataFrame) -> DataFrame:

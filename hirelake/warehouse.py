@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
 from hirelake.runtime import empty_frame
-from hirelake.sources.store import Snapshot
+from hirelake.sources.store import Snapshot, TableStore
 from hirelake.sources.tables import read_table
 
 
@@ -47,8 +47,15 @@ class Warehouse:
 
     @classmethod
     def at(cls, snapshot: Snapshot) -> Warehouse:
-        """The warehouse as one version of a table store holds it."""
-        return cls(snapshot.spark, lambda name: snapshot.read(name) if name in snapshot else None)
+        """The warehouse as a version of a table store holds it now, even if that is a draft."""
+        frozen = Snapshot(snapshot.store, snapshot.version, dict(snapshot.tables))
+        return cls(frozen.spark, lambda name: frozen.read(name) if name in frozen else None)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """The warehouse in a folder: the latest version of a store, or else plain tables."""
+        store = TableStore(spark, folder)
+        return cls.at(store.latest()) if store.has_version() else cls.in_folder(spark, folder)
 
     def replacing(self, **tables: DataFrame) -> Warehouse:
         """This warehouse with some of its tables swapped for others."""
