@@ -18,6 +18,8 @@ from hirelake.functions.payloads import ENTITY_MEMBERS, PHRASE_MEMBERS, to_paylo
 from hirelake.functions.sentiment import capitalized
 from hirelake.runtime import materialize, spread
 
+DESCRIPTION = "job_description"
+
 # An analyser takes a frame and the name of its text column, and adds the columns of its result.
 Analyser = Callable[[DataFrame, str], DataFrame]
 
@@ -26,11 +28,10 @@ SENTIMENT_RESULT = schemas.record(
     sentiment_label=schemas.TEXT,
 )
 KEY_PHRASE_RESULT = schemas.record(key_phrases=ArrayType(schemas.TEXT))
-ENTITY_RESULT = schemas.record(
-    entities=ArrayType(
-        schemas.record(entity_name=schemas.TEXT, entity_type=schemas.TEXT, confidence=schemas.DOUBLE)
-    )
+_MENTION = schemas.record(
+    entity_name=schemas.TEXT, entity_type=schemas.TEXT, confidence=schemas.DOUBLE
 )
+ENTITY_RESULT = schemas.record(entities=ArrayType(_MENTION))
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,7 @@ class Rule:
         )
 
 
-# The look-behinds change no match. They keep a long run without one from being retried at each step.
+# The look-behinds change no match. They keep a long run without one from being tried at every step.
 PATTERN_RULES = (
     Rule(
         "Email",
@@ -131,13 +131,14 @@ def _name_mentions(
     lengths = gazetteer.groupBy("bucket").agg(
         F.min("length").alias("shortest"), F.max("length").alias("longest")
     )
+    possible_lengths = F.expr("sequence(shortest, least(longest, size(words) - pos))")
     runs = (
         texts.select(*kept, F.explode(F.array(words(text_column))).alias("words"))
         .select(*kept, "words", F.posexplode("words"))
         .withColumn("bucket", bucket(F.col("col")))
         .join(F.broadcast(lengths), "bucket")
         .where("pos + shortest <= size(words)")
-        .withColumn("length", F.expr("explode(sequence(shortest, least(longest, size(words) - pos)))"))
+        .withColumn("length", F.explode(possible_lengths))
         .selectExpr(*kept, "array_join(slice(words, pos + 1, length), ' ') AS entity_name")
     )
     found = runs.join(gazetteer.select("entity_type", "entity_name"), "entity_name")

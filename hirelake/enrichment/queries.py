@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.enrichment import entities, lexicon, models, phrases, summaries
-from hirelake.enrichment.analysis import BUILT_IN, Analysers, analyse, entity_rows, phrase_rows
+from hirelake.enrichment.analysis import (
+    BUILT_IN,
+    DESCRIPTION,
+    Analysers,
+    analyse,
+    entity_rows,
+    phrase_rows,
+)
 from hirelake.operators.ordering import first_rows
 from hirelake.operators.replies import distinct_replies, parse_payloads
 from hirelake.runtime import log_reports, materialize, output_folder, spread
@@ -18,8 +25,6 @@ from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DESCRIPTION = "job_description"
-
 
 def _texts(spark: SparkSession, data_dir: str, text_column: str) -> DataFrame:
     postings = read_table(spark, data_dir, "raw_postings")
@@ -122,8 +127,8 @@ def preview_enrichment(
     spark: SparkSession, data_dir: str, text_column: str = DESCRIPTION
 ) -> DataFrame:
     """The first five scored postings, ten phrases and ten entities of the built-in analysers."""
-    postings = read_table(spark, data_dir, "raw_postings").select("ingest_seq", "job_id", text_column)
-    return summaries.preview(materialize(analyse(postings, text_column).drop(text_column)))
+    analysed = analyse(_texts(spark, data_dir, text_column), text_column)
+    return summaries.preview(materialize(analysed.drop(text_column)))
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,9 @@ def coverage(analysed: DataFrame) -> DataFrame:
 
     kinds = ("key_phrases", "entities")
     totals = F.array(*(tally(kind, F.lit(""), F.array_size(kind)) for kind in kinds))
-    typed = F.transform("entities", lambda each: tally("entity_type", each["entity_type"], F.lit(1)))
-    found = analysed.select("job_id", F.inline(F.concat(totals, typed))).where("elements > 0")
+    typed = F.transform("entities.entity_type", lambda kind: tally("entity_type", kind, F.lit(1)))
+    tallies = F.concat(totals, F.coalesce(typed, F.array()))
+    found = analysed.select("job_id", F.inline(tallies)).where("elements > 0")
     always_shown = analysed.sparkSession.range(1).select(
         F.inline(F.array(*(tally(kind, F.lit(""), F.lit(0)) for kind in kinds)))
     )
@@ -77,31 +78,22 @@ def agreement(analysed: DataFrame, parsed_replies: DataFrame) -> DataFrame:
 
 def preview(analysed: DataFrame) -> DataFrame:
     """The first scored postings, phrases and entities of an analysis, as one list to look over."""
-    sections = {
-        "sentiment": (
-            analysed.where("analysed").selectExpr(
-                "*", "0 AS pos", "sentiment_label AS found", "sentiment_score AS confidence"
-            ),
-            PREVIEW_POSTINGS,
-        ),
-        "phrase": (
-            analysed.selectExpr("*", "posexplode(key_phrases) AS (pos, found)"),
-            PREVIEW_ANNOTATIONS,
-        ),
-        "entity": (
-            analysed.selectExpr("*", "posexplode(entities)").selectExpr(
-                "*", "col.entity_name AS found", "col.entity_type", "col.confidence"
-            ),
-            PREVIEW_ANNOTATIONS,
-        ),
-    }
-    shown = ["ingest_seq", "job_id", "pos", "found", "entity_type", "confidence"]
-    return union_all(
-        first_rows(
-            rows.selectExpr(*(name if name in rows.columns else f"NULL AS {name}" for name in shown)),
-            ["ingest_seq", "pos"],
-            limit,
-            "line",
-        ).select(F.lit(section).alias("section"), "line", *shown)
-        for section, (rows, limit) in sections.items()
-    ).drop("pos")
+    scored = analysed.where("analysed").selectExpr(
+        "*", "0 AS pos", "sentiment_label AS found", "sentiment_score AS confidence"
+    )
+    phrases = analysed.selectExpr("*", "posexplode(key_phrases) AS (pos, found)")
+    mentions = analysed.selectExpr("*", "posexplode(entities)").selectExpr(
+        "*", "col.entity_name AS found", "col.entity_type", "col.confidence"
+    )
+
+    def section(name: str, rows: DataFrame, limit: int, *details: str) -> DataFrame:
+        first = first_rows(rows, ["ingest_seq", "pos"], limit, "line")
+        shown = ("line", "ingest_seq", "job_id", "found", *details)
+        return first.select(F.lit(name).alias("section"), *shown)
+
+    sections = [
+        section("sentiment", scored, PREVIEW_POSTINGS, "confidence"),
+        section("phrase", phrases, PREVIEW_ANNOTATIONS),
+        section("entity", mentions, PREVIEW_ANNOTATIONS, "confidence", "entity_type"),
+    ]
+    return union_all(sections, fill_missing=True)

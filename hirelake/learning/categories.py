@@ -19,7 +19,7 @@ DOUBT = 0.5
 
 
 def _traits(warehouse: Warehouse) -> DataFrame:
-    """``(skill_id, trait, weight)``; the weights of a skill's roles are their shares of its links."""
+    """``(skill_id, trait, weight)``; a skill's roles weigh as much as their share of its links."""
     roles = warehouse.fact_job.where("role_id IS NOT NULL").select("job_id", "role_id")
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("skill_id")) + DOUBT)
     by_role = (
@@ -48,13 +48,15 @@ def predict_categories(warehouse: Warehouse, known: DataFrame) -> DataFrame:
         .agg(F.sum("weight").alias("seen"))
         .select("trait", "skill_category", F.pow(share, 2).alias("vote"))
     )
+    # Scores are compared in single precision, so that the order of summing cannot decide a tie.
+    strongest = F.struct(F.col("score").cast("float"), "skill_category")
     return (
         traits.join(votes, "trait")
         .groupBy("skill_id", "skill_category")
         .agg(F.expr("sum(weight * vote) AS score"))
         .groupBy("skill_id")
         .agg(
-            F.expr("max(struct(float(score), skill_category)).skill_category AS predicted_category"),
+            F.max_by("skill_category", strongest).alias("predicted_category"),
             F.expr("max(score) / sum(score) AS confidence"),
         )
     )

@@ -56,7 +56,8 @@ def learn_sentiment(
     texts = _texts(spark, data_dir, "sentiment", held_out_from).withColumn(
         "service_label", F.when(is_example, capitalized("sentiment"))
     )
-    model = SentimentModel.train(texts.where(is_example & ~F.col("held_out")), "text", "service_label")
+    training = texts.where(is_example & ~F.col("held_out"))
+    model = SentimentModel.train(training, "text", "service_label")
     model.save(f"{target}/model")
     labelled = materialize(
         model.with_sentiment(texts, "text").select(
@@ -103,13 +104,13 @@ def learn_entities(
 ) -> DataFrame:
     """Learn from the service's entities, and recognise those of the later postings."""
     found = _learn_spans(spark, data_dir, "entities", held_out_from, target)
-    return found.selectExpr("ingest_seq", "name AS entity_name", "kind AS entity_type", "confidence")
+    return found.withColumnsRenamed({"name": "entity_name", "kind": "entity_type"})
 
 
 def categorize_skills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Predict every skill's category, and write the skill dimension with its gaps filled."""
     target = output_folder(spark, "skill_categories", target)
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     skills = warehouse.dim_skill.withColumn(
         "held_out", F.expr(f"skill_category IS NOT NULL AND skill_id % {HOLD_OUT_ONE_IN} = 0")
     )
@@ -127,7 +128,7 @@ def categorize_skills(spark: SparkSession, data_dir: str, target: str | None = N
 def estimate_salaries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate the pay of every job, including those that state none."""
     hold_out = F.col("job_id") % HOLD_OUT_ONE_IN == 0
-    jobs = estimate_pay(Warehouse.in_folder(spark, data_dir), hold_out)
+    jobs = estimate_pay(Warehouse.open(spark, data_dir), hold_out)
     error = jobs.where("held_out").selectExpr(
         "count(*) AS examples",
         "percentile_approx(abs(estimated_pay - stated_pay), 0.5, 1000) AS median_absolute_error",
@@ -138,6 +139,6 @@ def estimate_salaries(spark: SparkSession, data_dir: str, target: str | None = N
 
 def segment_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split the jobs that have skills into twelve segments of similar ones."""
-    jobs = assign_segments(read_table(spark, data_dir, "job_skill"))
+    jobs = assign_segments(Warehouse.open(spark, data_dir).job_skill)
     _report(describe_segments(jobs), output_folder(spark, "segments", target), "segment")
     return jobs.selectExpr("job_id", "bigint(size(skills)) AS skill_count", "segment")

@@ -54,8 +54,9 @@ def describe_segments(segmented: DataFrame, skills_shown: int = 5) -> DataFrame:
         .count()
     )
     ranked = F.sort_array(F.collect_list(F.struct("rank", "skill_id")))
+    by_demand = [F.desc("count"), "skill_id"]
     commonest = (
-        first_rows_per_group(demand, ["segment"], [F.desc("count"), "skill_id"], skills_shown, "rank")
+        first_rows_per_group(demand, ["segment"], by_demand, skills_shown, "rank")
         .groupBy("segment")
         .agg(ranked["skill_id"].alias("commonest_skills"))
     )

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import matches
-from hirelake.functions.values import using
-from hirelake.runtime import materialize, write_table
+from hirelake.functions.values import long_array
+from hirelake.runtime import materialize, shuffle_width, write_table
 
-# A word with inner punctuation, as in an address or "R&D", or else any one character. The white
-# space before a token is kept with it, so that tokens join up to the exact text again.
-TOKEN = r"\G\s*+(?:[\p{L}\p{N}]++(?:[-.@/:&_'+]++[\p{L}\p{N}]++)*+[+#]*+|\S)"
+# A word with inner punctuation, as in an address or "R&D", or else any one character. The spaces
+# before a token are kept with it, so that tokens join up to the exact text again.
+TOKEN = r"\G *+(?:[\p{L}\p{N}]++(?:[-.@/:&_'+]++[\p{L}\p{N}]++)*+[+#]*+|[^ ])"
 
 # Offsets from a token: of the words, and of the shapes, that make up each of its contexts.
 CONTEXTS = (
@@ -43,21 +43,23 @@ CONTEXTS = (
 RAREST_CONTEXT = 100_000
 MIN_SUPPORT = 2
 
+# Small letters, capitals and digits each share a shape; any other ASCII character is its own.
+_ASCII_SHAPES = [
+    ord("a" if char.islower() else "A" if char.isupper() else "0" if char.isdigit() else char)
+    for char in map(chr, range(128))
+]
+
 
 def _word(token: Column) -> Column:
-    return F.xxhash64(F.lower(F.btrim(token, F.lit(" \t\n\r\f\v"))))
+    return F.xxhash64(F.lower(F.ltrim(token)))
 
 
 def _shape(token: Column) -> Column:
-    initial = F.substring(F.btrim(token, F.lit(" \t\n\r\f\v")), 1, 1)
-    return (
-        F.when(token.contains("@"), 1)
-        .when(token.contains("://"), 2)
-        .when(initial != F.upper(initial), 3)
-        .when(initial != F.lower(initial), 4)
-        .when(initial.between("0", "9"), 5)
-        .otherwise(F.least(F.ascii(initial), F.lit(128)))
-    )
+    """A code for what a token looks like: an address, or the kind of its first character."""
+    initial = F.substring(F.ltrim(token), 1, 1)
+    beyond_ascii = F.when(initial == F.lower(initial), ord("a")).otherwise(ord("A"))
+    by_initial = F.coalesce(F.get(long_array(_ASCII_SHAPES), F.ascii(initial)), beyond_ascii)
+    return F.when(token.contains("@"), -1).when(token.contains("://"), -2).otherwise(by_initial)
 
 
 def _once(value: Column) -> Column:
@@ -83,28 +85,23 @@ def _contexts() -> list[str]:
     ]
 
 
-def _marked_positions(span: Column) -> Column:
-    """The position and tag of every token in every occurrence of a span."""
-
-    def occurrences(wanted: Column) -> Column:
-        def tags(start: Column) -> Column:
-            return F.transform(
-                wanted,
-                lambda _, at: F.struct(
-                    (start + at).alias("pos"),
-                    F.concat(F.when(at == 0, "B").otherwise("I"), span["kind"]).alias("tag"),
-                ),
-            )
-
-        def match(word: Column, at: Column) -> Column:
-            is_match = (word == F.get(wanted, 0)) & (
-                F.slice("words", at + 1, F.size(wanted)) == wanted
-            )
-            return F.when(is_match, tags(at)).otherwise(F.array())
-
-        return F.flatten(F.transform("words", match))
-
-    return using(F.transform(matches(span["name"], TOKEN), _word), occurrences)
+def _with_marks(tokenized: DataFrame) -> DataFrame:
+    """Add ``marks``: the position and tag of every token in every occurrence of a span."""
+    wanted = F.transform(
+        "spans",
+        lambda span: span.withField("words", F.transform(matches(span["name"], TOKEN), _word)),
+    )
+    starts = F.transform("words", lambda word, at: F.when(F.array_contains("opening", word), at))
+    marks = """flatten(transform(starts, start -> flatten(transform(
+        filter(wanted, span -> slice(words, start + 1, size(span.words)) = span.words),
+        span -> transform(span.words, (word, at) ->
+            struct(start + at AS pos, concat(IF(at = 0, 'B', 'I'), span.kind) AS tag))))))"""
+    return (
+        tokenized.withColumn("wanted", _once(wanted))
+        .withColumn("opening", _once(F.expr("transform(wanted, span -> get(span.words, 0))")))
+        .withColumn("starts", F.array_compact(starts))
+        .withColumn("marks", _once(F.expr(marks)))
+    )
 
 
 @dataclass(frozen=True)
@@ -118,11 +115,9 @@ class SpanTagger:
 
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> SpanTagger:
-        """Learn from ``text`` with ``spans``, an array of ``(name, kind)``, and save at ``path``."""
-        marks = F.flatten(F.transform("spans", _marked_positions))
+        """Learn from ``text`` and its array of ``spans`` (name, kind), and save at ``path``."""
         counts = materialize(
-            _tokenized(examples)
-            .withColumn("marks", _once(marks))
+            _with_marks(_tokenized(examples))
             .selectExpr("words", "shapes", "marks.pos AS marked", "marks.tag AS tags", "tokens")
             .selectExpr("*", "posexplode(tokens)")
             .selectExpr(
@@ -153,10 +148,10 @@ class SpanTagger:
         return cls(spark.read.parquet(path))
 
     def find(self, texts: DataFrame) -> DataFrame:
-        """The distinct spans of each ``ingest_seq``'s ``text``: ``name``, ``kind``, ``confidence``."""
+        """Per ``ingest_seq``, the distinct ``name`` and ``kind`` of the spans in its ``text``."""
         contexts = [f"{sql} AS context_{kind}" for kind, sql in enumerate(_contexts())]
         tokens = (
-            _tokenized(texts)
+            _tokenized(texts.repartition(shuffle_width(texts.sparkSession), "ingest_seq"))
             .selectExpr("*", "posexplode(tokens) AS (pos, token)")
             .selectExpr("ingest_seq", "pos", "token", *contexts)
         )
@@ -168,14 +163,15 @@ class SpanTagger:
         tagged = tokens.select("ingest_seq", "pos", "token", F.inline(F.array(best)))
 
         reading = Window.partitionBy("ingest_seq").orderBy("pos")
-        begins = F.col("tag").startswith("B") | (F.lag("pos", 1, -2).over(reading) < F.col("pos") - 1)
+        follows_gap = F.lag("pos", 1, -2).over(reading) < F.col("pos") - 1
+        begins = F.col("tag").startswith("B") | follows_gap
         text = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"], "")
         return (
             tagged.where("tag != 'O'")
             .withColumn("span", F.sum(begins.cast("int")).over(reading))
             .groupBy("ingest_seq", "span")
             .agg(
-                F.lower(F.regexp_replace(text, r"\A\s+", "")).alias("name"),
+                F.lower(F.ltrim(text)).alias("name"),
                 F.expr("substr(min_by(tag, pos), 2) AS kind"),
                 F.avg("confidence").alias("confidence"),
             )

@@ -29,7 +29,8 @@ def recruiting_groups(warehouse: Warehouse) -> DataFrame:
         .agg(F.min("company_id").alias("b"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    components = connected_components(numbers.join(shared, "number").selectExpr("company_id AS a", "b"))
+    links = numbers.join(shared, "number").selectExpr("company_id AS a", "b")
+    components = connected_components(links)
 
     members = materialize(
         companies.join(components.withColumnRenamed("node", "company_id"), "company_id", "left")

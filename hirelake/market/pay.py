@@ -78,7 +78,8 @@ def cube(warehouse: Warehouse) -> DataFrame:
     subsets = [["company_id", *kept] for n in range(4) for kept in combinations(axes, n)]
     figures = [name for name in finest.columns if name not in ("company_id", *axes)]
     per_company = finest.groupingSets(subsets, "company_id", *axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(name).alias(name) for name in figures)
+        F.grouping_id().cast("int").alias("rolled_up"),
+        *(F.sum(name).alias(name) for name in figures),
     )
     return per_company.groupBy("rolled_up", *axes).agg(*_totals(*bounds))
 

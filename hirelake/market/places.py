@@ -33,10 +33,11 @@ def _placed(locations: DataFrame, tile_side: float) -> DataFrame:
     """The locations with usable coordinates, each with its ``point`` and its tile's middle."""
     north, east = (f"radians(CAST({name} AS double))" for name in ("latitude", "longitude"))
     x, y, z = f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"
+    middle = _per_axis(f"(floor(point.{{}} / {tile_side}D) + 0.5D) * {tile_side}D")
     return (
         locations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
         .withColumn("point", F.expr(f"struct({x} AS x, {y} AS y, {z} AS z)"))
-        .withColumn("tile", F.expr(_per_axis(f"(floor(point.{{}} / {tile_side}D) + 0.5D) * {tile_side}D")))
+        .withColumn("tile", F.expr(middle))
     )
 
 

@@ -1,73 +1,72 @@
-"""Market analyses of the warehouse in a data folder."""
+"""Market analyses of the warehouse in a data folder or a store."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.market import employers, pay, places, sketches, skills
 from hirelake.operators.similarity import nearest_jobs
-from hirelake.sources.tables import read_table
 from hirelake.warehouse import Warehouse
 
 
 def skill_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's demand and market share month by month, to show which rise and which fall."""
-    return skills.monthly_demand(Warehouse.in_folder(spark, data_dir))
+    return skills.monthly_demand(Warehouse.open(spark, data_dir))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that are asked for together, and how much more often than by chance."""
-    return skills.associations(read_table(spark, data_dir, "job_skill"))
+    return skills.associations(Warehouse.open(spark, data_dir).job_skill)
 
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles of two to five skills that jobs often ask for."""
-    return skills.bundles(read_table(spark, data_dir, "job_skill"))
+    return skills.bundles(Warehouse.open(spark, data_dir).job_skill)
 
 
 def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each skill is in the network of skills that share jobs."""
-    return skills.centrality(read_table(spark, data_dir, "job_skill"))
+    return skills.centrality(Warehouse.open(spark, data_dir).job_skill)
 
 
 def similar_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every job, the five others whose skills are most like its own, if close enough."""
-    return nearest_jobs(read_table(spark, data_dir, "job_skill"))
+    return nearest_jobs(Warehouse.open(spark, data_dir).job_skill)
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the jobs that ask for each skill pay, compared with what is usual for their role."""
-    return pay.skill_premiums(Warehouse.in_folder(spark, data_dir))
+    return pay.skill_premiums(Warehouse.open(spark, data_dir))
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, employers and pay for every combination of country, role and work type."""
-    return pay.cube(Warehouse.in_folder(spark, data_dir))
+    return pay.cube(Warehouse.open(spark, data_dir))
 
 
 def hiring_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hiring and pay in the sectors that company profiles name, by size of employer."""
-    return pay.by_sector(Warehouse.in_folder(spark, data_dir))
+    return pay.by_sector(Warehouse.open(spark, data_dir))
 
 
 def jobs_within_reach(spark: SparkSession, data_dir: str, kilometres: float = 100.0) -> DataFrame:
     """The locations, jobs and employers within a distance of every location."""
-    return places.market_within(Warehouse.in_folder(spark, data_dir), kilometres)
+    return places.market_within(Warehouse.open(spark, data_dir), kilometres)
 
 
 def employer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies grouped by shared contact numbers, to count hiring per group and not per name."""
-    return employers.recruiting_groups(Warehouse.in_folder(spark, data_dir))
+    return employers.recruiting_groups(Warehouse.open(spark, data_dir))
 
 
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salary bands per role and location, which mis-scaled salaries cannot drag as they do means."""
-    return sketches.pay_bands(read_table(spark, data_dir, "fact_job"))
+    """Salary bands per role and location; unlike means, they withstand mis-scaled salaries."""
+    return sketches.pay_bands(Warehouse.open(spark, data_dir).fact_job)
 
 
 def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different employers ask for each skill, per year and over all time."""
-    return sketches.employers_per_skill(Warehouse.in_folder(spark, data_dir))
+    return sketches.employers_per_skill(Warehouse.open(spark, data_dir))
 
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key phrases that dominate the postings, with estimated counts."""
-    return sketches.frequent_phrases(read_table(spark, data_dir, "job_key_phrase"))
+    return sketches.frequent_phrases(Warehouse.open(spark, data_dir).job_key_phrase)

@@ -69,9 +69,10 @@ def frequent_phrases(key_phrases: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     tracked = 14 * one_in
     phrases = key_phrases.where("phrase IS NOT NULL").select(name_key("phrase").alias("phrase"))
+    sketch = F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch")
     return (
         phrases.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_WIDTH)).alias("merger"))
-        .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(sketch, F.count("*").alias("n"))
         .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count >= 0.75D * total / {one_in}")

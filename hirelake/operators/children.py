@@ -14,7 +14,7 @@ from hirelake import schemas
 from hirelake.functions.names import name_key
 from hirelake.operators.dimensions import DimensionMerge
 from hirelake.operators.keys import with_fresh_ids
-from hirelake.runtime import shuffle_width
+from hirelake.runtime import materialize, shuffle_width
 
 
 @dataclass(frozen=True)
@@ -93,13 +93,12 @@ def sync_children(
 
 
 def _latest_lists(child: ChildTable, batch: DataFrame) -> DataFrame:
-    return (
+    """Each job's last list, as a table, so that Spark can split a hot job when joining to it."""
+    return materialize(
         child.stated(batch)
         .groupBy("job_id")
-        .agg(
-            F.max_by(child.list_column, "ingest_seq").alias(child.list_column),
-            F.max_by(F.size(child.list_column), "ingest_seq").alias("list_size"),
-        )
+        .agg(F.max_by(child.list_column, "ingest_seq").alias(child.list_column))
+        .withColumn("list_size", F.size(child.list_column))
     )
 
 

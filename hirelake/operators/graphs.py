@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = checkpoint(downward.distinct())
     while not _is_star_forest(downward):
         large = _with_lowest(both_ways(downward)).where("b > a").selectExpr("b AS a", "lowest AS b")
-        small = _with_lowest(checkpoint(large)).selectExpr("IF(b = lowest, a, b) AS a", "lowest AS b")
+        small = _with_lowest(checkpoint(large))
+        small = small.selectExpr("IF(b = lowest, a, b) AS a", "lowest AS b")
         downward = checkpoint(small.distinct())
     return downward.selectExpr("a AS node", "b AS component")
 
@@ -52,7 +53,7 @@ def unscaled_page_rank(edges: DataFrame, damping: float, tolerance: float) -> Da
     """Solve ``rank = 1 + damping * received``, where nodes pass on their rank by edge ``weight``.
 
     Returns each ``node`` with its number of ``neighbours`` and its ``rank``, once a step changes no
-    rank by more than the relative ``tolerance``. On an undirected graph the steps can be weighted by
+    rank by more than the relative ``tolerance``. On an undirected graph each step can overshoot by
     Chebyshev's rule (Golub and Varga, 1961), which needs a third as many of them.
     """
     arcs = both_ways(materialize(edges))
@@ -64,18 +65,19 @@ def unscaled_page_rank(edges: DataFrame, damping: float, tolerance: float) -> Da
     shares = materialize(shares.unionByName(nodes.selectExpr("a", "a AS b", "0D AS share")))
 
     start = F.lit(1 / (1 - damping))
-    ranks, boost = nodes.select("a", start.alias("rank"), start.alias("previous")), 1.0
+    ranks = nodes.select("a").withColumns({"rank": start, "previous": start, "boost": F.lit(1.0)})
+    plain_step = f"1 + {damping}D * sum(rank * share)"
+    own_previous = "max(IF(a = b, previous, NULL))"
     for step in count(1):
-        plain = f"1 + {damping}D * sum(rank * share)"
         ranks = (
             shares.join(ranks, "a")
             .groupBy(F.col("b").alias("a"))
             .agg(
-                F.expr(f"{boost}D * ({plain}) + {1 - boost}D * max(IF(a = b, previous, NULL)) AS rank"),
+                F.expr(f"max(boost) * ({plain_step} - {own_previous}) + {own_previous} AS rank"),
                 F.expr("max(IF(a = b, rank, NULL)) AS previous"),
+                F.expr(f"1 / (1 - max(boost) * {damping**2 / (2 if step == 1 else 4)}D) AS boost"),
             )
         )
-        boost = 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
         if step % STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
             if ranks.where(f"abs(rank - previous) > {tolerance} * abs(rank)").isEmpty():

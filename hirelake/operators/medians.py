@@ -12,8 +12,8 @@ def exact_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFra
     """The ``size`` and ``median`` of the non-null values in each group; group keys are not null.
 
     Spark's own median gathers a whole group in one task. Here equal values are counted first and
-    the counts are cut into ranges, which splits a hot group over many tasks. The sizes of the ranges
-    tell which one or two hold the middle, and only those are sorted.
+    the counts are cut into ranges, which splits a hot group over many tasks. The sizes of the
+    ranges tell which one or two hold the middle, and only those are sorted.
     """
     counts = frame.where(F.isnotnull(value)).groupBy(*group, value).count()
     ranges = materialize(
@@ -24,7 +24,8 @@ def exact_medians(frame: DataFrame, group: Sequence[str], value: str) -> DataFra
     middle_parts = (
         ranges.groupBy(*group, "part")
         .agg(F.sum("count").alias("held"))
-        .withColumns({"size": F.sum("held").over(whole_group), "below": through_part - F.col("held")})
+        .withColumn("size", F.sum("held").over(whole_group))
+        .withColumn("below", through_part - F.col("held"))
         .withColumns({"lower": F.expr("(size + 1) DIV 2"), "upper": F.expr("size DIV 2 + 1")})
         .where("below < upper AND below + held >= lower")
     )

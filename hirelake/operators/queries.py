@@ -197,9 +197,8 @@ def sync_job_skills(spark: SparkSession, data_dir: str, target: str | None = Non
     """Make each job's links equal its latest skill list; ``stored_id`` is null on new links."""
     warehouse = Warehouse.in_folder(spark, data_dir)
     lists = SKILL_LINKS.stated(_skill_lists(spark, data_dir))
-    after_ids = highest_ids(warehouse, ["dim_skill", "job_skill"])
-    merges = merge_dimensions(warehouse, lists, [SKILL], after_ids)
-    stored, after_id = warehouse.job_skill, after_ids["job_skill"]
+    merges = merge_dimensions(warehouse, lists, [SKILL])
+    stored, after_id = warehouse.job_skill, highest_ids(warehouse, ["job_skill"])["job_skill"]
     links = materialize(sync_children(SKILL_LINKS, stored, lists, after_id, merges[SKILL]))
     _save(spark, target, merges, job_skill=links.drop("stored_id"))
     return links
@@ -295,4 +294,4 @@ def search_audit_log(
 
 def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that violate each primary, unique and foreign key of the warehouse."""
-    return check_keys(Warehouse.in_folder(spark, data_dir))
+    return check_keys(Warehouse.open(spark, data_dir))

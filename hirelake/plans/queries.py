@@ -17,9 +17,9 @@ from hirelake.operators.audit import search_log
 from hirelake.operators.integrity import check_foreign_keys
 from hirelake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
 from hirelake.plans import maintenance
+from hirelake.plans.analysed_load import analyse_and_load
 from hirelake.plans.incremental import load_new_months, progress_by_month
 from hirelake.plans.load import QUARANTINE, adopt_warehouse, load
-from hirelake.plans.sample_load import load_sample
 from hirelake.reports.overview import count_rows
 from hirelake.runtime import output_folder
 from hirelake.sources.store import TableStore
@@ -62,10 +62,10 @@ def sample_enrich_load(
 ) -> DataFrame:
     """Sample, analyse and load postings; tell of each whether it was loaded and what was found."""
     source, target = table_path(data_dir, "raw_postings"), output_folder(spark, "warehouse", target)
-    done = load_sample(spark, source, target, size, seed)
+    done = analyse_and_load(spark, source, target, size, seed)
     log.info("%s", done.report)
-    rejected = done.store.latest().read(QUARANTINE).select("ingest_seq").distinct()
-    return done.sample.join(rejected.withColumn("refused", F.lit(True)), "ingest_seq", "left").select(
+    rejected = done.store.latest().read(QUARANTINE).selectExpr("ingest_seq", "true AS refused")
+    return done.postings.join(rejected.distinct(), "ingest_seq", "left").select(
         "ingest_seq",
         "job_id",
         F.isnull("refused").alias("loaded"),

@@ -1,4 +1,4 @@
-"""The views, searches and questions, answered from the warehouse in a data folder."""
+"""The views, searches and questions, answered from the warehouse in a data folder or a store."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -48,78 +48,78 @@ LOCAL_PAY_BY_ROLE = """
 
 def job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job with its company, location, role, portal and date."""
-    return views.job_details(Warehouse.in_folder(spark, data_dir))
+    return views.job_details(Warehouse.open(spark, data_dir))
 
 
 def job_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's skills as one sorted text."""
-    return views.job_with_skills(Warehouse.in_folder(spark, data_dir))
+    return views.job_with_skills(Warehouse.open(spark, data_dir))
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """All skills ranked by the links that ask for them."""
-    return views.skill_demand(Warehouse.in_folder(spark, data_dir))
+    return views.skill_demand(Warehouse.open(spark, data_dir))
 
 
 def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary means and extremes per role."""
-    return views.salary_by_role(Warehouse.in_folder(spark, data_dir))
+    return views.salary_by_role(Warehouse.open(spark, data_dir))
 
 
 def salary_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary means and extremes per city and country."""
-    return views.salary_by_location(Warehouse.in_folder(spark, data_dir))
+    return views.salary_by_location(Warehouse.open(spark, data_dir))
 
 
 def sentiment_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment score and jobs per label, by company."""
-    return views.sentiment_by_company(Warehouse.in_folder(spark, data_dir))
+    return views.sentiment_by_company(Warehouse.open(spark, data_dir))
 
 
 def sentiment_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment score and jobs per label, by role."""
-    return views.sentiment_by_role(Warehouse.in_folder(spark, data_dir))
+    return views.sentiment_by_role(Warehouse.open(spark, data_dir))
 
 
 def jobs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs per location, with coordinates."""
-    return views.jobs_by_location(Warehouse.in_folder(spark, data_dir))
+    return views.jobs_by_location(Warehouse.open(spark, data_dir))
 
 
 def jobs_by_portal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs and mean salary bounds per portal."""
-    return views.jobs_by_portal(Warehouse.in_folder(spark, data_dir))
+    return views.jobs_by_portal(Warehouse.open(spark, data_dir))
 
 
 def job_posting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs per posting day."""
-    return views.job_posting_trend(Warehouse.in_folder(spark, data_dir))
+    return views.job_posting_trend(Warehouse.open(spark, data_dir))
 
 
 def job_key_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key phrase with its job's title."""
-    return views.job_key_phrases(Warehouse.in_folder(spark, data_dir))
+    return views.job_key_phrases(Warehouse.open(spark, data_dir))
 
 
 def job_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity mention with its job's title."""
-    return views.job_entities(Warehouse.in_folder(spark, data_dir))
+    return views.job_entities(Warehouse.open(spark, data_dir))
 
 
 def job_skill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of skill links of every job, 0 for a job without any."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     return with_counts(warehouse.fact_job.select("job_id"), {"skill_count": warehouse.job_skill})
 
 
 def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many jobs, companies, skills, locations, links, phrases and entities are stored."""
-    return overview.contents(Warehouse.in_folder(spark, data_dir))
+    return overview.contents(Warehouse.open(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counts that close a load: jobs, skill links, key phrases and entities."""
-    return overview.load_summary(Warehouse.in_folder(spark, data_dir))
+    return overview.load_summary(Warehouse.open(spark, data_dir))
 
 
 def _named_listings(found: Mapping[str, Warehouse], *extra: Dimension) -> DataFrame:
@@ -133,7 +133,7 @@ def search_jobs(
     spark: SparkSession, data_dir: str, wanted: Mapping[str, Mapping[str, str]] = SAVED_SEARCHES
 ) -> DataFrame:
     """Run named searches by company, place, role, portal, sentiment and work type."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     return _named_listings(
         {name: searches.matching(warehouse, **filters) for name, filters in wanted.items()}
     )
@@ -148,7 +148,7 @@ def jobs_in_period(
     month: int = 11,
 ) -> DataFrame:
     """The jobs posted from ``first`` to ``last``, and those posted in a month of a year."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     found = {
         "date_range": searches.posted_between(warehouse, first, last),
         "year_month": searches.posted_in(warehouse, year, month),
@@ -158,28 +158,28 @@ def jobs_in_period(
 
 def jobs_with_skill(spark: SparkSession, data_dir: str, skill: str = "Communication") -> DataFrame:
     """The jobs that ask for a skill."""
-    return searches.listing(searches.with_skill(Warehouse.in_folder(spark, data_dir), skill))
+    return searches.listing(searches.with_skill(Warehouse.open(spark, data_dir), skill))
 
 
 def jobs_with_phrase(
     spark: SparkSession, data_dir: str, phrase: str = "fair hiring policy"
 ) -> DataFrame:
     """The jobs that have a key phrase."""
-    return searches.listing(searches.with_phrase(Warehouse.in_folder(spark, data_dir), phrase))
+    return searches.listing(searches.with_phrase(Warehouse.open(spark, data_dir), phrase))
 
 
 def entities_of_type(
     spark: SparkSession, data_dir: str, entity_type: str = "Organization"
 ) -> DataFrame:
     """All entity mentions of one type."""
-    return searches.mentions_of_type(Warehouse.in_folder(spark, data_dir), entity_type)
+    return searches.mentions_of_type(Warehouse.open(spark, data_dir), entity_type)
 
 
 def job_annotations(
     spark: SparkSession, data_dir: str, company_name: str = "Zorvanth Staffing"
 ) -> DataFrame:
     """The skills, key phrases and entities of one employer's jobs."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     jobs = searches.matching(warehouse, company_name=company_name).fact_job
     return searches.annotations_of(warehouse, jobs)
 
@@ -188,12 +188,12 @@ def retrieve_jobs_for_question(
     spark: SparkSession, data_dir: str, asked: Sequence[str] = SAVED_QUESTIONS
 ) -> DataFrame:
     """The ten descriptions that bear most on each question."""
-    return retrieval.relevant_jobs(Warehouse.in_folder(spark, data_dir).fact_job, asked)
+    return retrieval.relevant_jobs(Warehouse.open(spark, data_dir).fact_job, asked)
 
 
 def top_skills(spark: SparkSession, data_dir: str, limit: int = ANSWER_ROWS) -> DataFrame:
     """The most demanded skills."""
-    return rankings.most_demanded_skills(Warehouse.in_folder(spark, data_dir), limit)
+    return rankings.most_demanded_skills(Warehouse.open(spark, data_dir), limit)
 
 
 def top_skills_for(
@@ -206,7 +206,7 @@ def top_skills_for(
 ) -> DataFrame:
     """The most demanded skills for one role in one place."""
     return rankings.most_demanded_skills_for(
-        Warehouse.in_folder(spark, data_dir), limit, role_name=role_name, city=city, country=country
+        Warehouse.open(spark, data_dir), limit, role_name=role_name, city=city, country=country
     )
 
 
@@ -214,7 +214,7 @@ def top_skills_by_role_and_place(
     spark: SparkSession, data_dir: str, limit: int = ANSWER_ROWS
 ) -> DataFrame:
     """The most demanded skills for every role in every country."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     return rankings.most_demanded_skills_per_role_and_country(warehouse, limit)
 
 
@@ -222,27 +222,27 @@ def average_salary_by_role(
     spark: SparkSession, data_dir: str, limit: int = ANSWER_ROWS
 ) -> DataFrame:
     """Mean salary bounds of the first roles in name order."""
-    return rankings.salaries_in_role_order(Warehouse.in_folder(spark, data_dir), limit)
+    return rankings.salaries_in_role_order(Warehouse.open(spark, data_dir), limit)
 
 
 def top_hiring_companies(spark: SparkSession, data_dir: str, limit: int = ANSWER_ROWS) -> DataFrame:
     """The companies with the most jobs."""
-    return rankings.biggest_employers(Warehouse.in_folder(spark, data_dir), limit)
+    return rankings.biggest_employers(Warehouse.open(spark, data_dir), limit)
 
 
 def jobs_by_country(spark: SparkSession, data_dir: str, limit: int = ANSWER_ROWS) -> DataFrame:
     """The countries with the most jobs."""
-    return rankings.busiest_countries(Warehouse.in_folder(spark, data_dir), limit)
+    return rankings.busiest_countries(Warehouse.open(spark, data_dir), limit)
 
 
 def top_paying_roles(spark: SparkSession, data_dir: str, limit: int = ANSWER_ROWS) -> DataFrame:
     """The roles with the highest mean maximum salary."""
-    return rankings.best_paid_roles(Warehouse.in_folder(spark, data_dir), limit)
+    return rankings.best_paid_roles(Warehouse.open(spark, data_dir), limit)
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, country: str = "Veldoria") -> DataFrame:
     """Each role's pay in a country beside its pay everywhere, by SQL over the published names."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     return catalog.run_sql(warehouse, LOCAL_PAY_BY_ROLE, {"country": country})
 
 
@@ -252,4 +252,4 @@ def answer_market_question(
     question: str = "Which skills do employers want from Data Engineers in Veldoria?",
 ) -> DataFrame:
     """The answer to a plain-language question, in ten rows at most."""
-    return questions.answer(Warehouse.in_folder(spark, data_dir), question)
+    return questions.answer(Warehouse.open(spark, data_dir), question)

@@ -23,7 +23,7 @@ def write_clustered_warehouse(
 ) -> DataFrame:
     """Store the warehouse laid out for its lookups, and size each posting month of the copy."""
     store = TableStore(spark, output_folder(spark, "clustered", target))
-    copy = Warehouse.at(write_clustered(Warehouse.in_folder(spark, data_dir), store))
+    copy = Warehouse.at(write_clustered(Warehouse.open(spark, data_dir), store))
     length = F.coalesce(F.length("job_description"), F.lit(0)).alias("description_length")
     jobs = with_counts(copy.fact_job.select("job_id", POSTING_MONTH, length), child_tables(copy))
     summed = ("description_length", *schemas.CHILD_MEASURES.values())
@@ -36,7 +36,7 @@ def export_warehouse_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Copy the ten tables to a relational database, and profile every column of the copy."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    warehouse = Warehouse.open(spark, data_dir)
     if database is not None:
         return export_warehouse(warehouse, database)
     with session_database(spark) as default:

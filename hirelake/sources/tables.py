@@ -19,11 +19,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """The postings in a Parquet path or a catalog table, under the source's own headings.
+    """The postings in a Parquet path, a ``.csv`` export or a catalog table, headed as they come.
 
     Raises ``FileNotFoundError`` for a missing source and ``ValueError`` for an empty one.
     """
-    if filesystem.exists(spark, source):
+    is_path = filesystem.exists(spark, source)
+    if is_path and source.rstrip("/").endswith(".csv"):
+        postings = spark.read.csv(source, header=True, multiLine=True, escape='"')
+    elif is_path:
         postings = spark.read.parquet(source)
     elif "/" not in source and spark.catalog.tableExists(source):
         postings = spark.table(source)
