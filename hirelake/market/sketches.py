@@ -73,7 +73,9 @@ def frequent_phrases(key_phrases: DataFrame, one_in: int = 1000) -> DataFrame:
     return (
         phrases.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_WIDTH)).alias("merger"))
         .agg(sketch, F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total")
+        # Combining fails in a task that has no sketch, which a grouped aggregate never asks of it.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"), F.sum("n").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count >= 0.75D * total / {one_in}")
         .selectExpr("item AS phrase", "count AS mentions")

@@ -1,7 +1,8 @@
 """Answers to plain-language questions about skills, pay, employers and places.
 
 A question's cue words pick one of a fixed set of reports. The roles, places, employers, portals and
-skills that it names are looked up in the dimensions and narrow the jobs that the report covers.
+skills that it names are looked up in the dimensions and narrow the jobs that the report covers, as
+do a year and a work type.
 """
 
 import re
@@ -32,6 +33,8 @@ CUES = {
     "low": "lowest least fewest worst negative",
 }
 
+WORK_TYPES = ("remote", "hybrid", "onsite")
+
 NAMED_IN = {
     "role_name": ROLE,
     "city": LOCATION,
@@ -56,7 +59,7 @@ class Topic:
 TOPICS = (
     Topic(("skill",), views.links_per_skill, ("skill_name",), "job_count"),
     Topic(("pay", "city"), views.salary_by_location, ("city", "country"), "avg_salary_max"),
-    Topic(("pay", "country"), views.salary_by_location, ("city", "country"), "avg_salary_max"),
+    Topic(("pay", "country"), rankings.pay_per_country, ("country",), "avg_salary_max"),
     Topic(("pay", "portal"), views.jobs_by_portal, ("portal_name",), "avg_salary_max"),
     Topic(("pay", "company"), views.salary_by_company, ("company_name",), "avg_salary_max"),
     Topic(("pay",), views.salary_by_role, ("role_name",), "avg_salary_max"),
@@ -71,10 +74,10 @@ TOPICS = (
 )
 
 
-def answer(warehouse: Warehouse, question: str, limit: int = rankings.ANSWER_ROWS) -> DataFrame:
-    """A ranked list of subjects with the measure that the question asks about.
+def answer(warehouse: Warehouse, question: str) -> DataFrame:
+    """A ranked list of at most ten subjects, with the measure that the question asks about.
 
-    ``scope`` shows which names were recognised, so that a reader can tell how the question was
+    ``scope`` shows which filters were recognised, so that a reader can tell how the question was
     understood. A question without any cue word raises ``ValueError``.
     """
     asked = re.findall(r"[^\W_]+", question.lower())
@@ -86,12 +89,14 @@ def answer(warehouse: Warehouse, question: str, limit: int = rankings.ANSWER_ROW
     if topic is None:
         raise ValueError("ask about skills, pay, sentiment, employers, places, roles or jobs")
 
-    rows = topic.report(_narrowed(warehouse, list(named))).select(
+    filters = [*named, *_plain_filters(free_words)]
+    rows = topic.report(_narrowed(warehouse, filters)).select(
         F.concat_ws(", ", *topic.subject).alias("subject"),
         F.col(topic.measure).cast(schemas.MEAN).alias("value"),
     )
     direction = F.asc_nulls_last if "low" in cues else F.desc_nulls_last
-    scope = "; ".join(f"{column} = {name}" for column, name in named) or "all jobs"
+    scope = "; ".join(f"{column} = {name}" for column, name in filters) or "all jobs"
+    limit = min([rankings.ANSWER_ROWS, *map(int, re.findall(r"\btop (\d+)", question.lower()))])
     return first_rows(rows, [direction("value"), "subject"], limit, "answer_rank").select(
         F.lit(question).alias("question"),
         F.lit(scope).alias("scope"),
@@ -138,16 +143,26 @@ def _names_in(warehouse: Warehouse, asked: list[str]) -> dict[tuple[str, str], r
     return named
 
 
-def _narrowed(warehouse: Warehouse, named: list[tuple[str, str]]) -> Warehouse:
-    """The jobs that match one of the names in each column that has any."""
+def _plain_filters(free_words: set[str]) -> list[tuple[str, str]]:
+    """The years and work types among a question's words."""
+    years = [("year", word) for word in free_words if re.fullmatch("(19|20)[0-9]{2}", word)]
+    return sorted(years) + [("work_type", word) for word in WORK_TYPES if word in free_words]
+
+
+def _narrowed(warehouse: Warehouse, filters: list[tuple[str, str]]) -> Warehouse:
+    """The jobs that match one of the wordings in each column that has any."""
     found = warehouse
-    for column, dimension in NAMED_IN.items():
-        wordings = [wording for named_in, wording in named if named_in == column]
-        if not wordings:
-            continue
-        rows = warehouse[dimension.table].where(_wording(column).isin(wordings))
-        if dimension is SKILL:
-            found = searches.linked_to(found, rows)
+    for column in dict(filters):
+        is_wanted = _wording(column).isin([wording for each, wording in filters if each == column])
+        if column == "work_type":
+            found = found.replacing(fact_job=found.fact_job.where(is_wanted))
+        elif column == "year":
+            days = warehouse.dim_date.withColumn("year", F.date_format("full_date", "yyyy"))
+            found = searches.having(found, "date_id", days.where(is_wanted))
+        elif column == "skill_name":
+            found = searches.linked_to(found, warehouse.dim_skill.where(is_wanted))
         else:
+            dimension = NAMED_IN[column]
+            rows = warehouse[dimension.table].where(is_wanted)
             found = searches.having(found, dimension.id, rows)
-    return rankings.with_own_links(found) if named else found
+    return rankings.with_own_links(found) if filters else found

@@ -117,3 +117,17 @@ def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark starts a frame with."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scan_metric(result: DataFrame, metric: str) -> int:
+    """Run a frame, and sum a metric such as ``numFiles`` over its file scans."""
+    settings, adaptive = result.sparkSession.conf, "spark.sql.adaptive.enabled"
+    settings.set(adaptive, "false")
+    try:
+        fixed = result.select("*")
+        fixed.collect()
+    finally:
+        settings.unset(adaptive)
+    scans = fixed._jdf.queryExecution().executedPlan().collectLeaves()
+    found = (scans.apply(at).metrics().get(metric) for at in range(scans.size()))
+    return sum(value.get().value() for value in found if value.isDefined())

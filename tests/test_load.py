@@ -66,7 +66,7 @@ def test_first_load_is_typed_and_sound_and_a_repeat_changes_only_the_log(store):
     assert all(bag(first[name]) == bag(second[name]) for name in schemas.STAR)
     logged = first.audit_log.count()
     added = second.audit_log.where(f"log_id > {logged}")
-    assert bag(added, "log_id", "operation") == bag((logged + n + 1, "UPDATE") for n in range(logged))
+    assert bag(added, "log_id", "operation") == bag(enumerate(["UPDATE"] * logged, logged + 1))
 
 
 def test_a_missing_list_keeps_child_rows_and_an_empty_one_removes_them(spark, tmp_path):
@@ -90,7 +90,7 @@ def test_a_missing_list_keeps_child_rows_and_an_empty_one_removes_them(spark, tm
 def test_quarantine_signature_and_polarity(store):
     gloomy = {"positive": 0.02, "neutral": 0.03, "negative": 0.95}
     refused = posting(2, company_name="Ghost", role_name=None, job_title="t" * 300)
-    signature = Signature("night shift", datetime(2024, 3, 10, 2, 30))
+    signature = Signature("nightly", datetime(2024, 3, 10, 2, 30))
     postings, replies = [posting(1), refused], [reply(1, confidence_scores=gloomy)]
     load_rows(store.new(), postings, replies, signature=signature, score_mode=ScoreMode.POLARITY)
 
@@ -98,7 +98,7 @@ def test_quarantine_signature_and_polarity(store):
     quarantined = bag(store.latest().read(QUARANTINE), "job_title", "reasons")
     assert quarantined == bag([("t" * 300, ["missing_role_name"])])
     assert bag(after.dim_company, "company_name") == bag([("Acme",)])
-    assert set(bag(after.audit_log, "changed_by", "changed_at")) == {("night shift", signature.time)}
+    assert set(bag(after.audit_log, "changed_by", "changed_at")) == {("nightly", signature.time)}
     tone = bag(after.fact_job, "sentiment_score", "sentiment_label")
     assert tone == bag([(Decimal("0.035"), "Negative")])
 
