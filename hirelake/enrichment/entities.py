@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import matches, words
+from hirelake.functions.values import once
 from hirelake.runtime import materialize, union_all
 from hirelake.warehouse import Warehouse
 
@@ -133,7 +134,7 @@ def _name_mentions(
     )
     possible_lengths = F.expr("sequence(shortest, least(longest, size(words) - pos))")
     runs = (
-        texts.select(*kept, F.explode(F.array(words(text_column))).alias("words"))
+        texts.select(*kept, once(words(text_column)).alias("words"))
         .select(*kept, "words", F.posexplode("words"))
         .withColumn("bucket", bucket(F.col("col")))
         .join(F.broadcast(lengths), "bucket")

@@ -32,7 +32,9 @@ def _texts(spark: SparkSession, data_dir: str, text_column: str) -> DataFrame:
 
 
 def _parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_payloads(distinct_replies(read_table(spark, data_dir, "text_analyses")))
+    replies = read_table(spark, data_dir, "text_analyses")
+    results = ["ingest_seq", "job_id", "sentiment", "key_phrases_json", "entities_json"]
+    return parse_payloads(distinct_replies(replies.select(results)))
 
 
 def score_sentiment(
@@ -97,20 +99,18 @@ def enrich_postings(
     four reports, which are also logged.
     """
     postings = read_table(spark, data_dir, "raw_postings")
-    analysed = materialize(analyse(postings, text_column, analysers))
-    outputs = {
-        "scored_postings": analysed.select(*postings.columns, "sentiment_score", "sentiment_label"),
-        "key_phrases": phrase_rows(analysed, text_column),
-        "entities": entity_rows(analysed),
-    }
+    draft = TableStore(spark, output_folder(spark, "enrichment", target)).latest().draft()
+    draft.replace("scored_postings", analyse(postings, text_column, analysers))
+    analysed = draft.read("scored_postings")
+    outputs = {"key_phrases": phrase_rows(analysed, text_column), "entities": entity_rows(analysed)}
     reports = {
         "label_counts": summaries.label_counts(analysed, "sentiment_label"),
         "coverage": summaries.coverage(analysed),
         "agreement": summaries.agreement(analysed, _parsed_replies(spark, data_dir)),
         "preview": summaries.preview(analysed),
     }
-    store = TableStore(spark, output_folder(spark, "enrichment", target))
-    saved = store.latest().commit(outputs | reports)
+    draft.replace_all(outputs | reports)
+    saved = draft.publish()
     log_reports(log, {name: saved.read(name) for name in reports})
     return analysed.select(
         "ingest_seq",
@@ -145,6 +145,6 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct entity types in the service's sound payloads."""
-    replies = _parsed_replies(spark, data_dir)
-    types = replies.select(F.explode_outer("entities.entity_type").alias("entity_type"))
-    return types.dropna().distinct()
+    payloads = read_table(spark, data_dir, "text_analyses").select("ingest_seq", "entities_json")
+    parsed = parse_payloads(distinct_replies(payloads), "entities")
+    return parsed.select(F.explode("entities.entity_type").alias("entity_type")).distinct()

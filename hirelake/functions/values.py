@@ -14,6 +14,11 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A costly ``value`` as a column of its own, which the optimiser will not copy into filters."""
+    return F.explode(F.array(value))
+
+
 def long_array(values: Sequence[int]) -> Column:
     """A constant array of bigint that is as quick to build for 100,000 values as for ten."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

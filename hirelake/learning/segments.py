@@ -14,7 +14,7 @@ from hirelake.runtime import checkpoint, materialize
 SEGMENTS = 12
 FEATURES = 1 << 14
 ITERATIONS = 12
-SETS_PER_TASK = 100_000
+JOBS_PER_TASK = 100_000
 
 
 def assign_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 42) -> DataFrame:
@@ -31,7 +31,7 @@ def assign_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 42)
     sets = (
         jobs.groupBy("skills")
         .count()
-        .repartition(math.ceil(count / SETS_PER_TASK), "skills")
+        .repartition(math.ceil(count / JOBS_PER_TASK), "skills")
         .sortWithinPartitions("skills")
     )
     clustering = KMeans(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +17,48 @@ from hirelake.functions.text import LETTERS, words
 from hirelake.functions.values import using
 from hirelake.runtime import materialize
 
-FEATURES = 1 << 15
+VOCABULARY_SIZE = 10_000
+# A term that has nothing to do with the label reaches this about once in a thousand times.
+MIN_CHI_SQUARED = 13.8
 PENALTY = 0.003
 ITERATIONS = 20
 
 
 def _terms(text: Column | str) -> Column:
-    """Words and pairs of adjacent words; the pairs let the model see a negation."""
+    """The distinct words and pairs of adjacent words; the pairs let the model see a negation."""
 
     def with_pairs(single: Column) -> Column:
         pairs = F.transform(single, lambda word, at: F.concat_ws(" ", F.get(single, at - 1), word))
-        return F.concat(single, pairs)
+        return F.array_union(single, pairs)
 
     return using(words(F.coalesce(text, F.lit("")), LETTERS), with_pairs)
 
 
+def _telling_terms(labelled: DataFrame) -> list[str]:
+    """The terms whose texts lean most clearly to some labels, by Pearson's chi-squared test."""
+    sizes = dict(labelled.groupBy("_class").count().collect())
+    chi_squared = F.lit(0.0)
+    for label, size in sorted(sizes.items()):
+        by_chance = F.count("*") * (size / sum(sizes.values()))
+        chi_squared += (F.count_if(F.col("_class") == label) - by_chance) ** 2 / by_chance
+    strongest = (
+        labelled.select(F.explode("_terms").alias("term"), "_class")
+        .groupBy("term")
+        .agg(chi_squared.alias("evidence"))
+        .where(F.col("evidence") >= MIN_CHI_SQUARED)
+        .orderBy(F.desc("evidence"), "term")
+        .limit(VOCABULARY_SIZE)
+    )
+    return [row.term for row in strongest.collect()]
+
+
 @dataclass(frozen=True)
 class SentimentModel:
-    """Multinomial logistic regression on hashed terms, so its size does not grow with the data."""
+    """Multinomial logistic regression on the terms that tell the labels apart.
+
+    Most of a posting says nothing about its tone. Leaving that out keeps the model from learning
+    noise, and fixes its size whatever the amount of text.
+    """
 
     stages: PipelineModel
 
@@ -43,12 +67,13 @@ class SentimentModel:
         """Learn from texts labelled Positive, Neutral or Negative."""
         label = F.array_position(F.lit(list(LABELS)), F.col(label_column)) - 1
         labelled = examples.select(_terms(text_column).alias("_terms"), label.alias("_class"))
+        labelled = materialize(labelled)
+        counting = CountVectorizerModel.from_vocabulary(
+            _telling_terms(labelled) or [""], "_terms", "_features", binary=True
+        )
         # One empty example of each label keeps all three in the model, however few were seen.
         prior = examples.sparkSession.range(len(LABELS), numPartitions=1).toDF("_class")
-        hashing = HashingTF(
-            numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_features"
-        )
-        vectors = hashing.transform(labelled.unionByName(prior.withColumn("_terms", F.array())))
+        vectors = counting.transform(labelled.unionByName(prior.withColumn("_terms", F.array())))
         regression = LogisticRegression(
             featuresCol="_features",
             labelCol="_class",
@@ -56,11 +81,10 @@ class SentimentModel:
             probabilityCol="_probability",
             rawPredictionCol="_margin",
             family="multinomial",
-            standardization=False,
             regParam=PENALTY,
             maxIter=ITERATIONS,
         )
-        return cls(PipelineModel([hashing, regression.fit(materialize(vectors.drop("_terms")))]))
+        return cls(PipelineModel([counting, regression.fit(vectors)]))
 
     @classmethod
     def load(cls, path: str) -> SentimentModel:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import matches
-from hirelake.functions.values import long_array
+from hirelake.functions.values import long_array, once
 from hirelake.runtime import materialize, shuffle_width, write_table
 
 # A word with inner punctuation, as in an address or "R&D", or else any one character. The spaces
@@ -62,13 +62,8 @@ def _shape(token: Column) -> Column:
     return F.when(token.contains("@"), -1).when(token.contains("://"), -2).otherwise(by_initial)
 
 
-def _once(value: Column) -> Column:
-    """``value`` as a column of its own, which the optimiser will not copy into a filter."""
-    return F.explode(F.array(value))
-
-
 def _tokenized(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("tokens", _once(matches("text", TOKEN))).withColumns(
+    return texts.withColumn("tokens", once(matches("text", TOKEN))).withColumns(
         {"words": F.transform("tokens", _word), "shapes": F.transform("tokens", _shape)}
     )
 
@@ -97,10 +92,10 @@ def _with_marks(tokenized: DataFrame) -> DataFrame:
         span -> transform(span.words, (word, at) ->
             struct(start + at AS pos, concat(IF(at = 0, 'B', 'I'), span.kind) AS tag))))))"""
     return (
-        tokenized.withColumn("wanted", _once(wanted))
-        .withColumn("opening", _once(F.expr("transform(wanted, span -> get(span.words, 0))")))
+        tokenized.withColumn("wanted", once(wanted))
+        .withColumn("opening", once(F.expr("transform(wanted, span -> get(span.words, 0))")))
         .withColumn("starts", F.array_compact(starts))
-        .withColumn("marks", _once(F.expr(marks)))
+        .withColumn("marks", once(F.expr(marks)))
     )
 
 

@@ -25,9 +25,11 @@ def monthly_demand(warehouse: Warehouse) -> DataFrame:
     totals = jobs.groupBy("month_start").agg(F.count("*").alias("all_jobs"))
     calendar = totals.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
     history = (
-        warehouse.job_skill.join(jobs, "job_id")
+        warehouse.job_skill.select("job_id", "skill_id")
+        .distinct()
+        .join(jobs, "job_id")
         .groupBy("skill_id", "month_start")
-        .agg(F.count_distinct("job_id").alias("jobs"))
+        .agg(F.count("*").alias("jobs"))
         .groupBy("skill_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month_start", "jobs"))).alias("jobs_in"))
     )

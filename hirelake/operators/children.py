@@ -62,7 +62,7 @@ def sync_children(
     after_id: int,
     skills: DimensionMerge | None = None,
 ) -> DataFrame:
-    """A child table after a batch; new rows get ids above ``after_id`` and a null ``stored_id``.
+    """A child table after a batch; new rows get ids above ``after_id``.
 
     The skill links also need ``skills``, the batch's merge into the skill dimension.
     """
@@ -85,11 +85,9 @@ def sync_children(
             "job_id",
             *(f"coalesce(paired.{name}, {name}) AS {name}" for name in child.identity),
             *child.overwritten,
-            f"paired.{child.id} AS stored_id",
         )
     )
-    untouched = stored.join(lists, "job_id", "left_anti").withColumn("stored_id", F.col(child.id))
-    return synced.unionByName(untouched)
+    return synced.unionByName(stored.join(lists, "job_id", "left_anti"))
 
 
 def _latest_lists(child: ChildTable, batch: DataFrame) -> DataFrame:

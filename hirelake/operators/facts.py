@@ -40,7 +40,7 @@ def fact_rows(postings: DataFrame, merges: Merges) -> DataFrame:
 
 
 def merge_jobs(stored: DataFrame, postings: DataFrame, merges: Merges) -> DataFrame:
-    """The fact table after upserting conformed postings, with each job's ``outcome``.
+    """The fact table after upserting conformed postings.
 
     A job's last posting overwrites all five foreign keys, even with null. Every other column takes
     its last non-null value and otherwise stays as stored. The ids are looked up on the narrow
@@ -62,6 +62,4 @@ def merge_jobs(stored: DataFrame, postings: DataFrame, merges: Merges) -> DataFr
         "coalesce(new.job_id, old.job_id) AS job_id",
         *(f"IF(new.job_id IS NULL, old.{name}, new.{name}) AS {name}" for name in FOREIGN_KEYS),
         *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in ATTRIBUTES),
-        "CASE WHEN new.job_id IS NULL THEN 'untouched' WHEN old.job_id IS NULL THEN 'inserted'"
-        " ELSE 'updated' END AS outcome",
     )

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.functions.postings import storable_skill_list
+from hirelake.operators.annotations import with_counts
 from hirelake.operators.audit import LOADER, PostingLog, Signature, search_log
 from hirelake.operators.children import (
     ENTITIES,
@@ -44,7 +46,14 @@ from hirelake.operators.validation import (
     count_verdicts,
     rejected_postings,
 )
-from hirelake.runtime import in_parallel, materialize, output_folder, union_all, write_table
+from hirelake.runtime import (
+    in_parallel,
+    materialize,
+    output_folder,
+    spread,
+    union_all,
+    write_table,
+)
 from hirelake.sources.store import Snapshot, TableStore
 from hirelake.sources.tables import read_table
 from hirelake.warehouse import Warehouse
@@ -80,7 +89,7 @@ def validate_postings(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:
     """Whether each posting can be loaded, and why not; rejected ones go to ``quarantine``."""
-    postings = read_table(spark, data_dir, "raw_postings")
+    postings = spread(read_table(spark, data_dir, "raw_postings"), "ingest_seq")
     checked = check_postings(postings, read_table(spark, data_dir, "text_analyses"))
     checked = materialize(checked.select("ingest_seq", "job_id", "accepted", "reasons", "rejected"))
     write_table(rejected_postings(checked), output_folder(spark, "rejected_postings", quarantine))
@@ -178,11 +187,12 @@ def upsert_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -
     warehouse = Warehouse.in_folder(spark, data_dir)
     postings = complete_postings(_postings(spark, data_dir))
     merges = merge_dimensions(warehouse, postings, FACT_DIMENSIONS)
-    jobs = materialize(merge_jobs(warehouse.fact_job, postings, merges))
-    saved = _save(spark, target, merges, fact_job=jobs.drop("outcome"))
-    return jobs.join(saved.read("dim_date"), "date_id", "left").select(
+    saved = _save(spark, target, merges, fact_job=merge_jobs(warehouse.fact_job, postings, merges))
+    jobs = saved.read("fact_job").join(saved.read("dim_date"), "date_id", "left")
+    outcome = F.when(F.col("stored") == 0, "inserted").when(F.col("sent") > 0, "updated")
+    return with_counts(jobs, {"stored": warehouse.fact_job, "sent": postings}).select(
         "job_id",
-        "outcome",
+        outcome.otherwise("untouched").alias("outcome"),
         "full_date",
         "job_title",
         "qualifications",
@@ -193,28 +203,30 @@ def upsert_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -
     )
 
 
+def _sync(
+    warehouse: Warehouse, child: ChildTable, batch: DataFrame, merges: Merges, target: str | None
+) -> DataFrame:
+    """Save a synced child table and return it, with a ``stored_id`` on the rows that were kept."""
+    after_id = highest_ids(warehouse, [child.table])[child.table]
+    rows = sync_children(child, warehouse[child.table], batch, after_id, merges.get(SKILL))
+    saved = _save(warehouse.spark, target, merges, **{child.table: rows}).read(child.table)
+    return saved.withColumn("stored_id", F.when(F.col(child.id) <= after_id, F.col(child.id)))
+
+
 def sync_job_skills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make each job's links equal its latest skill list; ``stored_id`` is null on new links."""
     warehouse = Warehouse.in_folder(spark, data_dir)
     lists = SKILL_LINKS.stated(_skill_lists(spark, data_dir))
-    merges = merge_dimensions(warehouse, lists, [SKILL])
-    stored, after_id = warehouse.job_skill, highest_ids(warehouse, ["job_skill"])["job_skill"]
-    links = materialize(sync_children(SKILL_LINKS, stored, lists, after_id, merges[SKILL]))
-    _save(spark, target, merges, job_skill=links.drop("stored_id"))
-    return links
+    return _sync(warehouse, SKILL_LINKS, lists, merge_dimensions(warehouse, lists, [SKILL]), target)
 
 
 def _sync_annotations(
     spark: SparkSession, data_dir: str, child: ChildTable, target: str | None
 ) -> DataFrame:
-    warehouse, kind = Warehouse.in_folder(spark, data_dir), child.list_column
-    replies = read_table(spark, data_dir, "text_analyses")
-    replies = distinct_replies(replies.select("ingest_seq", "job_id", f"{kind}_json"))
-    parsed = materialize(parse_payloads(replies, kind).drop(f"{kind}_json"))
-    after_id = highest_ids(warehouse, [child.table])[child.table]
-    rows = materialize(sync_children(child, warehouse[child.table], parsed, after_id))
-    _save(spark, target, {}, **{child.table: rows.drop("stored_id")})
-    return rows
+    replies, kind = read_table(spark, data_dir, "text_analyses"), child.list_column
+    payloads = distinct_replies(replies.select("ingest_seq", "job_id", f"{kind}_json"))
+    parsed = parse_payloads(payloads, kind)
+    return _sync(Warehouse.in_folder(spark, data_dir), child, parsed, {}, target)
 
 
 def sync_job_key_phrases(

@@ -4,20 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.payloads import parse_entities, parse_key_phrases
+from hirelake.functions.values import once
+from hirelake.runtime import spread
 
 PAYLOAD_PARSERS = {"key_phrases": parse_key_phrases, "entities": parse_entities}
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
     """One reply per posting. Replies that share an ``ingest_seq`` are copies of each other."""
-    return replies.dropDuplicates(["ingest_seq"])
+    return spread(replies.distinct(), "ingest_seq")
 
 
 def parse_payloads(replies: DataFrame, *kinds: str) -> DataFrame:
     """Add ``key_phrases`` or ``entities`` (both by default): null unless the payload is sound."""
-    return replies.withColumns(
-        {kind: PAYLOAD_PARSERS[kind](f"{kind}_json") for kind in kinds or PAYLOAD_PARSERS}
-    )
+    for kind in kinds or PAYLOAD_PARSERS:
+        replies = replies.withColumn(kind, once(PAYLOAD_PARSERS[kind](f"{kind}_json")))
+    return replies
 
 
 def is_unsound(kind: str) -> Column:

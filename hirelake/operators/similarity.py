@@ -7,14 +7,15 @@ Jobs with equal skills are folded into one set. Two searches then propose partne
   any holder needs to see, however popular the subset is.
 * A long set has too many subsets. Its pairs are found under the rarest skills of both sides, by
   prefix filtering (Xiao et al., 2009). The leaders are tried first here too, and the other holders
-  only where they could still beat the partners found so far.
+  only where they could still beat the partners found so far. A small bitmap of each set (Sandes et
+  al., 2020) rules out unlike sets inside the join, so that their pairs are never formed.
 """
 
 import math
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.values import long_array
@@ -24,6 +25,7 @@ from hirelake.runtime import materialize
 
 MIN_SKILLS = 3
 LONGEST_SHORT_SET = 10
+BITMAP_WORDS = 4
 
 
 def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> DataFrame:
@@ -114,39 +116,54 @@ def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
     return _scored(proposals.where(_reaches("size(subset)", least)), sets, least)
 
 
+def _bitmap() -> Column:
+    """Aggregate: each skill flips one bit, so sets differ in at least as many skills as bits."""
+    bit = f"int(pmod(xxhash64(skill_id), {64 * BITMAP_WORDS}))"
+    words = (f"IF({bit} DIV 64 = {word}, shiftleft(1L, {bit}), 0L)" for word in range(BITMAP_WORDS))
+    return F.array(*(F.bit_xor(F.expr(word)) for word in words))
+
+
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each set under its rarest skills. Two similar sets have their rarest common skill there, and
     cannot share more skills than either has ``remaining`` from that one on.
     """
     skills = sets.select("set_id", "size", F.explode("skills").alias("skill_id"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "skill_id")))["skill_id"]
     return (
         skills.join(materialize(skills.groupBy("skill_id").count()), "skill_id")
         .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "skill_id"))).alias("by_rarity"))
-        .selectExpr("set_id", "size", "posexplode(by_rarity.skill_id) AS (pos, skill_id)")
-        .selectExpr("set_id", "size", "skill_id", "size - pos AS remaining")
+        .agg(by_rarity.alias("by_rarity"), _bitmap().alias("bitmap"))
+        .selectExpr("*", "posexplode(by_rarity) AS (pos, skill_id)")
+        .selectExpr("skill_id", "set_id", "size", "size - pos AS remaining", "bitmap")
         .where(f"remaining * {least.denominator} >= size * {least.numerator}")
     )
 
 
 def _long_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
     prefixes = materialize(_prefixes(sets, least))
-    holders = prefixes.selectExpr(
-        "skill_id", "set_id AS other_id", "size AS other_size", "remaining AS other_remaining"
-    )
-    at_most = "least(remaining, other_remaining)"
-    possible = f"greatest(size, other_size) > {LONGEST_SHORT_SET} AND {_reaches(at_most, least)}"
+    holders = prefixes.toDF("skill_id", "other_id", "other_size", "other_remaining", "other_bitmap")
+    differing = (f"bit_count(bitmap[{at}] ^ other_bitmap[{at}])" for at in range(BITMAP_WORDS))
+    by_prefix = "least(remaining, other_remaining)"
+    by_bitmap = f"least({by_prefix}, (size + other_size - {' - '.join(differing)}) DIV 2)"
+
+    def is_promising(most_shared: str, to_beat: str = "0") -> str:
+        is_long = f"greatest(size, other_size) > {LONGEST_SHORT_SET}"
+        is_better = f"{_similarity(most_shared)} > coalesce({to_beat}, 0)"
+        return f"{is_long} AND {_reaches(most_shared, least)} AND {is_better}"
 
     cell = ["skill_id", "other_size", "other_remaining"]
     leaders = materialize(first_rows_per_group(holders, cell, ["other_id"], limit + 1, "turn"))
-    found = materialize(_scored(prefixes.join(leaders, "skill_id").where(possible), sets, least))
+    with_leaders = prefixes.join(leaders, "skill_id").where(is_promising(by_bitmap))
+    found = materialize(_scored(with_leaders, sets, least))
 
     last_place = first_rows_per_group(found, ["set_id"], [F.desc("similarity")], limit, "turn")
     to_beat = last_place.where(F.col("turn") == limit).selectExpr("set_id", "similarity AS to_beat")
     crowded_cells = leaders.where(F.col("turn") > limit).select(*cell)
-    promising = (
+    with_the_rest = (
         prefixes.join(to_beat, "set_id", "left")
         .join(crowded_cells, "skill_id")
-        .where(f"{possible} AND {_similarity(at_most)} > coalesce(to_beat, 0)")
+        .where(is_promising(by_prefix, "to_beat"))
+        .join(holders, cell)
+        .where(is_promising(by_bitmap, "to_beat"))
     )
-    return found.unionByName(_scored(promising.join(holders, cell), sets, least)).distinct()
+    return found.unionByName(_scored(with_the_rest, sets, least)).distinct()

@@ -15,6 +15,7 @@ from hirelake import schemas
 from hirelake.functions.sentiment import ScoreMode
 from hirelake.operators.audit import LOADER, PostingLog, Signature
 from hirelake.operators.children import CHILD_TABLES, SKILL_LINKS, ChildTable, sync_children
+from hirelake.operators.conform import as_feed
 from hirelake.operators.dimensions import DIMENSIONS, SKILL, Dimension, merge_dimensions
 from hirelake.operators.facts import merge_jobs
 from hirelake.operators.keys import highest_ids
@@ -25,7 +26,7 @@ from hirelake.operators.validation import (
     rejected_postings,
 )
 from hirelake.reports.overview import load_summary
-from hirelake.runtime import in_parallel, materialize, scratch_space
+from hirelake.runtime import in_parallel, materialize, scratch_space, spread
 from hirelake.sources.store import Draft, Snapshot, TableStore
 from hirelake.sources.tables import table_path
 from hirelake.warehouse import Warehouse
@@ -64,9 +65,9 @@ def load(
 
     Pass ``store.latest()`` to add to a warehouse, or ``store.new()`` to insist on a first load.
     """
-    draft = snapshot.draft()
+    draft, feed = snapshot.draft(), spread(as_feed(postings), "ingest_seq")
     with scratch_space(snapshot.spark):
-        checked = materialize(check_postings(postings, replies, score_mode))
+        checked = materialize(check_postings(feed, replies, score_mode))
         verdicts = count_verdicts(checked)
         merge_batch(draft, checked, signature, analysed=replies is not None)
     loaded = draft.publish()

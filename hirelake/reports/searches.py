@@ -15,7 +15,7 @@ from hirelake import schemas
 from hirelake.functions.names import is_named
 from hirelake.operators.dimensions import COMPANY, LOCATION, PORTAL, ROLE, Dimension
 from hirelake.reports import views
-from hirelake.runtime import union_all
+from hirelake.runtime import materialize, union_all
 from hirelake.sources.clustered import POSTING_MONTH, month_folder
 from hirelake.warehouse import Warehouse
 
@@ -131,4 +131,5 @@ def annotations_of(warehouse: Warehouse, job_ids: DataFrame) -> DataFrame:
         for kind, (rows, annotation, detail, confidence) in kinds.items()
     )
     wanted = having(warehouse, "job_id", job_ids.select("job_id").distinct()).fact_job
-    return annotations.join(wanted, "job_id", "left_semi")
+    # As a table of known size, a few jobs are broadcast and the child rows are never shuffled.
+    return annotations.join(materialize(wanted.select("job_id")), "job_id", "left_semi")

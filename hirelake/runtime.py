@@ -20,6 +20,7 @@ from hirelake.sources import filesystem
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALLEST_TASK_BYTES = 128 * 1024
 SPLIT_BYTES = 128 * 1024 * 1024
 LOGGED_LINES = 30
 
@@ -126,19 +127,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Deal out an input of a few small files to all cores, ahead of costly work on each row.
+    """Deal out an input of a few small files to more cores, ahead of costly work on each row.
 
-    An input that already has a split for every core is left where it is. ``key`` must have no hot
-    values.
+    An input that already has a split for every core is left where it is. ``key`` must be unique.
     """
-    spark = frame.sparkSession
+    spark, files = frame.sparkSession, frame.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    files = frame.inputFiles()
-    if not files or len(files) >= cores:
+    if len(files) >= cores:
         return frame
-    if sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files) >= cores * SPLIT_BYTES:
-        return frame
-    return frame.repartition(cores, key)
+    size = sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files)
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    return frame.repartition(tasks, key) if tasks > max(len(files), size // SPLIT_BYTES) else frame
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

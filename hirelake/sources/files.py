@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.runtime import in_parallel, materialize, union_all, write_table
+from hirelake.runtime import union_all, write_table
+from hirelake.sources import filesystem
 
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -68,18 +69,14 @@ class Ingested:
 def ingest(spark: SparkSession, folders: Mapping[str, str], table: str, target: str) -> Ingested:
     """Store the good records of landing folders, given by format, as a new catalog table.
 
-    The table's files and the quarantine go under ``target``. The text is parsed only once.
+    The table's files and the quarantine go under ``target``, both in one pass over the text.
     """
-    records = materialize(
-        union_all(read_landing_files(spark, folder, kind) for kind, folder in folders.items())
+    records = union_all(read_landing_files(spark, folder, kind) for kind, folder in folders.items())
+    verdict = F.when(F.isnull("raw_text"), "good").otherwise("damaged")
+    written = write_table(records.withColumn("verdict", verdict), f"{target}/{table}", ["verdict"])
+    good_folder, good = f"{target}/{table}/verdict=good", records.drop("file_name", "raw_text")
+    filesystem.make_folder(spark, good_folder)
+    return Ingested(
+        postings=spark.catalog.createTable(table, good_folder, "parquet", good.schema),
+        damaged=written.where("verdict = 'damaged'").select("file_format", "file_name", "raw_text"),
     )
-    good = records.where("raw_text IS NULL").drop("file_name", "raw_text")
-    damaged = records.where("raw_text IS NOT NULL").select("file_format", "file_name", "raw_text")
-    _, quarantined = in_parallel(
-        spark,
-        [
-            lambda: good.write.saveAsTable(table, "parquet", path=f"{target}/{table}"),
-            lambda: write_table(damaged, f"{target}/{table}_damaged"),
-        ],
-    )
-    return Ingested(spark.table(table), quarantined)

@@ -88,7 +88,7 @@ class Snapshot:
     def commit(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Publish a next version in which some tables are replaced."""
         draft = self.draft()
-        in_parallel(self.spark, (partial(draft.replace, *table) for table in tables.items()))
+        draft.replace_all(tables)
         return draft.publish()
 
     def _unpatched(self, table: StoredTable) -> DataFrame:
@@ -124,6 +124,10 @@ class Draft(Snapshot):
         folder = self._write(name, rows, partition_by)
         self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], list(partition_by))
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        in_parallel(self.spark, (partial(self.replace, *table) for table in tables.items()))
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, which is created with that partitioning if it is new."""
         table = self.tables.get(name) or StoredTable(rows.schema.jsonValue(), [], [*partition_by])
