@@ -5,10 +5,12 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.enrichment.analysis import BUILT_IN
 from hirelake.functions.sentiment import ScoreMode
 from hirelake.functions.values import long_array
 from hirelake.market import queries as market_reports
@@ -18,7 +20,7 @@ from hirelake.operators.sampling import DEFAULT_SEED
 from hirelake.plans import maintenance
 from hirelake.plans.analysed_load import analyse_and_load
 from hirelake.plans.incremental import load_new_months, progress_by_month
-from hirelake.plans.load import adopt_warehouse, load
+from hirelake.plans.load import LoadOptions, adopt_warehouse, load
 from hirelake.reports import catalog, overview, questions
 from hirelake.reports import queries as standard_reports
 from hirelake.runtime import start_session, write_table
@@ -48,6 +50,14 @@ def _stored(spark: SparkSession, args: Namespace) -> Snapshot:
     return store.latest()
 
 
+def _replies(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.schema(schemas.TEXT_ANALYSES).parquet(args.replies) if args.replies else None
+
+
+def _options(args: Namespace) -> LoadOptions:
+    return LoadOptions(score_mode=args.score_mode, dedupe=args.dedupe)
+
+
 def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start a warehouse from a folder of star schema tables, without copying them."""
     store = adopt_warehouse(spark, args.folder, args.warehouse)
@@ -57,14 +67,13 @@ def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load postings, with the language service's replies if there are any."""
     postings, snapshot = read_source(spark, args.source), TableStore(spark, args.warehouse).latest()
-    replies = args.replies and spark.read.schema(schemas.TEXT_ANALYSES).parquet(args.replies)
-    print(load(snapshot, postings, replies, score_mode=args.score_mode))
+    print(load(snapshot, postings, _replies(spark, args), _options(args)))
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Analyse the text of all postings, or of a sample, and load them."""
     done = analyse_and_load(
-        spark, args.source, args.warehouse, args.sample, args.seed, score_mode=args.score_mode
+        spark, args.source, args.warehouse, args.sample, args.seed, options=_options(args)
     )
     print(done.report)
 
@@ -74,14 +83,15 @@ def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     store, source = TableStore(spark, args.warehouse), read_source(spark, args.source)
     if not {"ingest_seq", "received_at"} <= set(source.columns):
         raise ValueError("progress is kept by ingest_seq and received_at, so the source needs both")
-    load_new_months(store, as_feed(source))
+    load_new_months(store, as_feed(source), _replies(spark, args), _options(args))
     return progress_by_month(store.latest()).orderBy("batch_month")
 
 
 def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the Parquet files of postings that arrive in a folder, each exactly once."""
-    store = TableStore(spark, args.warehouse)
-    load_continuously(read_feed(spark, args.inbox), store, every=args.every).awaitTermination()
+    store, postings = TableStore(spark, args.warehouse), read_feed(spark, args.inbox)
+    analysers = BUILT_IN if args.analyse else None
+    load_continuously(postings, store, analysers, _options(args), args.every).awaitTermination()
     return overview.load_summary(Warehouse.at(store.latest()))
 
 
@@ -138,17 +148,20 @@ def _parser() -> ArgumentParser:
         return options
 
     command("adopt", _adopt, "folder")
-    loading, analysing = command("load", _load, "source"), command("analyse", _analyse, "source")
-    loading.add_argument("--replies", help="Parquet path of the language service's replies")
+    loading, resuming = command("load", _load, "source"), command("resume", _resume, "source")
+    for options in (loading, resuming):
+        options.add_argument("--replies", help="Parquet path of the language service's replies")
+    analysing = command("analyse", _analyse, "source")
     analysing.add_argument("--sample", type=int, help="draw this many postings")
     analysing.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    for options in (loading, analysing):
+    following = command("follow", _follow, "inbox")
+    following.add_argument("--analyse", action="store_true", help="analyse the text as well")
+    following.add_argument("--every", help="keep running at an interval, such as '1 minute'")
+    for options in (loading, resuming, analysing, following):
+        options.add_argument("--dedupe", action="store_true", help="store repeated listings once")
         options.add_argument(
             "--score-mode", type=ScoreMode, default="confidence", help="confidence or polarity"
         )
-    command("resume", _resume, "source")
-    following = command("follow", _follow, "inbox")
-    following.add_argument("--every", help="keep running at an interval, such as '1 minute'")
 
     command("delete", _delete).add_argument("job_ids", type=int, nargs="+")
     command("purge", _purge)
@@ -173,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     try:
         result = args.run(SparkSession.getActiveSession() or start_session(), args)
-    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         logging.getLogger("hirelake").error("%s", refusal)
         return 1
     if result is not None:

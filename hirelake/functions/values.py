@@ -1,7 +1,7 @@
 """General-purpose expressions and aggregates."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,14 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def long_array(values: Sequence[int]) -> Column:
-    """A constant array of bigint that is as quick to build for 100,000 values as for ten."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+def constant(value: list | dict, data_type: str) -> Column:
+    """A constant array or map that is as quick to build for 100,000 elements as for ten."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of bigint."""
+    return constant(list(values), "array<bigint>")
 
 
 def exact_mean(value: Column | str) -> Column:

@@ -61,10 +61,12 @@ def sync_children(
     batch: DataFrame,
     after_id: int,
     skills: DimensionMerge | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """A child table after a batch; new rows get ids above ``after_id``.
 
-    The skill links also need ``skills``, the batch's merge into the skill dimension.
+    The skill links also need ``skills``, the batch's merge into the skill dimension. With
+    ``dedupe``, only the first listing of each name counts.
     """
     lists = _latest_lists(child, batch)
     if child is SKILL_LINKS:
@@ -78,6 +80,7 @@ def sync_children(
         with_fresh_ids(listed, "fresh_id", after_id, "job_id", ["position"])
         .withColumn("pairing", child.pairing_key())
         .withColumn("occurrence", occurrence)
+        .where("occurrence = 1" if dedupe else "true")
         .join(_reusable_rows(child, stored, lists), "pairing", "left")
         .withColumn("paired", F.expr("get(reusable, occurrence - 1)"))
         .selectExpr(
@@ -87,7 +90,8 @@ def sync_children(
             *child.overwritten,
         )
     )
-    return synced.unionByName(stored.join(lists, "job_id", "left_anti"))
+    untouched = stored.join(lists, "job_id", "left_anti")
+    return synced.union(untouched.selectExpr(*synced.columns))
 
 
 def _latest_lists(child: ChildTable, batch: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hirelake.runtime import checkpoint, materialize, shuffle_width
 
 STEPS_PER_CHECKPOINT = 6
+# The ranks of at most this many nodes are broadcast, so that no step has to shuffle the edges.
+BROADCAST_NODES = 500_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -64,13 +66,14 @@ def unscaled_page_rank(edges: DataFrame, damping: float, tolerance: float) -> Da
     # A loop without a share brings a node's own ranks along, so a step reads the ranks only once.
     shares = materialize(shares.unionByName(nodes.selectExpr("a", "a AS b", "0D AS share")))
 
+    is_small = nodes.count() <= BROADCAST_NODES
     start = F.lit(1 / (1 - damping))
     ranks = nodes.select("a").withColumns({"rank": start, "previous": start, "boost": F.lit(1.0)})
     plain_step = f"1 + {damping}D * sum(rank * share)"
     own_previous = "max(IF(a = b, previous, NULL))"
     for step in count(1):
         ranks = (
-            shares.join(ranks, "a")
+            shares.join(F.broadcast(ranks) if is_small else ranks, "a")
             .groupBy(F.col("b").alias("a"))
             .agg(
                 F.expr(f"max(boost) * ({plain_step} - {own_previous}) + {own_previous} AS rank"),

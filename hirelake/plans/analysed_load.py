@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.enrichment.analysis import BUILT_IN, DESCRIPTION, Analysers, analyse, as_replies
-from hirelake.functions.sentiment import ScoreMode
 from hirelake.operators.conform import as_feed
 from hirelake.operators.sampling import DEFAULT_SEED, draw_sample
-from hirelake.plans.load import LoadReport, load
+from hirelake.plans.load import STANDARD, LoadOptions, LoadReport, load
 from hirelake.runtime import materialize
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_source
@@ -30,7 +29,7 @@ def analyse_and_load(
     sample_size: int | None = None,
     seed: int = DEFAULT_SEED,
     analysers: Analysers = BUILT_IN,
-    score_mode: ScoreMode = ScoreMode.CONFIDENCE,
+    options: LoadOptions = STANDARD,
 ) -> AnalysedLoad:
     """Load all postings of a path or catalog table, or a sample of at most ``sample_size``.
 
@@ -42,5 +41,5 @@ def analyse_and_load(
         postings = draw_sample(postings, sample_size, seed, or_fewer=True)
     analysed = materialize(analyse(postings, DESCRIPTION, analysers))
     store, replies = TableStore(spark, target), as_replies(analysed, DESCRIPTION)
-    report = load(store.latest(), analysed, replies, score_mode=score_mode)
+    report = load(store.latest(), analysed, replies, options)
     return AnalysedLoad(analysed, store, report)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.calendar import month_start
-from hirelake.operators.audit import LOADER, Signature
 from hirelake.operators.validation import check_postings
-from hirelake.plans.load import merge_batch
+from hirelake.plans.load import STANDARD, LoadOptions, merge_batch
 from hirelake.runtime import materialize, scratch_space
 from hirelake.sources.store import Draft, Snapshot, TableStore
 from hirelake.warehouse import Warehouse
@@ -34,7 +33,8 @@ PROGRESS_SCHEMA = schemas.record(
 def load_new_months(
     store: TableStore,
     postings: DataFrame,
-    signature: Signature = LOADER,
+    replies: DataFrame | None = None,
+    options: LoadOptions = STANDARD,
     should_stop: Callable[[date], bool] = lambda month: False,
 ) -> list[date]:
     """Load the postings not loaded yet, one batch per month of ``received_at``, oldest first.
@@ -49,12 +49,13 @@ def load_new_months(
         return finished
     jobs = Warehouse.at(snapshot).fact_job.count()
     with scratch_space(store.spark):
-        checked = check_postings(pending).withColumn("batch_month", _arrival_month())
-        staged = materialize(checked, partition_by=["batch_month"])
+        checked = check_postings(pending, replies, options.score_mode)
+        staged = materialize(checked.withColumn("batch_month", _arrival_month()), ["batch_month"])
         for batch in _batches(staged):
             draft = snapshot.draft()
             rows = staged.where(F.col("batch_month") == batch.batch_month)
-            merge_batch(draft, rows, signature, analysed=False)
+            with scratch_space(store.spark):
+                merge_batch(draft, rows, options, analysed=replies is not None)
             jobs = _record_progress(draft, batch, jobs)
             if should_stop(batch.batch_month):
                 break

@@ -34,6 +34,21 @@ from hirelake.warehouse import Warehouse
 QUARANTINE = "rejected_postings"
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How audit entries are signed and what the sentiment score means.
+
+    With ``dedupe``, a skill, phrase or entity that a job lists twice is stored once.
+    """
+
+    signature: Signature = LOADER
+    score_mode: ScoreMode = ScoreMode.CONFIDENCE
+    dedupe: bool = False
+
+
+STANDARD = LoadOptions()
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """The postings that a load took and refused, and the rows that the warehouse then holds."""
@@ -58,8 +73,7 @@ def load(
     snapshot: Snapshot,
     postings: DataFrame,
     replies: DataFrame | None = None,
-    signature: Signature = LOADER,
-    score_mode: ScoreMode = ScoreMode.CONFIDENCE,
+    options: LoadOptions = STANDARD,
 ) -> LoadReport:
     """Merge postings and their text analyses into a version of a store, and publish the next.
 
@@ -67,17 +81,15 @@ def load(
     """
     draft, feed = snapshot.draft(), spread(as_feed(postings), "ingest_seq")
     with scratch_space(snapshot.spark):
-        checked = materialize(check_postings(feed, replies, score_mode))
+        checked = materialize(check_postings(feed, replies, options.score_mode))
         verdicts = count_verdicts(checked)
-        merge_batch(draft, checked, signature, analysed=replies is not None)
+        merge_batch(draft, checked, options, analysed=replies is not None)
     loaded = draft.publish()
     stored = dict(load_summary(Warehouse.at(loaded)).collect())
     return LoadReport(loaded.version, verdicts.accepted, verdicts.rejected, **stored)
 
 
-def merge_batch(
-    draft: Draft, checked: DataFrame, signature: Signature = LOADER, analysed: bool = True
-) -> None:
+def merge_batch(draft: Draft, checked: DataFrame, options: LoadOptions, analysed: bool) -> None:
     """Write what a materialised, checked batch changes into a draft version.
 
     Unless the batch is ``analysed``, key phrases and entities are left as they are. A table that
@@ -94,7 +106,7 @@ def merge_batch(
         draft.spark,
         [
             lambda: merge_dimensions(warehouse, postings, DIMENSIONS, in_scope=stored),
-            lambda: PostingLog(postings, DIMENSIONS, stored.fact_job, signature),
+            lambda: PostingLog(postings, DIMENSIONS, stored.fact_job, options.signature),
             lambda: highest_ids(warehouse, (child.table for child in children)),
         ],
     )
@@ -112,7 +124,9 @@ def merge_batch(
     def save_children(child: ChildTable) -> None:
         table = child.table
         if child in children:
-            rows = sync_children(child, stored[table], postings, after_ids[table], merges[SKILL])
+            rows = sync_children(
+                child, stored[table], postings, after_ids[table], merges[SKILL], options.dedupe
+            )
             save(table, rows)
         elif table not in draft:
             save(table, stored[table])

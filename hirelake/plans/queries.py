@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.operators.annotations import child_tables, with_counts
-from hirelake.operators.audit import search_log
+from hirelake.operators.audit import job_touches
 from hirelake.operators.integrity import check_foreign_keys
 from hirelake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
 from hirelake.plans import maintenance
@@ -35,8 +35,8 @@ def load_postings(spark: SparkSession, data_dir: str, target: str | None = None)
     postings, replies = (read_table(spark, data_dir, table) for table in schemas.FEED)
     log.info("%s", load(store.latest(), postings, replies))
     warehouse = Warehouse.at(store.latest())
-    touches = search_log(warehouse.audit_log, "fact_job").selectExpr("record_id AS job_id")
-    return with_counts(warehouse.fact_job, {"postings": touches, **child_tables(warehouse)}).select(
+    counted = {"postings": job_touches(warehouse.audit_log), **child_tables(warehouse)}
+    return with_counts(warehouse.fact_job, counted).select(
         "job_id", "postings", "company_id", "sentiment_score", *schemas.CHILD_MEASURES.values()
     )
 

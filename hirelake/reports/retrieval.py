@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import words
+from hirelake.functions.values import constant
 from hirelake.operators.ordering import first_rows_per_group
 from hirelake.runtime import materialize, spread
 
@@ -18,13 +19,11 @@ LENGTH_WEIGHT = 0.75
 def relevant_jobs(jobs: DataFrame, questions: Sequence[str], limit: int = 10) -> DataFrame:
     """The best ``limit`` descriptions for each question; questions are numbered from 1.
 
-    The texts are read once and reduced to their length and the asked words they hold. The only
-    thing collected is one count per asked word.
+    The texts are read once and reduced to their length and the asked words they hold. Each is then
+    scored where it lies, so only a count per asked word and each task's best hits are shuffled.
     """
-    spark = jobs.sparkSession
-    asked = spark.range(1).select(F.transform(F.lit(list(questions)), _distinct_words)).first()[0]
+    asked = _words_of(jobs.sparkSession, questions)
     vocabulary = sorted({word for question in asked for word in question})
-
     texts = spread(jobs.select("job_id", "job_description"), "job_id")
     documents = materialize(
         texts.withColumn("words", words("job_description")).select(
@@ -33,27 +32,23 @@ def relevant_jobs(jobs: DataFrame, questions: Sequence[str], limit: int = 10) ->
             F.filter("words", lambda word: word.isin(vocabulary)).alias("hits"),
         )
     ).where("length > 0")
-    total, mean_length, *holding = documents.agg(
-        F.count("*"),
-        F.avg("length"),
-        *(F.count_if(F.array_contains("hits", word)) for word in vocabulary),
-    ).first()
-    rarity = {
-        word: math.log(1 + (total - count + 0.5) / (count + 0.5))
-        for word, count in zip(vocabulary, holding)
-    }
+
+    total, mean_length = documents.agg(F.count("*"), F.avg("length")).first()
+    holders = documents.select(F.explode(F.array_distinct("hits"))).groupBy("col").count().collect()
+    rarities = {word: math.log(1 + (total - held + 0.5) / (held + 0.5)) for word, held in holders}
+    rarity = constant(rarities, "map<string,double>")
     relative_length = F.col("length") / (mean_length or 1.0)
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
 
-    def weight(word: str) -> Column:
+    def add_weight(so_far: Column, word: Column) -> Column:
         count = F.size("hits") - F.size(F.array_remove("hits", word))
-        return rarity[word] * (SATURATION + 1) * count / (count + damping)
+        return so_far + rarity[word] * (SATURATION + 1) / (1 + damping / count)
 
-    relevances = F.array(*(sum(map(weight, question), F.lit(0.0)) for question in asked))
+    relevance = F.aggregate(F.array_intersect("col", "hits"), F.lit(0.0), add_weight)
     scored = (
-        documents.select("job_id", F.posexplode(relevances))
-        .selectExpr("pos + 1 AS question_id", "job_id", "col AS relevance")
-        .where("relevance > 0")
+        documents.select("*", F.posexplode(constant(asked, "array<array<string>>")))
+        .where(F.arrays_overlap("col", "hits"))
+        .select((F.col("pos") + 1).alias("question_id"), "job_id", relevance.alias("relevance"))
     )
     order = [F.round("relevance", 6).desc(), "job_id"]
     return first_rows_per_group(scored, ["question_id"], order, limit, "hit_rank").select(
@@ -61,5 +56,7 @@ def relevant_jobs(jobs: DataFrame, questions: Sequence[str], limit: int = 10) ->
     )
 
 
-def _distinct_words(text: Column) -> Column:
-    return F.array_distinct(words(text))
+def _words_of(spark: SparkSession, questions: Sequence[str]) -> list[list[str]]:
+    """The questions split into words by the same expression as the descriptions."""
+    split = F.transform(constant(list(questions), "array<string>"), lambda text: words(text))
+    return spark.range(1, numPartitions=1).select(split).first()[0]

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.functions.names import is_named
+from hirelake.functions.names import is_named, name_key
 from hirelake.operators.dimensions import COMPANY, LOCATION, PORTAL, ROLE, Dimension
 from hirelake.reports import views
 from hirelake.runtime import materialize, union_all
-from hirelake.sources.clustered import POSTING_MONTH, month_folder
+from hirelake.sources import clustered
 from hirelake.warehouse import Warehouse
 
 JOB_FILTERS = ("sentiment_label", "work_type")
@@ -42,9 +42,23 @@ def listing(warehouse: Warehouse, *extra: Dimension) -> DataFrame:
     return jobs.selectExpr(*(name for each in extra for name in each.names), *LISTING_COLUMNS)
 
 
+def _among(warehouse: Warehouse, table: str, column: str, values: DataFrame) -> DataFrame:
+    """A semi join. Where the files are sorted by the column, its range also reaches the scan."""
+    rows = warehouse[table]
+    if column in clustered.SORT_ORDERS[table][:-1] and clustered.is_clustered(warehouse):
+        lowest, highest = values.agg(F.min(column), F.max(column)).first()
+        rows = rows.where(F.col(column).between(lowest, highest))
+    return rows.join(values, column, "left_semi")
+
+
+def _named(table: DataFrame, column: str, key_column: str, wanted: str) -> DataFrame:
+    key = name_key(F.lit(wanted))
+    return clustered.skip_outside(table, key_column, key, key).where(is_named(column, wanted))
+
+
 def having(warehouse: Warehouse, column: str, values: DataFrame) -> Warehouse:
     """Keep the jobs whose ``column`` is among those of ``values``."""
-    return warehouse.replacing(fact_job=warehouse.fact_job.join(values, column, "left_semi"))
+    return warehouse.replacing(fact_job=_among(warehouse, "fact_job", column, values))
 
 
 def matching(warehouse: Warehouse, **filters: str | None) -> Warehouse:
@@ -75,9 +89,8 @@ def posted_between(warehouse: Warehouse, first: date, last: date) -> Warehouse:
 
     In a clustered warehouse, only the folders of those months are read.
     """
-    jobs = warehouse.fact_job
-    if POSTING_MONTH in jobs.columns:
-        jobs = jobs.where(F.col(POSTING_MONTH).between(month_folder(first), month_folder(last)))
+    months = map(clustered.month_folder, (first, last))
+    jobs = clustered.skip_outside(warehouse.fact_job, clustered.POSTING_MONTH, *months)
     days = warehouse.dim_date.where(F.col("full_date").between(first, last))
     return having(warehouse.replacing(fact_job=jobs), "date_id", days)
 
@@ -91,7 +104,7 @@ def posted_in(warehouse: Warehouse, year: int, month: int | None = None) -> Ware
 
 def linked_to(warehouse: Warehouse, skills: DataFrame) -> Warehouse:
     """Keep the jobs that ask for any ``skill_id`` in ``skills``."""
-    links = warehouse.job_skill.join(skills, "skill_id", "left_semi")
+    links = _among(warehouse, "job_skill", "skill_id", skills)
     return having(warehouse, "job_id", links.select("job_id").distinct())
 
 
@@ -102,13 +115,14 @@ def with_skill(warehouse: Warehouse, skill: str) -> Warehouse:
 
 def with_phrase(warehouse: Warehouse, phrase: str) -> Warehouse:
     """Keep the jobs that have a key phrase."""
-    phrases = warehouse.job_key_phrase.where(is_named("phrase", phrase))
+    phrases = _named(warehouse.job_key_phrase, "phrase", clustered.PHRASE_KEY, phrase)
     return having(warehouse, "job_id", phrases.select("job_id").distinct())
 
 
 def mentions_of_type(warehouse: Warehouse, entity_type: str) -> DataFrame:
     """The entity mentions of one type, with the titles of their jobs."""
-    return views.job_entities(warehouse).where(is_named("entity_type", entity_type))
+    mentions = _named(warehouse.job_entity, "entity_type", clustered.TYPE_KEY, entity_type)
+    return views.job_entities(warehouse.replacing(job_entity=mentions))
 
 
 def annotations_of(warehouse: Warehouse, job_ids: DataFrame) -> DataFrame:

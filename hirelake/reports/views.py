@@ -170,16 +170,19 @@ def job_posting_trend(warehouse: Warehouse) -> DataFrame:
     return _per(warehouse, DATE, [_job_count()], *calendar, month_number)
 
 
+def _with_job_title(warehouse: Warehouse, table: str, *columns: str) -> DataFrame:
+    titles = warehouse.fact_job.select("job_id", "job_title")
+    return titles.join(warehouse[table].select("job_id", *columns), "job_id")
+
+
 def job_key_phrases(warehouse: Warehouse) -> DataFrame:
     """Every key phrase with the title of its job."""
-    titles = warehouse.fact_job.select("job_id", "job_title")
-    return titles.join(warehouse.job_key_phrase.drop("phrase_id"), "job_id")
+    return _with_job_title(warehouse, "job_key_phrase", "phrase", "source_field")
 
 
 def job_entities(warehouse: Warehouse) -> DataFrame:
     """Every entity mention with the title of its job."""
-    titles = warehouse.fact_job.select("job_id", "job_title")
-    return titles.join(warehouse.job_entity.drop("entity_id"), "job_id")
+    return _with_job_title(warehouse, "job_entity", "entity_name", "entity_type", "confidence")
 
 
 VIEWS = (

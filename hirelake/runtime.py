@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from hirelake.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -79,7 +81,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str, target: str | None = None) -> str:
     """Where a job writes: ``target`` if one is given, else a new path in the shared folder."""
-    return target or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = target or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    log.info("writing %s to %s", label, folder)
+    return folder
 
 
 @contextmanager

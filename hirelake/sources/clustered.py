@@ -1,6 +1,9 @@
 """A copy of the warehouse laid out for its lookups, in place of a database's indexes.
 
 Rows that a lookup wants lie together, so Parquet's folders and statistics let it skip the rest.
+Parquet can only skip by stored values, so where a lookup goes by a derived one, such as a phrase in
+lower case, the copy stores it as an extra column.
+
 Every sort order ends in the table's primary key: a skill, phrase or month that holds a third of all
 rows is then split over neighbouring files and tasks rather than landing in one.
 """
@@ -18,45 +21,58 @@ from hirelake.sources.store import Snapshot, TableStore
 from hirelake.warehouse import Warehouse
 
 POSTING_MONTH = "posting_month"
+PHRASE_KEY = "phrase_key"
+TYPE_KEY = "entity_type_key"
 UNDATED = "undated"
 
-
-def month_folder(day: date) -> str:
-    """The ``posting_month`` that holds the jobs of a day."""
-    return f"{day.year:04d}-{day.month:02d}"
-
-
-def _clustered(table: DataFrame, lead: Column | str, *rest: str) -> DataFrame:
-    """Sort a table. A computed ``lead`` is worked out once per row, not once per comparison."""
-    if isinstance(lead, Column):
-        return _clustered(table.withColumn("_lead", lead), "_lead", *rest).drop("_lead")
-    return table.repartitionByRange(lead, *rest).sortWithinPartitions(lead, *rest)
+SORT_ORDERS = {
+    "fact_job": (POSTING_MONTH, "role_id", "location_id", "job_id"),
+    "job_skill": ("skill_id", "job_skill_id"),
+    "job_key_phrase": (PHRASE_KEY, "phrase", "phrase_id"),
+    "job_entity": (TYPE_KEY, "entity_type", "entity_id"),
+}
 
 
 def write_clustered(warehouse: Warehouse, store: TableStore) -> Snapshot:
-    """Write the star schema to a new store, every row and value unchanged.
+    """Write the star schema to a new store in the `SORT_ORDERS`, every row and value unchanged.
 
-    Jobs get one folder per posting month and are sorted by role and location. Links are sorted by
-    skill, key phrases by phrase, and entities by type.
+    Jobs also get one folder per posting month.
     """
-    month = F.date_format("full_date", "yyyy-MM").alias(POSTING_MONTH)
-    jobs = (
-        warehouse.fact_job.drop(POSTING_MONTH)
-        .join(warehouse.dim_date.select("date_id", month), "date_id", "left")
-        .fillna(UNDATED, POSTING_MONTH)
-        .selectExpr(*schemas.STAR["fact_job"].names, POSTING_MONTH)
+    days = warehouse.dim_date.select("date_id", "full_date")
+    month = F.coalesce(F.date_format("full_date", "yyyy-MM"), F.lit(UNDATED)).alias(POSTING_MONTH)
+    dated = warehouse.fact_job.join(days, "date_id", "left")
+    keyed = warehouse.replacing(
+        fact_job=dated.select(*schemas.STAR["fact_job"].names, month),
+        job_key_phrase=warehouse.job_key_phrase.withColumn(PHRASE_KEY, name_key("phrase")),
+        job_entity=warehouse.job_entity.withColumn(TYPE_KEY, name_key("entity_type")),
     )
-    orders = {
-        "fact_job": [POSTING_MONTH, "role_id", "location_id", "job_id"],
-        "job_skill": ["skill_id", "job_skill_id"],
-        "job_key_phrase": [name_key("phrase"), "phrase", "phrase_id"],
-        "job_entity": [name_key("entity_type"), "entity_type", "entity_id"],
-    }
     draft = store.new().draft()
 
     def write(table: str) -> None:
-        rows, folders = (jobs, [POSTING_MONTH]) if table == "fact_job" else (warehouse[table], [])
-        draft.replace(table, _clustered(rows, *orders[table]) if table in orders else rows, folders)
+        rows = keyed[table]
+        if order := SORT_ORDERS.get(table):
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        draft.replace(table, rows, [POSTING_MONTH] if table == "fact_job" else [])
 
     in_parallel(store.spark, (partial(write, table) for table in schemas.STAR))
     return draft.publish()
+
+
+def is_clustered(warehouse: Warehouse) -> bool:
+    """Whether a warehouse was written by `write_clustered`."""
+    return POSTING_MONTH in warehouse.fact_job.columns
+
+
+def month_folder(day: date) -> str:
+    """The ``posting_month`` that holds the jobs of a day."""
+    return f"{day.year:04d}-{day.month:02d}"
+
+
+def skip_outside(table: DataFrame, extra: str, low: Column | str, high: Column | str) -> DataFrame:
+    """Skip the rows whose extra column lies outside a range, if the table has that column.
+
+    Rows that were loaded into the copy later have no value in it, and are always kept.
+    """
+    if extra not in table.columns:
+        return table
+    return table.where(F.col(extra).between(low, high) | F.isnull(extra))

@@ -45,6 +45,8 @@ def read_landing_files(spark: SparkSession, folder: str, file_format: str) -> Da
     if file_format == "csv":
         # By default the reader takes "" for null too. A null marker that no text equals stops that.
         reader = reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+        # Fail on a file whose header differs, rather than read its fields into the wrong columns.
+        reader = reader.option("enforceSchema", "false")
     elif file_format != "json":
         raise ValueError(f"landing files are csv or json, not {file_format}")
     return (

@@ -4,27 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.operators.audit import LOADER, Signature
+from hirelake.enrichment.analysis import DESCRIPTION, Analysers, analyse, as_replies
+from hirelake.operators.annotations import with_counts
+from hirelake.operators.audit import job_touches
 from hirelake.operators.validation import check_postings
-from hirelake.plans.load import merge_batch
+from hirelake.plans.load import STANDARD, LoadOptions, merge_batch
 from hirelake.runtime import materialize
 from hirelake.sources.store import Draft, TableStore
 from hirelake.streaming.batches import apply_batches
+from hirelake.warehouse import Warehouse
 
 UNSEEN_JOBS = "unseen_jobs"
 
 
 def load_continuously(
-    postings: DataFrame, store: TableStore, signature: Signature = LOADER, every: str | None = None
+    postings: DataFrame,
+    store: TableStore,
+    analysers: Analysers | None = None,
+    options: LoadOptions = STANDARD,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Run the load on every micro-batch. Batches must follow ``ingest_seq``."""
+    """Load every micro-batch, with text analyses if given ``analysers``.
+
+    Batches must follow ``ingest_seq``, since a later batch always overwrites an earlier one.
+    """
 
     def change(draft: Draft, batch: DataFrame) -> None:
-        merge_batch(draft, materialize(check_postings(batch)), signature, analysed=False)
+        replies = None
+        if analysers is not None:
+            batch = materialize(analyse(batch, DESCRIPTION, analysers))
+            replies = as_replies(batch, DESCRIPTION)
+        checked = materialize(check_postings(batch, replies, options.score_mode))
+        merge_batch(draft, checked, options, analysed=replies is not None)
 
     return apply_batches(postings, store, "load", change, every)
 
 
+def job_activity(warehouse: Warehouse) -> DataFrame:
+    """Every job with the number of postings that touched it, and its date, title and links now."""
+    jobs = warehouse.fact_job.join(warehouse.dim_date, "date_id", "left")
+    counted = {"audit_rows": job_touches(warehouse.audit_log), "skill_links": warehouse.job_skill}
+    return with_counts(jobs, counted).select(
+        "job_id", "audit_rows", "full_date", "job_title", "skill_links"
+    )
+
+
 def pass_on_unseen_jobs(
     postings: DataFrame, known_jobs: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:

@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from hirelake import schemas
 from hirelake.sources import filesystem
@@ -18,7 +17,7 @@ DISORDER = timedelta(minutes=10)
 MATCHED = schemas.record(
     ingest_seq=schemas.BIGINT,
     job_id=schemas.BIGINT,
-    answered=BooleanType(),
+    answered=schemas.BOOLEAN,
     replied_at=schemas.TIME,
     sentiment=schemas.TEXT,
     error_code=schemas.TEXT,

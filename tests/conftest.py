@@ -9,6 +9,8 @@ from hirelake.runtime import start_session
 from hirelake.sources import store as store_module
 from hirelake.sources.store import TableStore
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +18,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests are many tiny jobs, which gain from quick compiling and small buffers.
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -4,7 +4,7 @@ import pytest
 
 from hirelake.cli import main
 from hirelake.warehouse import Warehouse
-from tests.support import bag
+from tests.support import bag, posting, postings_frame
 
 # Made up for the test.
 EXPORT = """Job Id,Company,location,Country,Role,Job Portal,Salary Range,skills,Job Description
@@ -44,3 +44,11 @@ def test_a_mistyped_path_is_reported_and_not_created(spark, tmp_path, caplog):
     assert main(["purge", str(tmp_path / "absent")]) == 1
     assert "no warehouse store" in caplog.text
     assert not (tmp_path / "absent").exists()
+
+
+def test_arriving_files_are_analysed_and_loaded(spark, tmp_path, run):
+    arrived = postings_frame(spark, [posting(1, job_description="Harsh night shifts")])
+    arrived.write.parquet(str(tmp_path / "inbox"))
+    run("follow", tmp_path / "inbox", "--analyse", "--score-mode", "polarity")
+    assert "Negative" in run("sql", "SELECT sentiment_label FROM job_details")
+    assert "harsh night shifts" in run("report", "job_key_phrases")

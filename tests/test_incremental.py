@@ -6,7 +6,7 @@ from hirelake.plans.incremental import load_new_months, progress_by_month
 from hirelake.plans.load import adopt_warehouse
 from tests.odd_rows import odd_tables
 from tests.row_by_row import RowByRowWarehouse
-from tests.support import postings_frame, write_data_folder
+from tests.support import postings_frame, replies_frame, write_data_folder
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
@@ -19,15 +19,16 @@ def test_a_stopped_load_resumes_and_then_follows_a_growing_month(spark, tmp_path
     store = adopt_warehouse(spark, folder, str(tmp_path / "store"))
     early, grown = postings_frame(spark, feed[:-10]), postings_frame(spark, feed)
 
-    assert load_new_months(store, early, should_stop=lambda month: month == APRIL) == [MARCH]
+    replies = replies_frame(spark, tables["text_analyses"])
+    assert load_new_months(store, early, replies, should_stop=lambda at: at == APRIL) == [MARCH]
     assert store.latest().read("audit_log").where("month(changed_at) > 3").isEmpty()
-    assert load_new_months(store, early) == [APRIL]
-    assert load_new_months(store, grown) == [APRIL]
+    assert load_new_months(store, early, replies) == [APRIL]
+    assert load_new_months(store, grown, replies) == [APRIL]
     version = store.latest().version
-    assert load_new_months(store, grown) == []
+    assert load_new_months(store, grown, replies) == []
     assert store.latest().version == version
 
-    expected = RowByRowWarehouse(tables, with_replies=False)
+    expected = RowByRowWarehouse(tables)
     expected.assert_stored_in(store.latest())
     march, april = sorted(progress_by_month(store.latest()).collect())
     assert march.postings + april.postings == len(feed)

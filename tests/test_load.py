@@ -10,7 +10,7 @@ from hirelake.functions.sentiment import ScoreMode
 from hirelake.operators.audit import Signature
 from hirelake.operators.integrity import check_keys
 from hirelake.plans import load as load_module
-from hirelake.plans.load import QUARANTINE, LoadReport, adopt_warehouse, load
+from hirelake.plans.load import QUARANTINE, LoadOptions, LoadReport, adopt_warehouse, load
 from hirelake.plans.queries import build_warehouse, sample_enrich_load
 from hirelake.warehouse import Warehouse
 from tests.odd_rows import odd_tables
@@ -19,8 +19,8 @@ from tests.support import bag, posting, postings_frame, replies_frame, reply, wr
 
 
 def load_rows(snapshot, postings, replies=(), **options) -> LoadReport:
-    spark = snapshot.spark
-    return load(snapshot, postings_frame(spark, postings), replies_frame(spark, replies), **options)
+    feed = postings_frame(snapshot.spark, postings), replies_frame(snapshot.spark, replies)
+    return load(snapshot, *feed, LoadOptions(**options))
 
 
 def adopted(spark, tmp_path, tables):
@@ -87,12 +87,13 @@ def test_a_missing_list_keeps_child_rows_and_an_empty_one_removes_them(spark, tm
     assert bag(after.job_key_phrase) == bag(kept)
 
 
-def test_quarantine_signature_and_polarity(store):
+def test_the_quarantine_and_the_load_options(store):
     gloomy = {"positive": 0.02, "neutral": 0.03, "negative": 0.95}
     refused = posting(2, company_name="Ghost", role_name=None, job_title="t" * 300)
     signature = Signature("nightly", datetime(2024, 3, 10, 2, 30))
-    postings, replies = [posting(1), refused], [reply(1, confidence_scores=gloomy)]
-    load_rows(store.new(), postings, replies, signature=signature, score_mode=ScoreMode.POLARITY)
+    postings = [posting(1, skills_string="SQL, Go, sql"), refused]
+    options = {"signature": signature, "score_mode": ScoreMode.POLARITY, "dedupe": True}
+    load_rows(store.new(), postings, [reply(1, confidence_scores=gloomy)], **options)
 
     after = Warehouse.at(store.latest())
     quarantined = bag(store.latest().read(QUARANTINE), "job_title", "reasons")
@@ -101,6 +102,7 @@ def test_quarantine_signature_and_polarity(store):
     assert set(bag(after.audit_log, "changed_by", "changed_at")) == {("nightly", signature.time)}
     tone = bag(after.fact_job, "sentiment_score", "sentiment_label")
     assert tone == bag([(Decimal("0.035"), "Negative")])
+    assert bag(after.job_skill, "skill_id") == bag([(1,), (2,)])
 
 
 def test_a_load_that_fails_half_way_shows_readers_nothing(spark, tmp_path, monkeypatch):

@@ -5,17 +5,27 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from hirelake import schemas
+from hirelake.plans.load import load
 from hirelake.reports import searches
 from hirelake.sources import database
 from hirelake.sources.clustered import write_clustered
 from hirelake.sources.database import Database, export_warehouse, session_database
-from hirelake.sources.files import ingest, write_landing_files
+from hirelake.sources.files import ingest, read_landing_files, write_landing_files
 from hirelake.sources.tables import read_source
 from hirelake.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import bag, posting, postings_frame, scan_metric, write_data_folder
+from tests.support import (
+    bag,
+    posting,
+    postings_frame,
+    replies_frame,
+    reply,
+    scan_metric,
+    write_data_folder,
+)
 
 AWKWARD_TEXTS = [None, "", " ", "null", '""', 'a,"b"\\', "\\N", "#one\r\ntwo\rthree\n", "é" * 9999]
 
@@ -49,6 +59,12 @@ def test_landing_files_round_trip_and_damaged_records_are_set_aside(spark, tmp_p
     assert set_aside == bag((kind, record, True) for kind, record in damaged.items())
 
 
+def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text(",".join(reversed(schemas.RAW_POSTINGS.names)) + "\n")
+    with pytest.raises(Py4JJavaError, match="header"):
+        read_landing_files(spark, str(tmp_path), "csv").collect()
+
+
 def test_missing_and_empty_sources_are_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_source(spark, str(tmp_path / "absent"))
@@ -95,3 +111,28 @@ def test_the_clustered_copy_is_whole_and_a_month_reads_only_its_files(warehouse,
     own_files = [file for file in copy.fact_job.inputFiles() if "posting_month=2022-11" in file]
     assert 0 < len(own_files) < len(copy.fact_job.inputFiles())
     assert scan_metric(november, "numFiles") == len(own_files) + len(copy.dim_date.inputFiles())
+
+
+LOOKUPS = [
+    lambda found: searches.with_skill(found, "C++").fact_job,
+    lambda found: searches.with_phrase(found, "Naïve Plans ").fact_job,
+    lambda found: searches.mentions_of_type(found, "product"),
+    lambda found: searches.matching(found, role_name="data engineer").fact_job,
+]
+
+
+def test_lookups_in_the_clustered_copy_skip_rows_and_find_the_same(warehouse, store, as_if_large):
+    copy = Warehouse.at(write_clustered(warehouse, store))
+    for lookup in LOOKUPS:
+        quick, plain = (lookup(found).select("job_id") for found in (copy, warehouse))
+        assert bag(quick) == bag(plain) != {}
+        assert scan_metric(quick, "numOutputRows") < scan_metric(plain, "numOutputRows")
+
+
+def test_lookups_find_rows_loaded_into_the_copy_later(spark, warehouse, store, always_patch):
+    postings = postings_frame(spark, [posting(777, role_name="Data Engineer", skills_string="C++")])
+    replies = replies_frame(spark, [reply(777, ["naïve plans"], [("Acme", "Product", 1)])])
+    load(write_clustered(warehouse, store), postings, replies)
+    copy = Warehouse.at(store.latest())
+    for lookup in [*LOOKUPS, lambda found: searches.posted_in(found, 2024).fact_job]:
+        assert (777,) in bag(lookup(copy), "job_id")
