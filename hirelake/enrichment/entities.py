@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import matches, words
-from hirelake.functions.values import once
+from hirelake.functions.values import constant, once
 from hirelake.runtime import materialize, union_all
 from hirelake.warehouse import Warehouse
 
 
+def _mention(name: Column, entity_type: Column, confidence: float) -> Column:
+    return F.struct(
+        name.alias("entity_name"),
+        entity_type.alias("entity_type"),
+        F.lit(confidence).alias("confidence"),
+    )
+
+
 @dataclass(frozen=True)
 class Rule:
     """A pattern whose first group is an entity. It is tried only on texts that hold ``needs``."""
@@ -19,18 +27,14 @@ class Rule:
     entity_type: str
     pattern: str
     confidence: float
-    needs: str = ""
+    needs: str
 
     def mentions(self, text: Column) -> Column:
         """An array of ``(entity_name, entity_type, confidence)``."""
         names = F.when(text.contains(self.needs), matches(text, self.pattern, 1))
         return F.transform(
             F.coalesce(names, F.array()),
-            lambda name: F.struct(
-                name.alias("entity_name"),
-                F.lit(self.entity_type).alias("entity_type"),
-                F.lit(self.confidence).alias("confidence"),
-            ),
+            lambda name: _mention(name, F.lit(self.entity_type), self.confidence),
         )
 
 
@@ -43,22 +47,26 @@ PATTERN_RULES = (
         needs="@",
     ),
     Rule("URL", r"(?i)(https?://[a-z0-9./_-]*[a-z0-9])", 0.99, needs="://"),
-    Rule("Quantity", r"(?<![0-9])([0-9]++ years)", 0.9, needs=" years"),
+    Rule("Quantity", r"([0-9](?<![0-9]{2})[0-9]*+ years)", 0.9, needs=" years"),
 )
 
 _CAPITALIZED = r"\p{Lu}[\p{L}\p{Nd}&+#-]*+"
-_PROPER_NAME = rf"({_CAPITALIZED}(?:(?: | & ){_CAPITALIZED})*+(?:, (?:Ltd|Inc)\.)?)"
+_PROPER_NAME = rf"{_CAPITALIZED}(?:(?: | & ){_CAPITALIZED})*+(?:, (?:Ltd|Inc)\.)?"
 
-# Without a list of names, the word before or after a capitalised run tells what it names.
-CONTEXT_RULES = (
+POSTING_RULES = (
     Rule("PhoneNumber", r"(\+[0-9]{1,3}(?:[ -][0-9]{2,}+){2,}+)", 0.9, needs="+"),
-    Rule("Location", rf" (?:in|near) {_PROPER_NAME}", 0.7),
-    Rule("Organization", rf"(?: at| to|Join) {_PROPER_NAME}", 0.7),
-    Rule("Organization", rf"(?:\A|[.!?\n] ?){_PROPER_NAME} is hiring", 0.8, needs=" is hiring"),
-    Rule("Person", rf"(?:Call|Contact|Ask for) {_PROPER_NAME}", 0.7),
-    Rule("Skill", rf" (?:with|and|using|knowledge of) {_PROPER_NAME}", 0.6),
+    Rule("Organization", rf"(?:\A|[.!?\n] ?)({_PROPER_NAME}) is hiring", 0.8, needs=" is hiring"),
 )
 
+# Without a list of names, the word before a capitalised run tells what it names.
+CUE_WORDS = {
+    "Location": ("in", "near"),
+    "Organization": ("at", "to", "Join"),
+    "Person": ("Call", "Contact"),
+    "Skill": ("with", "and", "using"),
+}
+
+CUED_NAME_CONFIDENCE = 0.7
 KNOWN_NAME_CONFIDENCE = 0.8
 FIRST_WORD_BUCKETS = 1 << 17
 
@@ -67,11 +75,22 @@ def _mentions(text: Column, rules: tuple[Rule, ...]) -> Column:
     return F.concat(*(rule.mentions(text) for rule in rules))
 
 
-def with_entities(
-    frame: DataFrame, text_column: str, rules: tuple[Rule, ...] = PATTERN_RULES + CONTEXT_RULES
-) -> DataFrame:
-    """Add the ``entities`` that rules find in a text column, needing nothing but the text."""
-    found = _mentions(F.col(text_column), rules)
+def _cued_names(text: Column) -> Column:
+    types = {cue: entity_type for entity_type, cues in CUE_WORDS.items() for cue in cues}
+
+    def mention(found: Column) -> Column:
+        cue = F.substring_index(found, " ", 1)
+        name = F.substr(found, F.length(cue) + 2)
+        return _mention(name, constant(types, "map<string,string>")[cue], CUED_NAME_CONFIDENCE)
+
+    padded = F.concat_ws("", F.lit(" "), text)
+    return F.transform(matches(padded, f" ((?:{'|'.join(types)}) {_PROPER_NAME})", 1), mention)
+
+
+def with_entities(frame: DataFrame, text_column: str) -> DataFrame:
+    """Add the ``entities`` that patterns and cue words show, needing nothing but the text."""
+    text = F.col(text_column)
+    found = F.concat(_mentions(text, PATTERN_RULES + POSTING_RULES), _cued_names(text))
     storable = F.filter(found, lambda each: F.length(each["entity_name"]) <= schemas.NAME_LENGTH)
     return frame.withColumn("entities", storable)
 

@@ -1,13 +1,12 @@
 """Key phrases as the runs of words between stop words and punctuation (Rose et al., 2010)."""
 
 from collections.abc import Collection
-from string import ascii_letters
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.functions.text import LETTERS_AND_DIGITS
+from hirelake.functions.text import LETTERS_AND_DIGITS, replace_others
 
 PHRASES_PER_TEXT = 10
 
@@ -21,9 +20,8 @@ ENGLISH_STOP_WORDS = BASIC_STOP_WORDS + tuple(
     up us was were what when where which while who within would""".split()
 )
 
-_WORD_CHARACTER = f"[{LETTERS_AND_DIGITS}]"
-_INNER_HYPHEN = f"{_WORD_CHARACTER}-(?={_WORD_CHARACTER})"
-_PUNCTUATION = f"[^{ascii_letters} ](?<!{_WORD_CHARACTER})(?<!{_INNER_HYPHEN})"
+# A hyphen that does not stand between two word characters, once all other marks are gone.
+_LOOSE_HYPHEN = "-(?:(?<![^ -]-)|(?![^ -]))"
 
 
 def key_phrases(
@@ -35,7 +33,8 @@ def key_phrases(
 
     A word is a run of letters and digits, with single hyphens allowed inside it.
     """
-    marked = F.lower(F.regexp_replace(text, _PUNCTUATION, " | "))
+    marked = replace_others(text, rf"{LETTERS_AND_DIGITS}\-", " | ")
+    marked = F.lower(F.regexp_replace(marked, _LOOSE_HYPHEN, " | "))
     stops = [word.lower() for word in stop_words]
     tokens = F.transform(
         F.array_remove(F.split(marked, " "), ""),

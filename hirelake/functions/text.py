@@ -10,7 +10,7 @@ LETTERS = r"\p{L}"
 LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
 
 # Java crosses a run of listed ASCII characters several times faster than one of a Unicode class.
-PLAIN_RUN = f"[{ascii_letters} ]*"
+_PLAIN_RUN = f"[{ascii_letters} ]*"
 
 
 def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
@@ -18,10 +18,14 @@ def matches(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def replace_others(text: Column | str, alphabet: str, mark: str) -> Column:
+    """A text with ``mark`` at its end and for each character but spaces and ``alphabet``."""
+    return F.regexp_replace(text, f"(?s)({_PLAIN_RUN}[{alphabet} ]*).?", f"$1{mark}")
+
+
 def words(text: Column | str, alphabet: str = LETTERS_AND_DIGITS) -> Column:
     """The maximal runs of ``alphabet`` in a text, in lower case.
 
     Separators are blanked first, because lower-casing can turn one letter into a letter and a mark.
     """
-    blanked = F.regexp_replace(text, f"(?s)({PLAIN_RUN}[{alphabet} ]*).?", "$1 ")
-    return F.array_remove(F.split(F.lower(blanked), " "), "")
+    return F.array_remove(F.split(F.lower(replace_others(text, alphabet, " ")), " "), "")

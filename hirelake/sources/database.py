@@ -1,8 +1,8 @@
 """Exporting the star schema to a relational database over JDBC, and checking what arrived."""
 
-import uuid
+import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,8 +18,6 @@ SETTINGS_PREFIX = "spark.hirelake.database"
 ATTEMPTS = 3
 ROWS_PER_REQUEST = 5_000
 
-_DERBY_DROPPED = "08006"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -59,24 +57,23 @@ class Database:
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The configured database or, in a local session without one, an embedded one for a trial.
 
-    The embedded database lives in this process's memory, opens no port, and is dropped when the
-    block ends. Executors on a cluster could not see it, so there the settings are required.
+    The embedded database runs inside this process, opens no port, and is removed when the block
+    ends. Executors on a cluster could not see it, so there the settings are required.
     """
     if spark.conf.get(f"{SETTINGS_PREFIX}.url", None) or not is_local(spark):
         yield Database.configured(spark)
         return
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:hirelake-{uuid.uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield Database(url, connections=2)
-    finally:
+    with tempfile.TemporaryDirectory(prefix="hirelake-") as folder:
+        url = f"jdbc:derby:{folder}/warehouse"
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
         try:
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
-        except Py4JJavaError as outcome:
-            if outcome.java_exception.getSQLState() != _DERBY_DROPPED:
-                raise
+            yield Database(url, connections=2)
+        finally:
+            # Derby reports even a successful shutdown as an exception.
+            with suppress(Py4JJavaError):
+                java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
 def read_database_table(
