@@ -111,6 +111,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print("rewritten:", ", ".join(maintenance.compact(_stored(spark, args))) or "nothing")
 
 
+def _stale(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only old versions and abandoned loads used."""
+    for folder in _stored(spark, args).store.stale_folders(args.keep):
+        print(folder)
+
+
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows that violate each primary, unique and foreign key."""
     return check_keys(Warehouse.open(spark, args.warehouse)).orderBy(F.desc("violations"))
@@ -166,6 +172,7 @@ def _parser() -> ArgumentParser:
     command("delete", _delete).add_argument("job_ids", type=int, nargs="+")
     command("purge", _purge)
     command("compact", _compact)
+    command("stale", _stale).add_argument("--keep", type=int, default=1, help="versions to keep")
     command("check", _check)
     command("export", _export)
 

@@ -148,17 +148,14 @@ def _name_mentions(
         )
         .distinct()
     )
-    lengths = gazetteer.groupBy("bucket").agg(
-        F.min("length").alias("shortest"), F.max("length").alias("longest")
-    )
-    possible_lengths = F.expr("sequence(shortest, least(longest, size(words) - pos))")
+    lengths = gazetteer.groupBy("bucket").agg(F.collect_set("length").alias("lengths"))
     runs = (
         texts.select(*kept, once(words(text_column)).alias("words"))
         .select(*kept, "words", F.posexplode("words"))
         .withColumn("bucket", bucket(F.col("col")))
         .join(F.broadcast(lengths), "bucket")
-        .where("pos + shortest <= size(words)")
-        .withColumn("length", F.explode(possible_lengths))
+        .withColumn("length", F.explode("lengths"))
+        .where("pos + length <= size(words)")
         .selectExpr(*kept, "array_join(slice(words, pos + 1, length), ' ') AS entity_name")
     )
     found = runs.join(gazetteer.select("entity_type", "entity_name"), "entity_name")

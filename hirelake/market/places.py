@@ -8,83 +8,28 @@ unit, and only the tiles on the rim are opened to measure their points one by on
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.runtime import materialize
+from hirelake.runtime import materialize, union_all
 from hirelake.warehouse import Warehouse
 
 EARTH_RADIUS_KM = 6371.0
 TILES_PER_CELL = 32
 
-_AXES = ("x", "y", "z")
-
-
-def _chord(first: str, second: str) -> str:
-    squares = " + ".join(f"pow({first}.{axis} - {second}.{axis}, 2)" for axis in _AXES)
-    return f"sqrt({squares})"
-
-
-def _per_axis(template: str) -> str:
-    return "struct(" + ", ".join(f"{template.format(axis)} AS {axis}" for axis in _AXES) + ")"
-
-
-def _placed(locations: DataFrame, tile_side: float) -> DataFrame:
-    """The locations with usable coordinates, each with its ``point`` and its tile's middle."""
-    north, east = (f"radians(CAST({name} AS double))" for name in ("latitude", "longitude"))
-    x, y, z = f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})"
-    middle = _per_axis(f"(floor(point.{{}} / {tile_side}D) + 0.5D) * {tile_side}D")
-    return (
-        locations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-        .withColumn("point", F.expr(f"struct({x} AS x, {y} AS y, {z} AS z)"))
-        .withColumn("tile", F.expr(middle))
-    )
-
-
-def _areas_in_reach(points: DataFrame, reach: float, tile_side: float) -> DataFrame:
-    """Each ``centre`` with disjoint areas, whole tiles or single points, that cover its reach."""
-    slack = tile_side * math.sqrt(3) / 2 * 1.001
-    cell_side = 2 * (reach + slack)
-    centres = points.selectExpr("point AS centre")
-    for axis in _AXES:
-        nearer = f"floor(centre.{axis} / {cell_side}D - 0.5D)"
-        centres = centres.withColumn(axis, F.expr(f"explode(array({nearer}, {nearer} + 1))"))
-    cells = (f"floor(tile.{axis} / {cell_side}D) AS {axis}" for axis in _AXES)
-    tiles = points.select("tile").distinct().selectExpr("tile", *cells)
-    near = (
-        centres.join(tiles, list(_AXES))
-        .selectExpr("centre", "tile", f"{_chord('centre', 'tile')} AS gap")
-        .where(F.col("gap") <= reach + slack)
-    )
-    is_inside = F.col("gap") <= reach - slack
-    inner = near.where(is_inside).selectExpr("centre", "true AS whole", "tile AS area")
-    rim = (
-        near.where(~is_inside)
-        .join(points, "tile")
-        .where(f"{_chord('centre', 'point')} <= {reach}D")
-        .selectExpr("centre", "false AS whole", "point AS area")
-    )
-    return inner.unionByName(rim)
+AXES = ["x", "y", "z"]
 
 
 def market_within(warehouse: Warehouse, kilometres: float = 100.0) -> DataFrame:
     """Per location with usable coordinates: the locations, jobs and employers within a distance."""
+    if kilometres <= 0:
+        raise ValueError("the distance must be positive")
     reach = 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)
     tile_side = 2 * reach / TILES_PER_CELL
     placed = materialize(_placed(warehouse.dim_location, tile_side))
-
-    hiring = warehouse.fact_job.groupBy("location_id", "company_id").count()
-    contents = (
-        hiring.join(placed, "location_id")
-        .selectExpr("point", "tile", "company_id", "count AS jobs", "0 AS locations")
-        .union(placed.selectExpr("point", "tile", "NULL", "0", "1"))
-        .selectExpr("stack(2, true, tile, false, point) AS (whole, area)", "*")
-        .groupBy("whole", "area", "company_id")
-        .agg(F.sum("jobs").alias("jobs"), F.sum("locations").alias("locations"))
-    )
     totals = (
         _areas_in_reach(placed.select("point", "tile").distinct(), reach, tile_side)
-        .join(contents, ["whole", "area"])
+        .join(_contents_of_areas(placed, warehouse.fact_job), ["is_tile", "area"])
         .groupBy(F.col("centre").alias("point"))
         .agg(
             F.sum("locations").alias("location_count"),
@@ -95,3 +40,52 @@ def market_within(warehouse: Warehouse, kilometres: float = 100.0) -> DataFrame:
     return placed.join(totals, "point").select(
         "location_id", "city", "country", "location_count", "job_count", "company_count"
     )
+
+
+def _chord(first: str, second: str) -> Column:
+    """The straight distance between two points, which grows with the distance over the surface."""
+    return F.sqrt(sum((F.col(first)[axis] - F.col(second)[axis]) ** 2 for axis in AXES))
+
+
+def _placed(locations: DataFrame, tile_side: float) -> DataFrame:
+    """The locations with usable coordinates, each with its ``point`` and its ``tile``'s middle."""
+    north, east = F.radians("latitude"), F.radians("longitude")
+    point = dict(x=F.cos(north) * F.cos(east), y=F.cos(north) * F.sin(east), z=F.sin(north))
+    tile = {axis: (F.floor(value / tile_side) + 0.5) * tile_side for axis, value in point.items()}
+    return (
+        locations.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+        .withColumn("point", F.struct(*(point[axis].alias(axis) for axis in AXES)))
+        .withColumn("tile", F.struct(*(tile[axis].alias(axis) for axis in AXES)))
+    )
+
+
+def _contents_of_areas(placed: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The ``locations``, and the ``jobs`` of each company, in every tile and at every point."""
+    hiring = jobs.groupBy("location_id", "company_id").agg(F.count("*").alias("jobs"))
+    held = [hiring.join(placed, "location_id"), placed.withColumn("locations", F.lit(1))]
+    return (
+        union_all(held, fill_missing=True)
+        .fillna(0, ["jobs", "locations"])
+        .selectExpr("*", "stack(2, true, tile, false, point) AS (is_tile, area)")
+        .groupBy("is_tile", "area", "company_id")
+        .agg(F.sum("jobs").alias("jobs"), F.sum("locations").alias("locations"))
+    )
+
+
+def _areas_in_reach(points: DataFrame, reach: float, tile_side: float) -> DataFrame:
+    """Each ``centre`` with disjoint areas, whole tiles or single points, that cover its reach."""
+    # A little over half a tile's diagonal: no point lies further from its tile's middle.
+    slack = tile_side * math.sqrt(3) / 2 * 1.001
+    # With cells this wide, the reach touches at most two of them along each axis.
+    cell_side = 2 * (reach + slack)
+    centres, tiles = points.select(F.col("point").alias("centre")), points.select("tile").distinct()
+    for axis in AXES:
+        lower_cell = F.floor(F.col("centre")[axis] / cell_side - 0.5)
+        centres = centres.withColumn(axis, F.explode(F.array(lower_cell, lower_cell + 1)))
+        tiles = tiles.withColumn(axis, F.floor(F.col("tile")[axis] / cell_side))
+
+    near = centres.join(tiles, AXES).where(_chord("centre", "tile") <= reach + slack)
+    is_inside = _chord("centre", "tile") <= reach - slack
+    on_rim = near.where(~is_inside).join(points, "tile").where(_chord("centre", "point") <= reach)
+    whole_tiles = near.where(is_inside).selectExpr("centre", "true AS is_tile", "tile AS area")
+    return whole_tiles.unionByName(on_rim.selectExpr("centre", "false AS is_tile", "point AS area"))

@@ -65,7 +65,7 @@ def associations(links: DataFrame, min_jobs: int = MIN_JOBS) -> DataFrame:
     all_jobs = sets.agg(F.sum("jobs").cast("double")).scalar()
     by_chance = F.col("jobs_a").cast("double") * F.col("jobs_b")
     return (
-        baskets.co_occurrences(baskets.without_rare_skills(sets, common))
+        baskets.co_occurrences(sets, of_interest=common)
         .where(F.col("job_count") >= min_jobs)
         .join(common.toDF("skill_a", "jobs_a"), "skill_a")
         .join(common.toDF("skill_b", "jobs_b"), "skill_b")

@@ -22,7 +22,8 @@ def distinct_baskets(links: DataFrame) -> DataFrame:
 
     All later work is done once per set, however many jobs are copies of each other.
     """
-    return materialize(job_skill_sets(links).groupBy("skills").agg(F.count("*").alias("jobs")))
+    equal = job_skill_sets(links).groupBy("skills")
+    return materialize(equal.agg(F.min("job_id").alias("basket_id"), F.count("*").alias("jobs")))
 
 
 def skill_totals(baskets: DataFrame) -> DataFrame:
@@ -31,57 +32,60 @@ def skill_totals(baskets: DataFrame) -> DataFrame:
     return skills.groupBy("skill_id").agg(F.sum("jobs").alias("jobs"))
 
 
-def co_occurrences(baskets: DataFrame) -> DataFrame:
+def _rarest_first(baskets: DataFrame, totals: DataFrame) -> DataFrame:
+    """The baskets cut down to the skills in ``totals``, in order of rising demand."""
+    by_demand = F.sort_array(F.collect_list(F.struct("demand", "skill_id")))
+    return (
+        baskets.select("basket_id", "jobs", F.explode("skills").alias("skill_id"))
+        .join(totals.withColumnRenamed("jobs", "demand"), "skill_id")
+        .groupBy("basket_id", "jobs")
+        .agg(by_demand["skill_id"].alias("skills"))
+    )
+
+
+def co_occurrences(baskets: DataFrame, of_interest: DataFrame | None = None) -> DataFrame:
     """The ``job_count`` of every two skills that share a job, ``skill_a`` below ``skill_b``.
 
     Pairs are counted inside the task that forms them, so what is shuffled is bounded by the skill
     vocabulary and not by the jobs. A long basket is first dealt out, one leading skill at a time.
+    If only the skills in some `skill_totals` are ``of_interest``, it sheds the rest, and their
+    counts must be ignored.
     """
 
     def leads(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "posexplode(skills) AS (pos, skill_a)").selectExpr(
-            "skill_a", "slice(skills, pos + 2, size(skills)) AS later", "jobs"
+        return rows.selectExpr("*", "posexplode(skills) AS (pos, lead)").selectExpr(
+            "lead", "slice(skills, pos + 2, size(skills)) AS later", "jobs"
         )
 
     is_long = F.size("skills") > LONG_BASKET
-    dealt_out = leads(baskets.where(is_long)).repartition("skill_a", "later")
+    long_baskets = baskets.where(is_long)
+    if of_interest is not None:
+        long_baskets = _rarest_first(long_baskets, of_interest)
     return (
         leads(baskets.where(~is_long))
-        .unionByName(dealt_out)
-        .select("skill_a", F.explode("later").alias("skill_b"), "jobs")
+        .unionByName(leads(long_baskets).repartition("lead", "later"))
+        .withColumn("other", F.explode("later"))
+        .selectExpr("least(lead, other) AS skill_a", "greatest(lead, other) AS skill_b", "jobs")
         .groupBy("skill_a", "skill_b")
         .agg(F.sum("jobs").alias("job_count"))
     )
 
 
-def without_rare_skills(baskets: DataFrame, common: DataFrame) -> DataFrame:
-    """Reduce the long baskets to the skills in ``common``; for short ones it would not pay."""
-    is_long = F.size("skills") > LONG_BASKET
-    identity = F.sha2(F.col("skills").cast("string"), 256).alias("basket")
-    reduced = (
-        baskets.where(is_long)
-        .select(identity, "jobs", "skills")
-        .select("basket", "jobs", F.explode("skills").alias("skill_id"))
-        .join(common, "skill_id", "left_semi")
-        .groupBy("basket", "jobs")
-        .agg(F.sort_array(F.collect_list("skill_id")).alias("skills"))
-    )
-    return baskets.where(~is_long).unionByName(reduced.drop("basket"))
-
-
 def frequent_sets(baskets: DataFrame, min_jobs: int, max_size: int) -> Iterator[DataFrame]:
     """Yield the ``members`` and ``job_count`` of the frequent sets of two skills, of three, ...
 
     Sets grow one skill at a time, as in Eclat (Zaki, 2000). Spark's FP-growth cannot stop at a
     size, and would list every subset of a long basket that a few jobs share. A row is a frequent
     set with the ``later`` skills of a basket that holds it; these are cut down to the ones that
-    extend the set to a frequent one, and rows that have become equal are merged.
+    extend the set to a frequent one, and rows that have become equal are merged. Rare skills come
+    first, so baskets that differ only in those merge at once.
     """
     common = materialize(skill_totals(baskets).where(F.col("jobs") >= min_jobs))
-    rows = without_rare_skills(baskets, common).selectExpr(
-        "CAST(array() AS array<bigint>) AS members", "skills AS later", "jobs"
+    rows = _grown(
+        _rarest_first(baskets, common).selectExpr(
+            "CAST(array() AS array<bigint>) AS members", "skills AS later", "jobs"
+        )
     )
-    rows = _grown(rows).join(common.selectExpr("array(skill_id) AS members"), "members", "semi")
     for _ in range(2, max_size + 1):
         rows = materialize(rows.groupBy("members", "later").agg(F.sum("jobs").alias("jobs")))
         frequent = materialize(
@@ -90,7 +94,7 @@ def frequent_sets(baskets: DataFrame, min_jobs: int, max_size: int) -> Iterator[
             .agg(F.sum("jobs").alias("job_count"))
             .where(F.col("job_count") >= min_jobs)
         )
-        yield frequent.selectExpr("array_append(members, added) AS members", "job_count")
+        yield frequent.selectExpr("sort_array(array_append(members, added)) members", "job_count")
         extensions = frequent.groupBy("members").agg(F.collect_list("added").alias("extensions"))
         narrowed = rows.join(extensions, "members").selectExpr(
             "members", "array_intersect(later, extensions) AS later", "jobs"

@@ -69,19 +69,20 @@ def unscaled_page_rank(edges: DataFrame, damping: float, tolerance: float) -> Da
     is_small = nodes.count() <= BROADCAST_NODES
     start = F.lit(1 / (1 - damping))
     ranks = nodes.select("a").withColumns({"rank": start, "previous": start, "boost": F.lit(1.0)})
-    plain_step = f"1 + {damping}D * sum(rank * share)"
-    own_previous = "max(IF(a = b, previous, NULL))"
     for step in count(1):
-        ranks = (
-            shares.join(F.broadcast(ranks) if is_small else ranks, "a")
-            .groupBy(F.col("b").alias("a"))
-            .agg(
-                F.expr(f"max(boost) * ({plain_step} - {own_previous}) + {own_previous} AS rank"),
-                F.expr("max(IF(a = b, rank, NULL)) AS previous"),
-                F.expr(f"1 / (1 - max(boost) * {damping**2 / (2 if step == 1 else 4)}D) AS boost"),
-            )
-        )
+        received = shares.join(F.broadcast(ranks) if is_small else ranks, "a")
+        ranks = _next_ranks(received, damping, is_first=step == 1)
         if step % STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
             if ranks.where(f"abs(rank - previous) > {tolerance} * abs(rank)").isEmpty():
                 return ranks.join(nodes, "a").selectExpr("a AS node", "neighbours", "rank")
+
+
+def _next_ranks(received: DataFrame, damping: float, is_first: bool) -> DataFrame:
+    """Move each rank from its ``previous`` value past the plain update, by the factor ``boost``."""
+    plain, previous = f"1 + {damping}D * sum(rank * share)", "max(IF(a = b, previous, NULL))"
+    return received.groupBy(F.col("b").alias("a")).agg(
+        F.expr(f"{previous} + max(boost) * ({plain} - {previous}) AS rank"),
+        F.expr("max(IF(a = b, rank, NULL)) AS previous"),
+        F.expr(f"1 / (1 - max(boost) * {damping**2 / (2 if is_first else 4)}D) AS boost"),
+    )

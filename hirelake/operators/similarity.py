@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from hirelake.functions.values import long_array
 from hirelake.operators.baskets import job_skill_sets
 from hirelake.operators.ordering import first_rows_per_group
-from hirelake.runtime import materialize
+from hirelake.runtime import materialize, shuffle_width
 
 MIN_SKILLS = 3
 LONGEST_SHORT_SET = 10
-BITMAP_WORDS = 4
+BITMAP_BITS = 256
+BITMAP_WORDS = range(BITMAP_BITS // 64)
 
 
 def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> DataFrame:
@@ -43,7 +44,11 @@ def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> Da
     if shortest_long is not None:
         in_reach = sets.where(F.col("size") >= math.ceil(shortest_long * least))
         pairs = pairs.unionByName(_long_pairs(in_reach, limit, least))
+    return _best_matches(jobs, sets, pairs, limit)
 
+
+def _best_matches(jobs: DataFrame, sets: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
+    """From similar sets to similar jobs. A set keeps one offer too many, for the job itself."""
     own_set = sets.selectExpr("set_id", "set_id AS other_id", "1D AS similarity")
     offers = (
         pairs.unionByName(own_set)
@@ -67,13 +72,17 @@ def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> Da
     )
 
 
-def _reaches(shared: str, least: Fraction) -> str:
-    """Whether sharing this many skills is similar enough, in integer arithmetic."""
-    return f"{shared} * {least.denominator} >= (size + other_size - {shared}) * {least.numerator}"
+def _in_either(shared: Column) -> Column:
+    return F.col("size") + F.col("other_size") - shared
+
 
+def _similarity(shared: Column) -> Column:
+    return shared / _in_either(shared)
 
-def _similarity(shared: str) -> str:
-    return f"{shared} / (size + other_size - {shared})"
+
+def _reaches(shared: Column, least: Fraction) -> Column:
+    """Whether sharing this many skills is similar enough, in integer arithmetic."""
+    return shared * least.denominator >= _in_either(shared) * least.numerator
 
 
 def _subset_masks(size: int, least: Fraction) -> list[int]:
@@ -89,21 +98,23 @@ def _subset_masks(size: int, least: Fraction) -> list[int]:
 def _scored(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The similar enough ones among pairs of ``set_id`` and ``other_id``, each once."""
     others = sets.selectExpr("set_id AS other_id", "skills AS other_skills", "size AS other_size")
+    shared = F.size(F.array_intersect("skills", "other_skills"))
     return (
         pairs.where("set_id != other_id")
         .select("set_id", "other_id")
         .distinct()
         .join(others, "other_id")
         .join(sets, "set_id")
-        .withColumn("shared", F.size(F.array_intersect("skills", "other_skills")))
-        .where(_reaches("shared", least))
-        .selectExpr("set_id", "other_id", f"{_similarity('shared')} AS similarity")
+        .where(_reaches(shared, least))
+        .select("set_id", "other_id", _similarity(shared).alias("similarity"))
     )
 
 
 def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
+    """Scored pairs of short sets that include every set's ``limit`` best."""
     masks = F.array(*(long_array(_subset_masks(n, least)) for n in range(LONGEST_SHORT_SET + 1)))
-    holders = sets.withColumn("mask", F.explode(F.get(masks, "size"))).selectExpr(
+    dealt_out = sets.repartition(shuffle_width(sets.sparkSession), "set_id")
+    holders = dealt_out.withColumn("mask", F.explode(F.get(masks, "size"))).selectExpr(
         "set_id", "size", "filter(skills, (skill, at) -> bit_get(mask, at) = 1) AS subset"
     )
     leaders = first_rows_per_group(holders, ["subset"], ["size", "set_id"], limit + 1, "turn")
@@ -113,13 +124,13 @@ def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
         .where("size(leaders) > 1")
     )
     proposals = holders.join(shared_subsets, "subset").selectExpr("*", "inline(leaders)")
-    return _scored(proposals.where(_reaches("size(subset)", least)), sets, least)
+    return _scored(proposals.where(_reaches(F.size("subset"), least)), sets, least)
 
 
 def _bitmap() -> Column:
     """Aggregate: each skill flips one bit, so sets differ in at least as many skills as bits."""
-    bit = f"int(pmod(xxhash64(skill_id), {64 * BITMAP_WORDS}))"
-    words = (f"IF({bit} DIV 64 = {word}, shiftleft(1L, {bit}), 0L)" for word in range(BITMAP_WORDS))
+    bit = f"int(pmod(xxhash64(skill_id), {BITMAP_BITS}))"
+    words = (f"IF({bit} DIV 64 = {word}, shiftleft(1L, {bit}), 0L)" for word in BITMAP_WORDS)
     return F.array(*(F.bit_xor(F.expr(word)) for word in words))
 
 
@@ -140,20 +151,24 @@ def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _long_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
+    """The same for the pairs in which at least one set is long."""
     prefixes = materialize(_prefixes(sets, least))
     holders = prefixes.toDF("skill_id", "other_id", "other_size", "other_remaining", "other_bitmap")
-    differing = (f"bit_count(bitmap[{at}] ^ other_bitmap[{at}])" for at in range(BITMAP_WORDS))
-    by_prefix = "least(remaining, other_remaining)"
-    by_bitmap = f"least({by_prefix}, (size + other_size - {' - '.join(differing)}) DIV 2)"
+    differing = (F.col("bitmap")[at].bitwiseXOR(F.col("other_bitmap")[at]) for at in BITMAP_WORDS)
+    both_sizes = F.col("size") + F.col("other_size")
+    by_prefix = F.least("remaining", "other_remaining")
+    by_bitmap = F.least(by_prefix, F.floor((both_sizes - sum(map(F.bit_count, differing))) / 2))
+
+    def is_possible(most_shared: Column) -> Column:
+        return (F.greatest("size", "other_size") > LONGEST_SHORT_SET) & _reaches(most_shared, least)
 
-    def is_promising(most_shared: str, to_beat: str = "0") -> str:
-        is_long = f"greatest(size, other_size) > {LONGEST_SHORT_SET}"
-        is_better = f"{_similarity(most_shared)} > coalesce({to_beat}, 0)"
-        return f"{is_long} AND {_reaches(most_shared, least)} AND {is_better}"
+    def could_improve(most_shared: Column) -> Column:
+        is_better = F.isnull("to_beat") | (_similarity(most_shared) > F.col("to_beat"))
+        return is_possible(most_shared) & is_better
 
     cell = ["skill_id", "other_size", "other_remaining"]
     leaders = materialize(first_rows_per_group(holders, cell, ["other_id"], limit + 1, "turn"))
-    with_leaders = prefixes.join(leaders, "skill_id").where(is_promising(by_bitmap))
+    with_leaders = prefixes.join(leaders, "skill_id").where(is_possible(by_bitmap))
     found = materialize(_scored(with_leaders, sets, least))
 
     last_place = first_rows_per_group(found, ["set_id"], [F.desc("similarity")], limit, "turn")
@@ -162,8 +177,8 @@ def _long_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
     with_the_rest = (
         prefixes.join(to_beat, "set_id", "left")
         .join(crowded_cells, "skill_id")
-        .where(is_promising(by_prefix, "to_beat"))
+        .where(could_improve(by_prefix))
         .join(holders, cell)
-        .where(is_promising(by_bitmap, "to_beat"))
+        .where(could_improve(by_bitmap))
     )
     return found.unionByName(_scored(with_the_rest, sets, least)).distinct()

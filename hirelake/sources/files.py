@@ -79,7 +79,6 @@ def ingest(spark: SparkSession, folders: Mapping[str, str], table: str, target:
     written = write_table(records.withColumn("verdict", verdict), f"{target}/{table}", ["verdict"])
     good_folder, good = f"{target}/{table}/verdict=good", records.drop("file_name", "raw_text")
     filesystem.make_folder(spark, good_folder)
-    return Ingested(
-        postings=spark.catalog.createTable(table, good_folder, "parquet", good.schema),
-        damaged=written.where("verdict = 'damaged'").select("file_format", "file_name", "raw_text"),
-    )
+    spark.catalog.createTable(table, good_folder, "parquet", good.schema)
+    damaged = written.where("verdict = 'damaged'").select("file_format", "file_name", "raw_text")
+    return Ingested(spark.table(table), damaged)

@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or under ``path``."""
     system, location = _locate(spark, path)

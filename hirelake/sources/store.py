@@ -211,6 +211,20 @@ class TableStore:
             raise FileExistsError(f"{self.root} already holds tables")
         return Snapshot(self)
 
+    def stale_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that the last few versions do not use. Ask while nothing is writing."""
+        if keep_versions < 1:
+            raise ValueError("at least the latest version must be kept")
+        newest = self.latest().version
+        in_use = {
+            self.path(folder)
+            for version in range(max(newest - keep_versions, 0), newest)
+            for table in self.at(version + 1).tables.values()
+            for folder in table.folders + table.patches
+        }
+        written = filesystem.matching(self.spark, f"{self.root}/*/write=*")
+        return [folder for folder in written if folder not in in_use]
+
     def adopt(self, tables: Mapping[str, tuple[str, StructType]]) -> Snapshot:
         """Start a new store from Parquet tables elsewhere, given by path and schema.
 

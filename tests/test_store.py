@@ -49,6 +49,15 @@ def test_the_latest_version_is_found_whatever_their_number(store):
         store.latest().draft().publish()
 
 
+def test_folders_of_old_versions_and_abandoned_drafts_are_stale(store, pairs):
+    first = store.new().commit({"pairs": pairs(), "steady": pairs()})
+    abandoned = first.commit({"pairs": pairs()}).draft()
+    abandoned.replace("pairs", pairs())
+    old, unused = (store.path(each.tables["pairs"].folders[0]) for each in (first, abandoned))
+    assert store.stale_folders() == [old, unused]
+    assert store.stale_folders(keep_versions=5) == [unused]
+
+
 def test_patches_read_like_rewrites_and_compact_away(store, pairs, always_patch):
     store.new().commit({"pairs": pairs((1, "a"), (2, "b"), (2, "c"), (None, "d"))})
     upsert(store, pairs((2, "x"), (3, "y")))
