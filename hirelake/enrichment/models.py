@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
@@ -38,12 +37,11 @@ def count_words(texts: list[str]) -> list[dict[str, int] | None]:
     """
     if any(len(text) > DOCUMENT_LIMIT for text in texts):
         raise ValueError(f"a document has more than {DOCUMENT_LIMIT} characters")
-    return [
-        {"word_count": sum(is_word for is_word, _ in groupby(text, str.isalpha))}
-        if text.strip(" ")
-        else None
-        for text in texts
-    ]
+    return [{"word_count": _letter_runs(text)} if text.strip(" ") else None for text in texts]
+
+
+def _letter_runs(text: str) -> int:
+    return bytes(map(str.isalpha, f" {text}")).count(bytes([False, True]))
 
 
 def _make_call(

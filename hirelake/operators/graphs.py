@@ -66,11 +66,12 @@ def unscaled_page_rank(edges: DataFrame, damping: float, tolerance: float) -> Da
     # A loop without a share brings a node's own ranks along, so a step reads the ranks only once.
     shares = materialize(shares.unionByName(nodes.selectExpr("a", "a AS b", "0D AS share")))
 
-    is_small = nodes.count() <= BROADCAST_NODES
-    start = F.lit(1 / (1 - damping))
-    ranks = nodes.select("a").withColumns({"rank": start, "previous": start, "boost": F.lit(1.0)})
+    size, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
+    # Without damping, rank would be proportional to strength, which makes that a good first guess.
+    guess = 1 + damping / (1 - damping) * F.col("strength") / mean_strength
+    ranks = nodes.select("a", guess, guess, F.lit(1.0)).toDF("a", "rank", "previous", "boost")
     for step in count(1):
-        received = shares.join(F.broadcast(ranks) if is_small else ranks, "a")
+        received = shares.join(F.broadcast(ranks) if size <= BROADCAST_NODES else ranks, "a")
         ranks = _next_ranks(received, damping, is_first=step == 1)
         if step % STEPS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)

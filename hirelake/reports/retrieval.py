@@ -42,12 +42,14 @@ def relevant_jobs(jobs: DataFrame, questions: Sequence[str], limit: int = 10) ->
 
     def add_weight(so_far: Column, word: Column) -> Column:
         count = F.size("hits") - F.size(F.array_remove("hits", word))
-        return so_far + rarity[word] * (SATURATION + 1) / (1 + damping / count)
+        weight = rarity[word] * (SATURATION + 1) / (1 + damping / count)
+        return so_far + F.when(F.array_contains("hits", word), weight).otherwise(0.0)
 
-    relevance = F.aggregate(F.array_intersect("col", "hits"), F.lit(0.0), add_weight)
+    all_questions = constant(asked, "array<array<string>>")
+    relevance = F.aggregate("question", F.lit(0.0), add_weight)
     scored = (
-        documents.select("*", F.posexplode(constant(asked, "array<array<string>>")))
-        .where(F.arrays_overlap("col", "hits"))
+        documents.select("*", F.posexplode(all_questions).alias("pos", "question"))
+        .where(F.arrays_overlap("question", "hits"))
         .select((F.col("pos") + 1).alias("question_id"), "job_id", relevance.alias("relevance"))
     )
     order = [F.round("relevance", 6).desc(), "job_id"]
@@ -57,6 +59,7 @@ def relevant_jobs(jobs: DataFrame, questions: Sequence[str], limit: int = 10) ->
 
 
 def _words_of(spark: SparkSession, questions: Sequence[str]) -> list[list[str]]:
-    """The questions split into words by the same expression as the descriptions."""
-    split = F.transform(constant(list(questions), "array<string>"), lambda text: words(text))
+    """The distinct words of each question, split by the same expression as the descriptions."""
+    texts = constant(list(questions), "array<string>")
+    split = F.transform(texts, lambda text: F.array_distinct(words(text)))
     return spark.range(1, numPartitions=1).select(split).first()[0]

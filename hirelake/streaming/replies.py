@@ -11,7 +11,6 @@ from hirelake.sources import filesystem
 from hirelake.streaming.batches import start
 
 REPLY_WINDOW = timedelta(hours=1)
-# How far a row may lag behind the newest one of its own stream.
 DISORDER = timedelta(minutes=10)
 
 MATCHED = schemas.record(
@@ -29,12 +28,22 @@ class ReplyMatcher:
 
     State is kept only for the open windows. Time is the streams' own, so when they fall silent the
     last postings wait; `advance_clock` then tells the matcher that time has moved on.
+
+    ``disorder`` is how far a row may lag behind the newest one of its own stream. Spark ignores
+    rows that lag further, so set it generously: it only delays the unanswered postings.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window: timedelta = REPLY_WINDOW):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window: timedelta = REPLY_WINDOW,
+        disorder: timedelta = DISORDER,
+    ):
         self.spark = spark
         self.folder = folder
         self.window = window
+        self.disorder = disorder
 
     def start(
         self, postings: DataFrame, replies: DataFrame, every: str | None = None
@@ -70,7 +79,7 @@ class ReplyMatcher:
 
     def advance_clock(self, now: datetime) -> None:
         """Promise that both streams have delivered everything up to ``now``."""
-        tick = F.lit((now + DISORDER).isoformat()).cast(schemas.TIME).alias("tick")
+        tick = F.lit((now + self.disorder).isoformat()).cast(schemas.TIME).alias("tick")
         beat = self.spark.range(1, numPartitions=1).select(tick)
         beat.write.mode("append").parquet(f"{self.folder}/clock")
 
@@ -92,7 +101,7 @@ class ReplyMatcher:
         return (
             stream.unionByName(ticks, allowMissingColumns=True)
             .withColumn("clock", F.expr(f"timestamp_micros(greatest({micros}, 1000000))"))
-            .withWatermark("clock", f"{DISORDER.total_seconds()} seconds")
+            .withWatermark("clock", f"{self.disorder.total_seconds()} seconds")
             .where("NOT (clock <=> IF(is_tick, clock, NULL))")
             .drop("is_tick")
         )
