@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 SMALLEST_TASK_BYTES = 128 * 1024
 SPLIT_BYTES = 128 * 1024 * 1024
 LOGGED_LINES = 30
@@ -60,7 +61,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

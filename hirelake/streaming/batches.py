@@ -1,12 +1,13 @@
 """Reading the feed as a stream, and applying each micro-batch to a table store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hirelake import schemas
-from hirelake.runtime import scratch_space
+from hirelake.runtime import SHUFFLE_SETTING, scratch_space, shuffle_width
 from hirelake.sources.store import Draft, TableStore
 
 
@@ -23,6 +24,21 @@ def read_feed(
     return reader.parquet(folder)
 
 
+@contextmanager
+def state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give the streams started in the block at most one partition of state for each core.
+
+    A stream keeps the shuffle width of its first start for good, and writes files for every
+    partition in every batch. A width chosen for whole tables would swamp it.
+    """
+    width = shuffle_width(spark)
+    spark.conf.set(SHUFFLE_SETTING, min(width, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, width)
+
+
 def start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     """Run a batch at an interval such as ``"1 minute"`` or, given None, catch up and stop."""
     if every is None:

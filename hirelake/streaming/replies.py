@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake import schemas
 from hirelake.sources import filesystem
-from hirelake.streaming.batches import start
+from hirelake.streaming.batches import start, state_per_core
 
 REPLY_WINDOW = timedelta(hours=1)
 DISORDER = timedelta(minutes=10)
@@ -75,7 +75,8 @@ class ReplyMatcher:
         writer = matched.writeStream.format("parquet").options(
             path=f"{self.folder}/matched", checkpointLocation=f"{self.folder}/checkpoint"
         )
-        return start(writer, every)
+        with state_per_core(self.spark):
+            return start(writer, every)
 
     def advance_clock(self, now: datetime) -> None:
         """Promise that both streams have delivered everything up to ``now``."""

@@ -9,7 +9,7 @@ from hirelake.functions.names import name_key
 from hirelake.functions.postings import storable_skill_list
 from hirelake.runtime import in_parallel, materialize
 from hirelake.sources.store import Draft, TableStore
-from hirelake.streaming.batches import apply_batches
+from hirelake.streaming.batches import apply_batches, state_per_core
 
 POSTING_TREND = "posting_trend"
 SKILL_DEMAND = "current_skill_demand"
@@ -50,7 +50,8 @@ def track_posting_trend(
         changed = materialize(changed)
         draft.upsert(POSTING_TREND, changed, changed.select("posting_date", "portal"))
 
-    return apply_batches(counts, store, POSTING_TREND, change, every)
+    with state_per_core(store.spark):
+        return apply_batches(counts, store, POSTING_TREND, change, every)
 
 
 def track_skill_demand(

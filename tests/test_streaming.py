@@ -71,6 +71,14 @@ def test_posting_trend_counts_every_posting_on_its_own_day(store, deliver):
     assert bag(after.read(trends.POSTING_TREND)) == bag(expected)
 
 
+def test_state_is_sized_by_the_cores_and_not_by_the_shuffle(spark, store, deliver, configure):
+    configure({"spark.sql.shuffle.partitions": 2000})
+    deliver(store, SHUFFLED, trends.track_posting_trend)
+    partitions = list(Path(urlparse(store.root).path).glob("_streams/*/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 @pytest.mark.parametrize("regime", ["as_if_large", "always_patch"])
 def test_skill_demand_follows_the_latest_lists_in_any_order(store, deliver, request, regime):
     request.getfixturevalue(regime)
