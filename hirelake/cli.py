@@ -117,9 +117,14 @@ def _stale(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-def _check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Count the rows that violate each primary, unique and foreign key."""
-    return check_keys(Warehouse.open(spark, args.warehouse)).orderBy(F.desc("violations"))
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Fail if any row violates a primary, unique or foreign key."""
+    violated = check_keys(Warehouse.open(spark, args.warehouse)).where("violations > 0").collect()
+    for table, constraint_type, columns, violations in sorted(violated):
+        print(f"{table} {constraint_type} ({columns}): {violations} rows")
+    if violated:
+        raise ValueError(f"{len(violated)} keys are violated")
+    print("all keys hold")
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:

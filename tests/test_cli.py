@@ -4,7 +4,7 @@ import pytest
 
 from hirelake.cli import main
 from hirelake.warehouse import Warehouse
-from tests.support import bag, posting, postings_frame
+from tests.support import bag, posting, postings_frame, write_data_folder
 
 # Made up for the test.
 EXPORT = """Job Id,Company,location,Country,Role,Job Portal,Salary Range,skills,Job Description
@@ -34,6 +34,7 @@ def test_from_export_to_answers(spark, tmp_path, run):
     assert "Job Deleted" in run("delete", 1)
     assert "Skill Deleted: Triage" in run("purge")
     assert "audit_log" in run("compact")
+    assert "all keys hold" in run("check")
     run("report", "top_skills", "--output", tmp_path / "top")
     assert bag(spark.read.parquet(str(tmp_path / "top"))) == bag([(2, "SQL", 1, 1)])
     log_ids = bag(Warehouse.open(spark, str(tmp_path / "jobs")).audit_log, "log_id")
@@ -46,6 +47,11 @@ def test_a_mistyped_path_is_reported_and_not_created(spark, tmp_path, caplog):
     assert not (tmp_path / "absent").exists()
 
 
+def test_the_check_fails_on_a_link_that_leads_nowhere(spark, tmp_path, capsys):
+    assert main(["check", write_data_folder(tmp_path, job_skill=[(1, 404, None)])]) == 1
+    assert capsys.readouterr().out == "job_skill foreign_key (job_id): 1 rows\n"
+
+
 def test_arriving_files_are_analysed_and_loaded(spark, tmp_path, run):
     arrived = postings_frame(spark, [posting(1, job_description="Harsh night shifts")])
     arrived.write.parquet(str(tmp_path / "inbox"))
