@@ -1,11 +1,25 @@
-"""The training-data operators as jobs over a data folder, with their production settings."""
+"""The training-data operators as jobs over a data folder, with their production settings.
 
-from pyspark.sql import DataFrame, SparkSession
+The learned ones leave a fixed fold of the documents out of training and mark it ``held_out``, so
+that their quality can be read off the result.
+"""
 
-from hirelake.llm import exact_dedup, near_dedup, packing
-from hirelake.llm.corpus import read_corpus
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from hirelake.llm import exact_dedup, near_dedup
+from hirelake.llm.corpus import in_fold, read_corpus
+from hirelake.llm.domains import DomainClassifier
+from hirelake.llm.html_extraction import extract_pages
+from hirelake.llm.language_id import LanguageModel
+from hirelake.llm.licences import scan_licences
+from hirelake.llm.lm_scoring import NgramModel
+from hirelake.llm.mixing import mixing_rates
+from hirelake.llm.packing import pack_documents
+from hirelake.llm.quality import assess_quality
+from hirelake.llm.toxicity import ToxicityModel
 
 END_OF_DOCUMENT = 2
+DOMAIN_COLUMN = "lang"
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +27,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_corpus(spark, data_dir)).drop("row")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a bigram model of six sevenths of the corpus."""
+    documents, held_out = read_corpus(spark, data_dir), in_fold(2, 7)
+    return _marked(NgramModel.train(documents.where(~held_out)).score(documents), held_out)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of texts that share 75% of their five-word shingles."""
     return near_dedup.near_duplicates(read_corpus(spark, data_dir))
@@ -20,4 +40,42 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return packing.pack_documents(read_corpus(spark, data_dir), END_OF_DOCUMENT)
+    return pack_documents(read_corpus(spark, data_dir), END_OF_DOCUMENT)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read_corpus(spark, data_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures, and whether enough is left without its source's lines."""
+    return assess_quality(read_corpus(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, learned from four fifths of the labels."""
+    documents, held_out = read_corpus(spark, data_dir), in_fold(0, 5)
+    model = ToxicityModel.train(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return _marked(model.score(documents), held_out)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document is or states, and the strictest of them."""
+    return scan_licences(read_corpus(spark, data_dir))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rate and draw in the largest mix that lifts the smaller language domains."""
+    documents = read_corpus(spark, data_dir)
+    return mixing_rates(documents, DomainClassifier.train(documents, DOMAIN_COLUMN)).drop("row")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the corpus."""
+    documents, held_out = read_corpus(spark, data_dir), in_fold(2, 4)
+    return _marked(LanguageModel.train(documents.where(~held_out)).predict(documents), held_out)
+
+
+def _marked(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])
