@@ -1,9 +1,10 @@
 """Toxicity by multiple-instance learning.
 
-Labels say only that a document is toxic somewhere. Each sentence gets a logistic score from the
-cues in it (words, word stems and word pairs), and the document's score is their noisy-or: it is
-toxic unless every sentence is clean. Fitting that to the labels makes the sentence scores point at
-the offending sentences, and lets one such sentence condemn a text of any length.
+Labels say only that a document is toxic somewhere. Each sentence gets the score 1 - exp(-hazard),
+where the hazard is the summed weight of its cues (words, word stems and word pairs). The document's
+score is the noisy-or of these: it is toxic unless every sentence is clean. Fitting that to the
+labels makes the sentence scores point at the offending sentences, and clean sentences add nothing,
+however many there are.
 """
 
 from dataclasses import dataclass
@@ -22,13 +23,12 @@ from hirelake.runtime import materialize
 
 EXAMPLES_PER_LABEL = 10_000
 STEM_LETTERS = 5
-# The likelihood-ratio statistic that a cue must reach: a chance of 1 in 1,000 under independence.
-CUE_SIGNIFICANCE = 10.83
-# The log odds of a sentence before its cues are counted.
-SENTENCE_BIAS = -9.0
-SPARSITY = 0.3
-FIT_STEPS = 400
-FIT_RATE = 0.15
+# The likelihood-ratio statistics that a feature without meaning reaches once in 100 and once in
+# 10,000 times. A cue must reach the first, and is held back the more the further from the second.
+LEAST_EVIDENCE, FIRM_EVIDENCE = 6.63, 15.14
+RIDGE = 3.0
+FIT_STEPS = 150
+NEGLIGIBLE_WEIGHT = 1e-4
 # Marks that end a sentence before white space, and marks that do so anywhere.
 SPACED_STOPS, FULL_STOPS = ".!?", "\n。！？"
 SCORE_SCHEMA = (
@@ -39,7 +39,7 @@ SCORE_SCHEMA = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted ``cues`` with their ``weights``, and the log odds ``leak`` of a text without cues."""
+    """Sorted ``cues`` with their ``weights``, and the hazard ``leak`` of a text without cues."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -52,29 +52,28 @@ class ToxicityModel:
         """Learn from the whole texts of at most ``examples_per_label`` toxic and as many clean ids.
 
         ``labels`` has (doc_id, toxic). Null labels are no examples, and an id that is labelled
-        both ways is toxic. Without examples of both kinds there are no cues, and every text gets
-        the smoothed share of toxic labels.
+        both ways is toxic; equal texts are one example. Without examples of both kinds there are no
+        cues, and every text gets the smoothed share of toxic labels.
         """
         known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
         known = materialize(known.dropna().join(documents.select("doc_id"), "doc_id", "left_semi"))
         drawn, sizes = draw_per_label(known, examples_per_label)
         examples = documents.select("doc_id", text_of()).join(F.broadcast(drawn), "doc_id")
-        examples = materialize(examples.distinct())
-        taken = {label: min(sizes.get(label, 0), examples_per_label) for label in (False, True)}
-        if not all(taken.values()):
+        examples = materialize(examples.groupBy("text").agg(F.max("label").alias("label")))
+        toxic, clean = examples.selectExpr("count_if(label)", "count_if(NOT label)").first()
+        if not toxic or not clean:
             odds = (sizes.get(True, 0) + 0.1) / (sizes.get(False, 0) + 1)
-            return cls(np.zeros(0, np.int64), np.zeros(0), float(np.log(odds)))
+            return cls(np.zeros(0, np.int64), np.zeros(0), float(np.log1p(odds)))
 
-        screened = _significant_cues(examples, taken[True], taken[False]).toArrow().sort_by("cue")
-        cues = screened["cue"].to_numpy()
-        bags = _bags(examples, cues).toArrow().sort_by("doc_id")
-        is_toxic = bags["label"].to_numpy()
+        screened = _significant_cues(examples, toxic, clean).toArrow().sort_by("cue")
+        cues, evidence = screened["cue"].to_numpy(), screened["evidence"].to_numpy()
+        ridge = RIDGE * np.maximum(FIRM_EVIDENCE / evidence, 1) ** 3
         # Each clean example stands for as many clean texts as keep the labels' true proportions.
-        clean_weight = sizes[False] / taken[False] / (sizes[True] / taken[True])
-        odds = screened["toxic"].to_numpy() / (clean_weight * screened["clean"].to_numpy() + 1)
-        start = np.where(odds > 1, np.log(odds) - SENTENCE_BIAS, 0)
-        weights, leak = _fit(bags, is_toxic, np.where(is_toxic, 1, clean_weight), start)
-        return cls(cues[weights > 0], weights[weights > 0], leak)
+        thinning = {label: max(size / examples_per_label, 1) for label, size in sizes.items()}
+        bags = _bags(examples, cues).toArrow()
+        weights, leak = _fit(bags, ridge, thinning[False] / thinning[True])
+        matters = weights > NEGLIGIBLE_WEIGHT
+        return cls(cues[matters], weights[matters], leak)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """(doc_id, score, predicted, offending) for every row of (doc_id, text), without a shuffle.
@@ -95,7 +94,8 @@ class ToxicityModel:
         rows = documents.select(F.struct("*").alias("document"), text_of())
 
         def apply(rows: pa.RecordBatch) -> dict:
-            return {"document": rows["document"].filter(self._judge(rows["text"])["predicted"] == 0)}
+            is_clean = self._judge(rows["text"])["predicted"] == 0
+            return {"document": rows["document"].filter(is_clean)}
 
         return map_texts(rows, apply, rows.select("document").schema.toDDL()).select("document.*")
 
@@ -103,9 +103,9 @@ class ToxicityModel:
         found = _Sentences.of(texts)
         sentence, cue = found.hits(self.cues)
         sentences, number = np.unique(sentence, return_inverse=True)
-        hazard = _softplus(SENTENCE_BIAS + np.bincount(number, self.weights[cue]))
+        hazard = np.bincount(number, self.weights[cue])
         text = found.text[sentences]
-        score = -np.expm1(-_softplus(self.leak) - np.bincount(text, hazard, len(texts)))
+        score = -np.expm1(-self.leak - np.bincount(text, hazard, len(texts)))
 
         chance, worst = -np.expm1(-hazard), np.zeros(len(texts))
         np.maximum.at(worst, text, chance)
@@ -170,12 +170,8 @@ def _span_hashes(letters: np.ndarray, starts: np.ndarray, ends: list[np.ndarray]
     return [mix((running[end] - running[starts]) * unshift) for end in ends]
 
 
-def _softplus(values):
-    return np.logaddexp(0, values)
-
-
 def _significant_cues(examples: DataFrame, toxic_texts: int, clean_texts: int) -> DataFrame:
-    """(cue, toxic, clean) for every feature that toxic examples have significantly more often."""
+    """(cue, evidence) for every feature that toxic examples have significantly more often."""
 
     def tally(rows: pa.RecordBatch) -> dict:
         found = _Sentences.of(rows["text"])
@@ -199,51 +195,39 @@ def _significant_cues(examples: DataFrame, toxic_texts: int, clean_texts: int) -
     within = entropy(toxic, clean) + entropy(toxic_texts - toxic, clean_texts - clean)
     statistic = 2 * (entropy(F.lit(toxic_texts), F.lit(clean_texts)) - within)
     leans_toxic = (toxic > 1) & (toxic * clean_texts > clean * toxic_texts)
-    return totals.where(leans_toxic & (statistic >= CUE_SIGNIFICANCE))
+    leaning = totals.where(leans_toxic).select("cue", statistic.alias("evidence"))
+    return leaning.where(F.col("evidence") >= LEAST_EVIDENCE)
 
 
 def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Each example reduced to the cues in it, and for each whether it ``opens`` a sentence."""
+    """Each example reduced to the numbers of the cues in each of its sentences."""
 
     def reduce(rows: pa.RecordBatch) -> dict:
         found = _Sentences.of(rows["text"])
         sentence, cue = found.hits(cues)
         bounds = np.searchsorted(found.text[sentence], np.arange(rows.num_rows + 1))
-        return {
-            "doc_id": rows["doc_id"],
-            "label": rows["label"],
-            "cues": as_lists(cue.astype(np.int32), bounds),
-            "opens": as_lists((np.diff(sentence, prepend=-1) > 0).view(np.int8), bounds),
-        }
+        return {"label": rows["label"], "cues": as_lists(cue.astype(np.int32), bounds)}
 
-    schema = "doc_id long, label boolean, cues array<int>, opens array<tinyint>"
-    return map_texts(examples.select(id_of(), "label", "text"), reduce, schema)
+    return map_texts(examples, reduce, "label boolean, cues array<int>")
 
 
-def _fit(
-    bags: pa.Table, is_toxic: np.ndarray, importance: np.ndarray, start: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Maximise the noisy-or likelihood by Adam, with sparse and nonnegative cue weights.
+def _fit(bags: pa.Table, ridge: np.ndarray, clean_weight: float) -> tuple[np.ndarray, float]:
+    """The cue weights and the leak that maximise the penalised noisy-or likelihood.
 
-    The penalty drives out a cue that only happens to accompany others which explain its documents.
+    Each step of expectation-maximisation shares the blame for every toxic text among its sentences
+    and their cues, and then weighs each cue by its blame against all its sightings. The likelihood
+    is concave, so the start does not matter, and a cue that merely accompanies others fades.
     """
     cue, bounds = from_lists(bags["cues"])
-    opens = from_lists(bags["opens"])[0] > 0
-    sentence, text = np.cumsum(opens) - 1, owners(bounds)[opens]
-    values = np.append(start, -4.0)
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, FIT_STEPS + 1):
-        weights, leak = values[:-1], values[-1]
-        hazard = _softplus(SENTENCE_BIAS + np.bincount(sentence, weights[cue]))
-        total = _softplus(leak) + np.bincount(text, hazard, len(is_toxic))
-        pull = importance * np.where(is_toxic, np.exp(-total) / np.expm1(-total), 1)
-        by_cue = np.bincount(cue, (pull[text] * -np.expm1(-hazard))[sentence], len(weights))
+    is_toxic, text, cues = bags["label"].to_numpy(), owners(bounds), len(ridge)
+    importance = np.where(is_toxic, 1, clean_weight)
+    sightings = np.bincount(cue, importance[text], cues)
+    cue, text = cue[is_toxic[text]], text[is_toxic[text]]
+    weights, leak = np.ones(cues), 0.01
+    for _ in range(FIT_STEPS):
+        score = -np.expm1(-leak - np.bincount(text, weights[cue], len(is_toxic)))
+        blame = weights * np.bincount(cue, 1 / score[text], cues)
+        weights = 2 * blame / (sightings + np.sqrt(sightings**2 + 4 * ridge * blame))
         # Half an unexplained toxic text keeps the leak above zero.
-        by_leak = pull.sum() * -np.expm1(-_softplus(leak)) - 0.5
-        gradient = np.append(by_cue + SPARSITY, by_leak)
-
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-        values = values - FIT_RATE * min(1, 4 * (1 - step / FIT_STEPS)) * move
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+        leak = ((leak / score[is_toxic]).sum() + 0.5) / (importance.sum() + 1)
+    return weights, float(leak)
