@@ -18,6 +18,8 @@ from hirelake.llm.html_lines import ARTICLES, Element, Line, read_lines
 
 SIGMA_LINES = 1.0
 KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA_LINES) ** 2)
+# A dense line owes at least this share of its smoothed ratio to itself.
+OWN_SHARE = 0.5
 # A region unlike the strongest one is content too if it has this share of that one's weight.
 RIVAL_SHARE = 0.6
 # A line with less than this share of its text outside links is a list of links.
@@ -47,10 +49,12 @@ def main_text(html: str) -> str:
     lines = read_lines(html)
     if not any(line.prose for line in lines):
         return ""
-    ratios = smooth(np.array([line.prose / max(line.tags, 1) for line in lines]))
+    ratios = np.array([line.prose / max(line.tags, 1) for line in lines])
     # Paragraph lengths differ by orders of magnitude, so they are clustered on a log scale.
-    levels = np.log1p(ratios)
-    regions = _content_regions(lines, levels >= two_means_threshold(levels))
+    levels = np.log1p(smooth(ratios))
+    # Smoothing also lifts the scraps on either side of an article, which must not select a region.
+    is_dense = (levels >= two_means_threshold(levels)) & (ratios >= OWN_SHARE * smooth(ratios))
+    regions = _content_regions(lines, is_dense)
     return "\n".join(line.text for line in _lines_of(regions, lines) if _is_prose(line))
 
 
