@@ -1,7 +1,5 @@
 """The corpus tables, and the column expressions that all operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +41,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even if the body reads it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def labelled_sample(labelled: DataFrame, per_label: int) -> tuple[DataFrame, dict]:
     """At most ``per_label`` rows (row, text, label) of each non-null label, and the labels' sizes.
 

@@ -52,7 +52,7 @@ def _bits(entries: np.ndarray) -> np.ndarray:
 
 
 class CountFilter(NamedTuple):
-    """Shards side by side: their ``cells`` with ``bounds``, and sorted ``words`` with ``counts``."""
+    """Shards side by side: ``cells`` with ``bounds``, and sorted ``words`` with ``counts``."""
 
     cells: np.ndarray
     bounds: np.ndarray

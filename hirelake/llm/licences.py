@@ -12,7 +12,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import let, row_key, text_of
+from hirelake.functions.values import using
+from hirelake.llm.corpus import row_key, text_of
 from hirelake.llm.joins import narrow_side
 from hirelake.llm.licence_texts import TERMS, built_in_catalogue
 
@@ -91,7 +92,7 @@ def licence_matches(documents: DataFrame, catalogue: DataFrame | None = None) ->
     known = catalogue.select("licence", "terms", _digest(canonical).alias("digest"))
     known = narrow_side(known.dropna(subset=["licence", "digest"]).distinct())
     texts = documents.select(row_key(), text_of())
-    parts = texts.select("row", F.inline(let(_canonical_lines(F.col("text")), _parts)))
+    parts = texts.select("row", F.inline(using(_canonical_lines(F.col("text")), _parts)))
     return parts.join(known, "digest").select("row", "licence", "terms", "scope", "number")
 
 
@@ -112,7 +113,8 @@ def _canonical_lines(text: Column) -> Column:
         words = F.regexp_extract_all(F.regexp_replace(line, LIST_MARKER, ""), F.lit(TOKEN), 0)
         return F.array_join(F.transform(words, respelt), "")
 
-    return F.transform(F.split(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), "\n"), canonical)
+    lines = F.split(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), "\n")
+    return F.transform(lines, canonical)
 
 
 def _digest(canonical: Column) -> Column:

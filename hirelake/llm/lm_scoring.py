@@ -61,7 +61,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The stored ``shards`` of a filter; each row also states the model's ``order`` and ``width``."""
+    """The stored ``shards`` of a filter; each row states the model's ``order`` and ``width``."""
 
     shards: DataFrame
 
@@ -105,7 +105,7 @@ class NgramModel:
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each length up to ``order``, the key of the n-gram that ends at each token; and bounds."""
+    """For each length up to ``order``, the keys of the n-grams that end at each token."""
     words, bounds = hashed_words(texts)
     keys = [np.insert(words & ~np.uint64(1), bounds[1:], END)]
     bounds = bounds + np.arange(len(bounds))

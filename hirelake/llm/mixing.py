@@ -97,7 +97,7 @@ def fit_rates(members: DataFrame, domains: Sequence, mixture: Mixture) -> DataFr
             return rated
         if before and _gap(expected, before) <= allowed / 100:
             break
-        pull = [(goal - now) / (tokens or 1) for goal, now, tokens in zip(targets, expected, supply)]
+        pull = [(goal - now) / (size or 1) for goal, now, size in zip(targets, expected, supply)]
         moved = F.col("rate") + sum(_posterior(at) * share for at, share in enumerate(pull))
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(mixture.max_rate)))
         rated, before = rated.withColumn("rate", projected), expected

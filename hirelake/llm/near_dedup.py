@@ -159,10 +159,10 @@ def _bucket_members(candidates: DataFrame, sets: DataFrame, likeness: Likeness)
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     pairs = members.where("node != leader").select("node", "leader").distinct()
-    pairs = salted_join(pairs, sets.toDF("leader", "leading"), ["leader"], "node").join(sets, "node")
+    pairs = salted_join(pairs, sets.toDF("leader", "leading"), ["leader"], "node")
     measured = (F.array_intersect("shingles", "leading"), "shingles", "leading")
     alike = likeness.holds(*(F.size(values).cast("long") for values in measured))
-    return pairs.where(alike).selectExpr("node AS a", "leader AS b")
+    return pairs.join(sets, "node").where(alike).selectExpr("node AS a", "leader AS b")
 
 
 def _links_of_strays(

@@ -25,7 +25,7 @@ PLACEMENT = "sequence_id long, offset long, residual long"
 
 @dataclass(frozen=True)
 class Packing:
-    """Sequences of ``capacity`` tokens; one that is filled to the share ``nearly_full`` is final."""
+    """Sequences of ``capacity`` tokens; one filled to the share ``nearly_full`` is final."""
 
     capacity: int = 1024
     nearly_full: float = 0.99

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import WORD, let, row_key, text_of, words_of
+from hirelake.functions.values import using
+from hirelake.llm.corpus import WORD, row_key, text_of, words_of
 from hirelake.llm.joins import salted_join
 from hirelake.runtime import materialize
 
@@ -90,13 +91,13 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """(row, host, number, line, words) for each line with a word; ``line`` is its normalised hash."""
+    """(row, host, number, line, words) for each line with a word; ``line`` is a hash."""
 
     def described(words: Column) -> Column:
         return F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("words"))
 
     plain = F.regexp_replace(F.lower("text"), "[0-9]+", "0")
-    lines = F.transform(F.split(plain, "\n"), lambda line: let(words_of(line), described))
+    lines = F.transform(F.split(plain, "\n"), lambda line: using(words_of(line), described))
     numbered = texts.select("row", "host", F.posexplode(lines).alias("number", "described"))
     return numbered.select("row", "host", "number", "described.*").where("words > 0")
 
@@ -118,12 +119,12 @@ def _measures(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(lines, _repeats),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_dup_lines": using(lines, _repeats),
+            "n_repeat_words": using(_windows(words), _words_in_repeats),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
-    return let(words_of(text), of_words)
+    return using(words_of(text), of_words)
 
 
 def _repeats(values: Column) -> Column:
@@ -146,7 +147,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
         return F.filter(ordered, is_repeated).start
 
-    placed = F.transform(windows, lambda each, at: F.struct(each.alias("window"), at.alias("start")))
-    starts = let(F.sort_array(placed), starts_of_repeats)
+    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
+    starts = using(F.sort_array(placed), starts_of_repeats)
     covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))
     return F.when(_repeats(windows) > 0, F.size(F.array_distinct(covered))).otherwise(0)

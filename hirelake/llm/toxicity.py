@@ -120,7 +120,7 @@ class ToxicityModel:
 
 
 class _Sentences(NamedTuple):
-    """Each sentence's ``text``, ``start`` and ``end``; and each ``feature`` with its ``sentence``."""
+    """Each sentence's ``text``, ``start`` and ``end``; each ``feature`` and its ``sentence``."""
 
     text: np.ndarray
     start: np.ndarray

@@ -14,7 +14,7 @@ from hirelake.llm.html_extraction import extract_pages, main_text, smooth, two_m
 from tests.llm.corpora import with_clashing_columns
 from tests.support import bag, frame, physical_plan
 
-FIRST = "The ferry left the harbour at dawn and reached the island a little after noon. " * 2 + "So."
+FIRST = "The ferry left the harbour at dawn and reached the island just after noon. " * 2 + "So."
 LAST = "Nobody on board had seen the lighthouse before, and all stood at the rail. " * 2 + "Well."
 STORY = f"<h1>Ferry</h1><p>{FIRST}</p><p>Yes.</p><h2>Later</h2><p>{LAST}</p><p>End.</p>"
 TEXT = f"Ferry\n{FIRST}\nYes.\nLater\n{LAST}\nEnd."
@@ -32,7 +32,7 @@ LAYOUTS = {
     "nested remarks": f'<article>{STORY}<section id="comments"><article>{REMARK}</article>',
     "interrupted": "<article>"
     + STORY.replace("<h2>", '<div class="ad">Buy</div><script>"</p>"</script><p hidden>No<h2>'),
-    "own header": "<article>" + STORY.replace("<h1>Ferry</h1>", "<header><h1>Ferry</h1>By</header>"),
+    "header": "<article>" + STORY.replace("<h1>Ferry</h1>", "<header><h1>Ferry</h1>By</header>"),
     "in parts": f"<div>{LINKS}</div><div><h1>Ferry</h1><div><p>{FIRST}<div>Yes.</div></div>"
     f"<div><h2>Later</h2><p>{LAST}<p>End.</div></div><div>Legal</div>",
 }
@@ -44,7 +44,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_blocks_are_decoded_and_tidied():
-    page = "<p> a &amp;\n\t b&#33; <b>c<i>d</b> <a href=x>e</a>&eacute;<br>f &lt;p&gt;<p>g<!-- h -->"
+    page = "<p> a &amp;\n\t b&#33; <b>c<i>d</b> <a href=x>e</a>&eacute;<br>f &lt;p&gt;<p>g<!--h-->"
     assert main_text(page) == "a & b! cd eé\nf <p>\ng"
 
 

@@ -55,14 +55,16 @@ def test_held_out_labels_do_not_reach_the_scores(spark, data_dir, tmp_path):
     flipped = F.when(in_fold(0, 5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = read_corpus(spark, data_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    read_corpus(spark, data_dir)["doc_id", "text"].write.parquet(str(tmp_path / "documents.parquet"))
+    texts = read_corpus(spark, data_dir).select("doc_id", "text")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
     first, second = (queries.toxicity_scores(spark, at) for at in (data_dir, str(tmp_path)))
     assert bag(first) == bag(second)
 
 
 def test_awkward_rows_are_clean_and_keep_their_columns(spark, model):
     rows = awkward_documents(spark)
-    assert bag(model.score(rows), "doc_id", "score BETWEEN 0 AND 0.4") == bag(rows, "doc_id", "true")
+    low_scores = bag(model.score(rows), "doc_id", "score BETWEEN 0 AND 0.4")
+    assert low_scores == bag(rows, "doc_id", "true")
     assert bag(model.drop_toxic(rows)) == bag(rows)
     labels = frame(spark, LABELS, [(at, at % 2) for at in range(30)])
     assert np.isfinite(ToxicityModel.train(rows, labels).leak)
