@@ -1,39 +1,64 @@
 """Answers to plain-language questions about skills, pay, employers and places.
 
-A question's cue words pick one of a fixed set of reports. The roles, places, employers, portals and
-skills that it names are looked up in the dimensions and narrow the jobs that the report covers, as
-do a year and a work type.
+Cue words choose a subject and a measure. The roles, places, employers, portals and skills that a
+question names are looked up in the dimensions and narrow the jobs, as do a year and a work type.
+Every word must be understood in one of these ways or be a known filler. Otherwise the question is
+refused, because ignoring a word would answer some other question.
 """
 
+import operator
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.functions.names import name_key
 from hirelake.functions.text import words
+from hirelake.functions.values import exact_mean
 from hirelake.operators.dimensions import COMPANY, LOCATION, PORTAL, ROLE, SKILL
 from hirelake.operators.ordering import first_rows
-from hirelake.reports import rankings, searches, views
+from hirelake.reports import rankings, searches
 from hirelake.runtime import union_all
 from hirelake.warehouse import Warehouse
 
-CUES = {
-    "skill": "skill skills technologies tools competencies",
-    "pay": "salary salaries pay pays paying paid wage wages earn earns earnings",
-    "tone": "sentiment tone positive negative",
-    "company": "company companies employer employers firm firms who",
-    "country": "country countries",
-    "city": "city cities location locations place places where",
-    "portal": "portal portals board boards",
-    "role": "role roles occupation occupations",
-    "job": "job jobs postings openings vacancies positions",
-    "low": "lowest least fewest worst negative",
+JOBS = "jobs?|postings?|openings?|vacanc(?:y|ies)|positions?"
+SUBJECTS = {
+    "skill": "skills?|technologies|tools|competencies",
+    "company": "compan(?:y|ies)|employers?|firms?|who",
+    "country": "countr(?:y|ies)",
+    "city": "cit(?:y|ies)|locations?|places?|where",
+    "portal": "(?:job )?(?:portals?|boards?)",
+    "role": "(?:job )?(?:roles?|occupations?)",
+    "job": f"(?:{JOBS})(?! portal| board| role)",
 }
-
+MEASURES = {
+    "avg_salary_max": "salar(?:y|ies)|pay|pays|paying|paid|wages?|earns?|earnings",
+    "positive_count": "positive",
+    "neutral_count": "neutral",
+    "negative_count": "negative",
+    "avg_sentiment_score": "sentiment|tone",
+    "job_count": rf"demand(?:ed)?|popular|common|(?:most|fewest|\d+) (?:{JOBS})(?= pay| with|$)",
+}
+COMPARISONS = {
+    "at least": operator.ge,
+    "at most": operator.le,
+    **dict.fromkeys(["more than", "over", "above"], operator.gt),
+    **dict.fromkeys(["less than", "fewer than", "under", "below"], operator.lt),
+}
+NEGATIONS = "outside|except|excluding|without|other than|not"
+COUNTING = "how many|number of|counts?"
+LOW = "lowest|least|fewest|worst"
 WORK_TYPES = ("remote", "hybrid", "onsite")
+FILLERS = "|".join(
+    """a all an and are as ask asked at average best by do does each every find for from get give
+    has have highest hire hires hiring how in is list me mean most much name need needed needs of
+    offer offers on or per post posted posts require required requires s show that the there to top
+    want wanted wants was were what which with""".split()
+)
+KNOWN_WORDS = "|".join([*SUBJECTS.values(), *MEASURES.values(), COUNTING, LOW, FILLERS])
 
 NAMED_IN = {
     "role_name": ROLE,
@@ -43,86 +68,153 @@ NAMED_IN = {
     "portal_name": PORTAL,
     "skill_name": SKILL,
 }
+DIMENSION_OF = dict(skill=SKILL, company=COMPANY, city=LOCATION, portal=PORTAL, role=ROLE)
 
 
 @dataclass(frozen=True)
-class Topic:
-    """A report that answers questions with all its ``cues``, by ranking on ``measure``."""
+class Filter:
+    """The jobs that have, or if ``negated`` lack, one of the ``wordings`` in a column."""
 
-    cues: tuple[str, ...]
-    report: Callable[[Warehouse], DataFrame]
-    subject: tuple[str, ...]
-    measure: str
+    column: str
+    wordings: tuple[str, ...]
+    negated: bool
 
+    def __str__(self) -> str:
+        return f"{self.column} {'!=' if self.negated else '='} {' or '.join(self.wordings)}"
 
-# The first topic whose cues are all present is taken.
-TOPICS = (
-    Topic(("skill",), views.links_per_skill, ("skill_name",), "job_count"),
-    Topic(("pay", "city"), views.salary_by_location, ("city", "country"), "avg_salary_max"),
-    Topic(("pay", "country"), rankings.pay_per_country, ("country",), "avg_salary_max"),
-    Topic(("pay", "portal"), views.jobs_by_portal, ("portal_name",), "avg_salary_max"),
-    Topic(("pay", "company"), views.salary_by_company, ("company_name",), "avg_salary_max"),
-    Topic(("pay",), views.salary_by_role, ("role_name",), "avg_salary_max"),
-    Topic(("tone", "role"), views.sentiment_by_role, ("role_name",), "avg_sentiment_score"),
-    Topic(("tone",), views.sentiment_by_company, ("company_name",), "avg_sentiment_score"),
-    Topic(("company",), views.sentiment_by_company, ("company_name",), "job_count"),
-    Topic(("country",), rankings.jobs_per_country, ("country",), "job_count"),
-    Topic(("city",), views.jobs_by_location, ("city", "country"), "job_count"),
-    Topic(("portal",), views.jobs_by_portal, ("portal_name",), "job_count"),
-    Topic(("role",), views.salary_by_role, ("role_name",), "job_count"),
-    Topic(("job",), searches.listing, ("job_title", "company_name", "city"), "salary_max"),
-)
+
+@dataclass(frozen=True)
+class Request:
+    """What a question asks. Without a ``subject`` it is about all the filtered jobs together."""
+
+    subject: str | None
+    measure: str
+    filters: list[Filter]
+    bounds: list[tuple[str, int]]
+    counting: bool
+    ascending: bool
+    limit: int
 
 
 def answer(warehouse: Warehouse, question: str) -> DataFrame:
     """A ranked list of at most ten subjects, with the measure that the question asks about.
 
-    ``scope`` shows which filters were recognised, so that a reader can tell how the question was
-    understood. A question without any cue word raises ``ValueError``.
+    ``scope`` shows the filters and bounds, so that a reader can tell how the question was
+    understood. One that is not wholly understood raises ``ValueError``.
     """
-    asked = re.findall(r"[^\W_]+", question.lower())
-    named = _names_in(warehouse, asked)
-    in_names = {position for span in named.values() for position in span}
-    free_words = {word for position, word in enumerate(asked) if position not in in_names}
-    cues = {cue for cue, cue_words in CUES.items() if free_words.intersection(cue_words.split())}
-    topic = next((topic for topic in TOPICS if cues.issuperset(topic.cues)), None)
-    if topic is None:
-        raise ValueError("ask about skills, pay, sentiment, employers, places, roles or jobs")
-
-    filters = [*named, *_plain_filters(free_words)]
-    rows = topic.report(_narrowed(warehouse, filters)).select(
-        F.concat_ws(", ", *topic.subject).alias("subject"),
-        F.col(topic.measure).cast(schemas.MEAN).alias("value"),
-    )
-    direction = F.asc_nulls_last if "low" in cues else F.desc_nulls_last
-    scope = "; ".join(f"{column} = {name}" for column, name in filters) or "all jobs"
-    limit = min([rankings.ANSWER_ROWS, *map(int, re.findall(r"\btop (\d+)", question.lower()))])
-    return first_rows(rows, [direction("value"), "subject"], limit, "answer_rank").select(
+    request = understand(warehouse, question)
+    rows, measure = _measured(warehouse, request), request.measure
+    for comparison, bound in request.bounds:
+        rows = rows.where(COMPARISONS[comparison](F.col("value"), bound))
+    if request.counting:
+        measure = f"{request.subject}_count"
+        rows = rows.agg(F.lit("all").alias("subject"), F.count("*").alias("value"))
+
+    bounds = [f"{request.measure} {comparison} {bound}" for comparison, bound in request.bounds]
+    direction = F.asc_nulls_last if request.ascending else F.desc_nulls_last
+    return first_rows(rows, [direction("value"), "subject"], request.limit, "answer_rank").select(
         F.lit(question).alias("question"),
-        F.lit(scope).alias("scope"),
+        F.lit("; ".join([*map(str, request.filters), *bounds]) or "all jobs").alias("scope"),
         "answer_rank",
         "subject",
-        F.lit(topic.measure).alias("measure"),
-        "value",
+        F.lit(measure).alias("measure"),
+        F.col("value").cast(schemas.MEAN),
+    )
+
+
+def understand(warehouse: Warehouse, question: str) -> Request:
+    """The request in a question; ``ValueError`` if any part of it would be left unanswered."""
+    plain = re.sub(r"(?<=\d),(?=\d{3})", "", question.lower())
+    asked = re.findall(r"[^\W_]+", re.sub(r"\b(\d+)k\b", r"\g<1>000", plain))
+    text, named = _with_placeholders(asked, _names_in(warehouse, asked))
+
+    bound = rf"({'|'.join(COMPARISONS)}) (\d+)"
+    length = r"(?:top|the|which) (\d+)"
+    listing = rf"(?:({NEGATIONS}) (?:(?:of|in|at|on|for|from) )?)?(_\d+(?: (?:and |or )?_\d+)*)"
+    if rest := re.sub(rf"\b(?:{bound}|{length}|{listing}|{KNOWN_WORDS})\b", "", text).split():
+        raise ValueError(
+            f"not understood: {' '.join(rest)}; ask about skills, pay, sentiment, employers, "
+            "places, roles or jobs, with names that the warehouse holds"
+        )
+
+    def said(pattern: str) -> list:
+        return re.findall(rf"\b(?:{pattern})\b", text)
+
+    filters, bounds = list(_filters(said(listing), named)), said(bound)
+    grouped = _mentioned(SUBJECTS, text, after="(?:by|per|each|every) ")
+    subject = next(iter(grouped or _mentioned(SUBJECTS, text)), None)
+    if subject is None and any(each.column == "role_name" for each in filters):
+        subject = "role"
+    measures = _mentioned(MEASURES, re.sub(length, "", text))
+    if len(measures) > 1 or len(grouped) > 1 or not (subject or measures):
+        raise ValueError("ask about one subject and one measure at a time")
+    measure = next(iter(measures), "job_count")
+    if subject == "job":
+        if measure not in ("avg_salary_max", "job_count") or measures == ["job_count"]:
+            raise ValueError("single jobs are ranked by their pay; ask about roles or employers")
+        measure = "salary_max"
+    counts = subject and said(rf"(?:{COUNTING}) (?:_\d+ )*(?:{SUBJECTS[subject]})")
+    return Request(
+        subject,
+        measure,
+        filters,
+        [(comparison, int(number)) for comparison, number in bounds],
+        counting=not grouped and bool(counts),
+        ascending=bool(said(f"(?<!at )(?:{LOW})")),
+        limit=min([rankings.ANSWER_ROWS, *map(int, said(length))]),
     )
 
 
+def _mentioned(cues: dict[str, str], text: str, after: str = "") -> list[str]:
+    """The names of the cues in a text, in order of appearance."""
+    found = {name: re.search(rf"\b{after}(?:{cue})\b", text) for name, cue in cues.items()}
+    return sorted(filter(found.get, found), key=lambda name: found[name].start())
+
+
+def _with_placeholders(asked: list[str], names: dict[range, tuple]) -> tuple[str, dict]:
+    """The question with ``_<position>`` for each name, year and work type, and what those are."""
+    text, named = list(asked), {}
+    for at, word in enumerate(asked):
+        is_bound = " ".join(asked[:at]).endswith(tuple(COMPARISONS))
+        if not any(at in span for span in names) and not is_bound:
+            if word in WORK_TYPES or re.fullmatch("(19|20)[0-9]{2}", word):
+                names[range(at, at + 1)] = ("year" if word.isdigit() else "work_type", word)
+    for span, name in names.items():
+        text[span.start : span.stop] = [f"_{span.start}", *[""] * (len(span) - 1)]
+        named[text[span.start]] = name
+    return " ".join(filter(None, text)), named
+
+
+def _filters(listings: list[tuple[str, str]], named: dict) -> Iterator[Filter]:
+    """Names of one column are alternatives, except for skills that are not joined by "or".
+
+    A negation covers the names of its own kind that follow it directly.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for negation, listing in listings:
+        names = [named[token] for token in listing.split() if token in named]
+        for column, wording in names:
+            is_required = column == "skill_name" and " or " not in listing
+            key = column, bool(negation) and column == names[0][0], is_required and wording
+            groups.setdefault(key, []).append(wording)
+    return (Filter(key[0], tuple(wordings), key[1]) for key, wordings in groups.items())
+
+
 def _wording(column: str) -> Column:
     return F.array_join(words(column), " ")
 
 
-def _names_in(warehouse: Warehouse, asked: list[str]) -> dict[tuple[str, str], range]:
-    """The stored names among the question's words, by column and wording, with their positions.
+def _names_in(warehouse: Warehouse, asked: list[str]) -> dict[range, tuple[str, str]]:
+    """The positions of the stored names among the question's words, with column and wording.
 
     A name may be asked in the plural, and a longer name wins over one inside it. What is collected
     is bounded by the length of the question.
     """
-    cue_words = set(" ".join(CUES.values()).split())
     spans = {}
     for start in range(len(asked)):
         for stop in range(start + 1, len(asked) + 1):
             wording = " ".join(asked[start:stop])
-            if wording not in cue_words and len(wording) <= schemas.NAME_LENGTH:
+            if not re.fullmatch(KNOWN_WORDS, wording) and len(wording) <= schemas.NAME_LENGTH:
                 spans.setdefault(wording.removesuffix("s") or wording, range(start, stop))
                 spans[wording] = range(start, stop)
     wordings = F.explode(F.split(F.lit("\n".join(spans)), "\n")).alias("wording")
@@ -139,30 +231,59 @@ def _names_in(warehouse: Warehouse, asked: list[str]) -> dict[tuple[str, str], r
     for wording, rank in sorted(found, key=lambda row: (-len(spans[row[0]]), row[1], row[0])):
         if taken.isdisjoint(spans[wording]):
             taken.update(spans[wording])
-            named[list(NAMED_IN)[rank], wording] = spans[wording]
+            named[spans[wording]] = list(NAMED_IN)[rank], wording
     return named
 
 
-def _plain_filters(free_words: set[str]) -> list[tuple[str, str]]:
-    """The years and work types among a question's words."""
-    years = [("year", word) for word in free_words if re.fullmatch("(19|20)[0-9]{2}", word)]
-    return sorted(years) + [("work_type", word) for word in WORK_TYPES if word in free_words]
-
-
-def _narrowed(warehouse: Warehouse, filters: list[tuple[str, str]]) -> Warehouse:
-    """The jobs that match one of the wordings in each column that has any."""
-    found = warehouse
-    for column in dict(filters):
-        is_wanted = _wording(column).isin([wording for each, wording in filters if each == column])
-        if column == "work_type":
-            found = found.replacing(fact_job=found.fact_job.where(is_wanted))
-        elif column == "year":
-            days = warehouse.dim_date.withColumn("year", F.date_format("full_date", "yyyy"))
-            found = searches.having(found, "date_id", days.where(is_wanted))
-        elif column == "skill_name":
-            found = searches.linked_to(found, warehouse.dim_skill.where(is_wanted))
-        else:
-            dimension = NAMED_IN[column]
-            rows = warehouse[dimension.table].where(is_wanted)
-            found = searches.having(found, dimension.id, rows)
-    return rankings.with_own_links(found) if filters else found
+def _narrowed(warehouse: Warehouse, wanted: Filter) -> Warehouse:
+    """The jobs that pass a filter. One of unknown place, say, is neither in it nor outside."""
+    matches = _wording(wanted.column).isin(*wanted.wordings)
+    passes = ~matches if wanted.negated else matches
+    if wanted.column == "work_type":
+        return warehouse.replacing(fact_job=warehouse.fact_job.where(passes))
+    if wanted.column == "year":
+        days = warehouse.dim_date.withColumn("year", F.date_format("full_date", "yyyy"))
+        return searches.having(warehouse, "date_id", days.where(passes))
+    if wanted.column == "skill_name":
+        links = warehouse.job_skill.join(warehouse.dim_skill.where(matches), "skill_id", "semi")
+        asking, how = links.select("job_id").distinct(), "anti" if wanted.negated else "semi"
+        return warehouse.replacing(fact_job=warehouse.fact_job.join(asking, "job_id", how))
+    dimension = NAMED_IN[wanted.column]
+    return searches.having(warehouse, dimension.id, warehouse[dimension.table].where(passes))
+
+
+def _aggregate(measure: str) -> Column:
+    if measure.startswith("avg_"):
+        return exact_mean(measure.removeprefix("avg_"))
+    if measure == "job_count":
+        return F.count("job_id")
+    return F.count_if(name_key("sentiment_label") == measure.removesuffix("_count"))
+
+
+def _measured(warehouse: Warehouse, request: Request) -> DataFrame:
+    """Every ``subject`` of the filtered jobs with its ``value``."""
+    for wanted in request.filters:
+        warehouse = _narrowed(warehouse, wanted)
+    if request.subject == "job":
+        label = F.concat_ws(", ", "job_title", "company_name", "city")
+        return searches.listing(warehouse).select(label, "salary_max").toDF("subject", "value")
+
+    jobs, value = warehouse.fact_job, _aggregate(request.measure).alias("value")
+    if request.subject is None:
+        return jobs.agg(F.lit("all").alias("subject"), value)
+    if request.subject == "country":
+        placed = jobs.join(rankings.countries(warehouse), "location_id")
+        return placed.groupBy(F.col("country").alias("subject")).agg(value)
+    if request.subject == "skill":
+        jobs = _per_skill(warehouse, request)
+    dimension = DIMENSION_OF[request.subject]
+    named = jobs.groupBy(dimension.id).agg(value).join(warehouse[dimension.table], dimension.id)
+    return named.select(dimension.label().alias("subject"), "value")
+
+
+def _per_skill(warehouse: Warehouse, request: Request) -> DataFrame:
+    """The jobs under each skill. Demand counts every link, as in the rankings; a mean each job."""
+    links = warehouse.job_skill.select("job_id", "skill_id")
+    if request.measure != "job_count":
+        return links.distinct().join(warehouse.fact_job, "job_id")
+    return rankings.with_own_links(warehouse).job_skill if request.filters else links

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.names import name_key
-from hirelake.functions.values import exact_mean
 from hirelake.operators.ordering import first_rows, first_rows_per_group
 from hirelake.reports import searches, views
 from hirelake.warehouse import Warehouse
@@ -101,12 +100,6 @@ def jobs_per_country(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def pay_per_country(warehouse: Warehouse) -> DataFrame:
-    """The mean maximum salary in each country that has jobs."""
-    jobs = warehouse.fact_job.join(countries(warehouse), "location_id")
-    return jobs.groupBy("country").agg(exact_mean("salary_max").alias("avg_salary_max"))
-
-
 def busiest_countries(warehouse: Warehouse, limit: int | None = ANSWER_ROWS) -> DataFrame:
     """The countries with the most jobs."""
     order = [F.desc("job_count"), "country"]

@@ -138,11 +138,6 @@ def salary_by_location(warehouse: Warehouse) -> DataFrame:
     return _per(warehouse, LOCATION, _salaries())
 
 
-def salary_by_company(warehouse: Warehouse) -> DataFrame:
-    """Mean and extreme salary bounds per company, for questions on who pays best."""
-    return _per(warehouse, COMPANY, _salaries())
-
-
 def sentiment_by_company(warehouse: Warehouse) -> DataFrame:
     """The mean sentiment score and the jobs per label of each company."""
     return _per(warehouse, COMPANY, _sentiments())

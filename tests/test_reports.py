@@ -21,6 +21,7 @@ def job(job_id, company_id, location_id, role_id, salary_max, work_type="Onsite"
         "job_title": f"Job {job_id}",
         "salary_max": salary_max,
         "work_type": work_type,
+        "sentiment_label": "Negative" if job_id == 4 else "Neutral",
     }
 
 
@@ -66,9 +67,46 @@ def test_plain_language_questions(warehouse, question, subjects):
     assert [row.subject for row in answer.collect()] == subjects
 
 
-def test_a_question_off_the_subject_is_refused(warehouse):
-    with pytest.raises(ValueError, match="ask about"):
-        questions.answer(warehouse, "Will it rain?")
+@pytest.mark.parametrize(
+    ("question", "values"),
+    [
+        ("What are the top 10 most in-demand skills?", {"Triage": 3, "Python": 2, "SQL": 1}),
+        ("Show average salary by job role", {"AI Engineer": 80_000, "Nurse": 45_000}),
+        ("Which companies have the most job postings?", {"Acme": 3, "O'Oak Skills": 1}),
+        ("Show job counts by country", {"Elbonia": 3, "Ruria": 1}),
+        ("What are the top paying roles?", {"AI Engineer": 80_000, "Nurse": 45_000}),
+        ("Which skills pay the most?", {"Python": 80_000, "SQL": 70_000, "Triage": 45_000}),
+        ("Which companies want Triage skills?", {"Acme": 2}),
+        ("Which companies want Python and SQL?", {"O'Oak Skills": 1}),
+        ("Which roles pay at least $45,001?", {"AI Engineer": 80_000}),
+        ("Which companies have fewer than 3 jobs?", {"O'Oak Skills": 1}),
+        ("Which companies hire outside Elbonia?", {"O'Oak Skills": 1}),
+        ("How many jobs are there in Elbonia?", {"all": 3}),
+        ("How many jobs without SQL pay over 45k?", {"all": 2}),
+        ("How many companies hire in Oakham or Yew?", {"all": 2}),
+        ("What is the average salary in Oakham?", {"all": 45_000}),
+        ("Which companies have the most negative postings?", {"O'Oak Skills": 1, "Acme": 0}),
+    ],
+)
+def test_subject_and_measure_are_chosen_apart(warehouse, question, values):
+    answer = questions.answer(warehouse, question).orderBy("answer_rank")
+    assert answer["subject", "value"].collect() == list(values.items())
+
+
+@pytest.mark.parametrize(
+    ("question", "complaint"),
+    [
+        ("Will it rain?", "ask about"),
+        ("What skills are most in-demand for AI Engineers in Texas?", "not understood: texas"),
+        ("Which roles pay 50000?", "not understood: 50000"),
+        ("Which companies do not hire nurses?", "not understood: not"),
+        ("Which skills were needed before 2023?", "not understood: before"),
+        ("Which companies have the most jobs paying over 60000?", "one measure"),
+    ],
+)
+def test_a_question_that_is_not_wholly_understood_is_refused(warehouse, question, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        questions.answer(warehouse, question)
 
 
 def test_searches_chain_and_feed_rankings(warehouse):
