@@ -1,7 +1,8 @@
-"""Postings paired with the language service's replies, as examples to learn from."""
+"""Examples to learn from: postings paired with the service's replies, and lists as vectors."""
 
 from datetime import date
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +27,10 @@ def replied_texts(
     )
     answers = distinct_replies(replies.select("ingest_seq", reply_column))
     return spread(texts, "ingest_seq").join(answers, "ingest_seq", "left")
+
+
+def exact_encoder(examples: DataFrame, column: str) -> CountVectorizerModel:
+    """Adds 0/1 ``features`` with a place of its own for each text in the examples' lists."""
+    values = examples.select(F.explode(column)).distinct().collect()
+    vocabulary = sorted(value for (value,) in values) or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, column, "features", binary=True)

@@ -1,11 +1,9 @@
 """Estimating pay from a job's role, title, place and skills.
 
-These act on pay as factors, so the model is a ridge regression of its logarithm.
+These act on pay as factors, so the model is a ridge regression of its logarithm. It minimises
+the Cauchy loss by reweighting, so pay stated in the wrong unit takes part but hardly pulls.
 """
 
-import math
-
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +11,16 @@ from pyspark.sql import functions as F
 from hirelake.functions.names import name_key
 from hirelake.functions.postings import stated_pay
 from hirelake.functions.text import words
+from hirelake.learning.examples import exact_encoder
 from hirelake.operators.baskets import job_skill_sets
 from hirelake.runtime import materialize
 from hirelake.warehouse import Warehouse
 
-FEATURES = 1 << 16
-ITERATIONS = 25
+ITERATIONS = 20
 # A trait's effect is halved if it is seen on only this many jobs.
 PRIOR_JOBS = 3.0
-# Pay further than this factor from the median was stated in the wrong unit, and teaches nothing.
-PLAUSIBLE_FACTOR = 30.0
+# For each fit in turn, the miss in log pay at which an example's weight is halved.
+CAUCHY_SCALES = (0.7, 0.4)
 
 
 def _traits() -> Column:
@@ -52,19 +50,26 @@ def estimate_pay(warehouse: Warehouse, hold_out: Column) -> DataFrame:
             _traits().alias("traits"),
         )
     )
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="traits", outputCol="features")
-    jobs = materialize(hashing.transform(jobs).drop("traits"))
-    shown = ["job_id", "held_out", "stated_pay"]
-
+    jobs, shown = materialize(jobs), ["job_id", "held_out", "stated_pay"]
     examples = jobs.where("stated_pay IS NOT NULL AND NOT held_out")
     examples = examples.withColumn("label", F.log("stated_pay"))
     count, median = examples.agg(F.count("*"), F.percentile_approx("label", 0.5, 100)).first()
     if count == 0:
         return jobs.select(*shown, F.lit(None).cast("double").alias("estimated_pay"))
-    lowest, highest = median - math.log(PLAUSIBLE_FACTOR), median + math.log(PLAUSIBLE_FACTOR)
+
+    encoder = exact_encoder(examples, "traits")
     regression = LinearRegression(
-        solver="l-bfgs", standardization=False, regParam=PRIOR_JOBS / count, maxIter=ITERATIONS
+        solver="l-bfgs",
+        standardization=False,
+        regParam=PRIOR_JOBS / count,
+        maxIter=ITERATIONS,
+        weightCol="weight",
     )
-    model = regression.fit(examples.where(F.col("label").between(lowest, highest)))
-    plausible = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(jobs).select(*shown, F.exp(plausible).alias("estimated_pay"))
+    vectors = encoder.transform(examples)
+    fitted = vectors.withColumn("prediction", F.lit(median))
+    for scale in CAUCHY_SCALES:
+        weight = 1 / (1 + ((F.col("label") - F.col("prediction")) / scale) ** 2)
+        model = regression.fit(fitted.withColumn("weight", weight).drop("prediction"))
+        fitted = model.transform(vectors)
+    estimated = model.transform(encoder.transform(jobs))
+    return estimated.select(*shown, F.exp("prediction").alias("estimated_pay"))

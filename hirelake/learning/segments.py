@@ -3,18 +3,19 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.learning.examples import exact_encoder
 from hirelake.operators.baskets import job_skill_sets
 from hirelake.operators.ordering import first_rows_per_group
 from hirelake.runtime import checkpoint, materialize
 
 SEGMENTS = 12
-FEATURES = 1 << 14
 ITERATIONS = 12
 JOBS_PER_TASK = 100_000
+# A constant rather than the cores, so that the segments do not depend on the cluster.
+LEAST_TASKS = 8
 
 
 def assign_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 42) -> DataFrame:
@@ -27,12 +28,13 @@ def assign_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 42)
     count = jobs.count()
     if count == 0:
         return jobs.withColumn("segment", F.lit(0))
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="skills", outputCol="features")
+    as_text = F.col("skills").cast("array<string>")
     sets = (
         jobs.groupBy("skills")
         .count()
-        .repartition(math.ceil(count / JOBS_PER_TASK), "skills")
+        .repartition(max(math.ceil(count / JOBS_PER_TASK), LEAST_TASKS), "skills")
         .sortWithinPartitions("skills")
+        .withColumn("listed", as_text)
     )
     clustering = KMeans(
         k=segments,
@@ -42,8 +44,10 @@ def assign_segments(links: DataFrame, segments: int = SEGMENTS, seed: int = 42)
         maxIter=ITERATIONS,
         seed=seed,
     )
-    model = clustering.fit(checkpoint(hashing.transform(sets)))
-    return model.transform(hashing.transform(jobs)).drop("features")
+    encoder = exact_encoder(jobs.withColumn("listed", as_text), "listed")
+    model = clustering.fit(checkpoint(encoder.transform(sets)))
+    vectors = encoder.transform(jobs.withColumn("listed", as_text))
+    return model.transform(vectors).drop("listed", "features")
 
 
 def describe_segments(segmented: DataFrame, skills_shown: int = 5) -> DataFrame:

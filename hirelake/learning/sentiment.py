@@ -15,9 +15,10 @@ from hirelake.functions.names import is_blank
 from hirelake.functions.sentiment import LABELS
 from hirelake.functions.text import LETTERS, words
 from hirelake.functions.values import using
+from hirelake.operators.sampling import draw_sample
 from hirelake.runtime import materialize
 
-VOCABULARY_SIZE = 10_000
+MAX_EXAMPLES = 1_000_000
 # A term that has nothing to do with the label reaches this about once in a thousand times.
 MIN_CHI_SQUARED = 13.8
 PENALTY = 0.003
@@ -35,21 +36,19 @@ def _terms(text: Column | str) -> Column:
 
 
 def _telling_terms(labelled: DataFrame) -> list[str]:
-    """The terms whose texts lean most clearly to some labels, by Pearson's chi-squared test."""
+    """All terms whose texts lean clearly to some labels, by Pearson's chi-squared test."""
     sizes = dict(labelled.groupBy("_class").count().collect())
     chi_squared = F.lit(0.0)
     for label, size in sorted(sizes.items()):
         by_chance = F.count("*") * (size / sum(sizes.values()))
         chi_squared += (F.count_if(F.col("_class") == label) - by_chance) ** 2 / by_chance
-    strongest = (
+    telling = (
         labelled.select(F.explode("_terms").alias("term"), "_class")
         .groupBy("term")
         .agg(chi_squared.alias("evidence"))
         .where(F.col("evidence") >= MIN_CHI_SQUARED)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(VOCABULARY_SIZE)
     )
-    return [row.term for row in strongest.collect()]
+    return sorted(row.term for row in telling.collect())
 
 
 @dataclass(frozen=True)
@@ -57,14 +56,25 @@ class SentimentModel:
     """Multinomial logistic regression on the terms that tell the labels apart.
 
     Most of a posting says nothing about its tone. Leaving that out keeps the model from learning
-    noise, and fixes its size whatever the amount of text.
+    noise.
     """
 
     stages: PipelineModel
 
     @classmethod
-    def train(cls, examples: DataFrame, text_column: str, label_column: str) -> SentimentModel:
-        """Learn from texts labelled Positive, Neutral or Negative."""
+    def train(
+        cls,
+        examples: DataFrame,
+        text_column: str,
+        label_column: str,
+        max_examples: int = MAX_EXAMPLES,
+    ) -> SentimentModel:
+        """Learn from postings labelled Positive, Neutral or Negative.
+
+        At most ``max_examples`` of them are drawn, which bounds the terms that the model holds.
+        """
+        if examples.count() > max_examples:
+            examples = draw_sample(examples, max_examples)
         label = F.array_position(F.lit(list(LABELS)), F.col(label_column)) - 1
         labelled = examples.select(_terms(text_column).alias("_terms"), label.alias("_class"))
         labelled = materialize(labelled)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.functions.text import matches
 from hirelake.functions.values import long_array, once
-from hirelake.runtime import materialize, shuffle_width, write_table
+from hirelake.runtime import shuffle_width, write_table
 
 # A word with inner punctuation, as in an address or "R&D", or else any one character. The spaces
 # before a token are kept with it, so that tokens join up to the exact text again.
@@ -38,9 +38,7 @@ CONTEXTS = (
     ((), (-1, 0, 1)),
 )
 
-# A context must be seen on one token in this many. That bounds the rules of each kind of context,
-# and so the size of the model, whatever the amount of training text.
-RAREST_CONTEXT = 100_000
+# A context gets a rule once it has been seen this often, however much other text there is.
 MIN_SUPPORT = 2
 
 # Small letters, capitals and digits each share a shape; any other ASCII character is its own.
@@ -111,7 +109,7 @@ class SpanTagger:
     @classmethod
     def train(cls, examples: DataFrame, path: str) -> SpanTagger:
         """Learn from ``text`` and its array of ``spans`` (name, kind), and save at ``path``."""
-        counts = materialize(
+        counts = (
             _with_marks(_tokenized(examples))
             .selectExpr("words", "shapes", "marks.pos AS marked", "marks.tag AS tags", "tokens")
             .selectExpr("*", "posexplode(tokens)")
@@ -123,11 +121,10 @@ class SpanTagger:
             .groupBy("context", "tag")
             .count()
         )
-        tokens = counts.agg(F.sum("count") / len(CONTEXTS)).scalar()
         rules = (
             counts.groupBy("context")
             .agg(F.max(F.struct("count", "tag")).alias("best"), F.sum("count").alias("support"))
-            .where(F.col("support") >= F.greatest(tokens / RAREST_CONTEXT, F.lit(MIN_SUPPORT)))
+            .where(F.col("support") >= MIN_SUPPORT)
             .selectExpr(
                 "context",
                 "best.tag",
@@ -144,18 +141,16 @@ class SpanTagger:
 
     def find(self, texts: DataFrame) -> DataFrame:
         """Per ``ingest_seq``, the distinct ``name`` and ``kind`` of the spans in its ``text``."""
-        contexts = [f"{sql} AS context_{kind}" for kind, sql in enumerate(_contexts())]
-        tokens = (
+        contexts = f"explode(array({', '.join(_contexts())})) AS context"
+        tagged = (
             _tokenized(texts.repartition(shuffle_width(texts.sparkSession), "ingest_seq"))
             .selectExpr("*", "posexplode(tokens) AS (pos, token)")
-            .selectExpr("ingest_seq", "pos", "token", *contexts)
+            .selectExpr("ingest_seq", "pos", "token", contexts)
+            .join(self.rules, "context")
+            .groupBy("ingest_seq", "pos")
+            .agg(F.max(F.struct("reliability", "confidence", "tag", "token")).alias("best"))
+            .select("ingest_seq", "pos", "best.*")
         )
-        rules = self.rules.select("context", F.struct("reliability", "confidence", "tag"))
-        for kind in range(len(CONTEXTS)):
-            named = rules.toDF(f"context_{kind}", f"rule_{kind}")
-            tokens = tokens.join(F.broadcast(named), f"context_{kind}", "left")
-        best = F.greatest(*(f"rule_{kind}" for kind in range(len(CONTEXTS))))
-        tagged = tokens.select("ingest_seq", "pos", "token", F.inline(F.array(best)))
 
         reading = Window.partitionBy("ingest_seq").orderBy("pos")
         follows_gap = F.lag("pos", 1, -2).over(reading) < F.col("pos") - 1

@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -83,6 +84,44 @@ def test_a_saved_tagger_finds_unseen_names_as_an_analyser(spark, tmp_path):
     assert bag(found, "key_phrases", "entities.entity_type") == bag(expected)
 
 
+def test_a_rare_name_keeps_its_rule_among_much_unrelated_text(spark, tmp_path):
+    schema = "text string, spans array<struct<name:string,kind:string>>"
+    rare = frame(spark, schema, [("we use quuxml daily", [("quuxml", "Skill")])] * 2)
+    unrelated = spark.range(1_000).selectExpr("repeat('1 2 3 4 ', 100) AS text", "array() AS spans")
+    tagger = SpanTagger.train(rare.union(unrelated), str(tmp_path / "tagger"))
+    found = tagger.find(frame(spark, "ingest_seq bigint, text string", [(1, "we use quuxml")]))
+    assert bag(found, "name", "kind") == bag([("quuxml", "Skill")])
+
+
+def test_unusual_pay_is_learned_but_held_out_and_mis_scaled_pay_is_not(spark, tmp_path):
+    def estimates(held_out_pay: int) -> dict:
+        pay = {at: 50_000 if at < 400 else 5_000_000 for at in range(700)} | {1: 50_000_000}
+        pay |= dict.fromkeys(range(0, 700, 5), held_out_pay)
+        jobs = [
+            {"job_id": at, "role_id": at // 400, "salary_min": value, "salary_max": value}
+            for at, value in zip(pay, map(Decimal, pay.values()))
+        ]
+        folder = write_data_folder(tmp_path / str(held_out_pay), fact_job=jobs)
+        return dict(queries.estimate_salaries(spark, folder)["job_id", "estimated_pay"].collect())
+
+    found = estimates(10)
+    assert found == pytest.approx(estimates(10**9))
+    assert found[0] == pytest.approx(50_000, rel=0.1) and found[600] > 60 * found[0]
+
+
+def test_held_out_categories_have_no_influence(spark, tmp_path):
+    def predicted(held_out_category: str):
+        tables = odd_tables(seed=13)
+        tables["dim_skill"] = [
+            (at, f"skill {at % 3}", f"kind {at % 3}" if at % 5 else held_out_category)
+            for at in range(30)
+        ]
+        folder = write_data_folder(tmp_path / held_out_category, **tables)
+        return bag(queries.categorize_skills(spark, folder).drop("skill_category"))
+
+    assert predicted("kind 0") == predicted("other")
+
+
 def test_skill_categories_on_held_out_skills(spark, data_dir, tmp_path):
     skills = queries.categorize_skills(spark, data_dir, target=str(tmp_path))
     jobs = read_table(spark, data_dir, "fact_job")
@@ -125,7 +164,7 @@ def test_segments_are_cohesive_and_repeatable(spark, data_dir, configure):
     assert dict(queries.segment_jobs(spark, data_dir).drop("skill_count").collect()) == segments
 
 
-@pytest.mark.parametrize("train", [queries.learn_sentiment, queries.learn_entities])
+@pytest.mark.parametrize("train", TRAINING_RUNS[:3])
 def test_held_out_replies_have_no_influence(spark, tmp_path, train):
     tables, cut = odd_tables(seed=13), date(2024, 5, 1)
     early = {row["ingest_seq"] for row in tables["raw_postings"] if row["received_at"].date() < cut}
