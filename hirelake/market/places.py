@@ -3,7 +3,8 @@
 Locations become points on the unit sphere, where the date line and the poles are nothing special,
 and are binned twice. A coarse grid limits each point to the few cells that its reach can touch. A
 fine grid groups the points of a crowded area into tiles: a tile wholly in reach is taken as one
-unit, and only the tiles on the rim are opened to measure their points one by one.
+unit, and only the tiles on the rim are opened to measure their points one by one. An area's
+employers are an exact bitmap, so counting them costs one row for each 32,768 and not one for each.
 """
 
 import math
@@ -11,13 +12,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.runtime import materialize, union_all
+from hirelake.operators.ordering import number_rows
+from hirelake.runtime import materialize
 from hirelake.warehouse import Warehouse
 
 EARTH_RADIUS_KM = 6371.0
 TILES_PER_CELL = 32
 
 AXES = ["x", "y", "z"]
+AREA = ["is_tile", "area"]
 
 
 def market_within(warehouse: Warehouse, kilometres: float = 100.0) -> DataFrame:
@@ -27,18 +30,28 @@ def market_within(warehouse: Warehouse, kilometres: float = 100.0) -> DataFrame:
     reach = 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)
     tile_side = 2 * reach / TILES_PER_CELL
     placed = materialize(_placed(warehouse.dim_location, tile_side))
-    totals = (
-        _areas_in_reach(placed.select("point", "tile").distinct(), reach, tile_side)
-        .join(_contents_of_areas(placed, warehouse.fact_job), ["is_tile", "area"])
-        .groupBy(F.col("centre").alias("point"))
-        .agg(
-            F.sum("locations").alias("location_count"),
-            F.sum("jobs").alias("job_count"),
-            F.count_distinct("company_id").alias("company_count"),
-        )
+    reached = _areas_in_reach(placed.select("point", "tile").distinct(), reach, tile_side)
+    reached = materialize(reached.withColumnRenamed("centre", "point"))
+    both = "stack(2, true, tile, false, point) AS (is_tile, area)"
+    areas = placed.selectExpr("location_id", both)
+    hiring = materialize(warehouse.fact_job.groupBy("location_id", "company_id").count())
+
+    sizes = (
+        reached.join(_sizes(areas, hiring), AREA)
+        .groupBy("point")
+        .agg(F.sum("locations").alias("location_count"), F.sum("jobs").alias("job_count"))
     )
-    return placed.join(totals, "point").select(
-        "location_id", "city", "country", "location_count", "job_count", "company_count"
+    employers = (
+        reached.join(_employers(areas, hiring), AREA)
+        .groupBy("point", "block")
+        .agg(F.bitmap_count(F.bitmap_or_agg("employers")).alias("employers"))
+        .groupBy("point")
+        .agg(F.sum("employers").alias("company_count"))
+    )
+    return (
+        placed.join(sizes.join(employers, "point", "left"), "point")
+        .select("location_id", "city", "country", "location_count", "job_count", "company_count")
+        .fillna(0, ["job_count", "company_count"])
     )
 
 
@@ -59,16 +72,24 @@ def _placed(locations: DataFrame, tile_side: float) -> DataFrame:
     )
 
 
-def _contents_of_areas(placed: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The ``locations``, and the ``jobs`` of each company, in every tile and at every point."""
-    hiring = jobs.groupBy("location_id", "company_id").agg(F.count("*").alias("jobs"))
-    held = [hiring.join(placed, "location_id"), placed.withColumn("locations", F.lit(1))]
+def _sizes(areas: DataFrame, hiring: DataFrame) -> DataFrame:
+    """The ``locations`` and ``jobs`` in every tile and at every point."""
+    jobs = hiring.groupBy("location_id").agg(F.sum("count").alias("jobs"))
+    return (
+        areas.join(jobs, "location_id", "left")
+        .groupBy(*AREA)
+        .agg(F.count("*").alias("locations"), F.sum("jobs").alias("jobs"))
+    )
+
+
+def _employers(areas: DataFrame, hiring: DataFrame) -> DataFrame:
+    """Every area's ``employers`` as bitmaps. Company ids are sparse, so they are numbered first."""
+    numbers = number_rows(hiring.select("company_id").dropna().distinct(), ["company_id"], "number")
     return (
-        union_all(held, fill_missing=True)
-        .fillna(0, ["jobs", "locations"])
-        .selectExpr("*", "stack(2, true, tile, false, point) AS (is_tile, area)")
-        .groupBy("is_tile", "area", "company_id")
-        .agg(F.sum("jobs").alias("jobs"), F.sum("locations").alias("locations"))
+        hiring.join(numbers, "company_id")
+        .join(areas, "location_id")
+        .groupBy(*AREA, F.bitmap_bucket_number("number").alias("block"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("employers"))
     )
 
 

@@ -1,14 +1,15 @@
-"""Each job's nearest jobs by the Jaccard similarity of their skills: exact, without all pairs.
+"""Each job's nearest jobs by the Jaccard similarity of their skills, in linear work.
 
 Jobs with equal skills are folded into one set. Two searches then propose partners for each set:
 
 * Short sets meet under the subsets that they could share. Among the sets that hold a given subset,
   the smallest are the most similar to any other holder, so a few *leaders* per subset are all that
   any holder needs to see, however popular the subset is.
-* A long set has too many subsets. Its pairs are found under the rarest skills of both sides, by
-  prefix filtering (Xiao et al., 2009). The leaders are tried first here too, and the other holders
-  only where they could still beat the partners found so far. A small bitmap of each set (Sandes et
-  al., 2020) rules out unlike sets inside the join, so that their pairs are never formed.
+* A long set has too many subsets, and meets others in the buckets of MinHash bands instead. Each
+  bucket has a few leaders too, drawn afresh in every band.
+
+So a set sees a bounded number of partners, each of which is scored exactly. Among short sets the
+best are always found; a long set can miss one now and then.
 """
 
 import math
@@ -24,9 +25,9 @@ from hirelake.operators.ordering import first_rows_per_group
 from hirelake.runtime import materialize, shuffle_width
 
 MIN_SKILLS = 3
-LONGEST_SHORT_SET = 10
-BITMAP_BITS = 256
-BITMAP_WORDS = range(BITMAP_BITS // 64)
+LONGEST_SHORT_SET = 7
+# The hashes in each band. Narrow bands reach far, and wide ones single out the nearest in a crowd.
+BAND_WIDTHS = (2,) * 8 + (3,) * 12 + (6,) * 12
 
 
 def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> DataFrame:
@@ -39,12 +40,11 @@ def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> Da
         .agg(F.min("job_id").alias("set_id"), F.collect_list("job_id").alias("examples"))
         .withColumn("size", F.size("skills"))
     )
-    pairs = _short_pairs(sets.where(F.col("size") <= LONGEST_SHORT_SET), limit, least)
-    (shortest_long,) = sets.where(F.col("size") > LONGEST_SHORT_SET).agg(F.min("size")).first()
-    if shortest_long is not None:
-        in_reach = sets.where(F.col("size") >= math.ceil(shortest_long * least))
-        pairs = pairs.unionByName(_long_pairs(in_reach, limit, least))
-    return _best_matches(jobs, sets, pairs, limit)
+    size, shortest = F.col("size"), math.ceil((LONGEST_SHORT_SET + 1) * least)
+    proposed = _short_pairs(sets.where(size <= LONGEST_SHORT_SET), limit, least).unionByName(
+        _long_pairs(sets.where(size >= shortest), limit, least)
+    )
+    return _best_matches(jobs, sets, _scored(proposed, sets, least), limit)
 
 
 def _best_matches(jobs: DataFrame, sets: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
@@ -101,7 +101,6 @@ def _scored(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("skills", "other_skills"))
     return (
         pairs.where("set_id != other_id")
-        .select("set_id", "other_id")
         .distinct()
         .join(others, "other_id")
         .join(sets, "set_id")
@@ -111,7 +110,7 @@ def _scored(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
-    """Scored pairs of short sets that include every set's ``limit`` best."""
+    """Pairs of short sets that include every set's ``limit`` best."""
     masks = F.array(*(long_array(_subset_masks(n, least)) for n in range(LONGEST_SHORT_SET + 1)))
     dealt_out = sets.repartition(shuffle_width(sets.sparkSession), "set_id")
     holders = dealt_out.withColumn("mask", F.explode(F.get(masks, "size"))).selectExpr(
@@ -124,61 +123,32 @@ def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
         .where("size(leaders) > 1")
     )
     proposals = holders.join(shared_subsets, "subset").selectExpr("*", "inline(leaders)")
-    return _scored(proposals.where(_reaches(F.size("subset"), least)), sets, least)
-
-
-def _bitmap() -> Column:
-    """Aggregate: each skill flips one bit, so sets differ in at least as many skills as bits."""
-    bit = f"int(pmod(xxhash64(skill_id), {BITMAP_BITS}))"
-    words = (f"IF({bit} DIV 64 = {word}, shiftleft(1L, {bit}), 0L)" for word in BITMAP_WORDS)
-    return F.array(*(F.bit_xor(F.expr(word)) for word in words))
-
-
-def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set under its rarest skills. Two similar sets have their rarest common skill there, and
-    cannot share more skills than either has ``remaining`` from that one on.
-    """
-    skills = sets.select("set_id", "size", F.explode("skills").alias("skill_id"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "skill_id")))["skill_id"]
-    return (
-        skills.join(materialize(skills.groupBy("skill_id").count()), "skill_id")
-        .groupBy("set_id", "size")
-        .agg(by_rarity.alias("by_rarity"), _bitmap().alias("bitmap"))
-        .selectExpr("*", "posexplode(by_rarity) AS (pos, skill_id)")
-        .selectExpr("skill_id", "set_id", "size", "size - pos AS remaining", "bitmap")
-        .where(f"remaining * {least.denominator} >= size * {least.numerator}")
-    )
+    return proposals.where(_reaches(F.size("subset"), least)).select("set_id", "other_id")
 
 
 def _long_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
-    """The same for the pairs in which at least one set is long."""
-    prefixes = materialize(_prefixes(sets, least))
-    holders = prefixes.toDF("skill_id", "other_id", "other_size", "other_remaining", "other_bitmap")
-    differing = (F.col("bitmap")[at].bitwiseXOR(F.col("other_bitmap")[at]) for at in BITMAP_WORDS)
-    both_sizes = F.col("size") + F.col("other_size")
-    by_prefix = F.least("remaining", "other_remaining")
-    by_bitmap = F.least(by_prefix, F.floor((both_sizes - sum(map(F.bit_count, differing))) / 2))
-
-    def is_possible(most_shared: Column) -> Column:
-        return (F.greatest("size", "other_size") > LONGEST_SHORT_SET) & _reaches(most_shared, least)
-
-    def could_improve(most_shared: Column) -> Column:
-        is_better = F.isnull("to_beat") | (_similarity(most_shared) > F.col("to_beat"))
-        return is_possible(most_shared) & is_better
-
-    cell = ["skill_id", "other_size", "other_remaining"]
-    leaders = materialize(first_rows_per_group(holders, cell, ["other_id"], limit + 1, "turn"))
-    with_leaders = prefixes.join(leaders, "skill_id").where(is_possible(by_bitmap))
-    found = materialize(_scored(with_leaders, sets, least))
-
-    last_place = first_rows_per_group(found, ["set_id"], [F.desc("similarity")], limit, "turn")
-    to_beat = last_place.where(F.col("turn") == limit).selectExpr("set_id", "similarity AS to_beat")
-    crowded_cells = leaders.where(F.col("turn") > limit).select(*cell)
-    with_the_rest = (
-        prefixes.join(to_beat, "set_id", "left")
-        .join(crowded_cells, "skill_id")
-        .where(could_improve(by_prefix))
-        .join(holders, cell)
-        .where(could_improve(by_bitmap))
+    """Pairs with a long set, between the members and the leaders of each band's buckets."""
+    skills = sets.repartition(shuffle_width(sets.sparkSession), "set_id").select(
+        "set_id", "size", F.explode("skills").alias("skill_id")
+    )
+    banded = skills.select("*", F.posexplode(long_array(BAND_WIDTHS)).alias("band", "width"))
+    minima = (
+        F.min(F.when(F.col("width") > row, F.xxhash64("skill_id", "band", F.lit(row))))
+        for row in range(max(BAND_WIDTHS))
+    )
+    members = banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    members = materialize(members.withColumn("is_long", F.col("size") > LONGEST_SHORT_SET))
+    lot = [F.xxhash64("bucket", "set_id")]
+    shared_buckets = materialize(
+        first_rows_per_group(members, ["bucket", "is_long"], lot, limit + 1, "turn")
+        .groupBy("bucket")
+        .agg(F.expr("collect_list(struct(set_id AS other_id, size AS other_size)) AS leaders"))
+        .where(f"size(leaders) > 1 AND array_max(leaders.other_size) > {LONGEST_SHORT_SET}")
+    )
+    return (
+        members.join(shared_buckets, "bucket")
+        .selectExpr("*", "inline(leaders)")
+        .where(F.greatest("size", "other_size") > LONGEST_SHORT_SET)
+        .where(_reaches(F.least("size", "other_size"), least))
+        .select("set_id", "other_id")
     )
-    return found.unionByName(_scored(with_the_rest, sets, least)).distinct()
