@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.enrichment.analysis import BUILT_IN
+from hirelake.enrichment.analysis import BUILT_IN, listed_analysers
 from hirelake.functions.sentiment import ScoreMode
 from hirelake.functions.values import long_array
 from hirelake.market import queries as market_reports
@@ -19,17 +19,19 @@ from hirelake.operators.integrity import check_keys
 from hirelake.operators.sampling import DEFAULT_SEED
 from hirelake.plans import maintenance
 from hirelake.plans.analysed_load import analyse_and_load
+from hirelake.plans.backfill import backfill, gap_counts
 from hirelake.plans.incremental import load_new_months, progress_by_month
-from hirelake.plans.load import LoadOptions, adopt_warehouse, load
+from hirelake.plans.load import DAMAGED_RECORDS, LoadOptions, load_source
+from hirelake.plans.repair import repair_and_publish, repair_keys
 from hirelake.reports import catalog, overview, questions
 from hirelake.reports import queries as standard_reports
 from hirelake.runtime import start_session, write_table
-from hirelake.sources.database import Database, export_warehouse
+from hirelake.sources.database import Database, export_warehouse, profile_columns
+from hirelake.sources.exports import read_source
 from hirelake.sources.store import Snapshot, TableStore
-from hirelake.sources.tables import read_source
 from hirelake.streaming.batches import read_feed
 from hirelake.streaming.loading import load_continuously
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import Warehouse, adopt_warehouse
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -66,8 +68,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load postings, with the language service's replies if there are any."""
-    postings, snapshot = read_source(spark, args.source), TableStore(spark, args.warehouse).latest()
-    print(load(snapshot, postings, _replies(spark, args), _options(args)))
+    print(load_source(spark, args.source, args.warehouse, _replies(spark, args), _options(args)))
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
@@ -80,9 +81,11 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load, month by month, the postings that earlier runs have not loaded."""
-    store, source = TableStore(spark, args.warehouse), read_source(spark, args.source)
+    store, (source, damaged) = TableStore(spark, args.warehouse), read_source(spark, args.source)
     if not {"ingest_seq", "received_at"} <= set(source.columns):
         raise ValueError("progress is kept by ingest_seq and received_at, so the source needs both")
+    if damaged is not None and not damaged.isEmpty():
+        store.latest().commit({DAMAGED_RECORDS: damaged})
     load_new_months(store, as_feed(source), _replies(spark, args), _options(args))
     return progress_by_month(store.latest()).orderBy("batch_month")
 
@@ -106,6 +109,18 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.remove_unused_dimension_rows(_stored(spark, args))
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fill in the sentiment, key phrases and entities that stored jobs lack."""
+    snapshot = _stored(spark, args)
+    gaps = backfill(snapshot, listed_analysers(Warehouse.at(snapshot)))
+    return gap_counts(gaps, Warehouse.at(snapshot.store.latest()))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge duplicate names and mend the references that lead nowhere."""
+    return repair_keys(_stored(spark, args))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the tables that small batches have left in many pieces."""
     print("rewritten:", ", ".join(maintenance.compact(_stored(spark, args))) or "nothing")
@@ -129,7 +144,13 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the star schema to the database that spark.hirelake.database.url names."""
-    return export_warehouse(Warehouse.open(spark, args.warehouse), Database.configured(spark))
+    warehouse = Warehouse.open(spark, args.warehouse)
+    return profile_columns(export_warehouse(warehouse, Database.configured(spark)))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Repair the keys, and export the star schema with all of them enforced."""
+    return repair_and_publish(_stored(spark, args), Database.configured(spark))
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,10 +197,13 @@ def _parser() -> ArgumentParser:
 
     command("delete", _delete).add_argument("job_ids", type=int, nargs="+")
     command("purge", _purge)
+    command("backfill", _backfill)
+    command("repair", _repair)
     command("compact", _compact)
     command("stale", _stale).add_argument("--keep", type=int, default=1, help="versions to keep")
     command("check", _check)
     command("export", _export)
+    command("publish", _publish)
 
     command("ask", _ask, "question")
     reporting, querying = command("report", _report), command("sql", _sql, "statement")

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hirelake import schemas
-from hirelake.enrichment.entities import with_entities
+from hirelake.enrichment.entities import known_names, with_entities, with_known_entities
 from hirelake.enrichment.lexicon import WORKPLACE, with_sentiment
-from hirelake.enrichment.models import CALL_SIZE, Model, call_model
+from hirelake.enrichment.models import CALL_SIZE, Model, with_answers
 from hirelake.enrichment.phrases import ENGLISH_STOP_WORDS, with_key_phrases
 from hirelake.functions.names import is_blank
-from hirelake.functions.payloads import ENTITY_MEMBERS, PHRASE_MEMBERS, to_payload
 from hirelake.functions.sentiment import capitalized
 from hirelake.runtime import materialize, spread
+from hirelake.warehouse import Warehouse
 
 DESCRIPTION = "job_description"
 
@@ -47,12 +47,26 @@ class Analysers:
 BUILT_IN = Analysers()
 
 
-def model_analyser(model: Model, result: StructType, call_size: int = CALL_SIZE) -> Analyser:
-    """An analyser that asks a model. Its result is null for a failed document or call."""
+def listed_analysers(warehouse: Warehouse) -> Analysers:
+    """The basic word lists, and entities that take name and type from a warehouse's dimensions."""
+    entities = partial(with_known_entities, names=known_names(warehouse))
+    return Analysers(with_sentiment, with_key_phrases, entities)
+
+
+def model_analyser(
+    model: Model, result: StructType, call_size: int = CALL_SIZE, parallelism: int | None = None
+) -> Analyser:
+    """An analyser that asks a model. Its result is null for a failed document or call.
+
+    Rows from fewer files than ``parallelism``, by default the cores, are dealt to that many tasks.
+    The answers are stored, so that no call is paid twice and the next model need not deal again.
+    """
 
     def analyser(frame: DataFrame, text_column: str) -> DataFrame:
-        answers = call_model(frame, text_column, model, result, call_size)
-        return frame.join(materialize(answers.select("ingest_seq", *result.names)), "ingest_seq")
+        tasks = parallelism or frame.sparkSession.sparkContext.defaultParallelism
+        if len(frame.inputFiles()) < tasks:
+            frame = frame.repartition(tasks, "ingest_seq")
+        return materialize(with_answers(frame, text_column, model, result, call_size))
 
     return analyser
 
@@ -95,19 +109,3 @@ def phrase_rows(analysed: DataFrame, text_column: str) -> DataFrame:
 def entity_rows(analysed: DataFrame) -> DataFrame:
     """One row per entity mention."""
     return analysed.select("ingest_seq", "job_id", F.inline("entities"))
-
-
-def as_replies(analysed: DataFrame, text_column: str) -> DataFrame:
-    """The analyses in the form of the service's replies, which is what a load takes and checks."""
-    phrases = F.transform(
-        "key_phrases",
-        lambda phrase: F.struct(phrase.alias("phrase"), F.lit(text_column).alias("source_field")),
-    )
-    return analysed.select(
-        "ingest_seq",
-        "job_id",
-        F.lower("sentiment_label").alias("sentiment"),
-        "confidence_scores",
-        to_payload(phrases, PHRASE_MEMBERS).alias("key_phrases_json"),
-        to_payload("entities", ENTITY_MEMBERS).alias("entities_json"),
-    )

@@ -58,12 +58,22 @@ POSTING_RULES = (
     Rule("Organization", rf"(?:\A|[.!?\n] ?)({_PROPER_NAME}) is hiring", 0.8, needs=" is hiring"),
 )
 
-# Without a list of names, the word before a capitalised run tells what it names.
-CUE_WORDS = {
+# The words before a capitalised run tell what it names, and what is listed with it.
+CUES = {
     "Location": ("in", "near"),
-    "Organization": ("at", "to", "Join"),
-    "Person": ("Call", "Contact"),
-    "Skill": ("with", "and", "using"),
+    "Organization": ("at", "join", "come to", "welcome to", "work for"),
+    "Person": ("ask for", "call", "contact", "report to", "reporting to", "speak to", "talk to"),
+    "Skill": (
+        *("degree in", "experience in", "fluent in", "proficient in", "skilled in"),
+        *("knowledge of", "using", "with"),
+    ),
+}
+# Names that are capitalised in any English text, whose type does not depend on their cue.
+COMMON_NAMES = {
+    "DateTime": """January February March April May June July August September October November
+        December Monday Tuesday Wednesday Thursday Friday Saturday Sunday""".split(),
+    "Skill": """Arabic Chinese Dutch English French German Hindi Italian Japanese Korean Mandarin
+        Polish Portuguese Russian Spanish Turkish""".split(),
 }
 
 CUED_NAME_CONFIDENCE = 0.7
@@ -75,16 +85,30 @@ def _mentions(text: Column, rules: tuple[Rule, ...]) -> Column:
     return F.concat(*(rule.mentions(text) for rule in rules))
 
 
-def _cued_names(text: Column) -> Column:
-    types = {cue: entity_type for entity_type, cues in CUE_WORDS.items() for cue in cues}
+def _type_of(word: Column, listed: dict) -> Column:
+    types = {entry: entity_type for entity_type, entries in listed.items() for entry in entries}
+    return constant(types, "map<string,string>")[word]
 
-    def mention(found: Column) -> Column:
-        cue = F.substring_index(found, " ", 1)
-        name = F.substr(found, F.length(cue) + 2)
-        return _mention(name, constant(types, "map<string,string>")[cue], CUED_NAME_CONFIDENCE)
 
-    padded = F.concat_ws("", F.lit(" "), text)
-    return F.transform(matches(padded, f" ((?:{'|'.join(types)}) {_PROPER_NAME})", 1), mention)
+def _cued_names(text: Column) -> Column:
+    def mentions(found: Column) -> Column:
+        cue = F.regexp_extract(found, r"^(.+?) \p{Lu}", 1)
+        names = matches(F.substr(found, F.length(cue) + 2), _PROPER_NAME)
+        cued = _type_of(F.lower(cue), CUES)
+        return F.transform(
+            names,
+            lambda name: _mention(
+                name, F.coalesce(_type_of(name, COMMON_NAMES), cued), CUED_NAME_CONFIDENCE
+            ),
+        )
+
+    cues = "|".join(cue for each in CUES.values() for cue in each)
+    # The look-ahead spares trying every cue after every space.
+    listing = (
+        rf"\s(?=\S++ (?:\S++ )?\p{{Lu}})((?i:{cues}) {_PROPER_NAME}"
+        rf"(?:(?:,|,? and|,? or) {_PROPER_NAME})*+)"
+    )
+    return F.flatten(F.transform(matches(F.concat_ws("", F.lit(" "), text), listing, 1), mentions))
 
 
 def with_entities(frame: DataFrame, text_column: str) -> DataFrame:
@@ -108,6 +132,20 @@ def known_names(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def with_known_entities(frame: DataFrame, text_column: str, names: DataFrame) -> DataFrame:
+    """Add as ``entities`` every mention that `count_mentions` finds and the warehouse can hold."""
+    found = count_mentions(frame.select("ingest_seq", text_column), text_column, names)
+    mention = F.struct("entity_name", "entity_type", "confidence")
+    repeated = F.collect_list(F.array_repeat(mention, F.col("mentions").cast("int")))
+    lists = (
+        found.where(F.length("entity_name") <= schemas.NAME_LENGTH)
+        .groupBy("ingest_seq")
+        .agg(F.sort_array(F.flatten(repeated)).alias("entities"))
+    )
+    joined = frame.join(lists, "ingest_seq", "left")
+    return joined.withColumn("entities", F.coalesce("entities", F.array()))
+
+
 def count_mentions(texts: DataFrame, text_column: str, names: DataFrame) -> DataFrame:
     """How often each row's text mentions each known name, address and duration, in lower case.
 

@@ -70,20 +70,25 @@ def call_model(
     model: Model,
     result_schema: StructType,
     call_size: int = CALL_SIZE,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Send the texts to a model in calls of consecutive ``ingest_seq``, null as the empty text.
 
     Each row gives ``ingest_seq``, ``call_number``, ``outcome``, ``error`` and the result's fields.
     A call of empty texts only is not made. Every task gets its own copy of ``model``, which can
     therefore open a client on first use. Materialise the result before using it twice, or the model
-    is called twice.
+    is called twice. The calls are dealt to ``parallelism`` tasks, by default one for each core,
+    because their cost lies in waiting and not in their bytes.
     """
     if call_size < 1:
         raise ValueError("a call holds at least one document")
+    parallelism = parallelism or frame.sparkSession.sparkContext.defaultParallelism
     texts = frame.select("ingest_seq", F.coalesce(text_column, F.lit("")).alias("text"))
     calls = (
         running_total(texts, "ingest_seq", F.lit(1), "earlier")
-        .rows.groupBy(F.expr(f"earlier DIV {call_size} + 1").alias("call_number"))
+        .rows.withColumn("call_number", F.expr(f"earlier DIV {call_size} + 1"))
+        .repartition(parallelism, "call_number")
+        .groupBy("call_number")
         .agg(F.sort_array(F.collect_list(F.struct("ingest_seq", "text"))).alias("documents"))
         .select("call_number", "documents.ingest_seq", "documents.text")
     )
@@ -112,6 +117,27 @@ def call_model(
     return calls.mapInArrow(answer, answered).select(*answered.names[:-1], "result.*")
 
 
+def with_answers(
+    frame: DataFrame, text_column: str, model: Model, result_schema: StructType, call_size: int
+) -> DataFrame:
+    """Add the fields of a model's result, null after a failure, to the rows where they lie.
+
+    Unlike `call_model` it forms calls of whichever rows are neighbours, and so needs no shuffle.
+    """
+    result_type = to_arrow_type(result_schema)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or "" for text in batch[text_column].to_pylist()]
+            calls = (texts[start : start + call_size] for start in range(0, len(texts), call_size))
+            results = [_make_call(model, call, result_type)[2] for call in calls]
+            yield batch.append_column("_result", pa.concat_arrays(results))
+
+    answered = frame.mapInArrow(answer, schemas.extended(frame.schema, _result=result_schema))
+    fields = {name: F.col("_result")[name] for name in result_schema.names}
+    return answered.withColumns(fields).drop("_result")
+
+
 def failure_counts(answers: DataFrame) -> DataFrame:
     """One row: the documents sent to `call_model`, and the documents and calls that failed."""
     call_failed = F.col("outcome") == CALL_FAILED

@@ -25,6 +25,8 @@ from hirelake.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PREVIEW_START = 100
+
 
 def _texts(spark: SparkSession, data_dir: str, text_column: str) -> DataFrame:
     postings = read_table(spark, data_dir, "raw_postings")
@@ -78,10 +80,12 @@ def apply_text_model(
     result_schema: StructType = models.WORD_COUNT,
     text_column: str = DESCRIPTION,
     call_size: int = models.CALL_SIZE,
+    parallelism: int | None = None,
 ) -> DataFrame:
     """Every posting's outcome and result from a model that is called on a few texts at a time."""
     postings = read_table(spark, data_dir, "raw_postings")
-    answers = materialize(models.call_model(postings, text_column, model, result_schema, call_size))
+    answers = models.call_model(postings, text_column, model, result_schema, call_size, parallelism)
+    answers = materialize(answers)
     log.info("model calls: %s", models.failure_counts(answers).first().asDict())
     return answers.drop("error")
 
@@ -126,9 +130,18 @@ def enrich_postings(
 def preview_enrichment(
     spark: SparkSession, data_dir: str, text_column: str = DESCRIPTION
 ) -> DataFrame:
-    """The first five scored postings, ten phrases and ten entities of the built-in analysers."""
-    analysed = analyse(_texts(spark, data_dir, text_column), text_column)
-    return summaries.preview(materialize(analysed.drop(text_column)))
+    """The first five scored postings, ten phrases and ten entities of the built-in analysers.
+
+    The earliest postings nearly always fill it; all are analysed only if they do not.
+    """
+    texts = read_table(spark, data_dir, "raw_postings").select("ingest_seq", "job_id", text_column)
+
+    def preview(rows: DataFrame) -> DataFrame:
+        return summaries.preview(materialize(analyse(rows, text_column).drop(text_column)))
+
+    early = preview(texts.orderBy("ingest_seq").limit(PREVIEW_START))
+    is_full = early.count() == summaries.PREVIEW_POSTINGS + 2 * summaries.PREVIEW_ANNOTATIONS
+    return early if is_full else preview(texts)
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,24 @@ def parse_entities(payload: Column | str) -> Column:
     return _parse_objects(payload, ENTITY_MEMBERS, is_well_typed, fits, convert)
 
 
+def storable_key_phrases(source_field: str, phrases: str = "key_phrases") -> Column:
+    """Those of an analyser's phrases that fit the warehouse, as `parse_key_phrases` gives them."""
+    return F.transform(
+        F.filter(phrases, lambda phrase: F.length(phrase) <= schemas.NAME_LENGTH),
+        lambda phrase: F.struct(phrase.alias("phrase"), F.lit(source_field).alias("source_field")),
+    )
+
+
+def storable_entities(mentions: str = "entities") -> Column:
+    """Those of an analyser's mentions that fit the warehouse, as `parse_entities` gives them."""
+
+    def fits(mention: Column) -> Column:
+        name, kind = F.length(mention["entity_name"]), F.length(mention["entity_type"])
+        return (name <= schemas.NAME_LENGTH) & (kind <= schemas.ENTITY_TYPE_LENGTH)
+
+    return F.filter(mentions, fits).try_cast(schemas.ENTITIES)
+
+
 def to_payload(elements: Column | str, members: dict[str, str]) -> Column:
     """An array of structs with warehouse column names as a payload; nulls are written out."""
     objects = F.transform(

@@ -1,5 +1,7 @@
 """Bringing postings from any source to the loader's column names, types and lengths."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -36,15 +38,17 @@ SOURCE_HEADINGS = {
 COORDINATES = ("latitude", "longitude")
 
 
-def as_feed(source: DataFrame) -> DataFrame:
+def as_feed(source: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Postings under the feed's names and types, whichever of the two headings they came with.
 
-    An absent column becomes null, but the job id must be there. Without ``ingest_seq`` the rows
-    arrive in the order of the source, and without ``received_at`` they arrive now. The added
-    ``unreadable`` maps each column whose value could not be cast to the text of that value.
+    An absent column becomes null, but the job id must be there. Without ``received_at`` the rows
+    arrive now. Without ``ingest_seq`` they arrive in the order of their job ids, which must then be
+    unique, since nothing tells which of a job's postings is its last. The added ``unreadable`` maps
+    each column whose value could not be cast to the text of that value. Of all other columns, only
+    those in ``keep`` stay.
     """
     present = {field.name.lower(): field for field in source.schema}
-    defaults = {"ingest_seq": "monotonically_increasing_id()", "received_at": "localtimestamp()"}
+    defaults = {"received_at": "localtimestamp()"}
     columns, failures = [], []
     for field in schemas.RAW_POSTINGS:
         name, kind = field.name, field.dataType.simpleString()
@@ -66,7 +70,17 @@ def as_feed(source: DataFrame) -> DataFrame:
         unreadable = f"map_filter(map({', '.join(failures)}), (name, text) -> text IS NOT NULL)"
     else:
         unreadable = "unreadable" if "unreadable" in present else "map()"
-    return source.selectExpr(*columns, f"CAST({unreadable} AS map<string,string>) AS unreadable")
+    unreadable = f"CAST({unreadable} AS map<string,string>) AS unreadable"
+    feed = source.selectExpr(*columns, unreadable, *keep)
+    return feed if "ingest_seq" in present else _in_order_of_job_id(feed)
+
+
+def _in_order_of_job_id(feed: DataFrame) -> DataFrame:
+    if not feed.groupBy("job_id").count().where("job_id IS NOT NULL AND count > 1").isEmpty():
+        raise ValueError("a source that repeats job ids needs ingest_seq, unless it is files")
+    # Postings without a job id will be rejected, so any late place will do for them.
+    late = F.pmod(F.xxhash64(*schemas.RAW_POSTINGS.names), F.lit(2**62)) + 2**62
+    return feed.withColumn("ingest_seq", F.coalesce("job_id", late))
 
 
 def has_bad_coordinate() -> Column:

@@ -174,20 +174,16 @@ Merges = Mapping[Dimension, DimensionMerge]
 
 
 def merge_dimensions(
-    warehouse: Warehouse,
-    postings: DataFrame,
-    dimensions: Sequence[Dimension],
-    in_scope: Warehouse | None = None,
+    warehouse: Warehouse, postings: DataFrame, dimensions: Sequence[Dimension]
 ) -> Merges:
     """Merge conformed postings into several dimensions, all in the same few Spark stages.
 
-    New ids continue after the largest id of each table. ``in_scope`` may narrow the stored rows
-    that take part, as long as it keeps all that the postings mention.
+    New ids continue after the largest id of each table.
     """
-    in_scope, tables = in_scope or warehouse, [dimension.table for dimension in dimensions]
+    tables = [dimension.table for dimension in dimensions]
 
     def number_new_names() -> dict[str, DataFrame]:
-        names = _mentioned_names(in_scope, postings, dimensions)
+        names = _mentioned_names(warehouse, postings, dimensions)
         new_ones_first = [F.asc_nulls_first("stored_id"), "created_by"]
         return number_parts(names, "dimension", tables, new_ones_first, "turn")
 
@@ -199,7 +195,7 @@ def merge_dimensions(
         resolved = F.expr(f"coalesce(stored_id, {highest[dimension.table]} + turn)")
         added = {dimension.id: resolved, **dimension.derived()}
         touched = numbered[dimension.table].withColumns(added)
-        return DimensionMerge(dimension, in_scope[dimension.table], touched)
+        return DimensionMerge(dimension, warehouse[dimension.table], touched)
 
     return {dimension: merge(dimension) for dimension in dimensions}
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake import schemas
@@ -34,7 +34,18 @@ def with_fresh_ids(
     """
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(owner, *order)).cast("bigint")
     return (
-        frame.withColumn("_lane", F.pmod(F.xxhash64(owner), F.lit(ID_LANES)))
+        frame.withColumn("_lane", _lane(owner))
         .withColumn(name, (turn - 1) * ID_LANES + F.col("_lane") + (after + 1))
         .drop("_lane")
     )
+
+
+def id_spans(owners: DataFrame, owner: str, counts: Sequence[str]) -> dict[str, int]:
+    """How far `with_fresh_ids` counts at most, if each owner has as many rows as a column says."""
+    lanes = owners.groupBy(_lane(owner)).agg(*(F.sum(name).alias(name) for name in counts))
+    longest = lanes.agg(*(F.max(name) for name in counts)).first()
+    return {name: (turns or 0) * ID_LANES for name, turns in zip(counts, longest)}
+
+
+def _lane(owner: str) -> Column:
+    return F.pmod(F.xxhash64(owner), F.lit(ID_LANES))

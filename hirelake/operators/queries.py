@@ -1,13 +1,15 @@
 """The steps of a load, each run alone on the tables of a data folder.
 
 A step run alone takes every posting that has what this step needs; only the whole load rejects a
-posting for a fault elsewhere. A step writes the tables it changes to the store at ``target``, by
-default a new path in the shared folder, and returns an account of what happened to each row.
+posting for a fault elsewhere. A step merges into the warehouse store at ``target``, which starts
+from the folder's tables if it is new, so successive batches build on each other. It returns an
+account of what happened to each row. By default the target is a new path in the shared folder.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.postings import storable_skill_list
 from hirelake.operators.annotations import with_counts
 from hirelake.operators.audit import LOADER, PostingLog, Signature, search_log
-from hirelake.operators.children import (
-    ENTITIES,
-    KEY_PHRASES,
-    SKILL_LINKS,
-    ChildTable,
-    sync_children,
-)
+from hirelake.operators.changes import JobChanges, save_dimension
+from hirelake.operators.children import ENTITIES, KEY_PHRASES, SKILL_LINKS, ChildTable
 from hirelake.operators.conform import conform
 from hirelake.operators.dimensions import (
     COMPANY,
@@ -35,9 +32,8 @@ from hirelake.operators.dimensions import (
     Merges,
     merge_dimensions,
 )
-from hirelake.operators.facts import FOREIGN_KEYS, fact_rows, merge_jobs
+from hirelake.operators.facts import FOREIGN_KEYS, fact_rows
 from hirelake.operators.integrity import check_keys
-from hirelake.operators.keys import highest_ids
 from hirelake.operators.replies import distinct_replies, parse_payloads
 from hirelake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE, draw_sample
 from hirelake.operators.validation import (
@@ -54,9 +50,9 @@ from hirelake.runtime import (
     union_all,
     write_table,
 )
-from hirelake.sources.store import Snapshot, TableStore
+from hirelake.sources.store import Draft, Snapshot
 from hirelake.sources.tables import read_table
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import Warehouse, open_or_adopt
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +67,14 @@ def _skill_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(postings.select("ingest_seq", "received_at", "job_id", skills))
 
 
-def _target(spark: SparkSession, target: str | None) -> Snapshot:
-    return TableStore(spark, output_folder(spark, "tables", target)).latest()
+def _draft(spark: SparkSession, data_dir: str, target: str | None) -> Draft:
+    return open_or_adopt(spark, data_dir, output_folder(spark, "tables", target)).latest().draft()
 
 
-def _save(spark: SparkSession, target: str | None, merges: Merges, **tables: DataFrame) -> Snapshot:
-    tables |= {dimension.table: merge.table() for dimension, merge in merges.items()}
-    return _target(spark, target).commit(tables)
+def _save(draft: Draft, merges: Merges, *writes: Callable[[], object]) -> Snapshot:
+    dimensions = (partial(save_dimension, draft, merge) for merge in merges.values())
+    in_parallel(draft.spark, [*writes, *dimensions])
+    return draft.publish()
 
 
 def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +113,9 @@ def _upsert(
     dimensions: Sequence[Dimension],
     target: str | None,
 ) -> Merges:
-    merges = merge_dimensions(Warehouse.in_folder(spark, data_dir), postings, dimensions)
-    _save(spark, target, merges)
+    draft = _draft(spark, data_dir, target)
+    merges = merge_dimensions(Warehouse.at(draft), postings, dimensions)
+    _save(draft, merges)
     return merges
 
 
@@ -166,28 +164,29 @@ def upsert_skills(
 
     ``categories`` may give a ``skill_category`` per ``skill_name``; only a non-null one overwrites.
     """
-    warehouse = Warehouse.in_folder(spark, data_dir)
-    merge = merge_dimensions(warehouse, _skill_lists(spark, data_dir), [SKILL])[SKILL]
+    draft = _draft(spark, data_dir, target)
+    merge = merge_dimensions(Warehouse.at(draft), _skill_lists(spark, data_dir), [SKILL])[SKILL]
     if categories is not None:
         merge = merge.with_attributes(categories)
-    _save(spark, target, {SKILL: merge})
+    _save(draft, {SKILL: merge})
     return merge.outcomes().withColumnRenamed("mentions", "listings")
 
 
 def resolve_fact_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage complete postings as ``fact_rows``, and list the five ids that each resolved to."""
     postings = complete_postings(_postings(spark, data_dir))
-    merges = merge_dimensions(Warehouse.in_folder(spark, data_dir), postings, FACT_DIMENSIONS)
-    saved = _save(spark, target, merges, fact_rows=fact_rows(postings, merges))
+    draft = _draft(spark, data_dir, target)
+    merges = merge_dimensions(Warehouse.at(draft), postings, FACT_DIMENSIONS)
+    saved = _save(draft, merges, lambda: draft.append("fact_rows", fact_rows(postings, merges)))
     return saved.read("fact_rows").select("ingest_seq", "job_id", *FOREIGN_KEYS)
 
 
 def upsert_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert complete postings into the fact table, and list every job with its outcome."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
-    postings = complete_postings(_postings(spark, data_dir))
+    draft = _draft(spark, data_dir, target)
+    warehouse, postings = Warehouse.at(draft), complete_postings(_postings(spark, data_dir))
     merges = merge_dimensions(warehouse, postings, FACT_DIMENSIONS)
-    saved = _save(spark, target, merges, fact_job=merge_jobs(warehouse.fact_job, postings, merges))
+    saved = _save(draft, merges, lambda: JobChanges(draft, postings).upsert(merges))
     jobs = saved.read("fact_job").join(saved.read("dim_date"), "date_id", "left")
     outcome = F.when(F.col("stored") == 0, "inserted").when(F.col("sent") > 0, "updated")
     return with_counts(jobs, {"stored": warehouse.fact_job, "sent": postings}).select(
@@ -203,21 +202,19 @@ def upsert_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -
     )
 
 
-def _sync(
-    warehouse: Warehouse, child: ChildTable, batch: DataFrame, merges: Merges, target: str | None
-) -> DataFrame:
+def _sync(draft: Draft, child: ChildTable, batch: DataFrame, merges: Merges) -> DataFrame:
     """Save a synced child table and return it, with a ``stored_id`` on the rows that were kept."""
-    after_id = highest_ids(warehouse, [child.table])[child.table]
-    rows = sync_children(child, warehouse[child.table], batch, after_id, merges.get(SKILL))
-    saved = _save(warehouse.spark, target, merges, **{child.table: rows}).read(child.table)
+    jobs = JobChanges(draft, batch, [child])
+    after_id = jobs.after_ids[child.table]
+    saved = _save(draft, merges, lambda: jobs.sync(child, merges.get(SKILL))).read(child.table)
     return saved.withColumn("stored_id", F.when(F.col(child.id) <= after_id, F.col(child.id)))
 
 
 def sync_job_skills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Make each job's links equal its latest skill list; ``stored_id`` is null on new links."""
-    warehouse = Warehouse.in_folder(spark, data_dir)
+    draft = _draft(spark, data_dir, target)
     lists = SKILL_LINKS.stated(_skill_lists(spark, data_dir))
-    return _sync(warehouse, SKILL_LINKS, lists, merge_dimensions(warehouse, lists, [SKILL]), target)
+    return _sync(draft, SKILL_LINKS, lists, merge_dimensions(Warehouse.at(draft), lists, [SKILL]))
 
 
 def _sync_annotations(
@@ -225,8 +222,8 @@ def _sync_annotations(
 ) -> DataFrame:
     replies, kind = read_table(spark, data_dir, "text_analyses"), child.list_column
     payloads = distinct_replies(replies.select("ingest_seq", "job_id", f"{kind}_json"))
-    parsed = parse_payloads(payloads, kind)
-    return _sync(Warehouse.in_folder(spark, data_dir), child, parsed, {}, target)
+    parsed = materialize(child.stated(parse_payloads(payloads, kind)).drop(f"{kind}_json"))
+    return _sync(_draft(spark, data_dir, target), child, parsed, {})
 
 
 def sync_job_key_phrases(
@@ -250,18 +247,24 @@ def _write_log(
     signature: Signature,
     target: str | None,
 ) -> DataFrame:
-    """Append the entries to the log at ``target``, and return that log."""
-    warehouse, draft = Warehouse.in_folder(spark, data_dir), _target(spark, target).draft()
-    stored_jobs = warehouse.fact_job if with_jobs else None
+    """Append the entries to the log at ``target``, and return that log.
+
+    The changes that they describe are made too, so that the next batch is logged against them.
+    """
+    draft = _draft(spark, data_dir, target)
+    warehouse = Warehouse.at(draft)
+    stored_jobs, merged = (warehouse.fact_job, FACT_DIMENSIONS) if with_jobs else (None, dimensions)
     merges, entries = in_parallel(
         spark,
         [
-            lambda: merge_dimensions(warehouse, postings, dimensions) if dimensions else {},
+            lambda: merge_dimensions(warehouse, postings, merged),
             lambda: PostingLog(postings, dimensions, stored_jobs, signature),
         ],
     )
-    entries.append_to(draft, merges)
-    return draft.publish().read("audit_log")
+    writes = [lambda: entries.append_to(draft, {each: merges[each] for each in dimensions})]
+    if with_jobs:
+        writes.append(lambda: JobChanges(draft, postings).upsert(merges))
+    return _save(draft, merges, *writes).read("audit_log")
 
 
 def audit_jobs(

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.payloads import parse_entities, parse_key_phrases
 from hirelake.functions.values import once
-from hirelake.runtime import spread
+from hirelake.runtime import shuffle_width
 
 PAYLOAD_PARSERS = {"key_phrases": parse_key_phrases, "entities": parse_entities}
 
 
 def distinct_replies(replies: DataFrame) -> DataFrame:
-    """One reply per posting. Replies that share an ``ingest_seq`` are copies of each other."""
-    return spread(replies.distinct(), "ingest_seq")
+    """One reply per posting. Replies that share an ``ingest_seq`` are copies of each other.
+
+    They are shuffled by ``ingest_seq`` alone, which a join with the postings can then reuse.
+    """
+    return replies.repartition(shuffle_width(replies.sparkSession), "ingest_seq").distinct()
 
 
 def parse_payloads(replies: DataFrame, *kinds: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.functions.payloads import storable_entities, storable_key_phrases
 from hirelake.functions.postings import has_long_skill, skill_list
 from hirelake.functions.sentiment import ScoreMode, stored_score
 from hirelake.operators.conform import (
@@ -35,7 +36,11 @@ def complete_postings(postings: DataFrame) -> DataFrame:
 def _with_analyses(feed: DataFrame, replies: DataFrame | None, mode: ScoreMode) -> DataFrame:
     if replies is None:
         return feed.withColumns(
-            {field.name: F.lit(None).cast(field.dataType) for field in _NO_ANALYSIS}
+            {
+                field.name: F.lit(None).cast(field.dataType)
+                for field in _NO_ANALYSIS
+                if field.name not in feed.columns
+            }
         )
     analyses = replies.select(
         "ingest_seq",
@@ -46,6 +51,23 @@ def _with_analyses(feed: DataFrame, replies: DataFrame | None, mode: ScoreMode)
     return parse_payloads(feed.join(distinct_replies(analyses), "ingest_seq", "left"))
 
 
+def check_analysed(
+    analysed: DataFrame, text_column: str, mode: ScoreMode = ScoreMode.CONFIDENCE
+) -> DataFrame:
+    """Like `check_postings`, for postings that carry their own analyses: no join and no JSON.
+
+    A phrase or mention that does not fit the warehouse is left out, and a posting whose text was
+    not analysed says nothing about its job's phrases and entities.
+    """
+    results = {
+        "sentiment_score": stored_score(F.col("confidence_scores"), mode),
+        "key_phrases": F.when(F.col("analysed"), storable_key_phrases(text_column)),
+        "entities": F.when(F.col("analysed"), storable_entities()),
+    }
+    feed = as_feed(analysed.withColumns(results), keep=list(results))
+    return _checked(_with_analyses(feed, None, mode))
+
+
 def check_postings(
     source: DataFrame, replies: DataFrame | None = None, mode: ScoreMode = ScoreMode.CONFIDENCE
 ) -> DataFrame:
@@ -55,6 +77,10 @@ def check_postings(
     ``entities``, each null if the posting says nothing about it. ``reasons`` lists all that is
     wrong with the posting, and if anything is, ``rejected`` holds the posting as it came.
     """
+    return _checked(_with_analyses(as_feed(source), replies, mode))
+
+
+def _checked(postings: DataFrame) -> DataFrame:
     faults = {f"missing_{name}": F.isnull(name) for name in REQUIRED} | {
         "bad_coordinate": has_bad_coordinate(),
         "long_skill": has_long_skill("skills"),
@@ -65,8 +91,7 @@ def check_postings(
     reasons = F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
     as_it_came = F.struct(*schemas.REJECTED_POSTINGS.names)
     checked = (
-        _with_analyses(as_feed(source), replies, mode)
-        .withColumn("skills", skill_list("skills_string"))
+        postings.withColumn("skills", skill_list("skills_string"))
         .withColumn("reasons", reasons)
         .withColumn("accepted", F.size("reasons") == 0)
         .withColumn("rejected", F.when(~F.col("accepted"), as_it_came))

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.enrichment.analysis import BUILT_IN, DESCRIPTION, Analysers, analyse, as_replies
+from hirelake.enrichment.analysis import BUILT_IN, DESCRIPTION, Analysers, analyse
 from hirelake.operators.conform import as_feed
 from hirelake.operators.sampling import DEFAULT_SEED, draw_sample
-from hirelake.plans.load import STANDARD, LoadOptions, LoadReport, load
+from hirelake.operators.validation import check_analysed
+from hirelake.plans.load import STANDARD, LoadOptions, LoadReport, load_checked
 from hirelake.runtime import materialize
+from hirelake.sources.exports import read_source
 from hirelake.sources.store import TableStore
-from hirelake.sources.tables import read_source
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,12 @@ def analyse_and_load(
     Only what is loaded is analysed, and only once, which matters when the analysers call a paid
     service. The warehouse at ``target`` is created if there is none.
     """
-    postings = as_feed(read_source(spark, source))
+    postings, damaged = read_source(spark, source)
+    postings = as_feed(postings)
     if sample_size is not None:
         postings = draw_sample(postings, sample_size, seed, or_fewer=True)
     analysed = materialize(analyse(postings, DESCRIPTION, analysers))
-    store, replies = TableStore(spark, target), as_replies(analysed, DESCRIPTION)
-    report = load(store.latest(), analysed, replies, options)
+    store = TableStore(spark, target)
+    checked = check_analysed(analysed, DESCRIPTION, options.score_mode)
+    report = load_checked(store.latest(), checked, options, analysed=True, damaged=damaged)
     return AnalysedLoad(analysed, store, report)

@@ -1,7 +1,8 @@
 """Loading a growing feed month by month, in a way that can stop anywhere and be run again.
 
-Each batch's progress row is published in the same version as its data. A run therefore finds out
-from the store itself what is left to do, and neither loses nor repeats a posting.
+Each batch's progress row and the arrival numbers of its postings are published in the same version
+as its data. A run therefore finds out from the store itself what is left to do, and neither loses
+nor repeats a posting, in whatever order the files were delivered.
 """
 
 from collections.abc import Callable
@@ -26,8 +27,9 @@ PROGRESS_SCHEMA = schemas.record(
     inserted=schemas.BIGINT,
     updated=schemas.BIGINT,
     jobs_after=schemas.BIGINT,
-    last_ingest_seq=schemas.BIGINT,
 )
+PROCESSED = "processed_postings"
+PROCESSED_SCHEMA = schemas.record(ingest_seq=schemas.BIGINT, batch_month=schemas.DATE)
 
 
 def load_new_months(
@@ -39,16 +41,16 @@ def load_new_months(
 ) -> list[date]:
     """Load the postings not loaded yet, one batch per month of ``received_at``, oldest first.
 
-    A month that has grown since it was loaded gets another batch with its later ``ingest_seq``
-    values. ``should_stop`` is asked just before each batch is published; if it says yes, that batch
-    is abandoned and the run ends. Returns the months that this run finished.
+    A month that has grown since it was loaded gets another batch, which like any batch overwrites
+    the earlier ones. ``should_stop`` is asked just before each batch is published; if it says yes,
+    that batch is abandoned and the run ends. Returns the months that this run finished.
     """
     snapshot, finished = store.latest(), []
-    pending = pending_postings(snapshot, postings)
-    if pending.isEmpty():
-        return finished
-    jobs = Warehouse.at(snapshot).fact_job.count()
     with scratch_space(store.spark):
+        pending = pending_postings(snapshot, postings)
+        if pending.isEmpty():
+            return finished
+        jobs = Warehouse.at(snapshot).fact_job.count()
         checked = check_postings(pending, replies, options.score_mode)
         staged = materialize(checked.withColumn("batch_month", _arrival_month()), ["batch_month"])
         for batch in _batches(staged):
@@ -56,6 +58,7 @@ def load_new_months(
             rows = staged.where(F.col("batch_month") == batch.batch_month)
             with scratch_space(store.spark):
                 merge_batch(draft, rows, options, analysed=replies is not None)
+            draft.append(PROCESSED, rows.select(PROCESSED_SCHEMA.names), ["batch_month"])
             jobs = _record_progress(draft, batch, jobs)
             if should_stop(batch.batch_month):
                 break
@@ -65,14 +68,15 @@ def load_new_months(
 
 
 def pending_postings(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
-    """The postings beyond the saved progress of their month."""
-    reached = (
-        snapshot.read(PROGRESS, or_empty=PROGRESS_SCHEMA)
-        .groupBy("batch_month")
-        .agg(F.max("last_ingest_seq").alias("last_ingest_seq"))
-    )
-    is_loaded = (_arrival_month() == F.col("batch_month")) & F.expr("ingest_seq <= last_ingest_seq")
-    return postings.join(reached, is_loaded, "left_anti")
+    """The postings that no batch has processed.
+
+    They are found on their arrival numbers alone, so that a few new ones among many old ones can be
+    fetched without shuffling any text.
+    """
+    if PROCESSED not in snapshot:
+        return postings
+    new = postings.select("ingest_seq").join(snapshot.read(PROCESSED), "ingest_seq", "left_anti")
+    return postings.join(materialize(new), "ingest_seq", "left_semi")
 
 
 def progress_by_month(snapshot: Snapshot) -> DataFrame:
@@ -94,7 +98,6 @@ def _batches(staged: DataFrame) -> list[Row]:
     months = staged.groupBy("batch_month").agg(
         F.count("*").alias("postings"),
         F.count_if(~F.col("accepted")).alias("rejected"),
-        F.max("ingest_seq").alias("last_ingest_seq"),
     )
     return sorted(months.collect())
 

@@ -9,16 +9,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hirelake import schemas
 from hirelake.functions.sentiment import ScoreMode
 from hirelake.operators.audit import LOADER, PostingLog, Signature
-from hirelake.operators.children import CHILD_TABLES, SKILL_LINKS, ChildTable, sync_children
+from hirelake.operators.changes import JobChanges, save_dimension
+from hirelake.operators.children import CHILD_TABLES, SKILL_LINKS, ChildTable
 from hirelake.operators.conform import as_feed
-from hirelake.operators.dimensions import DIMENSIONS, SKILL, Dimension, merge_dimensions
-from hirelake.operators.facts import merge_jobs
-from hirelake.operators.keys import highest_ids
+from hirelake.operators.dimensions import DIMENSIONS, SKILL, merge_dimensions
 from hirelake.operators.validation import (
     accepted_postings,
     check_postings,
@@ -27,11 +24,12 @@ from hirelake.operators.validation import (
 )
 from hirelake.reports.overview import load_summary
 from hirelake.runtime import in_parallel, materialize, scratch_space, spread
+from hirelake.sources.exports import read_source
 from hirelake.sources.store import Draft, Snapshot, TableStore
-from hirelake.sources.tables import table_path
 from hirelake.warehouse import Warehouse
 
 QUARANTINE = "rejected_postings"
+DAMAGED_RECORDS = "damaged_records"
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,10 @@ STANDARD = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The postings that a load took and refused, and the rows that the warehouse then holds."""
+    """The postings that a load took and refused, and the rows that the warehouse then holds.
+
+    ``damaged`` counts the records of a source that could not even be read as postings.
+    """
 
     version: int
     loaded: int
@@ -60,13 +61,23 @@ class LoadReport:
     skill_links: int
     key_phrases: int
     entities: int
+    damaged: int = 0
+
 
+def load_source(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    replies: DataFrame | None = None,
+    options: LoadOptions = STANDARD,
+) -> LoadReport:
+    """Load a folder, file or catalog table of postings into the warehouse at ``target``.
 
-def adopt_warehouse(spark: SparkSession, data_dir: str, target: str) -> TableStore:
-    """Start a store at ``target`` from the star schema in a data folder, without copying it."""
-    store = TableStore(spark, target)
-    store.adopt({name: (table_path(data_dir, name), kind) for name, kind in schemas.STAR.items()})
-    return store
+    Files without ``ingest_seq`` arrive by name and then by position. The warehouse is created if
+    there is none.
+    """
+    postings, damaged = read_source(spark, source)
+    return load(TableStore(spark, target).latest(), postings, replies, options, damaged)
 
 
 def load(
@@ -74,95 +85,71 @@ def load(
     postings: DataFrame,
     replies: DataFrame | None = None,
     options: LoadOptions = STANDARD,
+    damaged: DataFrame | None = None,
 ) -> LoadReport:
     """Merge postings and their text analyses into a version of a store, and publish the next.
 
     Pass ``store.latest()`` to add to a warehouse, or ``store.new()`` to insist on a first load.
     """
-    draft, feed = snapshot.draft(), spread(as_feed(postings), "ingest_seq")
+    feed = as_feed(postings)
+    if replies is None:
+        feed = spread(feed, "ingest_seq")
+    checked = check_postings(feed, replies, options.score_mode)
+    return load_checked(snapshot, checked, options, replies is not None, damaged)
+
+
+def load_checked(
+    snapshot: Snapshot,
+    checked: DataFrame,
+    options: LoadOptions,
+    analysed: bool,
+    damaged: DataFrame | None = None,
+) -> LoadReport:
+    """Publish the version that follows from checked postings; ``damaged`` records are set aside."""
+    draft = snapshot.draft()
     with scratch_space(snapshot.spark):
-        checked = materialize(check_postings(feed, replies, options.score_mode))
-        verdicts = count_verdicts(checked)
-        merge_batch(draft, checked, options, analysed=replies is not None)
+        checked = materialize(checked)
+        merge = partial(merge_batch, draft, checked, options, analysed)
+        verdicts, _ = in_parallel(snapshot.spark, [partial(count_verdicts, checked), merge])
+    counts = {}
+    if damaged is not None:
+        draft.append(DAMAGED_RECORDS, damaged)
+        counts["damaged"] = damaged.count()
     loaded = draft.publish()
-    stored = dict(load_summary(Warehouse.at(loaded)).collect())
-    return LoadReport(loaded.version, verdicts.accepted, verdicts.rejected, **stored)
+    counts.update(load_summary(Warehouse.at(loaded)).collect())
+    return LoadReport(loaded.version, verdicts.accepted, verdicts.rejected, **counts)
 
 
 def merge_batch(draft: Draft, checked: DataFrame, options: LoadOptions, analysed: bool) -> None:
     """Write what a materialised, checked batch changes into a draft version.
 
-    Unless the batch is ``analysed``, key phrases and entities are left as they are. A table that
-    dwarfs the batch is only scanned for the rows that the batch touches, and only those are
-    shuffled and written.
+    Unless the batch is ``analysed``, key phrases and entities are left as they are. Of the tables
+    that grow with the jobs, only the partitions that the batch touches are read and written.
     """
     warehouse, postings = Warehouse.at(draft), accepted_postings(checked)
     children = CHILD_TABLES if analysed else (SKILL_LINKS,)
-    scopes = _patch_scopes(draft, postings, children)
-    stored = warehouse.replacing(
-        **{name: warehouse[name].join(keys, keys.columns, "semi") for name, keys in scopes.items()}
-    )
-    merges, log, after_ids = in_parallel(
-        draft.spark,
-        [
-            lambda: merge_dimensions(warehouse, postings, DIMENSIONS, in_scope=stored),
-            lambda: PostingLog(postings, DIMENSIONS, stored.fact_job, options.signature),
-            lambda: highest_ids(warehouse, (child.table for child in children)),
-        ],
-    )
 
-    def save(table: str, rows: DataFrame) -> None:
-        rows = rows.selectExpr(*schemas.STAR[table].names)
-        if table in scopes:
-            draft.patch(table, rows, scopes[table])
-        else:
-            draft.replace(table, rows)
+    def find_jobs() -> tuple[JobChanges, PostingLog]:
+        jobs = JobChanges(draft, postings, children)
+        return jobs, PostingLog(postings, DIMENSIONS, jobs.stored("fact_job"), options.signature)
 
-    def save_dimension(dimension: Dimension) -> None:
-        save(dimension.table, merges[dimension].table())
+    (jobs, log), merges = in_parallel(
+        draft.spark, [find_jobs, lambda: merge_dimensions(warehouse, postings, DIMENSIONS)]
+    )
 
     def save_children(child: ChildTable) -> None:
-        table = child.table
         if child in children:
-            rows = sync_children(
-                child, stored[table], postings, after_ids[table], merges[SKILL], options.dedupe
-            )
-            save(table, rows)
-        elif table not in draft:
-            save(table, stored[table])
+            jobs.sync(child, merges[SKILL], options.dedupe)
+        elif child.table not in draft:
+            draft.replace(child.table, warehouse[child.table])
 
     in_parallel(
         draft.spark,
         [
             lambda: log.append_to(draft, merges),
-            lambda: save("fact_job", merge_jobs(stored.fact_job, postings, merges)),
+            lambda: jobs.upsert(merges),
             *(partial(save_children, child) for child in CHILD_TABLES),
-            *(partial(save_dimension, dimension) for dimension in DIMENSIONS),
+            *(partial(save_dimension, draft, merge) for merge in merges.values()),
             lambda: draft.append(QUARANTINE, rejected_postings(checked)),
         ],
     )
-
-
-def _patch_scopes(
-    snapshot: Snapshot, postings: DataFrame, children: tuple[ChildTable, ...]
-) -> dict[str, DataFrame]:
-    """For each table that is better patched, the keys of the rows that the batch may change."""
-
-    def mentioned_ids(dimension: Dimension) -> DataFrame:
-        names = dimension.mentions(postings).select(dimension.key().alias("mentioned")).distinct()
-        is_mentioned = dimension.key() == F.col("mentioned")
-        return snapshot.read(dimension.table).join(names, is_mentioned, "semi").select(dimension.id)
-
-    changing = {"fact_job": postings} | {child.table: child.stated(postings) for child in children}
-    scopes = {
-        table: rows.select("job_id").distinct()
-        for table, rows in changing.items()
-        if snapshot.prefers_patch(table, postings)
-    }
-    scopes |= {
-        dimension.table: mentioned_ids(dimension)
-        for dimension in DIMENSIONS
-        if snapshot.prefers_patch(dimension.table, postings)
-    }
-    written = in_parallel(snapshot.spark, (partial(materialize, keys) for keys in scopes.values()))
-    return dict(zip(scopes, written))

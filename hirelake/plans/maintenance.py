@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
-from hirelake.operators.audit import SESSION_USER, Signature, log_deletions
+from hirelake.operators.audit import SESSION_USER, Signature, log_changes
 from hirelake.operators.deletion import jobs_to_delete, unused_dimension_rows
 from hirelake.operators.dimensions import DIMENSIONS
 from hirelake.runtime import in_parallel
@@ -35,15 +35,22 @@ def remove_unused_dimension_rows(
 
 
 def compact(snapshot: Snapshot) -> list[str]:
-    """Rewrite the tables that small batches have left in many pieces; return their names."""
-    draft = snapshot.draft()
-    scattered = [
-        name for name, table in snapshot.tables.items() if table.patches or len(table.folders) > 1
-    ]
+    """Rewrite the tables that appends have left in pieces, and those whose number of buckets is not
+    the session's; return their names. Partitions and sort orders stay.
+    """
+    draft, layouts = snapshot.draft(), {}
+    for name, table in snapshot.tables.items():
+        layout = table.layout
+        if layout.bucket_by:
+            layout = layout.bucketed(snapshot.spark, layout.bucket_by)
+        partitions = {folder.rpartition("/write=")[2].partition("/")[2] for folder in table.folders}
+        if layout != table.layout or len(partitions) < len(table.folders):
+            layouts[name] = layout
+    scattered = list(layouts)
 
     def rewrite(name: str) -> None:
-        partition_by = snapshot.tables[name].partition_by
-        draft.replace(name, snapshot.read(name).hint("rebalance", *partition_by), partition_by)
+        rows = snapshot.read(name).hint("rebalance", *layouts[name].partition_by)
+        draft.replace(name, rows, layouts[name])
 
     if scattered:
         in_parallel(snapshot.spark, (partial(rewrite, name) for name in scattered))
@@ -56,7 +63,7 @@ def _delete(
 ) -> DataFrame:
     """Each table in ``owners`` loses the rows that hold the id of a doomed row of its owner."""
     draft = snapshot.draft()
-    entries = log_deletions(draft, doomed, signature)
+    entries = log_changes(draft, doomed.withColumn("operation", F.lit("DELETE")), signature)
 
     def delete(table: str, owner: str) -> None:
         gone = entries.where(F.col("table_name") == owner)

@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.enrichment.analysis import Analysers, listed_analysers
 from hirelake.operators.annotations import child_tables, with_counts
 from hirelake.operators.audit import job_touches
 from hirelake.operators.integrity import check_foreign_keys
 from hirelake.operators.sampling import DEFAULT_SEED, DEFAULT_SIZE
 from hirelake.plans import maintenance
 from hirelake.plans.analysed_load import analyse_and_load
+from hirelake.plans.backfill import backfill, gap_counts
 from hirelake.plans.incremental import load_new_months, progress_by_month
-from hirelake.plans.load import QUARANTINE, adopt_warehouse, load
+from hirelake.plans.load import QUARANTINE, load
+from hirelake.plans.repair import repair_and_publish
 from hirelake.reports.overview import count_rows
-from hirelake.runtime import output_folder
+from hirelake.runtime import log_reports, output_folder
+from hirelake.sources.database import Database, session_database
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table, table_path
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import Warehouse, adopt_warehouse, open_or_adopt
 
 log = logging.getLogger(__name__)
 
@@ -120,3 +124,29 @@ def purge_unused_dimensions(
     store = adopt_warehouse(spark, data_dir, output_folder(spark, "warehouse", target))
     entries = maintenance.remove_unused_dimension_rows(store.latest())
     return entries.select("table_name", "record_id", "operation", "details")
+
+
+def backfill_text_analyses(
+    spark: SparkSession,
+    data_dir: str,
+    analysers: Analysers | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Fill in the analyses that stored jobs lack, and list each job that had a gap as it is now."""
+    store = open_or_adopt(spark, data_dir, output_folder(spark, "warehouse", target))
+    gaps = backfill(store.latest(), analysers or listed_analysers(Warehouse.at(store.latest())))
+    after = Warehouse.at(store.latest())
+    log_reports(log, {"gaps": gap_counts(gaps, after)})
+    counted = {"key_phrases": after.job_key_phrase, "entities": after.job_entity}
+    return with_counts(after.fact_job.join(gaps, "job_id"), counted).select(
+        "job_id", "gaps", "sentiment_score", "sentiment_label", *counted
+    )
+
+
+def publish_keyed_warehouse(
+    spark: SparkSession, data_dir: str, database: Database | None = None, target: str | None = None
+) -> DataFrame:
+    """Repair the keys, publish the tables with them to a database, and list every repair."""
+    store = open_or_adopt(spark, data_dir, output_folder(spark, "warehouse", target))
+    with session_database(spark, database) as reached:
+        return repair_and_publish(store.latest(), reached)

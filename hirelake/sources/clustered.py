@@ -5,7 +5,8 @@ Parquet can only skip by stored values, so where a lookup goes by a derived one,
 lower case, the copy stores it as an extra column.
 
 Every sort order ends in the table's primary key: a skill, phrase or month that holds a third of all
-rows is then split over neighbouring files and tasks rather than landing in one.
+rows is then split over neighbouring files and tasks rather than landing in one. The store
+remembers each table's layout, so later loads and deletions keep it.
 """
 
 from datetime import date
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.functions.names import name_key
 from hirelake.runtime import in_parallel
-from hirelake.sources.store import Snapshot, TableStore
+from hirelake.sources.store import Layout, Snapshot, TableStore
 from hirelake.warehouse import Warehouse
 
 POSTING_MONTH = "posting_month"
@@ -36,28 +37,35 @@ SORT_ORDERS = {
 def write_clustered(warehouse: Warehouse, store: TableStore) -> Snapshot:
     """Write the star schema to a new store in the `SORT_ORDERS`, every row and value unchanged.
 
-    Jobs also get one folder per posting month.
+    Jobs get one folder per posting month, and child rows are bucketed by what they are sorted by.
     """
-    days = warehouse.dim_date.select("date_id", "full_date")
-    month = F.coalesce(F.date_format("full_date", "yyyy-MM"), F.lit(UNDATED)).alias(POSTING_MONTH)
-    dated = warehouse.fact_job.join(days, "date_id", "left")
-    keyed = warehouse.replacing(
-        fact_job=dated.select(*schemas.STAR["fact_job"].names, month),
-        job_key_phrase=warehouse.job_key_phrase.withColumn(PHRASE_KEY, name_key("phrase")),
-        job_entity=warehouse.job_entity.withColumn(TYPE_KEY, name_key("entity_type")),
-    )
     draft = store.new().draft()
 
     def write(table: str) -> None:
-        rows = keyed[table]
-        if order := SORT_ORDERS.get(table):
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        draft.replace(table, rows, [POSTING_MONTH] if table == "fact_job" else [])
+        layout, order = Layout(), SORT_ORDERS.get(table)
+        if table == "fact_job":
+            layout = Layout(partition_by=order[:1], sort_by=order[1:])
+        elif order:
+            layout = Layout(sort_by=order).bucketed(store.spark, order[0])
+        draft.replace(table, with_lookup_key(table, warehouse[table], warehouse.dim_date), layout)
 
     in_parallel(store.spark, (partial(write, table) for table in schemas.STAR))
     return draft.publish()
 
 
+def with_lookup_key(table: str, rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a table with the extra column that it has in the clustered copy, if any."""
+    columns = schemas.STAR[table].names
+    if table == "fact_job":
+        month = F.coalesce(F.date_format("full_date", "yyyy-MM"), F.lit(UNDATED))
+        dated = rows.join(dates.select("date_id", "full_date"), "date_id", "left")
+        return dated.select(*columns, month.alias(POSTING_MONTH))
+    if table in ("job_key_phrase", "job_entity"):
+        key, source, _ = SORT_ORDERS[table]
+        columns = [*columns, name_key(source).alias(key)]
+    return rows.select(*columns)
+
+
 def is_clustered(warehouse: Warehouse) -> bool:
     """Whether a warehouse was written by `write_clustered`."""
     return POSTING_MONTH in warehouse.fact_job.columns
@@ -69,10 +77,5 @@ def month_folder(day: date) -> str:
 
 
 def skip_outside(table: DataFrame, extra: str, low: Column | str, high: Column | str) -> DataFrame:
-    """Skip the rows whose extra column lies outside a range, if the table has that column.
-
-    Rows that were loaded into the copy later have no value in it, and are always kept.
-    """
-    if extra not in table.columns:
-        return table
-    return table.where(F.col(extra).between(low, high) | F.isnull(extra))
+    """Skip the rows whose extra column lies outside a range, if the table has that column."""
+    return table.where(F.col(extra).between(low, high)) if extra in table.columns else table

@@ -1,7 +1,8 @@
 """Exporting the star schema to a relational database over JDBC, and checking what arrived."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.operators.dimensions import DIMENSIONS
+from hirelake.operators.integrity import FOREIGN_KEYS
 from hirelake.runtime import in_parallel, is_local, materialize, union_all
 from hirelake.warehouse import Warehouse
 
 SETTINGS_PREFIX = "spark.hirelake.database"
 ATTEMPTS = 3
 ROWS_PER_REQUEST = 5_000
+UNIQUE_NAMES = {dimension.table: dimension.names for dimension in DIMENSIONS}
 
 
 @dataclass(frozen=True)
@@ -54,14 +58,14 @@ class Database:
 
 
 @contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The configured database or, in a local session without one, an embedded one for a trial.
+def session_database(spark: SparkSession, given: Database | None = None) -> Iterator[Database]:
+    """The given or configured database or, in a local session without one, an embedded one.
 
     The embedded database runs inside this process, opens no port, and is removed when the block
     ends. Executors on a cluster could not see it, so there the settings are required.
     """
-    if spark.conf.get(f"{SETTINGS_PREFIX}.url", None) or not is_local(spark):
-        yield Database.configured(spark)
+    if given or spark.conf.get(f"{SETTINGS_PREFIX}.url", None) or not is_local(spark):
+        yield given or Database.configured(spark)
         return
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
@@ -77,13 +81,17 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
 
 
 def read_database_table(
-    spark: SparkSession, database: Database, table: str, lowest_id: int, highest_id: int
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    id_range: tuple[int, int],
+    stored_as: str | None = None,
 ) -> DataFrame:
-    """All rows of an exported table; the two ids only decide how connections share the work."""
+    """All rows of an exported table; ``id_range`` only decides how connections share the work."""
     return (
         spark.read.format("jdbc")
-        .options(**database.options(table), partitionColumn=schemas.primary_key(table))
-        .options(lowerBound=lowest_id, upperBound=highest_id)
+        .options(**database.options(stored_as or table), partitionColumn=schemas.primary_key(table))
+        .options(lowerBound=id_range[0], upperBound=id_range[1])
         .load()
         .to(schemas.STAR[table])
     )
@@ -130,27 +138,111 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def export_warehouse(warehouse: Warehouse, database: Database) -> DataFrame:
-    """Replace the ten tables in a database, and return the profile of what was read back.
+def export_warehouse(
+    warehouse: Warehouse, database: Database, all_keys: bool = False
+) -> dict[str, DataFrame]:
+    """Replace the ten tables in a database, and return them as they were read back.
+
+    Spark writes staging tables. Once all of them are reconciled, one transaction swaps them in with
+    their primary keys, and with ``all_keys`` their unique and foreign keys too. So in a database
+    that can roll back changes of its schema, a failed export leaves the earlier tables intact.
+    """
+    spark, suffix = warehouse.spark, uuid.uuid4().hex[:8]
+    staged = {table: f"{table}_{suffix}" for table in schemas.STAR}
+    try:
+        stagings = (partial(_stage, warehouse, database, *names) for names in staged.items())
+        copies = dict(zip(staged, in_parallel(spark, stagings)))
+        with _transaction(spark, database) as session:
+            session.swap_in(staged, all_keys)
+        return copies
+    finally:
+        with _transaction(spark, database) as session:
+            session.drop(staged.values())
+
+
+def _stage(warehouse: Warehouse, database: Database, table: str, staged: str) -> DataFrame:
+    """Write a staging table and read it back.
 
     A task that commits and then loses its executor is run again and inserts its rows twice. So a
-    table whose copy differs from its source in any way is written afresh, and after a few such
-    attempts the export fails.
+    copy that differs from its source in any way is written afresh, a few times at most.
     """
-    spark = warehouse.spark
-
-    def copy(table: str) -> DataFrame:
-        expected = _fingerprint(warehouse[table])
-        id_range = expected["lowest_id"], expected["highest_id"]
-        for _ in range(ATTEMPTS):
-            writer = warehouse[table].write.format("jdbc").options(**database.options(table))
-            writer.mode("overwrite").save()
-            arrived = materialize(read_database_table(spark, database, table, *id_range))
-            found = _fingerprint(arrived)
-            differing = [name for name in expected if found[name] != expected[name]]
-            if not differing:
-                return arrived
-        raise RuntimeError(f"after {ATTEMPTS} exports, {table} still differs in {differing}")
-
-    copies = in_parallel(spark, (partial(copy, table) for table in schemas.STAR))
-    return profile_columns(dict(zip(schemas.STAR, copies)))
+    rows, key = warehouse[table].select(schemas.STAR[table].names), schemas.primary_key(table)
+    expected, options = _fingerprint(rows), database.options(staged)
+    # Databases index only text of a declared length, and only keys that are declared not null.
+    if names := [name for name in UNIQUE_NAMES.get(table, ()) if (name, "string") in rows.dtypes]:
+        longest = rows.agg(F.max(F.octet_length(F.concat_ws("", *names)))).first()[0] or 0
+        declared = (f"{name} VARCHAR({max(longest, schemas.NAME_LENGTH)})" for name in names)
+        options["createTableColumnTypes"] = ", ".join(declared)
+    rows = rows.withColumn(key, F.coalesce(key, F.lit(0)))
+
+    id_range = expected["lowest_id"], expected["highest_id"]
+    for _ in range(ATTEMPTS):
+        # A shuffle rather than the writer's own narrowing, which would narrow the scan as well.
+        writer = rows.repartition(database.connections, key).write.format("jdbc")
+        writer.options(**options).mode("overwrite").save()
+        arrived = read_database_table(warehouse.spark, database, table, id_range, staged)
+        arrived = materialize(arrived)
+        found = _fingerprint(arrived)
+        differing = [name for name in expected if found[name] != expected[name]]
+        if not differing:
+            return arrived
+    raise RuntimeError(f"after {ATTEMPTS} exports, {table} still differs in {differing}")
+
+
+class _SchemaSession:
+    """Statements on whole tables, which Spark's writer cannot issue, in the database's dialect."""
+
+    def __init__(self, spark: SparkSession, connection, url: str):
+        self._spark, self._connection, self._catalog = spark, connection, connection.getMetaData()
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+
+    def drop(self, tables: Iterable[str]) -> None:
+        for table in map(self._stored_name, tables):
+            found = self._catalog.getTables(None, self._connection.getSchema(), table, None)
+            is_there = found.next()
+            found.close()
+            if is_there:
+                self._run(f"DROP TABLE {table}")
+
+    def swap_in(self, staged: Mapping[str, str], all_keys: bool) -> None:
+        for table, staging in staged.items():
+            self._add_key(staging, "PRIMARY KEY", [schemas.primary_key(table)])
+            if all_keys and table in UNIQUE_NAMES:
+                self._add_key(staging, "UNIQUE", UNIQUE_NAMES[table])
+        self.drop(reversed(list(staged)))
+        for table, staging in staged.items():
+            self._run(self._dialect.renameTable(*map(self._identifier, (staging, table))))
+        for table, target in FOREIGN_KEYS if all_keys else ():
+            self._add_key(table, "FOREIGN KEY", [schemas.primary_key(target)], target)
+
+    def _add_key(self, table: str, kind: str, columns: Iterable[str], target: str = "") -> None:
+        listed = ", ".join(map(self._dialect.quoteIdentifier, columns))
+        reference = f" REFERENCES {target} ({listed})" if target else ""
+        self._run(f"ALTER TABLE {table} ADD {kind} ({listed}){reference}")
+
+    def _stored_name(self, table: str) -> str:
+        return table.upper() if self._catalog.storesUpperCaseIdentifiers() else table
+
+    def _identifier(self, table: str):
+        jvm = self._spark._jvm
+        namespace = self._spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
+        identifiers = jvm.org.apache.spark.sql.connector.catalog.Identifier
+        return identifiers.of(namespace, self._stored_name(table))
+
+    def _run(self, sql: str) -> None:
+        statement = self._connection.createStatement()
+        statement.execute(sql)
+        statement.close()
+
+
+@contextmanager
+def _transaction(spark: SparkSession, database: Database) -> Iterator[_SchemaSession]:
+    credentials = (database.user, database.password) if database.user else ()
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, *credentials)
+    connection.setAutoCommit(False)
+    try:
+        yield _SchemaSession(spark, connection, database.url)
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake import schemas
 from hirelake.runtime import union_all, write_table
@@ -18,14 +19,14 @@ from hirelake.sources import filesystem
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Quotes are doubled and a backslash is plain text. An empty field is null; "" is the empty text.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"csv": _CSV_DIALECT | _TIME_FORMAT, "json": _TIME_FORMAT}
+_WRITE_OPTIONS = {"csv": CSV_DIALECT | _TIME_FORMAT, "json": _TIME_FORMAT}
 
 
 def write_landing_files(postings: DataFrame, folder: str, file_format: str) -> None:
@@ -34,18 +35,20 @@ def write_landing_files(postings: DataFrame, folder: str, file_format: str) -> N
     writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)
 
 
-def read_landing_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+def read_landing_files(
+    spark: SparkSession, folder: str, file_format: str, columns: StructType = schemas.RAW_POSTINGS
+) -> DataFrame:
     """All records of a folder with their ``file_name``; ``raw_text`` is set on the damaged ones.
 
     A CSV file is read by one task, as its fields may hold line breaks, so deliver many files.
     """
-    schema = schemas.extended(schemas.RAW_POSTINGS, raw_text=schemas.TEXT)
+    schema = schemas.extended(columns, raw_text=schemas.TEXT)
     reader = spark.read.schema(schema).options(
         mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text"
     )
     if file_format == "csv":
         # By default the reader takes "" for null too. A null marker that no text equals stops that.
-        reader = reader.options(**_CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+        reader = reader.options(**CSV_DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
         # Fail on a file whose header differs, rather than read its fields into the wrong columns.
         reader = reader.option("enforceSchema", "false")
     elif file_format != "json":

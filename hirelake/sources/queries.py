@@ -7,7 +7,7 @@ from hirelake import schemas
 from hirelake.operators.annotations import child_tables, with_counts
 from hirelake.runtime import output_folder
 from hirelake.sources.clustered import POSTING_MONTH, write_clustered
-from hirelake.sources.database import Database, export_warehouse, session_database
+from hirelake.sources.database import Database, export_warehouse, profile_columns, session_database
 from hirelake.sources.store import TableStore
 from hirelake.sources.tables import read_table
 from hirelake.warehouse import Warehouse
@@ -36,8 +36,5 @@ def export_warehouse_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Copy the ten tables to a relational database, and profile every column of the copy."""
-    warehouse = Warehouse.open(spark, data_dir)
-    if database is not None:
-        return export_warehouse(warehouse, database)
-    with session_database(spark) as default:
-        return export_warehouse(warehouse, default)
+    with session_database(spark, database) as reached:
+        return profile_columns(export_warehouse(Warehouse.open(spark, data_dir), reached))

@@ -7,7 +7,8 @@ Spark writes every change to new folders, and one small file publishes them as t
     <root>/_versions/<number>.json     the folders that make up each table
 
 Readers see all of a change or none of it, and a job that stops half-way leaves only folders that no
-version mentions. A store expects one writer at a time.
+version mentions. A change to some rows makes Spark rewrite the partitions that hold them; the next
+version keeps the folders of all others. A store expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,26 +24,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake import schemas
-from hirelake.runtime import empty_frame, in_parallel
+from hirelake.runtime import empty_frame, in_parallel, materialize
 from hirelake.sources import filesystem
 
-# A table is patched rather than rewritten if it has at least this size, fewer patches than this,
-# and the change touches at most one of this many rows.
-PATCH_FROM_BYTES = 256 * 1024 * 1024
-MAX_PATCHES = 16
-PATCH_ONE_ROW_IN = 20
+BUCKET = "bucket"
+BUCKETS_SETTING = "spark.hirelake.store.buckets"
+DEFAULT_BUCKETS = 8
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table lies on disk: in a folder per value of ``partition_by``, or else in ``buckets``
+    folders by a hash of ``bucket_by``; and within each file in the order of ``sort_by``.
+    """
+
+    partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
+    buckets: int = 1
+    sort_by: Sequence[str] = ()
+
+    @property
+    def folder_columns(self) -> list[str]:
+        return [BUCKET] if self.bucket_by else list(self.partition_by)
+
+    def bucketed(self, spark: SparkSession, key: str) -> Layout:
+        """This layout with as many buckets of ``key`` as the session asks for."""
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return replace(self, bucket_by=key, buckets=buckets)
+
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """The rows with all `folder_columns`."""
+        if not self.bucket_by:
+            return rows
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self.buckets)))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the folders that rows belong in, where there is one folder column."""
+        (column,) = self.folder_columns
+        values = self.addressed(rows).select(column).distinct().collect()
+        return {f"{column}={value}" for (value,) in values}
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written. A large partition is spread over many tasks and files."""
+        rows, order = self.addressed(rows), [*self.folder_columns, *self.sort_by]
+        if self.sort_by:
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return rows.hint("rebalance", BUCKET) if self.bucket_by else rows
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where one version of a table lies. Paths are absolute, or relative to the store's root."""
+    """Where one version of a table lies. Paths are absolute, or relative to the store's root.
+
+    A table with one folder column lists each partition's folder; any other lists whole writes.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    patch_key: list[str] = field(default_factory=list)
+    layout: Layout = Layout()
+
+    def split(self, partitions: set[str] | None) -> tuple[StoredTable, list[str]]:
+        """The table within the named partitions, or whole for None, and the other folders."""
+        inside, outside = [], []
+        for folder in self.folders:
+            is_named = partitions is None or folder.rsplit("/", 1)[1] in partitions
+            (inside if is_named else outside).append(folder)
+        return replace(self, folders=inside), outside
 
 
 @dataclass(frozen=True)
@@ -68,18 +115,14 @@ class Snapshot:
         """A table's rows; an empty frame of schema ``or_empty`` if it was never written."""
         if name not in self and or_empty is not None:
             return empty_frame(self.spark, or_empty)
-        table = self.tables[name]
-        return self._patched(table) if table.patches else self._unpatched(table)
-
-    def prefers_patch(self, name: str, changes: DataFrame) -> bool:
-        """Whether so few changes to so large a table are better written beside it than into it."""
-        table = self.tables.get(name)
-        if table is None or len(table.patches) >= MAX_PATCHES:
-            return False
-        folders = map(self.store.path, table.folders)
-        if sum(filesystem.size_in_bytes(self.spark, path) for path in folders) < PATCH_FROM_BYTES:
-            return False
-        return changes.count() * PATCH_ONE_ROW_IN <= self._unpatched(table).count()
+        return self._read(self.tables[name])
+
+    def rows_of(self, name: str, keys: DataFrame, or_empty: StructType) -> DataFrame:
+        """The rows that match ``keys``. Only their buckets are read, if a key decides those."""
+        table = self.tables.get(name) or StoredTable(or_empty.jsonValue())
+        if table.layout.bucket_by in keys.columns:
+            table, _ = table.split(table.layout.partitions_of(keys))
+        return self._read(table).join(keys, keys.columns, "left_semi").select(or_empty.names)
 
     def draft(self) -> Draft:
         """Begin the next version."""
@@ -91,27 +134,17 @@ class Snapshot:
         draft.replace_all(tables)
         return draft.publish()
 
-    def _unpatched(self, table: StoredTable) -> DataFrame:
+    def _read(self, table: StoredTable) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         folders = [self.store.path(folder) for folder in table.folders]
         reader = self.spark.read.schema(schema)
-        if not table.partition_by:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        if not table.layout.folder_columns:
             return reader.parquet(*folders)
-        parent, _ = folders[0].rsplit("/", 1)
+        parent, _ = folders[0].rsplit("/write=", 1)
         return reader.option("basePath", parent).parquet(*folders).selectExpr(*schema.names)
 
-    def _patched(self, table: StoredTable) -> DataFrame:
-        """Keep the rows whose key no later patch removes: one anti join, however many patches."""
-        base = self._unpatched(table)
-        schema = schemas.extended(base.schema, _removes=schemas.BOOLEAN, _patch=schemas.INT)
-        patches = self.spark.read.schema(schema).parquet(*map(self.store.path, table.patches))
-        added = patches.where("_removes IS NULL").drop("_removes")
-        rows = base.withColumn("_patch", F.lit(0)).unionByName(added).alias("kept")
-        superseded = [F.col(f"kept.{key}") == F.col(f"gone.{key}") for key in table.patch_key]
-        superseded.append(F.col("kept._patch") < F.col("gone._patch"))
-        removals = patches.where("_removes").alias("gone")
-        return rows.join(removals, superseded, "left_anti").drop("_patch")
-
 
 class Draft(Snapshot):
     """A version in the making, which nobody else can see until it is published.
@@ -119,10 +152,10 @@ class Draft(Snapshot):
     Each change is written at once. Different tables may be changed from different threads.
     """
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make the table hold just ``rows``."""
-        folder = self._write(name, rows, partition_by)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [folder], list(partition_by))
+        folders = self._write(name, rows, layout)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), folders, layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -130,29 +163,30 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, which is created with that partitioning if it is new."""
-        table = self.tables.get(name) or StoredTable(rows.schema.jsonValue(), [], [*partition_by])
-        if table.patches:
-            raise ValueError(f"{name} has patches, which would hide appended rows")
-        folder = self._write(name, rows, table.partition_by)
-        self.tables[name] = replace(table, folders=[*table.folders, folder])
-
-    def patch(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Let the stored rows that match ``keys`` give way to ``rows``, writing only these two."""
-        table = self.tables[name]
-        if table.patch_key not in ([], keys.columns):
-            raise ValueError(f"{name} is patched by {table.patch_key}, not by {keys.columns}")
-        removals = keys.withColumn("_removes", F.lit(True))
-        both = rows.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(name, both.withColumn("_patch", F.lit(len(table.patches) + 1)))
-        self.tables[name] = replace(table, patches=[*table.patches, folder], patch_key=keys.columns)
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Like `patch`, but rewrite the table where that is the cheaper way."""
-        if self.prefers_patch(name, keys):
-            self.patch(name, rows, keys)
+        new = StoredTable(rows.schema.jsonValue(), layout=Layout(partition_by))
+        table = self.tables.get(name, new)
+        folders = self._write(name, rows, table.layout)
+        self.tables[name] = replace(table, folders=table.folders + folders)
+
+    def upsert(self, name: str, rows: DataFrame, keys: DataFrame, bucket_by: str = "") -> None:
+        """Let the stored rows that match ``keys`` give way to ``rows``, which have no other keys.
+
+        Only the partitions that lose or gain a row are rewritten, in the table's own layout. A new
+        or adopted table has none yet, and is bucketed by ``bucket_by`` or else the first key.
+        """
+        table = self.tables.get(name) or StoredTable(rows.schema.jsonValue())
+        layout = table.layout
+        if not layout.folder_columns:
+            layout, touched = layout.bucketed(self.spark, bucket_by or keys.columns[0]), None
+        elif layout.bucket_by in keys.columns:
+            touched = layout.partitions_of(keys)
         else:
-            kept = self.read(name, or_empty=rows.schema).join(keys, keys.columns, "left_anti")
-            self.replace(name, rows.unionByName(kept))
+            rows, leaving = materialize(rows), self._read(table).join(keys, keys.columns, "semi")
+            touched = layout.partitions_of(rows.unionByName(leaving))
+        inside, outside = table.split(touched)
+        rows = rows.unionByName(self._read(inside).join(keys, keys.columns, "left_anti"))
+        folders = outside + self._write(name, rows, layout)
+        self.tables[name] = StoredTable(table.schema, folders, layout)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match ``keys``."""
@@ -165,10 +199,13 @@ class Draft(Snapshot):
         filesystem.publish_text(self.spark, self.store.version_path(self.version), content)
         return Snapshot(self.store, self.version, dict(self.tables), dict(self.marks))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/write=v{self.version}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self.store.path(folder))
-        return folder
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> list[str]:
+        folder, columns = f"{name}/write=v{self.version}-{uuid.uuid4().hex}", layout.folder_columns
+        layout.arranged(rows).write.partitionBy(*columns).parquet(self.store.path(folder))
+        if len(columns) != 1:
+            return [folder]
+        partitions = filesystem.matching(self.spark, f"{self.store.path(folder)}/*=*")
+        return [f"{folder}/{path.rsplit('/', 1)[1]}" for path in partitions]
 
 
 class TableStore:
@@ -195,7 +232,10 @@ class TableStore:
         if version == 0:
             return Snapshot(self)
         saved = json.loads(filesystem.read_text(self.spark, self.version_path(version)))
-        tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
+        tables = {
+            name: StoredTable(table["schema"], table["folders"], Layout(**table["layout"]))
+            for name, table in saved["tables"].items()
+        }
         return Snapshot(self, version, tables, saved["marks"])
 
     def latest(self) -> Snapshot:
@@ -220,10 +260,14 @@ class TableStore:
             self.path(folder)
             for version in range(max(newest - keep_versions, 0), newest)
             for table in self.at(version + 1).tables.values()
-            for folder in table.folders + table.patches
+            for folder in table.folders
         }
-        written = filesystem.matching(self.spark, f"{self.root}/*/write=*")
-        return [folder for folder in written if folder not in in_use]
+        partly_used, stale = {folder.rsplit("/", 1)[0] for folder in in_use}, []
+        for write in filesystem.matching(self.spark, f"{self.root}/*/write=*"):
+            is_split = write in partly_used
+            folders = filesystem.matching(self.spark, f"{write}/*=*") if is_split else [write]
+            stale += [folder for folder in folders if folder not in in_use]
+        return stale
 
     def adopt(self, tables: Mapping[str, tuple[str, StructType]]) -> Snapshot:
         """Start a new store from Parquet tables elsewhere, given by path and schema.

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake import schemas
-from hirelake.sources import filesystem
 
 DECLARED = {**schemas.FEED, **schemas.WAREHOUSE}
 
@@ -16,22 +15,3 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """All rows of a feed or warehouse table in a data folder."""
     return spark.read.schema(DECLARED[table]).parquet(table_path(data_dir, table))
-
-
-def read_source(spark: SparkSession, source: str) -> DataFrame:
-    """The postings in a Parquet path, a ``.csv`` export or a catalog table, headed as they come.
-
-    Raises ``FileNotFoundError`` for a missing source and ``ValueError`` for an empty one.
-    """
-    is_path = filesystem.exists(spark, source)
-    if is_path and source.rstrip("/").endswith(".csv"):
-        postings = spark.read.csv(source, header=True, multiLine=True, escape='"')
-    elif is_path:
-        postings = spark.read.parquet(source)
-    elif "/" not in source and spark.catalog.tableExists(source):
-        postings = spark.table(source)
-    else:
-        raise FileNotFoundError(f"no path or table named {source}")
-    if postings.isEmpty():
-        raise ValueError(f"{source} holds no postings")
-    return postings

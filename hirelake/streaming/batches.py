@@ -1,13 +1,12 @@
 """Reading the feed as a stream, and applying each micro-batch to a table store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hirelake import schemas
-from hirelake.runtime import SHUFFLE_SETTING, scratch_space, shuffle_width
+from hirelake.runtime import SHUFFLE_SETTING, scratch_space
 from hirelake.sources.store import Draft, TableStore
 
 
@@ -16,34 +15,28 @@ def read_feed(
     folder: str,
     table: str = "raw_postings",
     files_per_batch: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first, with a feed table's schema."""
+    """The Parquet files that appear in a folder, oldest first, with a feed table's schema.
+
+    ``partitions`` is the width of the stream's shuffles and state, by default the session's shuffle
+    width. State keeps the width of its first start for good and writes files for every partition in
+    every batch, so size it for the state that you expect. The session itself is not changed.
+    """
+    if partitions is not None:
+        spark = _session_of_width(spark, partitions)
     reader = spark.readStream.schema(schemas.FEED[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-@contextmanager
-def state_per_core(spark: SparkSession) -> Iterator[None]:
-    """Give the streams started in the block at most one partition of state for each core.
-
-    A stream keeps the shuffle width of its first start for good, and writes files for every
-    partition in every batch. A width chosen for whole tables would swamp it.
-    """
-    width = shuffle_width(spark)
-    spark.conf.set(SHUFFLE_SETTING, min(width, spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_SETTING, width)
-
-
-def start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
-    """Run a batch at an interval such as ``"1 minute"`` or, given None, catch up and stop."""
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=every).start()
+def _session_of_width(spark: SparkSession, partitions: int) -> SparkSession:
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | {SHUFFLE_SETTING: partitions}).items():
+        if own.conf.isModifiable(name) or name.startswith("spark.hirelake."):
+            own.conf.set(name, value)
+    return own
 
 
 def apply_batches(
@@ -56,7 +49,8 @@ def apply_batches(
     """Publish a version per micro-batch, with whatever ``change`` writes into its draft.
 
     The batch's number is published with its data. If the stream stops after that but before Spark
-    has noted the batch as done, the replay is recognised and changes nothing.
+    has noted the batch as done, the replay is recognised and changes nothing. Batches run at an
+    interval such as ``"1 minute"``; without one, the stream catches up and stops.
     """
     mark = f"last_batch_of_{name}"
 
@@ -72,4 +66,5 @@ def apply_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return start(writer.option("checkpointLocation", store.path(f"_streams/{name}")), every)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", store.path(f"_streams/{name}")).start()

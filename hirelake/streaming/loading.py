@@ -1,20 +1,22 @@
 """Keeping the warehouse current, and passing on the jobs that it has not seen."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.enrichment.analysis import DESCRIPTION, Analysers, analyse, as_replies
-from hirelake.operators.annotations import with_counts
-from hirelake.operators.audit import job_touches
-from hirelake.operators.validation import check_postings
+from hirelake.enrichment.analysis import DESCRIPTION, Analysers, analyse
+from hirelake.operators.validation import check_analysed, check_postings, count_verdicts
 from hirelake.plans.load import STANDARD, LoadOptions, merge_batch
-from hirelake.runtime import materialize
+from hirelake.runtime import materialize, union_all
 from hirelake.sources.store import Draft, TableStore
 from hirelake.streaming.batches import apply_batches
-from hirelake.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 UNSEEN_JOBS = "unseen_jobs"
+KNOWN_JOBS = "known_jobs"
 
 
 def load_continuously(
@@ -30,45 +32,43 @@ def load_continuously(
     """
 
     def change(draft: Draft, batch: DataFrame) -> None:
-        replies = None
-        if analysers is not None:
-            batch = materialize(analyse(batch, DESCRIPTION, analysers))
-            replies = as_replies(batch, DESCRIPTION)
-        checked = materialize(check_postings(batch, replies, options.score_mode))
-        merge_batch(draft, checked, options, analysed=replies is not None)
+        if analysers is None:
+            checked = check_postings(batch, None, options.score_mode)
+        else:
+            analysed = materialize(analyse(materialize(batch), DESCRIPTION, analysers))
+            checked = check_analysed(analysed, DESCRIPTION, options.score_mode)
+        checked = materialize(checked)
+        merge_batch(draft, checked, options, analysed=analysers is not None)
+        log.info("version %d: %s", draft.version, count_verdicts(checked))
 
     return apply_batches(postings, store, "load", change, every)
 
 
-def job_activity(warehouse: Warehouse) -> DataFrame:
-    """Every job with the number of postings that touched it, and its date, title and links now."""
-    jobs = warehouse.fact_job.join(warehouse.dim_date, "date_id", "left")
-    counted = {"audit_rows": job_touches(warehouse.audit_log), "skill_links": warehouse.job_skill}
-    return with_counts(jobs, counted).select(
-        "job_id", "audit_rows", "full_date", "job_title", "skill_links"
-    )
-
-
 def pass_on_unseen_jobs(
     postings: DataFrame, known_jobs: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Append the first posting of every job that is not in ``known_jobs`` to `UNSEEN_JOBS`.
 
-    The output table is the memory of what was passed on. Unlike streaming de-duplication it never
-    expires, and it picks the lowest ``ingest_seq`` within a batch rather than any row.
+    The ids of ``known_jobs`` are stored at the first start and enter the stream's keyed state like
+    any other. That state never expires, so a batch reads nothing but itself. For more ids than fit
+    the executors' heaps, choose Spark's RocksDB state store.
     """
+    snapshot = store.latest()
+    if KNOWN_JOBS not in snapshot:
+        snapshot = snapshot.commit({KNOWN_JOBS: known_jobs.select("job_id")})
+    (folder,) = snapshot.tables[KNOWN_JOBS].folders
+    known = postings.sparkSession.readStream.schema("job_id bigint").parquet(store.path(folder))
+    arrivals = [postings.selectExpr("job_id", "struct(*) AS posting"), known]
+    arrivals = union_all(arrivals, fill_missing=True).where("job_id IS NOT NULL")
+    # De-duplication would keep any posting of a job, so it only tells which ids are new.
+    new_ids = arrivals.select("job_id").dropDuplicates().withColumn("is_new", F.lit(True))
 
     def change(draft: Draft, batch: DataFrame) -> None:
-        passed_on = draft.read(UNSEEN_JOBS, or_empty=batch.schema)
-        firsts = materialize(
-            batch.groupBy("job_id")
-            .agg(F.min_by(F.struct(*batch.columns), "ingest_seq").alias("first"))
-            .select("first.*")
+        jobs = batch.groupBy("job_id").agg(
+            F.expr("bool_or(is_new) AND NOT bool_or(is_new IS NULL AND posting IS NULL) AS unseen"),
+            F.min_by("posting", "posting.ingest_seq").alias("first"),
         )
-        # Picking out the batch's jobs first lets Spark scan the known ones and not shuffle them.
-        known = known_jobs.select("job_id").union(passed_on.select("job_id"))
-        repeated = known.join(firsts, "job_id", "left_semi")
-        unseen = firsts.join(repeated, "job_id", "left_anti").select(batch.columns)
-        draft.append(UNSEEN_JOBS, unseen)
+        draft.append(UNSEEN_JOBS, jobs.where("unseen").select("first.*"))
 
-    return apply_batches(postings.where("job_id IS NOT NULL"), store, UNSEEN_JOBS, change, every)
+    stream = union_all([arrivals, new_ids], fill_missing=True)
+    return apply_batches(stream, store, UNSEEN_JOBS, change, every)

@@ -1,4 +1,8 @@
-"""Pairing arriving postings with the language service's replies, as a join of two streams."""
+"""Pairing arriving postings with the language service's replies.
+
+A join of two streams would drop, without a trace, every posting that lags behind its watermark. So
+the open postings and the unclaimed replies are kept in a table, and each batch is joined with that.
+"""
 
 from datetime import datetime, timedelta
 
@@ -7,11 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake import schemas
+from hirelake.runtime import in_parallel, materialize, union_all
 from hirelake.sources import filesystem
-from hirelake.streaming.batches import start, state_per_core
+from hirelake.sources.store import Draft, TableStore
+from hirelake.streaming.batches import apply_batches
 
 REPLY_WINDOW = timedelta(hours=1)
 DISORDER = timedelta(minutes=10)
+RETENTION = timedelta(days=30)
+
+MATCHED_TABLE, WAITING_TABLE = "matched_postings", "waiting"
+POSTING_CLOCK, REPLY_CLOCK, LAGGING = "posting_clock", "reply_clock", "lagging_postings"
+ANSWER = ("replied_at", "sentiment", "error_code")
+BEFORE_ALL_TIME = -(2**62)
 
 MATCHED = schemas.record(
     ingest_seq=schemas.BIGINT,
@@ -23,14 +35,23 @@ MATCHED = schemas.record(
 )
 
 
+def _micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
+def _events(stream: DataFrame, kind: str, time_column: str, *columns: str) -> DataFrame:
+    moment = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time_column}) AS moment"
+    return stream.selectExpr(f"'{kind}' AS kind", moment, *columns)
+
+
 class ReplyMatcher:
     """Releases each posting once: with its reply, or without when its window has passed.
 
-    State is kept only for the open windows. Time is the streams' own, so when they fall silent the
-    last postings wait; `advance_clock` then tells the matcher that time has moved on.
+    Time is that of the replies, less the ``disorder`` by which one may lag behind the newest. When
+    they fall silent the last postings wait; `advance_clock` then says that time has moved on.
 
-    ``disorder`` is how far a row may lag behind the newest one of its own stream. Spark ignores
-    rows that lag further, so set it generously: it only delays the unanswered postings.
+    A posting comes out however far it lags behind its stream, and `lagging_postings` counts those
+    beyond the ``disorder``. It still gets its reply if it lags by no more than the ``retention``.
     """
 
     def __init__(
@@ -39,70 +60,80 @@ class ReplyMatcher:
         folder: str,
         window: timedelta = REPLY_WINDOW,
         disorder: timedelta = DISORDER,
+        retention: timedelta = RETENTION,
     ):
-        self.spark = spark
-        self.folder = folder
-        self.window = window
-        self.disorder = disorder
+        self.store = TableStore(spark, folder)
+        self.window, self.disorder, self.retention = window, disorder, retention
+        self._ticks = self.store.path("_clock")
 
     def start(
         self, postings: DataFrame, replies: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start, or resume, matching streams that follow ``received_at`` and ``replied_at``."""
-        asked = self._clocked(postings.select("ingest_seq", "job_id", "received_at"), "received_at")
-        answers = self._clocked(
-            replies.select("ingest_seq", "replied_at", "sentiment", "error_code"), "replied_at"
-        )
-        answers = answers.dropDuplicates(["ingest_seq", "clock"])
-        window = f"INTERVAL {self.window.total_seconds()} SECONDS"
-        in_time = F.expr(
-            f"""posting.ingest_seq = reply.ingest_seq
-            AND reply.clock >= posting.clock AND reply.clock <= posting.clock + {window}
-            AND replied_at - received_at BETWEEN INTERVAL 0 SECONDS AND {window}"""
-        )
-        matched = (
-            asked.alias("posting")
-            .join(answers.alias("reply"), in_time, "left")
-            .selectExpr(
-                "posting.ingest_seq",
-                "job_id",
-                "replied_at IS NOT NULL AS answered",
-                "replied_at",
-                "sentiment",
-                "error_code",
-            )
-        )
-        writer = matched.writeStream.format("parquet").options(
-            path=f"{self.folder}/matched", checkpointLocation=f"{self.folder}/checkpoint"
-        )
-        with state_per_core(self.spark):
-            return start(writer, every)
+        filesystem.make_folder(self.store.spark, self._ticks)
+        ticks = postings.sparkSession.readStream.schema("tick timestamp_ntz").parquet(self._ticks)
+        streams = [
+            _events(postings, "posting", "received_at", "ingest_seq", "job_id"),
+            _events(replies, "reply", "replied_at", "ingest_seq", *ANSWER),
+            _events(ticks, "tick", "tick"),
+        ]
+        events = union_all(streams, fill_missing=True)
+        return apply_batches(events, self.store, MATCHED_TABLE, self._match, every)
 
     def advance_clock(self, now: datetime) -> None:
-        """Promise that both streams have delivered everything up to ``now``."""
+        """Promise that all replies up to ``now`` have been delivered."""
         tick = F.lit((now + self.disorder).isoformat()).cast(schemas.TIME).alias("tick")
-        beat = self.spark.range(1, numPartitions=1).select(tick)
-        beat.write.mode("append").parquet(f"{self.folder}/clock")
+        beat = self.store.spark.range(1, numPartitions=1).select(tick)
+        beat.write.mode("append").parquet(self._ticks)
 
     def matched(self) -> DataFrame:
         """The postings released so far."""
-        return self.spark.read.schema(MATCHED).parquet(f"{self.folder}/matched")
-
-    def _clocked(self, stream: DataFrame, time_column: str) -> DataFrame:
-        """Add a watermarked ``clock`` that the stream's rows and `advance_clock` both move on.
-
-        A watermark needs an instant after the epoch, so the zone-less time is read as UTC and kept
-        above it. The ticks are dropped by a test on the clock itself, which Spark cannot move ahead
-        of the watermark.
-        """
-        filesystem.make_folder(self.spark, f"{self.folder}/clock")
-        ticks = self.spark.readStream.schema("tick timestamp_ntz").parquet(f"{self.folder}/clock")
-        ticks = ticks.selectExpr("0L AS ingest_seq", f"tick AS {time_column}", "true AS is_tick")
-        micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time_column})"
-        return (
-            stream.unionByName(ticks, allowMissingColumns=True)
-            .withColumn("clock", F.expr(f"timestamp_micros(greatest({micros}, 1000000))"))
-            .withWatermark("clock", f"{self.disorder.total_seconds()} seconds")
-            .where("NOT (clock <=> IF(is_tick, clock, NULL))")
-            .drop("is_tick")
+        return self.store.latest().read(MATCHED_TABLE, or_empty=MATCHED)
+
+    def lagging_postings(self) -> int:
+        """How many postings have come more than the ``disorder`` behind an earlier batch."""
+        return self.store.latest().marks.get(LAGGING, 0)
+
+    def _match(self, draft: Draft, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        self._move_clocks(draft.marks, batch)
+        events = batch.unionByName(draft.read(WAITING_TABLE, or_empty=batch.schema))
+        postings, replies = (
+            events.where(F.col("kind") == kind).select("ingest_seq", F.struct("*").alias(kind))
+            for kind in ("posting", "reply")
         )
+        asked, replied = F.col("posting.moment"), F.col("reply.moment")
+        answered = (replied - asked).between(0, _micros(self.window)).eqNullSafe(True)
+        expired = asked < draft.marks[REPLY_CLOCK] - _micros(self.window + self.disorder)
+        claimable = replied >= draft.marks[POSTING_CLOCK] - _micros(self.retention)
+
+        pairs = postings.join(replies.dropDuplicates(["ingest_seq"]), "ingest_seq", "full")
+        pairs = materialize(pairs)
+        released = pairs.where(answered | expired).select(
+            "ingest_seq",
+            "posting.job_id",
+            answered.alias("answered"),
+            *(F.when(answered, F.col("reply")[name]).alias(name) for name in ANSWER),
+        )
+        waits = F.when(asked.isNull(), claimable).otherwise(~answered & ~expired)
+        waiting = pairs.where(waits).select(F.inline(F.array(F.coalesce("posting", "reply"))))
+        in_parallel(
+            draft.spark,
+            [
+                lambda: draft.append(MATCHED_TABLE, released),
+                lambda: draft.replace(WAITING_TABLE, waiting),
+            ],
+        )
+
+    def _move_clocks(self, marks: dict[str, int], batch: DataFrame) -> None:
+        moment, is_posting = F.col("moment"), F.col("kind") == "posting"
+        lags = moment < marks.get(POSTING_CLOCK, BEFORE_ALL_TIME) - _micros(self.disorder)
+        lagging, *newest = batch.agg(
+            F.count_if(is_posting & lags),
+            F.max(F.when(is_posting, moment)),
+            F.max(F.when(~is_posting, moment)),
+        ).first()
+        marks[LAGGING] = marks.get(LAGGING, 0) + lagging
+        for clock, seen in zip((POSTING_CLOCK, REPLY_CLOCK), newest):
+            before = marks.get(clock, BEFORE_ALL_TIME)
+            marks[clock] = before if seen is None else max(before, seen)

@@ -9,7 +9,7 @@ from hirelake.functions.names import name_key
 from hirelake.functions.postings import storable_skill_list
 from hirelake.runtime import in_parallel, materialize
 from hirelake.sources.store import Draft, TableStore
-from hirelake.streaming.batches import apply_batches, state_per_core
+from hirelake.streaming.batches import apply_batches
 
 POSTING_TREND = "posting_trend"
 SKILL_DEMAND = "current_skill_demand"
@@ -50,8 +50,7 @@ def track_posting_trend(
         changed = materialize(changed)
         draft.upsert(POSTING_TREND, changed, changed.select("posting_date", "portal"))
 
-    with state_per_core(store.spark):
-        return apply_batches(counts, store, POSTING_TREND, change, every)
+    return apply_batches(counts, store, POSTING_TREND, change, every)
 
 
 def track_skill_demand(
@@ -60,22 +59,21 @@ def track_skill_demand(
     """Keep `SKILL_DEMAND` current: the listings and jobs of each skill on the jobs' latest lists.
 
     The latest list of every job is kept in `SKILL_LISTS`. A batch withdraws the lists it outdates
-    and adds its own, so its work follows the size of the batch, not of all jobs so far.
+    and adds its own, so the demand is never counted afresh.
     """
 
     def change(draft: Draft, batch: DataFrame) -> None:
         latest = materialize(_latest_lists(batch))
-        stored = draft.read(SKILL_LISTS, or_empty=latest.schema).join(latest, "job_id", "semi")
+        stored = draft.rows_of(SKILL_LISTS, latest.select("job_id"), latest.schema)
         newer = materialize(
             latest.join(stored.toDF("job_id", "old_seq", "old_skills"), "job_id", "left").where(
                 "old_seq IS NULL OR old_seq < ingest_seq"
             )
         )
         moves = _demand(newer, "skills", 1).unionByName(_demand(newer, "old_skills", -1))
-        moved = moves.select("skill").distinct()
+        moved = materialize(moves.select("skill").distinct())
         demand = (
-            draft.read(SKILL_DEMAND, or_empty=DEMAND_SCHEMA)
-            .join(moved, "skill", "semi")
+            draft.rows_of(SKILL_DEMAND, moved, DEMAND_SCHEMA)
             .unionByName(moves)
             .groupBy("skill")
             .agg(F.sum("listings").alias("listings"), F.sum("job_count").alias("job_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake import schemas
 from hirelake.runtime import empty_frame
 from hirelake.sources.store import Snapshot, TableStore
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, table_path
 
 
 class Warehouse:
@@ -70,3 +70,16 @@ class Warehouse:
         if name not in schemas.WAREHOUSE:
             raise AttributeError(name)
         return self[name]
+
+
+def adopt_warehouse(spark: SparkSession, data_dir: str, target: str) -> TableStore:
+    """Start a store at ``target`` from the star schema in a data folder, without copying it."""
+    store = TableStore(spark, target)
+    store.adopt({name: (table_path(data_dir, name), kind) for name, kind in schemas.STAR.items()})
+    return store
+
+
+def open_or_adopt(spark: SparkSession, data_dir: str, target: str) -> TableStore:
+    """The store at ``target``, started from a data folder if it holds nothing yet."""
+    store = TableStore(spark, target)
+    return store if store.has_version() else adopt_warehouse(spark, data_dir, target)

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from hirelake.runtime import start_session
-from hirelake.sources import store as store_module
 from hirelake.sources.store import TableStore
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -36,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,12 +57,15 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -73,10 +77,3 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-
-
-@pytest.fixture
-def always_patch(monkeypatch):
-    """Treat every stored table as one that dwarfs its changes."""
-    monkeypatch.setattr(store_module, "PATCH_FROM_BYTES", 0)
-    monkeypatch.setattr(store_module, "PATCH_ONE_ROW_IN", 0)

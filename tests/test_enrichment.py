@@ -1,17 +1,23 @@
 """The built-in analysers, and the containment of a caller's failing model."""
 
+import json
+import statistics
+from contextlib import suppress
+
 import pytest
+from pyspark import TaskContext
 
 from hirelake import schemas
 from hirelake.enrichment import analysis, queries
-from hirelake.enrichment.analysis import Analysers, analyse, as_replies, model_analyser
-from hirelake.enrichment.entities import count_mentions
+from hirelake.enrichment.analysis import Analysers, analyse, model_analyser
+from hirelake.enrichment.entities import count_mentions, with_entities
 from hirelake.enrichment.lexicon import Lexicon, with_sentiment
 from hirelake.enrichment.models import call_model, failure_counts
 from hirelake.enrichment.phrases import with_key_phrases
 from hirelake.sources.store import TableStore
+from hirelake.sources.tables import read_table
 from tests.odd_rows import odd_tables
-from tests.support import bag, frame, write_data_folder
+from tests.support import bag, frame, posting, write_data_folder
 
 
 @pytest.fixture
@@ -87,14 +93,36 @@ def test_models_as_analysers_fail_one_analysis_at_a_time(texts):
         model_analyser(phrases, analysis.KEY_PHRASE_RESULT),
         model_analyser(entities, analysis.ENTITY_RESULT),
     )
-    replies = as_replies(analyse(texts("easy", "hard", " "), "text", analysers), "text")
-    assert in_order(replies, "sentiment", "key_phrases_json", "entities_json") == [
-        ("negative", '[{"phrase":"easy","source":"text"}]', "[]"),
-        ("negative", None, "[]"),
-        (None, "[]", "[]"),
+    analysed = analyse(texts("easy", "hard", " "), "text", analysers)
+    assert in_order(analysed, "sentiment_label", "key_phrases", "entities") == [
+        ("Negative", ["easy"], []),
+        ("Negative", None, []),
+        (None, [], []),
     ]
 
 
+def test_the_calls_for_a_small_sample_are_spread_over_tasks(texts):
+    def model(documents):
+        return [{"task": TaskContext.get().partitionId()}] * len(documents)
+
+    rows, result = texts(*["text"] * 1500).coalesce(1), schemas.record(task=schemas.INT)
+    assert len(bag(call_model(rows, "text", model, result, parallelism=5), "task")) == 5
+    assert len(bag(model_analyser(model, result, parallelism=5)(rows, "text"), "task")) == 5
+
+
+def test_the_types_of_names_follow_their_cues(texts):
+    text = "Start in March. Fluent in English, skilled in Python. Report to Alice and Bob in Yew."
+    (found,) = with_entities(texts(text), "text").collect()
+    assert {entity.entity_name: entity.entity_type for entity in found.entities} == {
+        "March": "DateTime",
+        "English": "Skill",
+        "Python": "Skill",
+        "Alice": "Person",
+        "Bob": "Person",
+        "Yew": "Location",
+    }
+
+
 def test_enrichment_of_odd_texts_is_complete_and_stored(spark, tmp_path):
     tables, target = odd_tables(seed=12), str(tmp_path / "out")
     folder = write_data_folder(tmp_path / "data", **tables)
@@ -110,15 +138,39 @@ def test_enrichment_of_odd_texts_is_complete_and_stored(spark, tmp_path):
     saved = TableStore(spark, target).latest()
     assert saved.read("key_phrases").count() == sum(len(row.key_phrases) for row in enriched)
     assert saved.read("entities").count() == sum(len(row.entities) for row in enriched)
-    preview = queries.preview_enrichment(spark, folder)
-    assert bag(preview) == bag(saved.read("preview"))
-    assert bag(preview, "section") == {("sentiment",): 5, ("phrase",): 10, ("entity",): 10}
-
-
-def test_the_built_in_analysers_mostly_agree_with_the_service(spark, data_dir, tmp_path):
-    queries.enrich_postings(spark, data_dir, target=str(tmp_path))
-    agreement = TableStore(spark, str(tmp_path)).latest().read("agreement").first()
-    assert agreement.labels >= 0.65
-    for kind in ("phrase", "entity"):
-        recall, precision = agreement[f"{kind}_recall"], agreement[f"{kind}_precision"]
-        assert recall >= 0.5 and recall / precision <= 3
+    sections = bag(saved.read("preview"), "section")
+    assert sections == {("sentiment",): 5, ("phrase",): 10, ("entity",): 10}
+
+
+@pytest.mark.parametrize("first_with_place", [0, 150])
+def test_the_preview_shows_the_earliest_results(spark, tmp_path, first_with_place):
+    feed = [
+        posting(at, job_description="Calm" + " in Yew" * (at >= first_with_place))
+        for at in range(200)
+    ]
+    preview = queries.preview_enrichment(spark, write_data_folder(tmp_path, raw_postings=feed))
+    expected = [("sentiment", at, "Positive") for at in range(5)]
+    expected += [("entity", first_with_place + at, "Yew") for at in range(10)]
+    assert bag(preview.where("section != 'phrase'"), "section", "job_id", "found") == bag(expected)
+
+
+def test_the_built_in_analysers_mostly_agree_with_the_service(spark, data_dir):
+    ours = {row.ingest_seq: row for row in queries.enrich_postings(spark, data_dir).collect()}
+    replies = read_table(spark, data_dir, "text_analyses").distinct().collect()
+    labels = [(ours[row.ingest_seq].sentiment_label, row.sentiment) for row in replies]
+    assert statistics.mean(own == label.title() for own, label in labels if label) >= 0.65
+
+    def compare(kind: str, members: tuple[str, ...]) -> tuple[float, float]:
+        true, found = set(), set()
+        for row in replies:
+            with suppress(AttributeError, KeyError, TypeError, ValueError):
+                listed = json.loads(row[f"{kind}_json"])
+                true |= {(row[0], *(each[name].lower() for name in members)) for each in listed}
+                own = [each[:2] if kind == "entities" else [each] for each in ours[row[0]][kind]]
+                found |= {(row[0], *map(str.lower, each)) for each in own}
+        return len(true & found) / len(true), len(found) / len(true)
+
+    recall, surplus = compare("key_phrases", ("phrase",))
+    assert recall >= 0.5 and surplus <= 3
+    recall, surplus = compare("entities", ("entity", "type"))
+    assert recall >= 0.85 and surplus <= 1.3

@@ -3,10 +3,10 @@
 from datetime import date
 
 from hirelake.plans.incremental import load_new_months, progress_by_month
-from hirelake.plans.load import adopt_warehouse
+from hirelake.warehouse import adopt_warehouse
 from tests.odd_rows import odd_tables
 from tests.row_by_row import RowByRowWarehouse
-from tests.support import postings_frame, replies_frame, write_data_folder
+from tests.support import bag, posting, postings_frame, replies_frame, write_data_folder
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
@@ -34,3 +34,10 @@ def test_a_stopped_load_resumes_and_then_follows_a_growing_month(spark, tmp_path
     assert march.postings + april.postings == len(feed)
     assert march.rejected + april.rejected == len(expected.rejected)
     assert april.jobs_after == march.jobs_after + april.inserted == len(expected.tables["fact_job"])
+
+
+def test_a_posting_that_is_delivered_late_is_still_loaded(spark, store):
+    load_new_months(store, postings_frame(spark, map(posting, [1, 3])))
+    load_new_months(store, postings_frame(spark, map(posting, [1, 2, 3])))
+    assert bag(store.latest().read("fact_job"), "job_id") == bag([(1,), (2,), (3,)])
+    assert bag(progress_by_month(store.latest()), "postings", "inserted") == bag([(3, 3)])

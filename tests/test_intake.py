@@ -34,6 +34,11 @@ def test_a_source_without_job_ids_is_refused(spark):
         conform(frame(spark, "Company string", [("Acme",)]))
 
 
+def test_repeated_job_ids_without_any_order_are_refused(spark):
+    with pytest.raises(ValueError, match="repeats job ids"):
+        conform(frame(spark, EXPORT, [("17", "Acme"), ("17", "Oak")]))
+
+
 def test_an_unreadable_value_rejects_its_posting_and_is_kept(spark):
     checked = check_postings(frame(spark, EXPORT, [("17", "Acme", "soon", None)]))
     (rejected,) = rejected_postings(checked).collect()

@@ -7,12 +7,13 @@ import pytest
 
 from hirelake import schemas
 from hirelake.functions.sentiment import ScoreMode
+from hirelake.operators import changes
+from hirelake.operators import queries as steps
 from hirelake.operators.audit import Signature
 from hirelake.operators.integrity import check_keys
-from hirelake.plans import load as load_module
-from hirelake.plans.load import QUARANTINE, LoadOptions, LoadReport, adopt_warehouse, load
+from hirelake.plans.load import QUARANTINE, LoadOptions, LoadReport, load
 from hirelake.plans.queries import build_warehouse, sample_enrich_load
-from hirelake.warehouse import Warehouse
+from hirelake.warehouse import Warehouse, adopt_warehouse
 from tests.odd_rows import odd_tables
 from tests.row_by_row import RowByRowWarehouse
 from tests.support import bag, posting, postings_frame, replies_frame, reply, write_data_folder
@@ -41,14 +42,13 @@ def test_load_without_broadcasts_equals_row_by_row(spark, tmp_path, as_if_large,
     assert report == LoadReport(2, len(tables["raw_postings"]) - rejected, rejected, *sizes)
 
 
-def test_patching_in_three_batches_equals_row_by_row(spark, tmp_path, always_patch):
+def test_three_batches_equal_row_by_row_and_seek_the_highest_ids_once(spark, tmp_path, monkeypatch):
     tables = odd_tables(seed=3)
     store = adopted(spark, tmp_path, tables)
     feed = sorted(tables["raw_postings"], key=lambda row: row["ingest_seq"])
     for batch in (feed[:5], feed[5:110], feed[110:]):
         load_rows(store.latest(), batch, tables["text_analyses"])
-
-    assert all(len(store.latest().tables[name].patches) == 3 for name in schemas.STAR)
+        monkeypatch.setattr(changes, "highest_ids", None)
     RowByRowWarehouse(tables).assert_stored_in(store.latest())
 
 
@@ -110,7 +110,7 @@ def test_a_load_that_fails_half_way_shows_readers_nothing(spark, tmp_path, monke
         raise ConnectionError
 
     store = adopted(spark, tmp_path, {})
-    monkeypatch.setattr(load_module, "merge_jobs", lose_the_cluster)
+    monkeypatch.setattr(changes, "merge_jobs", lose_the_cluster)
     with pytest.raises(ConnectionError):
         load(store.latest(), postings_frame(spark, [posting(1)]))
     assert any((tmp_path / "store" / "dim_company").rglob("*.parquet"))
@@ -138,8 +138,47 @@ def test_a_sample_is_analysed_and_loaded(spark, tmp_path):
             assert Decimal("0.3333") <= row.sentiment_score <= 1
         else:
             assert (row.sentiment_score, row.key_phrases, row.entities) == (None, 0, 0)
-    last_of_job = {row.job_id: row for row in drawn if row.loaded}.values()
+    last_of_job = {row.job_id: row for row in drawn if row.loaded and row.sentiment_score}.values()
     warehouse = Warehouse.open(spark, target)
-    assert warehouse.fact_job.count() == len(last_of_job)
+    assert warehouse.fact_job.count() == len({row.job_id for row in drawn if row.loaded})
     assert warehouse.job_key_phrase.count() == sum(row.key_phrases for row in last_of_job) > 0
     assert warehouse.job_entity.count() == sum(row.entities for row in last_of_job) > 0
+
+
+STEPS = {
+    steps.upsert_companies: ["dim_company"],
+    steps.upsert_locations: ["dim_location"],
+    steps.upsert_dates: ["dim_date"],
+    steps.upsert_roles_and_portals: ["dim_role", "dim_portal"],
+    steps.upsert_skills: ["dim_skill"],
+    steps.upsert_jobs: ["fact_job"],
+    steps.sync_job_skills: ["job_skill", "dim_skill"],
+    steps.sync_job_key_phrases: ["job_key_phrase"],
+    steps.sync_job_entities: ["job_entity"],
+    steps.audit_jobs: ["audit_log"],
+    steps.audit_dimensions: ["audit_log"],
+    steps.audit_skills: ["audit_log"],
+}
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_two_batches_of_a_step_store_what_one_does(spark, tmp_path, step):
+    tables = odd_tables(seed=8)
+    middle = sorted(row["ingest_seq"] for row in tables["raw_postings"])[60]
+    step(spark, write_data_folder(tmp_path / "all", **tables), target=str(tmp_path / "once"))
+    for is_late in (False, True):
+        feed = {
+            name: [row for row in tables[name] if (row["ingest_seq"] > middle) == is_late]
+            for name in schemas.FEED
+        }
+        folder = write_data_folder(tmp_path / str(is_late), **tables | feed)
+        step(spark, folder, target=str(tmp_path / "twice"))
+
+    once, twice = (Warehouse.open(spark, str(tmp_path / name)) for name in ("once", "twice"))
+    for table in STEPS[step]:
+        key, *columns = schemas.WAREHOUSE[table].names
+        if table in schemas.CHILD_MEASURES:
+            # A row that one batch removes and the next lists again is spelled and numbered anew.
+            assert set(bag(twice[table], key).values()) == {1}
+            key, columns = "0", [f"lower(rtrim(string({name})))" for name in columns]
+        assert bag(once[table], key, *columns) == bag(twice[table], key, *columns)

@@ -1,10 +1,18 @@
-"""Deletions remove exactly what they should, once, and log it."""
+"""Deletions, backfills and repairs change exactly what they should, once, and log it."""
+
+from decimal import Decimal
 
 import pytest
 
 from hirelake import schemas
-from hirelake.plans.load import adopt_warehouse
+from hirelake.enrichment.analysis import KEY_PHRASE_RESULT, Analysers, model_analyser
+from hirelake.operators.integrity import check_keys
+from hirelake.plans.backfill import backfill, gap_counts
 from hirelake.plans.maintenance import remove_jobs, remove_unused_dimension_rows
+from hirelake.plans.queries import backfill_text_analyses
+from hirelake.plans.repair import repair_keys
+from hirelake.sources.store import TableStore
+from hirelake.warehouse import Warehouse, adopt_warehouse
 from tests.odd_rows import odd_tables
 from tests.support import bag, frame, write_data_folder
 
@@ -15,9 +23,7 @@ def store(spark, tmp_path):
     return adopt_warehouse(spark, folder, str(tmp_path / "store"))
 
 
-@pytest.mark.parametrize("regime", ["as_if_large", "always_patch"])
-def test_jobs_go_with_their_child_rows_and_nothing_else(spark, store, request, regime):
-    request.getfixturevalue(regime)
+def test_jobs_go_with_their_child_rows_and_nothing_else(spark, store, as_if_large):
     before = store.latest()
     job_ids = frame(spark, "job_id bigint", [(7,), (7,), (-3,), (None,), (404,)])
     entries = remove_jobs(before, job_ids)
@@ -44,3 +50,52 @@ def test_purging_keeps_exactly_the_rows_in_use(store):
         kept = [row for row in before.read(table).collect() if (row[key],) in used]
         assert bag(after.read(table)) == bag(kept)
     assert remove_unused_dimension_rows(after).isEmpty()
+
+
+def test_a_backfill_fills_each_gap_alone_and_only_once(spark, tmp_path):
+    texts = {1: "Calm, calm shifts in Oakham, near Oakham", 2: "Harsh work", 3: " ", 4: "the"}
+    jobs = [{"job_id": at, "job_description": text} for at, text in texts.items()]
+    jobs[1] |= {"sentiment_score": Decimal("0.1"), "sentiment_label": "Negative"}
+    stored = [(70, 2, None, None), (71, None, "stray", "Title")]
+    places, target = [(1, "Oakham", "Elbonia")], str(tmp_path / "store")
+    folder = write_data_folder(tmp_path, fact_job=jobs, job_key_phrase=stored, dim_location=places)
+    every = ["sentiment", "key_phrases", "entities"]
+    assert bag(backfill_text_analyses(spark, folder, target=target)) == bag(
+        [
+            (1, every, Decimal("0.8"), "Positive", 4, 2),
+            (2, ["entities"], Decimal("0.1"), "Negative", 1, 0),
+            (4, every, 1, "Positive", 0, 0),
+        ]
+    )
+    after = TableStore(spark, target).latest()
+    assert bag(after.read("job_key_phrase").where("phrase_id <= 71")) == bag(stored)
+    logged = [("UPDATE", 1), ("UPDATE", 4)]
+    assert bag(after.read("audit_log"), "operation", "record_id") == bag(logged)
+    assert backfill_text_analyses(spark, folder, target=target).count() == 2
+    assert TableStore(spark, target).latest().version == after.version
+
+
+def test_a_failed_analysis_leaves_its_gap(spark, tmp_path):
+    def phrases(texts):
+        return [None if text == "hard" else {"key_phrases": [text]} for text in texts]
+
+    jobs = [{"job_id": at, "job_description": text} for at, text in enumerate(["easy", "hard"])]
+    store = adopt_warehouse(spark, write_data_folder(tmp_path, fact_job=jobs), f"{tmp_path}/store")
+    analysers = Analysers(key_phrases=model_analyser(phrases, KEY_PHRASE_RESULT))
+    gaps = backfill(store.latest(), analysers)
+    expected = [("sentiment", 2, 0), ("key_phrases", 2, 1), ("entities", 2, 2)]
+    assert bag(gap_counts(gaps, Warehouse.at(store.latest()))) == bag(expected)
+
+
+def test_a_repair_makes_all_keys_hold_and_keeps_what_it_deletes(store):
+    before = store.latest()
+    repairs = repair_keys(before)
+    after = store.latest()
+    assert set(bag(repairs, "action")) == {("merged",), ("repointed",), ("cleared",), ("removed",)}
+    assert check_keys(Warehouse.at(after)).where("violations > 0").isEmpty()
+    for table in ("dim_company", "job_entity"):
+        deleted = bag(after.read(f"deleted_{table}"))
+        assert bag(after.read(table)) + deleted == bag(before.read(table))
+    audited = repairs.where("table_name NOT LIKE 'job%'")["table_name", "record_id"].distinct()
+    assert bag(after.read("audit_log"), "table_name", "record_id") == bag(audited)
+    assert repair_keys(after).isEmpty() and store.latest().version == after.version

@@ -6,7 +6,10 @@ import pytest
 
 from hirelake.cli import REPORTS
 from hirelake.enrichment import queries as enrichment
+from hirelake.enrichment.analysis import DESCRIPTION, analyse
+from hirelake.operators.validation import check_analysed, check_postings
 from hirelake.reports import queries as reports
+from hirelake.sources.tables import read_table
 from tests.odd_rows import odd_tables
 from tests.support import physical_plan, write_data_folder
 
@@ -51,3 +54,16 @@ def test_summaries_aggregate_before_they_join_and_read_no_text(spark, tables, qu
 )
 def test_rankings_within_groups_are_thinned_before_the_shuffle(spark, tables, query):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(query(spark, tables)))
+
+
+def test_replies_are_shuffled_once_on_their_way_to_the_postings(spark, tables):
+    feed = (read_table(spark, tables, table) for table in ("raw_postings", "text_analyses"))
+    plan = physical_plan(check_postings(*feed))
+    by_arrival = re.findall(r"partitioning\(ingest_seq#\w+, \d+\)", plan)
+    assert plan.count("Exchange") == len(by_arrival) == 2
+
+
+def test_built_in_analyses_reach_the_load_without_json_or_a_shuffle(spark, tables):
+    analysed = analyse(read_table(spark, tables, "raw_postings"), DESCRIPTION)
+    plan = physical_plan(check_analysed(analysed, DESCRIPTION))
+    assert not re.search("(?i)to_?json|from_json|JsonToStructs|Exchange", plan)

@@ -4,26 +4,32 @@ import math
 import uuid
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import csv
 
 from hirelake import schemas
-from hirelake.plans.load import load
+from hirelake.plans.load import DAMAGED_RECORDS, load, load_source
+from hirelake.plans.maintenance import remove_jobs
 from hirelake.reports import searches
 from hirelake.sources import database
 from hirelake.sources.clustered import write_clustered
 from hirelake.sources.database import Database, export_warehouse, session_database
+from hirelake.sources.exports import read_source
 from hirelake.sources.files import ingest, read_landing_files, write_landing_files
-from hirelake.sources.tables import read_source
 from hirelake.warehouse import Warehouse
 from tests.odd_rows import odd_tables
 from tests.support import (
     bag,
+    frame,
     posting,
     postings_frame,
     replies_frame,
     reply,
     scan_metric,
+    warehouse_of,
     write_data_folder,
 )
 
@@ -74,6 +80,40 @@ def test_missing_and_empty_sources_are_reported(spark, tmp_path):
         read_source(spark, f"{write_data_folder(tmp_path)}/raw_postings.parquet")
 
 
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_files_arrive_by_name_and_position_whatever_their_sizes(spark, tmp_path, kind):
+    titles = {"a": ["first", "second"], "b": [f"third {at:04d}" for at in range(3000)], "c": ["z"]}
+    for name, values in titles.items():
+        table = pa.table({"Job Id": [1] * len(values), "Job Title": values})
+        (pq.write_table if kind == "parquet" else csv.write_csv)(table, tmp_path / f"{name}.{kind}")
+    arrived = read_source(spark, str(tmp_path)).postings.orderBy("ingest_seq").collect()
+    assert [row["Job Title"] for row in arrived] == sum(titles.values(), [])
+
+
+def test_damaged_source_records_are_quarantined_and_counted(spark, tmp_path, store):
+    # The last two records are damaged on purpose for the test.
+    records = ["1,Acme,Yew,Ruria,Cook,Board", "2,,Yew,Ruria,Cook,Board", "3,Acme", "4,a,b,c,d,e,f"]
+    header = "Job Id,Company,location,Country,Role,Job Portal"
+    (tmp_path / "jobs.csv").write_text("\n".join([header, *records]))
+    report = load_source(spark, str(tmp_path / "jobs.csv"), store.root)
+    assert (report.loaded, report.rejected, report.damaged) == (1, 1, 2)
+    damaged = bag(store.latest().read(DAMAGED_RECORDS), "right(file_name, 8)", "raw_text")
+    assert damaged == bag(("jobs.csv", record) for record in records[2:])
+
+
+def test_a_failed_export_leaves_the_keyed_tables_that_were_published(spark):
+    tables = {"dim_role": [(1, "Cook")], "fact_job": [{"job_id": 5, "role_id": 1}]}
+    with session_database(spark) as embedded:
+        export_warehouse(warehouse_of(spark, **tables), embedded, all_keys=True)
+        broken = warehouse_of(spark, **tables | {"dim_role": [(2, "Nurse")]})
+        with pytest.raises(Py4JJavaError, match="(?i)foreign key"):
+            export_warehouse(broken, embedded, all_keys=True)
+        roles = database.read_database_table(spark, embedded, "dim_role", (1, 2))
+        assert bag(roles) == bag(tables["dim_role"])
+        keys = spark.read.format("jdbc").options(**embedded.options("sys.sysconstraints")).load()
+        assert bag(keys, "type") == {("P",): 10, ("U",): 6, ("F",): 9}
+
+
 def test_missing_database_settings_are_named(spark):
     with pytest.raises(ValueError, match="url"):
         Database.configured(spark)
@@ -85,14 +125,14 @@ def test_missing_database_settings_are_named(spark):
 def test_an_export_is_repeated_when_a_retried_task_doubled_rows(spark, warehouse, monkeypatch):
     read, reads = database.read_database_table, []
 
-    def doubled_at_first(spark, target, table, *id_range):
+    def doubled_at_first(spark, target, table, *options):
         reads.append(table)
-        rows = read(spark, target, table, *id_range)
+        rows = read(spark, target, table, *options)
         return rows.union(rows) if table == "job_skill" and reads.count(table) == 1 else rows
 
     monkeypatch.setattr(database, "read_database_table", doubled_at_first)
     with session_database(spark) as embedded:
-        profile = export_warehouse(warehouse, embedded)
+        profile = database.profile_columns(export_warehouse(warehouse, embedded))
     assert sorted(reads) == sorted([*schemas.STAR, "job_skill"])
     at_source = database.profile_columns({name: warehouse[name] for name in schemas.STAR})
     assert bag(profile) == bag(at_source)
@@ -102,8 +142,11 @@ def test_the_clustered_copy_is_whole_and_a_month_reads_only_its_files(warehouse,
     copy = Warehouse.at(write_clustered(warehouse, store))
     for name, schema in schemas.STAR.items():
         assert bag(copy[name], *schema.names) == bag(warehouse[name])
-    skills = [row.skill_id for row in copy.job_skill.dropna().collect()]
-    assert skills == sorted(skills)
+    for file in copy.job_skill.inputFiles():
+        skills = [row.skill_id for row in copy.spark.read.parquet(file).dropna().collect()]
+        assert skills == sorted(skills)
+    files = copy.job_skill.selectExpr("skill_id", "input_file_name()").distinct()
+    assert set(bag(files, "skill_id").values()) == {1}
 
     days = date(2022, 11, 1), date(2022, 11, 30)
     november = searches.posted_in(copy, 2022, 11).fact_job.select("job_id")
@@ -129,10 +172,20 @@ def test_lookups_in_the_clustered_copy_skip_rows_and_find_the_same(warehouse, st
         assert scan_metric(quick, "numOutputRows") < scan_metric(plain, "numOutputRows")
 
 
-def test_lookups_find_rows_loaded_into_the_copy_later(spark, warehouse, store, always_patch):
+def test_loads_and_deletions_keep_the_clustered_layout(spark, warehouse, store):
     postings = postings_frame(spark, [posting(777, role_name="Data Engineer", skills_string="C++")])
     replies = replies_frame(spark, [reply(777, ["naïve plans"], [("Acme", "Product", 1)])])
-    load(write_clustered(warehouse, store), postings, replies)
+    first = write_clustered(warehouse, store)
+    load(first, postings, replies)
     copy = Warehouse.at(store.latest())
     for lookup in [*LOOKUPS, lambda found: searches.posted_in(found, 2024).fact_job]:
         assert (777,) in bag(lookup(copy), "job_id")
+
+    remove_jobs(store.latest(), frame(spark, "job_id bigint", [(7,)]))
+    for snapshot in (store.at(2), store.at(3)):
+        copy, folders = Warehouse.at(snapshot), snapshot.tables["fact_job"].folders
+        january = searches.posted_in(copy, 2024, 1).fact_job.select("job_id")
+        own_files = [file for file in copy.fact_job.inputFiles() if "month=2024-01" in file]
+        assert scan_metric(january, "numFiles") == len(own_files) + len(copy.dim_date.inputFiles())
+        assert len(set(first.tables["fact_job"].folders) - set(folders)) <= 2 < len(folders)
+        assert all(snapshot.tables[table].layout.sort_by for table in schemas.JOB_TABLES)

@@ -7,7 +7,7 @@ import pytest
 
 from hirelake import runtime
 from hirelake.plans.maintenance import compact
-from hirelake.sources import store as store_module
+from hirelake.sources.store import BUCKETS_SETTING
 from tests.support import bag, frame
 
 
@@ -58,29 +58,32 @@ def test_folders_of_old_versions_and_abandoned_drafts_are_stale(store, pairs):
     assert store.stale_folders(keep_versions=5) == [unused]
 
 
-def test_patches_read_like_rewrites_and_compact_away(store, pairs, always_patch):
+def test_upserts_and_deletes_replace_the_rows_of_their_keys(store, pairs):
     store.new().commit({"pairs": pairs((1, "a"), (2, "b"), (2, "c"), (None, "d"))})
     upsert(store, pairs((2, "x"), (3, "y")))
     draft = store.latest().draft()
     draft.delete("pairs", pairs((1, ""), (3, ""), (None, "")).select("key"))
     draft.publish()
-    patched = upsert(store, pairs((1, "back")))
-    expected = bag([(1, "back"), (2, "x"), (None, "d")])
-    assert len(patched.tables["pairs"].patches) == 3
-    assert bag(patched.read("pairs")) == expected
-
-    assert compact(patched) == ["pairs"]
-    assert bag(store.latest().read("pairs")) == expected
-    assert compact(store.latest()) == []
-
-
-def test_only_small_changes_are_patched_and_only_so_often(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "PATCH_FROM_BYTES", 0)
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    everything = pairs(*((key, "old") for key in range(40)))
-    store.new().commit({"pairs": everything})
-    changes = [pairs((1, "a")), pairs((2, "b")), pairs((3, "c")), pairs((4, "d")), everything]
-    assert [len(upsert(store, rows).tables["pairs"].patches) for rows in changes] == [1, 2, 0, 1, 0]
+    changed = upsert(store, pairs((1, "back")))
+    assert bag(changed.read("pairs")) == bag([(1, "back"), (2, "x"), (None, "d")])
+    assert compact(changed) == []
+
+
+def test_a_change_rewrites_only_its_bucket(store, pairs):
+    before = upsert(store, pairs(*((key, "old") for key in range(99)))).tables["pairs"].folders
+    after = upsert(store, pairs((7, "new"))).tables["pairs"].folders
+    assert len(before) == len(after) == 8
+    assert store.stale_folders() == [store.path(*set(before) - set(after))]
+    assert bag(store.latest().read("pairs"), "value") == {("old",): 98, ("new",): 1}
+
+
+def test_compaction_applies_a_new_number_of_buckets(store, pairs, configure):
+    rows = pairs(*((key, "old") for key in range(99)))
+    upsert(store, rows)
+    configure({BUCKETS_SETTING: 3})
+    assert compact(upsert(store, pairs((7, "old")))) == ["pairs"]
+    assert len(store.latest().tables["pairs"].folders) == 3
+    assert bag(upsert(store, pairs((8, "old"))).read("pairs")) == bag(rows)
 
 
 def test_appends_keep_their_partitions_through_empty_batches_and_compaction(store, pairs):

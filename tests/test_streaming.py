@@ -1,19 +1,28 @@
 """Streams give the results of batch jobs, wherever batches end and streams stop."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from hirelake.plans.load import adopt_warehouse
+from hirelake import schemas
 from hirelake.streaming import loading, trends
 from hirelake.streaming.batches import read_feed
 from hirelake.streaming.replies import ReplyMatcher
+from hirelake.warehouse import adopt_warehouse
 from tests.odd_rows import odd_tables
 from tests.row_by_row import RowByRowWarehouse
-from tests.support import bag, frame, postings_frame, replies_frame, write_data_folder
+from tests.support import (
+    bag,
+    frame,
+    posting,
+    postings_frame,
+    replies_frame,
+    reply,
+    write_data_folder,
+)
 
 TABLES = odd_tables(seed=10)
 SHUFFLED = TABLES["raw_postings"]
@@ -35,10 +44,10 @@ def deliver(spark, tmp_path):
     def run(store, rows, job):
         inbox = str(tmp_path / "inbox")
         postings_frame(spark, rows[:70]).write.parquet(inbox)
-        job(read_feed(spark, inbox), store).awaitTermination()
+        job(read_feed(spark, inbox, partitions=3), store).awaitTermination()
         forget_last_commit(store)
         postings_frame(spark, rows[70:]).write.mode("append").parquet(inbox)
-        job(read_feed(spark, inbox), store).awaitTermination()
+        job(read_feed(spark, inbox, partitions=3), store).awaitTermination()
         return store.latest()
 
     return run
@@ -71,17 +80,15 @@ def test_posting_trend_counts_every_posting_on_its_own_day(store, deliver):
     assert bag(after.read(trends.POSTING_TREND)) == bag(expected)
 
 
-def test_state_is_sized_by_the_cores_and_not_by_the_shuffle(spark, store, deliver, configure):
+def test_state_has_the_streams_width_and_not_the_sessions(spark, store, deliver, configure):
     configure({"spark.sql.shuffle.partitions": 2000})
     deliver(store, SHUFFLED, trends.track_posting_trend)
     partitions = list(Path(urlparse(store.root).path).glob("_streams/*/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert len(partitions) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
-@pytest.mark.parametrize("regime", ["as_if_large", "always_patch"])
-def test_skill_demand_follows_the_latest_lists_in_any_order(store, deliver, request, regime):
-    request.getfixturevalue(regime)
+def test_skill_demand_follows_the_latest_lists_in_any_order(store, deliver, as_if_large):
     current = {}
     for row in IN_ORDER:
         text = row["skills_string"] or ""
@@ -121,3 +128,17 @@ def test_every_posting_is_released_once_with_its_timely_reply(spark, tmp_path):
     run(lambda moment: moment > cut)
     expected = [(seq, seq in timely, timely.get(seq)) for seq in arrival]
     assert bag(matcher.matched(), "ingest_seq", "answered", "replied_at") == bag(expected)
+
+
+def test_postings_far_behind_their_stream_come_out_once_and_are_counted(spark, tmp_path):
+    matcher, noon = ReplyMatcher(spark, str(tmp_path)), datetime(2024, 1, 15, 12)
+    lags = {1: timedelta(0), 2: timedelta(minutes=15), 3: timedelta(days=3), 4: timedelta(days=99)}
+    replies = [reply(seq, replied_at=noon - lags[seq] + timedelta(minutes=1)) for seq in (1, 2, 3)]
+    replies_frame(spark, replies).write.parquet(f"{tmp_path}/text_analyses")
+    for wave in ([1], [], [2, 3, 4]):
+        arrived = [posting(seq, received_at=noon - lags[seq]) for seq in wave]
+        postings_frame(spark, arrived).write.mode("append").parquet(f"{tmp_path}/raw_postings")
+        streams = (read_feed(spark, f"{tmp_path}/{table}", table) for table in schemas.FEED)
+        matcher.start(*streams).awaitTermination()
+    assert bag(matcher.matched(), "ingest_seq", "answered") == bag((seq, seq < 4) for seq in lags)
+    assert matcher.lagging_postings() == 3
