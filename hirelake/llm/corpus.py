@@ -1,6 +1,6 @@
 """The corpus tables, and the column expressions that all operators share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.runtime import materialize
@@ -42,7 +42,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def labelled_sample(labelled: DataFrame, per_label: int) -> tuple[DataFrame, dict]:
-    """At most ``per_label`` rows (row, text, label) of each non-null label, and the labels' sizes.
+    """The rows (row, text, label) that `draw_per_label` draws, and the non-null labels' sizes.
 
     The draw is repeatable, and is made on row keys so that no text outside it is shuffled. Repeated
     rows count once. Raises ``ValueError`` beyond ``MAX_LABELS`` labels.
@@ -55,16 +55,17 @@ def labelled_sample(labelled: DataFrame, per_label: int) -> tuple[DataFrame, dic
 
 
 def draw_per_label(keys: DataFrame, per_label: int) -> tuple[DataFrame, dict]:
-    """At most ``per_label`` of the distinct rows with each ``label``, and the labels' sizes."""
+    """About ``per_label`` of the distinct rows with each ``label``, and the labels' sizes.
+
+    Together they never exceed ``per_label`` times the number of labels.
+    """
     counted = keys.groupBy("label").count()
     sizes = dict(sorted(counted.limit(MAX_LABELS + 1).collect()))
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} labels")
     lot = F.pmod(F.xxhash64(F.lit("sample"), *keys.columns), F.lit(2**52)) / 2**52
-    # Only rows with a chance of a place are ranked, so a common label does not make a long task.
-    likely = keys.join(F.broadcast(counted), "label").where(
-        lot * F.col("count") < 2 * per_label + 50
-    )
-    place = F.row_number().over(Window.partitionBy("label").orderBy(lot, *keys.columns))
-    ranked = likely.withColumn("place", place)
-    return ranked.where(F.col("place") <= per_label).select(*keys.columns), sizes
+    # A row's lot times its label's size is about its place in a random order of that label.
+    placed = keys.join(F.broadcast(counted), "label").withColumn("place", lot * F.col("count"))
+    likely = placed.where(F.col("place") < 2 * per_label + 50).orderBy("place", *keys.columns)
+    wanted = sum(min(size, per_label) for size in sizes.values())
+    return likely.limit(wanted).select(*keys.columns), sizes

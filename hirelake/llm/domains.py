@@ -28,7 +28,7 @@ class DomainClassifier:
     def train(
         cls, labelled: DataFrame, domain: str, examples_per_domain: int = EXAMPLES_PER_DOMAIN
     ) -> "DomainClassifier":
-        """Learn from at most ``examples_per_domain`` whole texts of each non-null ``domain``."""
+        """Learn from a sample of at most ``examples_per_domain`` whole texts per ``domain``."""
         labelled = labelled.select("doc_id", "text", F.col(domain).alias("label"))
         examples, sizes = labelled_sample(labelled, examples_per_domain)
         words = examples.select("label", F.explode(words_of(F.col("text"))).alias("word"))

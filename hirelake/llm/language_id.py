@@ -48,7 +48,7 @@ class LanguageModel:
     def train(
         cls, documents: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE
     ) -> "LanguageModel":
-        """Learn from at most ``examples_per_language`` whole texts of each non-null ``lang``.
+        """Learn from a sample of at most ``examples_per_language`` whole texts per ``lang``.
 
         Tasks fit all bits on their shares of the examples, and their weights are averaged.
         """

@@ -49,7 +49,7 @@ class ToxicityModel:
     def train(
         cls, documents: DataFrame, labels: DataFrame, examples_per_label: int = EXAMPLES_PER_LABEL
     ) -> "ToxicityModel":
-        """Learn from the whole texts of at most ``examples_per_label`` toxic and as many clean ids.
+        """Learn from the whole texts of a sample of at most twice ``examples_per_label`` ids.
 
         ``labels`` has (doc_id, toxic). Null labels are no examples, and an id that is labelled
         both ways is toxic; equal texts are one example. Without examples of both kinds there are no
@@ -70,8 +70,12 @@ class ToxicityModel:
         ridge = RIDGE * np.maximum(FIRM_EVIDENCE / evidence, 1) ** 3
         # Each clean example stands for as many clean texts as keep the labels' true proportions.
         thinning = {label: max(size / examples_per_label, 1) for label, size in sizes.items()}
-        bags = _bags(examples, cues).toArrow()
-        weights, leak = _fit(bags, ridge, thinning[False] / thinning[True])
+        weight, innocent = thinning[False] / thinning[True], np.zeros(len(cues))
+        seen = _bags(examples.where("NOT label"), cues).select(F.explode("cues").alias("cue"))
+        seen = seen.groupBy("cue").count().toArrow()
+        innocent[seen["cue"].to_numpy()] = weight * seen["count"].to_numpy()
+        bags = _bags(examples.where("label"), cues).toArrow()["cues"]
+        weights, leak = _fit(bags, innocent, weight * clean, ridge)
         matters = weights > NEGLIGIBLE_WEIGHT
         return cls(cues[matters], weights[matters], leak)
 
@@ -206,28 +210,29 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
         found = _Sentences.of(rows["text"])
         sentence, cue = found.hits(cues)
         bounds = np.searchsorted(found.text[sentence], np.arange(rows.num_rows + 1))
-        return {"label": rows["label"], "cues": as_lists(cue.astype(np.int32), bounds)}
+        return {"cues": as_lists(cue.astype(np.int32), bounds)}
 
-    return map_texts(examples, reduce, "label boolean, cues array<int>")
+    return map_texts(examples, reduce, "cues array<int>")
 
 
-def _fit(bags: pa.Table, ridge: np.ndarray, clean_weight: float) -> tuple[np.ndarray, float]:
+def _fit(
+    bags: pa.ChunkedArray, innocent: np.ndarray, clean_texts: float, ridge: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The cue weights and the leak that maximise the penalised noisy-or likelihood.
 
+    ``bags`` are the toxic texts; of the clean ones, only each cue's ``innocent`` sightings matter.
     Each step of expectation-maximisation shares the blame for every toxic text among its sentences
     and their cues, and then weighs each cue by its blame against all its sightings. The likelihood
     is concave, so the start does not matter, and a cue that merely accompanies others fades.
     """
-    cue, bounds = from_lists(bags["cues"])
-    is_toxic, text, cues = bags["label"].to_numpy(), owners(bounds), len(ridge)
-    importance = np.where(is_toxic, 1, clean_weight)
-    sightings = np.bincount(cue, importance[text], cues)
-    cue, text = cue[is_toxic[text]], text[is_toxic[text]]
+    cue, bounds = from_lists(bags)
+    text, cues = owners(bounds), len(ridge)
+    sightings = innocent + np.bincount(cue, minlength=cues)
     weights, leak = np.ones(cues), 0.01
     for _ in range(FIT_STEPS):
-        score = -np.expm1(-leak - np.bincount(text, weights[cue], len(is_toxic)))
-        blame = weights * np.bincount(cue, 1 / score[text], cues)
+        score = -np.expm1(-leak - np.bincount(text, weights[cue], len(bags)))
+        blame = weights * np.bincount(cue, (1 / score)[text], cues)
         weights = 2 * blame / (sightings + np.sqrt(sightings**2 + 4 * ridge * blame))
         # Half an unexplained toxic text keeps the leak above zero.
-        leak = ((leak / score[is_toxic]).sum() + 0.5) / (importance.sum() + 1)
+        leak = ((leak / score).sum() + 0.5) / (len(bags) + clean_texts + 1)
     return weights, float(leak)
