@@ -84,8 +84,10 @@ def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     store, (source, damaged) = TableStore(spark, args.warehouse), read_source(spark, args.source)
     if not {"ingest_seq", "received_at"} <= set(source.columns):
         raise ValueError("progress is kept by ingest_seq and received_at, so the source needs both")
-    if damaged is not None and not damaged.isEmpty():
-        store.latest().commit({DAMAGED_RECORDS: damaged})
+    if damaged is not None:
+        earlier = store.latest().read(DAMAGED_RECORDS, or_empty=damaged.schema)
+        if not (new := damaged.exceptAll(earlier)).isEmpty():
+            store.latest().commit({DAMAGED_RECORDS: earlier.union(new)})
     load_new_months(store, as_feed(source), _replies(spark, args), _options(args))
     return progress_by_month(store.latest()).orderBy("batch_month")
 

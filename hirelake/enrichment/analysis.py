@@ -15,7 +15,7 @@ from hirelake.enrichment.models import CALL_SIZE, Model, with_answers
 from hirelake.enrichment.phrases import ENGLISH_STOP_WORDS, with_key_phrases
 from hirelake.functions.names import is_blank
 from hirelake.functions.sentiment import capitalized
-from hirelake.runtime import materialize, spread
+from hirelake.runtime import file_count, materialize, spread
 from hirelake.warehouse import Warehouse
 
 DESCRIPTION = "job_description"
@@ -64,7 +64,7 @@ def model_analyser(
 
     def analyser(frame: DataFrame, text_column: str) -> DataFrame:
         tasks = parallelism or frame.sparkSession.sparkContext.defaultParallelism
-        if len(frame.inputFiles()) < tasks:
+        if file_count(frame) < tasks:
             frame = frame.repartition(tasks, "ingest_seq")
         return materialize(with_answers(frame, text_column, model, result, call_size))
 

@@ -131,15 +131,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def file_count(frame: DataFrame) -> int:
+    """How many files a frame reads, without fetching their names from Spark's index."""
+    return len(frame._jdf.inputFiles())
+
+
 def spread(frame: DataFrame, key: str) -> DataFrame:
     """Deal out an input of a few small files to more cores, ahead of costly work on each row.
 
     An input that already has a split for every core is left where it is. ``key`` must be unique.
     """
-    spark, files = frame.sparkSession, frame.inputFiles()
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    if file_count(frame) >= cores:
         return frame
+    files = frame.inputFiles()
     size = sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files)
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
     return frame.repartition(tasks, key) if tasks > max(len(files), size // SPLIT_BYTES) else frame

@@ -3,6 +3,7 @@
 import pytest
 
 from hirelake import schemas
+from hirelake.enrichment.entities import count_mentions, known_names
 from hirelake.market import sketches
 from hirelake.operators.children import KEY_PHRASES, sync_children
 from hirelake.operators.dimensions import COMPANY, merge_dimensions
@@ -53,6 +54,11 @@ def annotate_all_jobs(warehouse: Warehouse):
     return searches.annotations_of(warehouse, warehouse.fact_job)
 
 
+def find_company_names(warehouse: Warehouse):
+    texts = warehouse.fact_job.selectExpr("job_id", "concat('join ', company_id) AS text")
+    return count_mentions(texts, "text", known_names(warehouse))
+
+
 @pytest.mark.parametrize(
     "build",
     [
@@ -62,6 +68,7 @@ def annotate_all_jobs(warehouse: Warehouse):
         sketches.employers_per_skill,
         annotate_all_jobs,
         look_up_companies,
+        find_company_names,
         sync_phrases,
     ],
 )

@@ -89,7 +89,7 @@ def test_a_rare_name_keeps_its_rule_among_much_unrelated_text(spark, tmp_path):
     rare = frame(spark, schema, [("we use quuxml daily", [("quuxml", "Skill")])] * 2)
     unrelated = spark.range(1_000).selectExpr("repeat('1 2 3 4 ', 100) AS text", "array() AS spans")
     tagger = SpanTagger.train(rare.union(unrelated), str(tmp_path / "tagger"))
-    found = tagger.find(frame(spark, "ingest_seq bigint, text string", [(1, "we use quuxml")]))
+    found = tagger.find(rare.selectExpr("1L AS ingest_seq", "text").distinct())
     assert bag(found, "name", "kind") == bag([("quuxml", "Skill")])
 
 
