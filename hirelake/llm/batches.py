@@ -19,6 +19,7 @@ from hirelake.runtime import is_local
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 # What a row is charged besides its text, so that a slice of tiny texts is bounded too.
 ROW_BYTES = 256
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
@@ -26,8 +27,14 @@ GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def _show_package_to_workers(spark: SparkSession) -> None:
-    """Let local Python workers import this package from any folder. Clusters use ``--py-files``."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches small unless the session says otherwise, and let local workers find the package.
+
+    A batch is held several times over outside the heap, so Spark's default of 64 MB costs an
+    executor hundreds of megabytes per core. Clusters get the package through ``--py-files``.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if is_local(spark):
         environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
         paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
@@ -36,7 +43,7 @@ def _show_package_to_workers(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through a function of this package."""
-    _show_package_to_workers(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -44,7 +51,7 @@ def map_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Pass each group, whose size the caller has bounded, through a function of this package."""
-    _show_package_to_workers(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return function(group)
