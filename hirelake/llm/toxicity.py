@@ -89,7 +89,7 @@ class ToxicityModel:
         """
 
         def apply(rows: pa.RecordBatch) -> dict:
-            return {"doc_id": rows["doc_id"]} | self._judge(rows["text"])
+            return {"doc_id": rows["doc_id"]} | self._assess(rows["text"])
 
         return map_texts(documents.select(id_of(), text_of()), apply, SCORE_SCHEMA)
 
@@ -98,12 +98,12 @@ class ToxicityModel:
         rows = documents.select(F.struct("*").alias("document"), text_of())
 
         def apply(rows: pa.RecordBatch) -> dict:
-            is_clean = self._judge(rows["text"])["predicted"] == 0
+            is_clean = self._assess(rows["text"])["predicted"] == 0
             return {"document": rows["document"].filter(is_clean)}
 
         return map_texts(rows, apply, rows.select("document").schema.toDDL()).select("document.*")
 
-    def _judge(self, texts: pa.Array) -> dict:
+    def _assess(self, texts: pa.Array) -> dict:
         found = _Sentences.of(texts)
         sentence, cue = found.hits(self.cues)
         sentences, number = np.unique(sentence, return_inverse=True)
