@@ -154,7 +154,8 @@ def count_mentions(texts: DataFrame, text_column: str, names: DataFrame) -> Data
     kept = [column for column in texts.columns if column != text_column]
     lowered = texts.withColumn(text_column, F.lower(text_column))
     by_pattern = lowered.select(*kept, F.inline(_mentions(F.col(text_column), PATTERN_RULES)))
-    by_name = _name_mentions(texts, text_column, kept, names)
+    # Counting where the join left them would gather a common name's mentions in one task.
+    by_name = _name_mentions(texts, text_column, kept, names).repartition(*kept)
     entity = ["entity_type", "entity_name", "confidence"]
     return union_all(
         found.groupBy(*kept, *entity).agg(F.count("*").alias("mentions"))
