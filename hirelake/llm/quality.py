@@ -8,12 +8,13 @@ Lines are compared ignoring case, spacing and the values of numbers. Identical t
 document, so copies and repeated rows do not deplete one another. Null hosts form one host.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.values import using
+from hirelake.functions.values import once, using
 from hirelake.llm.corpus import WORD, row_key, text_of, words_of
 from hirelake.llm.joins import salted_join
 from hirelake.runtime import materialize
@@ -78,8 +79,7 @@ def _judged(documents: DataFrame, rules: QualityRules) -> DataFrame:
             F.sum("words").alias("n_removed_words"),
         )
     )
-    measured = texts.select("*", F.inline(F.array(_measures(F.col("text")))))
-    measured = measured.join(removals, ["row", "host"], "left")
+    measured = _with_measures(texts).join(removals, ["row", "host"], "left")
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     depleted = F.col("n_removed_words") > rules.max_removed_share * words
@@ -111,43 +111,56 @@ def _recurring_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     return measured.where("documents > allowed").select("host", "line")
 
 
-def _measures(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _with_measures(texts: DataFrame) -> DataFrame:
+    """Add the measures. Each costly array is a column of its own, and so is computed once."""
+    words = F.col("words")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_dup_lines": using(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
+        "n_repeat_words": _words_in_repeats(words, F.col("tickets")),
+    }
+    named = F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
+    return (
+        texts.withColumn("words", once(words_of(F.col("text"))))
+        .withColumn("tickets", once(F.sort_array(_window_tickets(words))))
+        .select(*texts.columns, F.inline(F.array(named)))
+    )
 
-    def of_words(words: Column) -> Column:
-        measures = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": using(lines, _repeats),
-            "n_repeat_words": using(_windows(words), _words_in_repeats),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
-    return using(words_of(text), of_words)
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(WINDOW_WORDS)]
 
 
-def _repeats(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+def _window_tickets(words: Column) -> Column:
+    """For each window a number that sorts quickly: 32 bits of its hash, and then its start."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    return F.transform(starts, lambda _, at: F.shiftleft(F.xxhash64(*_window(words, at)), 32) + at)
 
 
-def _windows(words: Column) -> Column:
-    starts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(
-        starts, lambda _, at: F.concat_ws(" ", *(words[at + step] for step in range(WINDOW_WORDS)))
-    )
+def _like_a_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose key another entry has too."""
+
+    def repeats(entry: Column, at: Column) -> Column:
+        return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
+    return F.filter(ordered, repeats)
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words the repeated windows cover. Sorting makes equal windows neighbours."""
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def is_repeated(entry: Column, at: Column) -> Column:
-            return entry.window.isin(F.get(ordered, at - 1).window, F.get(ordered, at + 1).window)
+def _words_in_repeats(words: Column, tickets: Column) -> Column:
+    """How many words the repeated windows cover. Windows of equal hash are compared in full."""
 
-        return F.filter(ordered, is_repeated).start
+    def spelled(ticket: Column) -> Column:
+        start = ticket.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", *_window(words, start))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    placed = F.transform(windows, lambda one, at: F.struct(one.alias("window"), at.alias("start")))
-    starts = using(F.sort_array(placed), starts_of_repeats)
-    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))
-    return F.when(_repeats(windows) > 0, F.size(F.array_distinct(covered))).otherwise(0)
+    suspects = _like_a_neighbour(tickets, lambda ticket: F.shiftright(ticket, 32))
+    starts = using(
+        F.sort_array(F.transform(suspects, spelled)),
+        lambda ordered: _like_a_neighbour(ordered, lambda entry: entry.window).start,
+    )
+    covered = F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
