@@ -16,7 +16,11 @@ def narrow_side(lookup: DataFrame) -> DataFrame:
 
     Beyond ``BROADCAST_ROWS`` a join with it is an ordinary shuffle join with the same result.
     """
-    stored = materialize(lookup.hint("rebalance"))
+    return broadcast_if_few(materialize(lookup))
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Like `narrow_side`, for narrow columns of a table that is stored already."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from hirelake.llm import superminhash
 from hirelake.llm.batches import as_lists, from_lists, map_groups, map_texts, owners
 from hirelake.llm.corpus import id_of, text_of
-from hirelake.llm.joins import keyed, narrow_side, salted_join, with_group_totals
+from hirelake.llm.joins import broadcast_if_few, keyed, narrow_side, salted_join, with_group_totals
 from hirelake.llm.union_find import group_links
 from hirelake.runtime import materialize
 
@@ -71,11 +71,11 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     linkable = sketches.where("size > 0 AND node IS NOT NULL")
     copies = with_group_totals(linkable, "digest", "node", first=(F.min, "node"))
-    copies = materialize(copies.where("node != first").select("node", "digest", "first"))
+    copies = narrow_side(copies.where("node != first").select("node", "digest", "first"))
     distinct = linkable.join(copies, ["node", "digest"], "left_anti")
 
-    candidates = materialize(_candidates(distinct, likeness))
-    chosen = texts.join(narrow_side(candidates.select("node")), "node", "left_semi")
+    colliding = narrow_side(_colliding_nodes(distinct, likeness))
+    candidates, chosen = (rows.join(colliding, "node", "left_semi") for rows in (distinct, texts))
     schema = "node long, shingles array<long>"
     sets = materialize(map_texts(chosen, partial(_shingle, likeness=likeness), schema))
 
@@ -125,10 +125,10 @@ def _with_own_count(nodes: DataFrame, holders: DataFrame, values: str) -> DataFr
     return nodes.join(own, "node", "left").fillna(0, ["own"])
 
 
-def _candidates(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """The sketches that share a bucket with another."""
-    counted = _with_own_count(distinct, distinct, "buckets")
-    return counted.where(F.col("own") != likeness.bands).select("node", "size", "buckets")
+def _colliding_nodes(distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes that share a bucket with another."""
+    counted = _with_own_count(distinct.select("node"), distinct, "buckets")
+    return counted.where(F.col("own") != likeness.bands).select("node")
 
 
 def _bucket_members(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -157,12 +157,19 @@ def _bucket_members(candidates: DataFrame, sets: DataFrame, likeness: Likeness)
     return possible.selectExpr("bucket", "node", "size", "best.node AS leader")
 
 
+def _sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of the given nodes, picked out before a join would shuffle all of them."""
+    return sets.join(broadcast_if_few(nodes.toDF("node")), "node", "left_semi")
+
+
 def _links_to_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = members.where("node != leader").select("node", "leader").distinct()
-    pairs = salted_join(pairs, sets.toDF("leader", "leading"), ["leader"], "node")
+    pairs = materialize(members.where("node != leader").select("node", "leader").distinct())
+    leading = _sets_of(pairs.select("leader").distinct(), sets).toDF("leader", "leading")
+    led = salted_join(pairs, leading, ["leader"], "node")
+    led = led.join(_sets_of(pairs.select("node"), sets), "node")
     measured = (F.array_intersect("shingles", "leading"), "shingles", "leading")
     alike = likeness.holds(*(F.size(values).cast("long") for values in measured))
-    return pairs.join(sets, "node").where(alike).selectExpr("node AS a", "leader AS b")
+    return led.where(alike).selectExpr("node AS a", "leader AS b")
 
 
 def _links_of_strays(
@@ -184,10 +191,12 @@ def _links_of_strays(
     placed, is_stray = materialize(placed), F.col("root") != F.col("circle")
     unsettled = placed.where(is_stray).select("bucket").distinct()
     circles = salted_join(placed, unsettled, ["bucket"], "node", "left_semi")
+    circles = materialize(circles.drop("bucket").distinct())
+    sets = _sets_of(circles.select("node"), sets)
 
     share = F.greatest(F.col("size"), F.lit(TILE_SHINGLES // TILE_SETS))
     circles = with_group_totals(
-        materialize(circles.drop("bucket").distinct()),
+        circles,
         key="circle",
         spread_by="node",
         stray_load=(F.sum, F.when(is_stray, share)),
