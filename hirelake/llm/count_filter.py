@@ -3,21 +3,29 @@
 A count is quantised to a level on a logarithmic scale, and the pairs (key, 1) to (key, level) are
 inserted. Reading probes one level after another until a probe fails, so a level can come out too
 high but never too low. No n-gram is stored: a rare one costs a byte and a half.
+
+The upper half of a key chooses the shard. There an n-gram is known by the lower half alone, so it
+travels in four bytes. That confuses one in 4,000 of a shard's million n-grams with another, far
+fewer than the filter does by itself. Single tokens keep their whole key, for their exact counts.
 """
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Row
 
-from hirelake.llm.batches import bounds_of, mix, scale_down
+from hirelake.llm.batches import as_blobs, bounds_of, from_blobs, mix, run_bounds, scale_down
 
 LEVEL_RATIO = 1.5
 BITS_PER_ENTRY = 12
 # All bits of an entry lie in one 64-bit cell, so a probe costs one memory access.
 BITS_SET = 5
 SHARD_SCHEMA = "shard long, cells binary, words binary, counts binary, tokens long"
+PARCEL_SCHEMA = "shard long, lower binary, upper binary"
+HALF_KEY = np.uint64(32)
 
 # The smallest count of each level from 1 on, and the count that each level from 0 on stands for.
 LEVEL_FLOORS = np.unique(np.ceil(LEVEL_RATIO ** np.arange(100)))
@@ -29,12 +37,32 @@ def is_word(keys: np.ndarray) -> np.ndarray:
     return keys & np.uint64(1) == 0
 
 
+def pack_parcels(keys: np.ndarray, width: int) -> tuple[dict, np.ndarray]:
+    """Sorted keys as one row for each shard that they belong to, and each row's bounds in them."""
+    shard, words = scale_down(keys, width), is_word(keys)
+    cuts = run_bounds(shard)
+    lower = as_blobs(keys.astype(np.uint32), cuts)
+    upper = as_blobs((keys[words] >> HALF_KEY).astype(np.uint32), bounds_of(words)[cuts])
+    return {"shard": shard[cuts[:-1]], "lower": lower, "upper": upper}, cuts
+
+
+def open_parcels(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in one shard's parcels as that shard knows them, and each parcel's bounds."""
+    keys = from_blobs(parcels["lower"], np.uint32).astype(np.uint64)
+    keys[is_word(keys)] |= from_blobs(parcels["upper"], np.uint32).astype(np.uint64) << HALF_KEY
+    return keys, bounds_of(pc.binary_length(parcels["lower"]).to_numpy()) // 4
+
+
+def _within_shard(keys: np.ndarray) -> np.ndarray:
+    return np.where(is_word(keys), keys, keys.astype(np.uint32))
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> dict:
     """The filter of sorted distinct keys, and beside it the exact counts of the single tokens."""
     levels, words = np.searchsorted(LEVEL_FLOORS, counts, side="right"), is_word(keys)
     cells = np.zeros(levels.sum() * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max() + 1):
-        entries = mix(keys[levels >= level], level)
+        entries = mix(_within_shard(keys[levels >= level]), level)
         np.bitwise_or.at(cells, scale_down(entries, len(cells)), _bits(entries))
     return {
         "cells": cells.tobytes(),
@@ -87,7 +115,7 @@ class CountFilter(NamedTuple):
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The number of successive probes that each key passes."""
-        shard = scale_down(keys, len(self.bounds) - 1)
+        shard, keys = scale_down(keys, len(self.bounds) - 1), _within_shard(keys)
         starts, sizes = self.bounds[shard], np.diff(self.bounds)[shard]
         levels, passing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, len(LEVEL_COUNTS)):

@@ -13,7 +13,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ from hirelake.llm.batches import (
     GOLDEN,
     Batches,
     as_blobs,
-    as_lists,
     bounds_of,
     from_blobs,
     list_sums,
@@ -30,11 +28,19 @@ from hirelake.llm.batches import (
     map_texts,
     mix,
     run_bounds,
-    scale_down,
     text_slices,
 )
 from hirelake.llm.corpus import id_of, text_of
-from hirelake.llm.count_filter import LEVEL_COUNTS, SHARD_SCHEMA, CountFilter, build_shard, is_word
+from hirelake.llm.count_filter import (
+    LEVEL_COUNTS,
+    PARCEL_SCHEMA,
+    SHARD_SCHEMA,
+    CountFilter,
+    build_shard,
+    is_word,
+    open_parcels,
+    pack_parcels,
+)
 from hirelake.llm.words import hashed_words
 from hirelake.runtime import materialize, scratch_path, write_table
 
@@ -72,7 +78,7 @@ class NgramModel:
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
         width = math.ceil(size / TEXT_BYTES_PER_SHARD)
         tally = partial(_tally, order=order, width=width)
-        tallies = map_batches(texts, tally, "shard long, keys binary, counts binary")
+        tallies = map_batches(texts, tally, f"{PARCEL_SCHEMA}, counts binary")
         shards = map_groups(tallies, ["shard"], _merge_tallies, SHARD_SCHEMA)
         shards = shards.withColumns({"order": F.lit(order), "width": F.lit(width)})
         return cls(write_table(shards, path or scratch_path(documents.sparkSession)))
@@ -129,10 +135,8 @@ def _tally(batches: Batches, order: int, width: int) -> Batches:
         keys.sort()
         runs = run_bounds(keys)
         keys, counts = keys[runs[:-1]], np.diff(runs).astype(np.uint32)
-        shard = scale_down(keys, width)
-        cuts = run_bounds(shard)
-        columns = {"keys": as_blobs(keys, cuts), "counts": as_blobs(counts, cuts)}
-        return pa.record_batch({"shard": shard[cuts[:-1]]} | columns)
+        parcels, cuts = pack_parcels(keys, width)
+        return pa.record_batch(parcels | {"counts": as_blobs(counts, cuts)})
 
     pending = []
     for rows in text_slices(batches):
@@ -144,7 +148,7 @@ def _tally(batches: Batches, order: int, width: int) -> Batches:
 
 
 def _merge_tallies(tallies: pa.Table) -> pa.Table:
-    keys, number = np.unique(from_blobs(tallies["keys"], np.uint64), return_inverse=True)
+    keys, number = np.unique(open_parcels(tallies)[0], return_inverse=True)
     counts = np.bincount(number, from_blobs(tallies["counts"], np.uint32)).astype(np.int64)
     shard = {"shard": tallies["shard"][0].as_py()}
     return pa.Table.from_pylist([shard | build_shard(keys, counts)])
@@ -208,29 +212,27 @@ def _probe_at_shards(texts: DataFrame, shards: DataFrame, width: int, scorer: _S
     """Send the distinct keys of each block of texts to their shards, and the answers back."""
 
     def gather(rows: pa.RecordBatch) -> dict:
-        return {name: as_lists(rows[name], [0, rows.num_rows]) for name in ("doc_id", "text")}
+        return {"content": [_compressed(rows)]}
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
-            for block, content in zip(batch["block"].to_numpy(), batch["text"]):
-                asked = scorer.questions(content.values)[0]
-                shard = scale_down(asked, width)
-                cuts = run_bounds(shard)
-                address = {"shard": shard[cuts[:-1]], "block": np.full(len(cuts) - 1, block)}
-                yield pa.record_batch(address | {"keys": as_blobs(asked, cuts)})
+            for block, content in zip(batch["block"].to_numpy(), batch["content"]):
+                parcels, cuts = pack_parcels(scorer.questions(_restored(content)["text"])[0], width)
+                yield pa.record_batch(parcels | {"block": np.full(len(cuts) - 1, block)})
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            for ids, content, answers in zip(batch["doc_id"], batch["text"], batch["answers"]):
+            for content, answers in zip(batch["content"], batch["answers"]):
+                rows = _restored(content)
                 levels = from_blobs(answers.values.field("levels"), np.uint8)
                 counts = from_blobs(answers.values.field("counts"), np.int64)
-                scores = scorer.scores(scorer.questions(content.values), levels, counts)
-                yield pa.record_batch({"doc_id": ids.values} | scores)
+                scores = scorer.scores(scorer.questions(rows["text"]), levels, counts)
+                yield pa.record_batch({"doc_id": rows["doc_id"]} | scores)
 
-    blocks = map_texts(texts, gather, "doc_id array<long>, text array<string>", BLOCK_BYTES)
+    blocks = map_texts(texts, gather, "content binary", BLOCK_BYTES)
     # The numbers are stored before anything reads them, so a repeated task cannot change them.
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    asked = map_batches(blocks, ask, "shard long, block long, keys binary")
+    asked = map_batches(blocks, ask, f"{PARCEL_SCHEMA}, block long")
     queue = shards.select("shard", "cells", "words", "counts").unionByName(asked, True)
     queue = queue.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
     answers = map_batches(queue, _answer, "block long, shard long, levels binary, counts binary")
@@ -239,6 +241,18 @@ def _probe_at_shards(texts: DataFrame, shards: DataFrame, width: int, scorer: _S
     return map_batches(answered, score, SCORE_SCHEMA)
 
 
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    """A block is stored and then shuffled, so it pays to pack it tighter than Spark would."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _restored(content: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(content.as_py()).read_next_batch()
+
+
 def _answer(batches: Batches) -> Batches:
     """Read a queue in which each shard's row comes before the keys that are asked of it."""
     held = {}
@@ -249,8 +263,7 @@ def _answer(batches: Batches) -> Batches:
                 parts = (rows[name][0].as_py() for name in ("cells", "words", "counts"))
                 held, rows = {shard: CountFilter.of_shard(*parts)}, rows[1:]
             known = held.get(shard) or CountFilter.of_shard()
-            keys = from_blobs(rows["keys"], np.uint64)
-            cuts = bounds_of(pc.binary_length(rows["keys"]).to_numpy()) // keys.itemsize
+            keys, cuts = open_parcels(rows)
             levels = as_blobs(known.levels(keys), cuts)
             counts = as_blobs(known.word_counts(keys), bounds_of(is_word(keys))[cuts])
             address = {"block": rows["block"], "shard": rows["shard"]}

@@ -5,9 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hirelake.llm import lm_scoring, queries
+from hirelake.llm import count_filter, lm_scoring, queries
 from hirelake.llm.corpus import read_corpus
 from hirelake.llm.count_filter import LEVEL_COUNTS, LEVEL_FLOORS, CountFilter, build_shard
 from hirelake.llm.lm_scoring import NgramModel, Smoothing
@@ -55,6 +56,14 @@ def test_levels_are_never_too_low_and_seldom_too_high():
     assert (known.word_counts(keys) == counts[keys % 2 == 0]).all()
 
 
+def test_parcels_carry_tokens_whole_and_longer_ngrams_in_four_bytes():
+    keys = np.sort(np.random.default_rng(1).integers(2**64, size=5_000, dtype=np.uint64))
+    parcels, cuts = count_filter.pack_parcels(keys, width=7)
+    opened, bounds = count_filter.open_parcels(pa.table(parcels))
+    assert parcels["shard"].tolist() == list(range(7)) and (bounds == cuts).all()
+    assert opened.tolist() == [key % 2**32 if key % 2 else key for key in keys.tolist()]
+
+
 def test_sample_scores_match_sql_and_beat_token_frequencies(spark, data_dir):
     scores = queries.language_model_scores(spark, data_dir)
     tables = {"documents": read_corpus(spark, data_dir), "folds": scores["doc_id", "held_out"]}
