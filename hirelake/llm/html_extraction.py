@@ -6,6 +6,7 @@ region is taken whole, so its headings and one-word paragraphs are not lost to t
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def main_text(html: str) -> str:
     # Smoothing also lifts the scraps on either side of an article, which must not select a region.
     is_dense = (levels >= two_means_threshold(levels)) & (ratios >= OWN_SHARE * smooth(ratios))
     regions = _content_regions(lines, is_dense)
-    return "\n".join(line.text for line in _lines_of(regions, lines) if _is_prose(line))
+    return "\n".join(line.text for line in _without_link_lists(_lines_of(regions, lines)))
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -77,45 +78,83 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 def _content_regions(lines: list[Line], is_dense: np.ndarray) -> set[Element]:
     """The region with the most prose in dense lines, and those that continue or rival it."""
-    dense, total = Counter(), Counter()
+    dense, total, blocks = Counter(), Counter(), Counter()
     for line, counts in zip(lines, is_dense):
         total[line.region] += line.prose
         dense[line.region] += line.prose * int(counts)
+        blocks[line.region] += bool(line.text)
     # Where a page declares its articles, the choice is among them.
     regions = [region for region in +total if region.tag == "article"] or list(+total)
-    best = max(regions, key=lambda region: (dense[region], total[region]))
+    contenders = _without_threads(regions, lines, is_dense) or regions
+    best = max(contenders, key=lambda region: (dense[region], total[region]))
+    rivals = {each for each in contenders if dense[each] >= max(RIVAL_SHARE * dense[best], 1)}
+
+    alike = [region for region in regions if _kind(region) == _kind(best)]
+    siblings = [region for region in alike if region.outer_region is best.outer_region]
+    parts = {region for region in (alike if best.classes else siblings) if dense[region]}
+    # Where each paragraph is a box of its own, the short ones belong to the text as well.
+    if len(parts) > 1 and all(blocks[part] == 1 for part in parts):
+        parts.update(siblings if best.classes or best.outer_region.tag != "body" else ())
+    return {best} | rivals | parts
+
+
+def _kind(region: Element) -> tuple[str, str]:
+    return region.tag, region.classes
+
+
+def _without_threads(
+    regions: list[Element], lines: list[Line], is_dense: np.ndarray
+) -> list[Element]:
+    """Leave out the series of like boxes, such as comments and teasers, beside a titled text."""
+    titled = {line.region for line in lines if line.block == "h1" and line.text}
+    if len(titled) != 1:
+        return regions
+    is_titled = _within(titled)
+    homes = [line.region for line, counts in zip(lines, is_dense) if counts and not line.is_heading]
+    # A title with one paragraph may be no more than the lead of a text that follows in parts.
+    if sum(map(is_titled, homes)) < 2 and titled.pop().tag != "article":
+        return regions
+    series = Counter(_kind(region) for region in set(homes) if not is_titled(region))
+    return [region for region in regions if is_titled(region) or series[_kind(region)] < 2]
+
+
+def _within(regions: Iterable[Element | None]) -> Callable[[Element], bool]:
+    """A test for being one of the regions or nested in one, which walks no path twice."""
+    inside: dict[Element | None, bool] = dict.fromkeys(regions, True) | {None: False}
 
-    def continues(region: Element) -> bool:
-        alike = (region.tag, region.classes) == (best.tag, best.classes)
-        return alike and (bool(best.classes) or region.outer_region is best.outer_region)
+    def is_inside(region: Element) -> bool:
+        path = []
+        while region not in inside:
+            path.append(region)
+            region = region.outer_region
+        inside.update(dict.fromkeys(path, inside[region]))
+        return inside[region]
 
-    return {best} | {
-        region
-        for region in regions
-        if dense[region] and (continues(region) or dense[region] >= RIVAL_SHARE * dense[best])
-    }
+    return is_inside
 
 
 def _lines_of(regions: set[Element], lines: list[Line]) -> list[Line]:
-    """The regions' own lines, the lines nested between those, and the headings that lead in."""
-    own = [number for number, line in enumerate(lines) if line.text and line.region in regions]
+    """The regions' own lines and tables, the lines nested between, and headings that lead in."""
+
+    def is_own(region: Element) -> bool:
+        is_cell = region.tag == "td" and region.outer_region.tag != "body"
+        return region in regions or is_cell and region.outer_region in regions
+
+    own = [number for number, line in enumerate(lines) if line.text and is_own(line.region)]
     first, last = own[0], own[-1]
     while first and (lines[first - 1].is_heading or not lines[first - 1].text):
         first -= 1
-    around = regions | {region.outer_region for region in regions}
-    inside: dict[Element | None, bool] = dict.fromkeys(around, True) | {None: False}
+    is_inside = _within(regions | {region.outer_region for region in regions})
+    return [line for line in lines[first : last + 1] if line.text and is_inside(line.region)]
 
-    def is_inside(region: Element) -> bool:
-        path = []
-        while region not in inside:
-            path.append(region)
-            region = region.outer_region
-        inside.update(dict.fromkeys(path, inside[region]))
-        return inside[region]
 
-    return [line for line in lines[first : last + 1] if is_inside(line.region)]
+def _without_link_lists(lines: list[Line]) -> list[Line]:
+    """Lines of links go, but for paragraphs and headings in the midst of the prose."""
+    prose = [number for number, line in enumerate(lines) if _is_prose(line)]
+    amid = lines[prose[0] : prose[-1] + 1] if prose else []
+    return [line for line in amid if _is_prose(line) or line.block == "p" or line.is_heading]
 
 
 def _is_prose(line: Line) -> bool:
     is_title = line.is_heading and line.region.tag in ARTICLES
-    return bool(line.text) and (is_title or line.prose >= PROSE_SHARE * len(line.text))
+    return is_title or line.prose >= PROSE_SHARE * len(line.text)

@@ -9,6 +9,7 @@ from collections import Counter
 from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 
 # HTML's own classes of elements.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,16 +44,33 @@ SURROUNDING_WORDS = frozenset(
 )
 # First words of class names that describe the layout or topic, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# Marks that a wrapper of the whole page can bear too, as in "content-sidebar-wrap".
+LAYOUT_MARKS = frozenset("ads form menu nav sidebar widget".split())
+# Words by which a class commonly names an article, as in "post-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# Headings that commonly open a box beside or below the article.
+BOX_HEADING = re.compile(
+    r"(\d+ )?(reader )?(comments|replies)( \(\d+\))?:?|\d+ (comment|reply|responses?)"
+    r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored",
+    re.IGNORECASE,
+)
+# A wrapper holds at least this much prose, and this many times that of the rest of the page.
+WRAPPED_PROSE, WRAPPED_FACTOR = 100, 2
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open element, with what it inherits: its region, and why it is no part of an article."""
+    """An open element, with what it inherits: its region, and why it is no part of an article.
+
+    It is the page's ``number``-th element, and ``first_line`` lines came before it.
+    """
 
     tag: str
     classes: str = ""
+    number: int = 0
+    first_line: int = 0
     region: "Element | None" = None
     outer_region: "Element | None" = None
     excluded_by: str | None = None
@@ -67,26 +85,46 @@ class Line:
     prose: int
     tags: int
     region: Element
-    is_heading: bool
+    block: str
+
+    @property
+    def is_heading(self) -> bool:
+        return self.block in HEADINGS
 
 
 def read_lines(html: str) -> list[Line]:
-    """The lines of a page in order. Those of menus, forms and the like count as markup alone."""
-    reader = _LineReader()
+    """The lines of a page in order. Those of menus, forms and the like count as markup alone.
+
+    If the title lies only inside such a part, the page is read again with that part as a mere
+    wrapper, and that reading holds if it shows most of the page's prose to be there.
+    """
+    first = _read(html, frozenset())
+    if first.has_title or not first.around_title:
+        return first.lines
+    second = _read(html, first.around_title)
+    outside, total = (sum(line.prose for line in each.lines) for each in (first, second))
+    is_wrapped = total - outside >= max(WRAPPED_PROSE, WRAPPED_FACTOR * outside)
+    return second.lines if is_wrapped else first.lines
+
+
+def _read(html: str, wrappers: frozenset[int]) -> "_LineReader":
+    reader = _LineReader(wrappers)
     # The parser asserts on some malformed declarations; what came before them still counts.
     with suppress(AssertionError):
         reader.feed(html)
         reader.close()
     reader.end_line()
-    return reader.lines
+    return reader
 
 
 class _LineReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[int]):
         super().__init__(convert_charrefs=True)
         page = Element("body")
         page.region = page
         self.lines: list[Line] = []
+        self.has_title, self.around_title = False, frozenset()
+        self._wrappers, self._numbers = wrappers, count(1)
         self._open, self._open_tags, self._blocks = [page], Counter(), [page]
         self._parts, self._prose, self._tags, self._has_excluded_text = [], 0, 0, False
 
@@ -97,10 +135,7 @@ class _LineReader(HTMLParser):
                 self._close(self._blocks[-1].tag)
         self._tags += 1
         if tag not in VOID and tag not in ("html", "head", "body"):
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
-            self._open_tags[tag] += 1
-            if tag in BLOCKS:
-                self._blocks.append(self._open[-1])
+            self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag):
         self._tags += 1
@@ -120,11 +155,33 @@ class _LineReader(HTMLParser):
     def end_line(self):
         text = " ".join("".join(self._parts).split())
         if text or self._has_excluded_text:
-            region, is_heading = self._open[-1].region, self._blocks[-1].tag in HEADINGS
-            self.lines.append(Line(text, self._prose, self._tags, region, is_heading))
+            region, block = self._open[-1].region, self._blocks[-1].tag
+            if block in HEADINGS and block != "h1" and self._opens_box(text):
+                self._blocks[-2].excluded_by, text, self._prose = "heading", "", 0
+            self.lines.append(Line(text, self._prose, self._tags, region, block))
             self._tags = 0
         self._parts, self._prose, self._has_excluded_text = [], 0, False
 
+    def _enter(self, tag: str, attributes: dict):
+        number, mark = next(self._numbers), _exclusion(tag, attributes)
+        if number in self._wrappers and mark in LAYOUT_MARKS and tag not in ("menu", "nav"):
+            mark = None
+        child = _child(self._open[-1], tag, attributes, mark)
+        child.number, child.first_line = number, len(self.lines)
+        self.has_title |= tag == "h1" and not child.excluded_by
+        if tag in ("h1", "main") and child.excluded_by in LAYOUT_MARKS and not self.around_title:
+            self.around_title = frozenset(element.number for element in self._open)
+        self._open.append(child)
+        self._open_tags[tag] += 1
+        if tag in BLOCKS:
+            self._blocks.append(child)
+
+    def _opens_box(self, heading: str) -> bool:
+        """Whether the open heading is the first line of a box, and names it as no article."""
+        box = self._blocks[-2]
+        is_first = box.tag in ("div", "section") and box.first_line == len(self.lines)
+        return is_first and bool(BOX_HEADING.fullmatch(heading))
+
     def _close(self, tag: str):
         """Close the innermost element with this tag, and all that were left open inside it."""
         while True:
@@ -136,22 +193,30 @@ class _LineReader(HTMLParser):
                 return
 
 
-def _child(parent: Element, tag: str, attributes: dict) -> Element:
+def _child(parent: Element, tag: str, attributes: dict, mark: str | None) -> Element:
     in_link = parent.in_link or tag == "a" and "href" in attributes
-    child = Element(tag, attributes.get("class") or "", parent.region, in_link=in_link)
+    child = Element(tag, attributes.get("class") or "", region=parent.region, in_link=in_link)
     in_article = parent.region.tag == "article"
     if tag in CONTAINERS and not in_article:
         child.region, child.outer_region = child, parent.region
 
     inherited = parent.excluded_by
-    is_title = inherited == "header" and tag in HEADINGS and parent.region.tag in ARTICLES
+    is_title = inherited == "header" and tag in HEADINGS and _is_article(parent.region)
     # Some sites wrap the whole page in one form.
     if is_title or inherited == "form" and tag in ARTICLES:
         inherited = None
-    child.excluded_by = inherited or _exclusion(tag, attributes)
+    child.excluded_by = inherited or mark
     return child
 
 
+def _is_article(region: Element) -> bool:
+    return region.tag in ARTICLES or bool(_name_words(region.classes) & ARTICLE_WORDS)
+
+
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(name)}
+
+
 def _exclusion(tag: str, attributes: dict) -> str | None:
     """What marks an element as no part of an article, if anything does."""
     if tag in NOT_PROSE or tag in SURROUNDINGS:
@@ -161,7 +226,7 @@ def _exclusion(tag: str, attributes: dict) -> str | None:
     if tag in BLOCKS and tag != "main" and tag not in HEADINGS:
         for attribute in ("class", "id", "role"):
             for name in (attributes.get(attribute) or "").split():
-                words = {word.lower() for word in NAME_WORD.findall(name)}
+                words = _name_words(name)
                 if words & SURROUNDING_WORDS and not words & DESCRIBING_WORDS:
                     return min(words & SURROUNDING_WORDS)
     return None

@@ -20,6 +20,7 @@ STORY = f"<h1>Ferry</h1><p>{FIRST}</p><p>Yes.</p><h2>Later</h2><p>{LAST}</p><p>E
 TEXT = f"Ferry\n{FIRST}\nYes.\nLater\n{LAST}\nEnd."
 LINKS = "<ul>" + '<li><a href="/x">Some other page</a>' * 6 + "</ul>"
 REMARK = "<p>I took this ferry last year and have a great deal to say about all of it.</p>" * 9
+THREAD = f'<div class="c7"><a href="/u">Reader</a>{REMARK}</div>' * 3
 LAYOUTS = {
     "declared": f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article>"
     f"<aside>{REMARK}</aside><footer>Legal</footer>",
@@ -35,7 +36,19 @@ LAYOUTS = {
     "header": "<article>" + STORY.replace("<h1>Ferry</h1>", "<header><h1>Ferry</h1>By</header>"),
     "in parts": f"<div>{LINKS}</div><div><h1>Ferry</h1><div><p>{FIRST}<div>Yes.</div></div>"
     f"<div><h2>Later</h2><p>{LAST}<p>End.</div></div><div>Legal</div>",
+    "wrapper named like a sidebar": f'<div class="content-sidebar-wrap"><div>{STORY}</div>'
+    f'<div class="sidebar">{REMARK}</div></div><div>Legal</div>',
+    "undeclared in a form": f"<form><div>{LINKS}</div><div>{STORY}</div><button>Go</button></form>",
+    "unnamed thread": f'<div class="a1">{STORY}</div><div class="b2">{THREAD}</div>',
+    "headed remarks": f"<article>{STORY}<section><h3>9 Comments</h3>{REMARK}</section></article>",
+    "teasers": f"<article>{STORY}</article><div>" + f"<article>{REMARK}</article>" * 2,
+    "named header": '<div class="post">'
+    + STORY.replace("<h1>Ferry</h1>", '<div class="post-header"><h1>Ferry</h1>By</div>'),
+    "boxes as paragraphs": f"{LINKS}<div>{STORY.replace('p>', 'div>')}</div><div>Legal</div>",
+    "linked paragraph": "<article>" + STORY.replace("Yes.</p>", f'<a href="/y">Yes.</a>{LINKS}'),
+    "closing table": "<div>" + STORY.replace("<p>End.</p>", "<table><tr><td>End.</table>"),
 }
+TAGS = sorted(set(re.findall("<.*?>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -43,6 +56,18 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<html><head><title>Ferry - Site</title><body>{LAYOUTS[layout]}") == TEXT
 
 
+def test_a_site_name_does_not_make_its_sidebar_a_wrapper():
+    sidebar = f'<div class="sidebar"><h1>Site</h1><p>{LAST}</p></div>'
+    assert main_text(f"{sidebar}<div>{STORY.replace('h1>', 'h2>')}</div>") == TEXT
+    assert main_text(f'<div class="nav"><h1>Site</h1>{LINKS}</div>') == ""
+
+
+def test_a_lead_does_not_hide_the_parts_that_follow_it():
+    part = f'<div class="part"><p>{LAST}<p>{LAST}</div>'
+    page = f'<div class="lead"><h1>Ferry</h1><p>{FIRST}</div>{part}{part}'
+    assert main_text(page).count(LAST) == 4
+
+
 def test_blocks_are_decoded_and_tidied():
     page = "<p> a &amp;\n\t b&#33; <b>c<i>d</b> <a href=x>e</a>&eacute;<br>f &lt;p&gt;<p>g<!--h-->"
     assert main_text(page) == "a & b! cd eé\nf <p>\ng"
@@ -55,7 +80,7 @@ def test_smoothing_and_clustering_separate_dense_lines():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&;#![]-=\" x", *re.findall("<.*?>", LAYOUTS["declared"])])))
+@given(st.lists(st.sampled_from([*"<>/&;#![]-=\" x", *TAGS, "Comments", FIRST])))
 def test_broken_markup_never_fails(parts):
     assert all(line == line.strip() for line in main_text("".join(parts)).split("\n"))
 
