@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import fuse_filter
 from hirelake.llm.corpus import WHITE_SPACE, row_key, text_of
-from hirelake.llm.joins import keyed, narrow_side, salted_join, with_group_totals
+from hirelake.llm.joins import Shortlist, keyed, salted_join, with_group_totals
 from hirelake.runtime import materialize, scratch_path, union_all, write_table
 
 
@@ -81,8 +81,8 @@ def _digest() -> Column:
 
 def _with_content(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """(row, key, content) for chosen rows, whose texts are read from their documents."""
-    chosen = narrow_side(rows.select("row", "key").distinct())
-    texts = documents.select(row_key(), "text").join(chosen, "row")
+    chosen = Shortlist.of(rows.select("row", "key").distinct(), "row")
+    texts = chosen.join(documents.select(row_key(), "text"))
     return texts.select("row", "key", _content().alias("content"))
 
 
@@ -132,7 +132,7 @@ def exact_duplicates(documents: DataFrame, batches: int = 2) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """Exactly one row for each text, with all its columns, even where that row is repeated."""
     copied = exact_duplicates(documents).where("group_size > 1").groupBy("row", "kept").count()
-    surplus = narrow_side(copied.where("NOT kept OR count > 1"))
+    surplus = Shortlist.of(copied.where("NOT kept OR count > 1"), "row")
     rows = keyed(documents)
-    repeated = rows.join(surplus.where("kept"), "row", "left_semi").dropDuplicates(["row"])
-    return rows.join(surplus, "row", "left_anti").union(repeated).select("document.*")
+    repeated = surplus.where("kept").join(rows, "left_semi").dropDuplicates(["row"])
+    return surplus.join(rows, "left_anti").union(repeated).select("document.*")

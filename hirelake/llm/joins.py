@@ -1,6 +1,7 @@
 """Joins that keep texts in place while they can, and that spread a hot key over many tasks."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from hirelake.llm.corpus import row_key
 from hirelake.runtime import materialize, shuffle_width
 
 BROADCAST_ROWS = 500_000
+# A sieve has at most this many 64-bit cells, and each key sets this many bits in one of them.
+SIEVE_CELLS, SIEVE_BITS = 1 << 20, 3
 
 
 def narrow_side(lookup: DataFrame) -> DataFrame:
@@ -24,6 +27,55 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+@dataclass(frozen=True)
+class Shortlist:
+    """Stored narrow ``entries`` that name some rows of a wide table by their ``key``.
+
+    A list that counts few entries is broadcast. For a longer one a ``sieve`` is, a Bloom filter of
+    fixed size, and only the rows that pass it are shuffled to the exact join. With 5 million
+    entries about 1% of the other rows pass, with 100 million nearly all; the result is the same.
+    """
+
+    entries: DataFrame
+    key: str
+    sieve: DataFrame | None
+
+    @classmethod
+    def of(cls, entries: DataFrame, key: str) -> "Shortlist":
+        """Store and count a frame of a few fixed-width columns."""
+        entries = materialize(entries)
+        if entries.count() <= BROADCAST_ROWS:
+            return cls(F.broadcast(entries), key, None)
+        cells = entries.groupBy(_cell(key)).agg(F.bit_or(_bits(key)))
+        return cls(entries, key, materialize(cells.toDF("sieve_cell", "sieve_bits")))
+
+    def where(self, condition: str) -> "Shortlist":
+        """The entries that meet a condition."""
+        return replace(self, entries=self.entries.where(condition))
+
+    def join(self, rows: DataFrame, how: str = "inner", their_key: str | None = None) -> DataFrame:
+        """Join the entries to ``rows``: on the key, or on ``their_key`` with nulls as equal."""
+        on = F.col(their_key).eqNullSafe(F.col(self.key)) if their_key else self.key
+        if self.sieve is None:
+            return rows.join(self.entries, on, how)
+        key, sieve = their_key or self.key, F.broadcast(self.sieve)
+        is_set = F.col("sieve_bits").bitwiseAND(_bits(key)) == _bits(key)
+        passes = (_cell(key) == F.col("sieve_cell")) & is_set
+        joined = rows.join(sieve, passes, "left_semi").join(self.entries, on, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+
+
+def _cell(key: str) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit("cell")), F.lit(SIEVE_CELLS))
+
+
+def _bits(key: str) -> Column:
+    bits = (f"shiftleft(1L, int(xxhash64({key}, {seed}) & 63))" for seed in range(SIEVE_BITS))
+    return F.expr(" | ".join(bits))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """Each document's ``row`` key, and all its columns in one ``document`` where none can clash."""
     return documents.select(row_key(), F.struct("*").alias("document"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.domains import DomainClassifier
-from hirelake.llm.joins import keyed, narrow_side
+from hirelake.llm.joins import Shortlist, keyed
 from hirelake.runtime import materialize
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def mix_documents(
 ) -> DataFrame:
     """Each row with all its columns, as many times as `mixing_rates` draws it."""
     changed = mixing_rates(documents, classifier, mixture).where("copies != 1")
-    drawn = keyed(documents).join(narrow_side(changed.select("row", "copies")), "row", "left")
+    drawn = Shortlist.of(changed.select("row", "copies"), "row").join(keyed(documents), "left")
     return drawn.select(F.inline(F.array_repeat("document", F.coalesce("copies", F.lit(1)))))
 
 

@@ -25,7 +25,14 @@ from xxhash import xxh3_128_digest
 from hirelake.llm import superminhash
 from hirelake.llm.batches import as_lists, from_lists, map_groups, map_texts, owners
 from hirelake.llm.corpus import id_of, text_of
-from hirelake.llm.joins import broadcast_if_few, keyed, narrow_side, salted_join, with_group_totals
+from hirelake.llm.joins import (
+    Shortlist,
+    broadcast_if_few,
+    keyed,
+    narrow_side,
+    salted_join,
+    with_group_totals,
+)
 from hirelake.llm.union_find import group_links
 from hirelake.runtime import materialize
 
@@ -74,8 +81,8 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
     copies = narrow_side(copies.where("node != first").select("node", "digest", "first"))
     distinct = linkable.join(copies, ["node", "digest"], "left_anti")
 
-    colliding = narrow_side(_colliding_nodes(distinct, likeness))
-    candidates, chosen = (rows.join(colliding, "node", "left_semi") for rows in (distinct, texts))
+    colliding = Shortlist.of(_colliding_nodes(distinct, likeness), "node")
+    candidates, chosen = (colliding.join(rows, "left_semi") for rows in (distinct, texts))
     schema = "node long, shingles array<long>"
     sets = materialize(map_texts(chosen, partial(_shingle, likeness=likeness), schema))
 
@@ -94,10 +101,10 @@ def near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> Da
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns; a repeated row stays once."""
     verdicts = near_duplicates(documents, likeness).groupBy("doc_id", "kept").count()
-    surplus = narrow_side(verdicts.where("NOT kept OR count > 1"))
-    rows, same_id = keyed(documents), F.expr("row.doc_id <=> doc_id")
-    repeated = rows.join(surplus.where("kept"), same_id, "left_semi").dropDuplicates(["row"])
-    return rows.join(surplus, same_id, "left_anti").union(repeated).select("document.*")
+    surplus = Shortlist.of(verdicts.where("NOT kept OR count > 1"), "doc_id")
+    rows = keyed(documents)
+    repeated = surplus.where("kept").join(rows, "left_semi", "row.doc_id").dropDuplicates(["row"])
+    return surplus.join(rows, "left_anti", "row.doc_id").union(repeated).select("document.*")
 
 
 def _sketch(rows: pa.RecordBatch, likeness: Likeness) -> dict:
