@@ -1,4 +1,4 @@
-"""Each job's nearest jobs by the Jaccard similarity of their skills, in linear work.
+"""Each job's nearest jobs by the Jaccard similarity of their skills, found exactly.
 
 Jobs with equal skills are folded into one set. Two searches then propose partners for each set:
 
@@ -8,8 +8,10 @@ Jobs with equal skills are folded into one set. Two searches then propose partne
 * A long set has too many subsets, and meets others in the buckets of MinHash bands instead. Each
   bucket has a few leaders too, drawn afresh in every band.
 
-So a set sees a bounded number of partners, each of which is scored exactly. Among short sets the
-best are always found; a long set can miss one now and then.
+Among short sets that finds the best. For pairs with a long set it is only a first pass, which gives
+each set a *bar*: the similarity of the last partner that it needs. All such pairs that could beat
+the bar are then compared, in tiles of bounded size. That work is quadratic in the sets that have
+one of their rarest skills in common.
 """
 
 import math
@@ -28,6 +30,8 @@ MIN_SKILLS = 3
 LONGEST_SHORT_SET = 7
 # The hashes in each band. Narrow bands reach far, and wide ones single out the nearest in a crowd.
 BAND_WIDTHS = (2,) * 8 + (3,) * 12 + (6,) * 12
+# About this many sets lie on each side of a tile. A larger crowd gets more tiles.
+TILE_SETS = 500
 
 
 def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> DataFrame:
@@ -41,14 +45,19 @@ def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> Da
         .withColumn("size", F.size("skills"))
     )
     size, shortest = F.col("size"), math.ceil((LONGEST_SHORT_SET + 1) * least)
+    long_enough = sets.where(size >= shortest)
     proposed = _short_pairs(sets.where(size <= LONGEST_SHORT_SET), limit, least).unionByName(
-        _long_pairs(sets.where(size >= shortest), limit, least)
+        _long_pairs(long_enough, limit, least)
     )
-    return _best_matches(jobs, sets, _scored(proposed, sets, least), limit)
+    first = materialize(_scored(proposed, sets, least))
+    last_offers = _best_offers(sets, first, limit).where(F.col("turn") == limit + 1)
+    bars = last_offers.selectExpr("set_id", "-distance AS bar")
+    better = _better_pairs(_rare_skills(long_enough, bars, least), limit)
+    return _best_matches(jobs, sets, first.unionByName(better).distinct(), limit)
 
 
-def _best_matches(jobs: DataFrame, sets: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
-    """From similar sets to similar jobs. A set keeps one offer too many, for the job itself."""
+def _best_offers(sets: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
+    """Each set's nearest jobs by ``turn``. It keeps one offer too many, for the job itself."""
     own_set = sets.selectExpr("set_id", "set_id AS other_id", "1D AS similarity")
     offers = (
         pairs.unionByName(own_set)
@@ -56,10 +65,15 @@ def _best_matches(jobs: DataFrame, sets: DataFrame, pairs: DataFrame, limit: int
         .selectExpr("set_id", "-similarity AS distance", "explode(examples) AS similar_job_id")
     )
     order = ["distance", "similar_job_id"]
+    return first_rows_per_group(offers, ["set_id"], order, limit + 1, "turn")
+
+
+def _best_matches(jobs: DataFrame, sets: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
+    """From similar sets to similar jobs."""
     best = (
-        first_rows_per_group(offers, ["set_id"], order, limit + 1, "turn")
+        _best_offers(sets, pairs, limit)
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("best"))
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "similar_job_id"))).alias("best"))
         .join(sets.select("set_id", "skills"), "set_id")
     )
     others = f"slice(filter(best, offer -> offer.similar_job_id != job_id), 1, {limit})"
@@ -152,3 +166,73 @@ def _long_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
         .where(_reaches(F.least("size", "other_size"), least))
         .select("set_id", "other_id")
     )
+
+
+def _rare_skills(sets: DataFrame, bars: DataFrame, least: Fraction) -> DataFrame:
+    """A set's row for each ``skill_id`` that could be the rarest one it shares with a similar set.
+
+    Its ``skills`` come rarest first, so the two then share no more than the ``rest`` from there on.
+    A set that still lacks partners has its ``bar`` just below the threshold.
+    """
+    skills = sets.select("set_id", "size", F.explode("skills").alias("skill_id"))
+    demand = skills.groupBy("skill_id").agg(F.count("*").alias("demand"))
+    by_demand = F.sort_array(F.collect_list(F.struct("demand", "skill_id")))
+    return materialize(
+        skills.join(demand, "skill_id")
+        .groupBy("set_id", "size")
+        .agg(by_demand["skill_id"].alias("skills"))
+        .join(bars, "set_id", "left")
+        .fillna(math.nextafter(least, -1), ["bar"])
+        .selectExpr("*", "posexplode(skills) AS (pos, skill_id)")
+        .selectExpr("set_id", "size", "skills", "bar", "skill_id", "size - pos AS rest")
+        .where(F.col("rest") * least.denominator >= F.col("size") * least.numerator)
+    )
+
+
+def _better_pairs(rare: DataFrame, limit: int) -> DataFrame:
+    """Each set's ``limit`` best among all pairs with a long set that beat its bar, scored."""
+    is_long = f"size > {LONGEST_SHORT_SET}"
+    seekers = rare.where("rest / size > bar").selectExpr(
+        "*", f"explode(IF({is_long}, array(true, false), array(true))) AS other_is_long"
+    )
+    others = rare.selectExpr(
+        "skill_id",
+        f"{is_long} AS other_is_long",
+        "set_id AS other_id",
+        *(f"{name} AS other_{name}" for name in ("size", "skills", "rest")),
+    )
+    shared = F.array_intersect("skills", "other_skills")
+    similarity = _similarity(F.size(shared))
+    pairs = (
+        _tiled_join(seekers, others, ["skill_id", "other_is_long"])
+        .where("set_id != other_id")
+        .where(_similarity(F.least("rest", "other_rest")) > F.col("bar"))
+        .where(similarity > F.col("bar"))
+        # A pair can meet under several skills, and counts under the rarest.
+        .where(F.get(shared, 0) == F.col("skill_id"))
+        .select("set_id", "other_id", similarity.alias("similarity"))
+    )
+    order = [F.desc("similarity"), "other_id"]
+    return first_rows_per_group(pairs, ["set_id"], order, limit, "turn").drop("turn")
+
+
+def _tiled_join(sets: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The whole join on ``keys``, with each key's pairs dealt out over a grid of tiles."""
+
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_SETS).alias(name))
+
+    grids = materialize(strips(sets, "down").join(strips(others, "across"), keys))
+    tile = [*keys, "down", "across"]
+
+    def dealt_out(side: DataFrame, by: str, one_of: str, all_of: str) -> DataFrame:
+        return (
+            side.join(grids, keys)
+            .withColumn(one_of, F.pmod(F.xxhash64(by), F.col(one_of)))
+            .withColumn(all_of, F.expr(f"explode(sequence(0, {all_of} - 1))"))
+            .repartition(shuffle_width(side.sparkSession), *tile)
+        )
+
+    return dealt_out(sets, "set_id", "down", "across").join(
+        dealt_out(others, "other_id", "across", "down"), tile
+    )

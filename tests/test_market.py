@@ -36,7 +36,7 @@ def links_of(spark, sets):
     return frame(spark, "job_id bigint, skill_id bigint", rows + rows[::7] + [(None, 1), (1, None)])
 
 
-def test_similar_jobs_are_exactly_scored_and_nearly_all_the_best(spark, as_if_large):
+def test_similar_jobs_are_exactly_scored_and_the_best(spark, as_if_large):
     sets = skill_sets(seed=1)
     taking_part = {job_id: own for job_id, own in sets.items() if len(own) >= 3}
 
@@ -48,15 +48,30 @@ def test_similar_jobs_are_exactly_scored_and_nearly_all_the_best(spark, as_if_la
         assert row.similarity == similarity(row.job_id, row.similar_job_id)
         found[row.job_id].append((-row.similarity, row.similar_job_id))
     assert found.keys() <= taking_part.keys()
-    best = 0
     for job_id in taking_part:
         scores = sorted(-similarity(job_id, other) for other in taking_part if other != job_id)
         wanted = [score for score in scores[:5] if score <= -0.6]
-        best -= sum(wanted)
         assert found[job_id] == sorted(set(found[job_id]) - {(-1.0, job_id)})[:5]
-        # Every partner of so small a set is short too.
-        assert len(sets[job_id]) > 4 or [score for score, _ in found[job_id]] == wanted
-    assert -sum(score for offers in found.values() for score, _ in offers) >= 0.98 * best
+        assert [score for score, _ in found[job_id]] == wanted
+
+
+def test_no_partner_is_lost_in_a_crowd_of_long_sets_with_popular_skills(spark, as_if_large):
+    random, weights = np.random.default_rng(3), 1 / np.arange(1, 31)
+    sizes = [8, 9] * 2000 + [5, 6, 7] * 100
+    held = np.zeros((len(sizes), len(weights)))
+    for own, size in zip(held, sizes):
+        own[random.choice(len(weights), size, replace=False, p=weights / weights.sum())] = 1
+    shared = held @ held.T
+    scores = shared / (np.add.outer(sizes, sizes) - shared)
+    np.fill_diagonal(scores, 0)
+
+    sets = {job_id: np.flatnonzero(own).tolist() for job_id, own in enumerate(held)}
+    found = defaultdict(dict)
+    for row in nearest_jobs(links_of(spark, sets)).collect():
+        assert row.similarity == scores[row.job_id, row.similar_job_id]
+        found[row.job_id][row.similar_job_id] = row.similarity
+    wanted = [best[best >= 0.6].tolist() for best in np.sort(scores)[:, -5:]]
+    assert sum(sorted(found[job_id].values()) != wanted[job_id] for job_id in sets) == 0
 
 
 def test_pairs_and_bundles_are_counted_exactly(spark):
