@@ -29,8 +29,9 @@ class QualityRules:
 
     A text fails alone below ``min_words``, or with over ``max_repeat_percent`` of its words in
     repeated windows. A line recurs when it is in more than ``max_line_documents`` documents of a
-    host and in more than ``max_line_share`` of them. A document is depleted when such lines hold
-    more than ``max_removed_share`` of its words.
+    host and in more than ``max_line_share`` of them. That share counts as ``line_share_ceiling``
+    documents at most, so that a large host cannot hide its templates. A document is depleted when
+    such lines hold more than ``max_removed_share`` of its words.
     """
 
     host: str = "source"
@@ -39,6 +40,7 @@ class QualityRules:
     max_line_documents: int = 3
     max_line_share: float = 0.01
     max_removed_share: float = 0.5
+    line_share_ceiling: int = 5
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -106,7 +108,8 @@ def _recurring_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     documents = F.count_distinct("row.checksum")
     spread = lines.groupBy("host", "line").agg(documents.alias("documents"))
     spread = spread.where(F.col("documents") > rules.max_line_documents)
-    hosts = lines.groupBy("host").agg((documents * rules.max_line_share).alias("allowed"))
+    allowed = F.least(documents * rules.max_line_share, F.lit(rules.line_share_ceiling))
+    hosts = lines.groupBy("host").agg(allowed.alias("allowed"))
     measured = salted_join(spread, hosts, ["host"], "line")
     return measured.where("documents > allowed").select("host", "line")
 

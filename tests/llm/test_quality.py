@@ -54,6 +54,17 @@ def test_a_line_must_pass_both_limits(spark):
     assert [verdicts[at].n_removed_lines for at in (1, 10)] == [1, 0]
 
 
+def test_a_host_with_a_third_of_the_rows_cannot_hide_its_template(spark, as_if_large):
+    hosts = ["large", "second", "third"]
+    rows = [(at, f"{TEMPLATE}\n{prose(at, 20)}", None, "large") for at in range(1, 7)]
+    rows += [(at, f"{prose(at, 60)}\nA saying", None, "large") for at in range(7, 12)]
+    rows += [(at, prose(at, 60), None, hosts[at % 3]) for at in range(12, 2400)]
+    verdicts = by_id(assess_quality(documents(spark, rows)))
+    removed = {at: row.n_removed_words for at, row in verdicts.items() if row.n_removed_words}
+    assert removed == dict.fromkeys(range(1, 7), 70)
+    assert {at for at, row in verdicts.items() if not row.kept} == set(removed)
+
+
 def test_awkward_rows_are_all_judged(spark):
     rows = awkward_documents(spark)
     kept = [(at, True) for at in (20, 21, 21, 21, 22, 22, None)]
