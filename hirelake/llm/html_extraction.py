@@ -23,6 +23,8 @@ KERNEL = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA_LINES) ** 2)
 OWN_SHARE = 0.5
 # A region unlike the strongest one is content too if it has this share of that one's weight.
 RIVAL_SHARE = 0.6
+# An <article> with the title is the content alone if it has this share of the strongest's weight.
+ARTICLE_SHARE = 0.4
 # A line with less than this share of its text outside links is a list of links.
 PROSE_SHARE = 0.25
 
@@ -83,19 +85,45 @@ def _content_regions(lines: list[Line], is_dense: np.ndarray) -> set[Element]:
         total[line.region] += line.prose
         dense[line.region] += line.prose * int(counts)
         blocks[line.region] += bool(line.text)
-    # Where a page declares its articles, the choice is among them.
-    regions = [region for region in +total if region.tag == "article"] or list(+total)
+
+    def strongest(among: Iterable[Element]) -> Element | None:
+        return max(among, key=lambda region: (dense[region], total[region]), default=None)
+
+    regions, titled = list(+total), _titled(lines)
     contenders = _without_threads(regions, lines, is_dense) or regions
-    best = max(contenders, key=lambda region: (dense[region], total[region]))
+    best = strongest(contenders)
+    articles = [region for region in contenders if region.tag == "article"]
+    declared = strongest(region for region in articles if region in titled)
+    is_comparable = declared and dense[declared] >= ARTICLE_SHARE * dense[best]
+    if is_comparable and all(region.tag == "article" for region in titled):
+        contenders, best = articles, strongest(articles)
     rivals = {each for each in contenders if dense[each] >= max(RIVAL_SHARE * dense[best], 1)}
+    content = rivals | _parts_of(best, regions, dense, blocks)
+
+    # A teaser or comment can be an <article> too, and must not displace the text under the title.
+    if articles and best not in titled:
+        is_titled = _within(titled)
+        story = strongest(each for each in contenders if each is not best and is_titled(each))
+        if dense[story] and "article" in (best.tag, story.tag):
+            content |= _parts_of(story, regions, dense, blocks)
+    return content
 
+
+def _parts_of(
+    best: Element, regions: list[Element], dense: Counter, blocks: Counter
+) -> set[Element]:
+    """A region with the like ones that continue it."""
     alike = [region for region in regions if _kind(region) == _kind(best)]
     siblings = [region for region in alike if region.outer_region is best.outer_region]
     parts = {region for region in (alike if best.classes else siblings) if dense[region]}
     # Where each paragraph is a box of its own, the short ones belong to the text as well.
     if len(parts) > 1 and all(blocks[part] == 1 for part in parts):
         parts.update(siblings if best.classes or best.outer_region.tag != "body" else ())
-    return {best} | rivals | parts
+    return {best} | parts
+
+
+def _titled(lines: list[Line]) -> set[Element]:
+    return {line.region for line in lines if line.block == "h1" and line.text}
 
 
 def _kind(region: Element) -> tuple[str, str]:
@@ -106,7 +134,7 @@ def _without_threads(
     regions: list[Element], lines: list[Line], is_dense: np.ndarray
 ) -> list[Element]:
     """Leave out the series of like boxes, such as comments and teasers, beside a titled text."""
-    titled = {line.region for line in lines if line.block == "h1" and line.text}
+    titled = _titled(lines)
     if len(titled) != 1:
         return regions
     is_titled = _within(titled)

@@ -68,6 +68,21 @@ def test_a_lead_does_not_hide_the_parts_that_follow_it():
     assert main_text(page).count(LAST) == 4
 
 
+@pytest.mark.parametrize("tag", ["div", "main"])
+@pytest.mark.parametrize("heading", ["", "<h1>Next</h1>", "<h3>Next</h3>"])
+def test_a_teaser_marked_as_an_article_does_not_displace_the_story(tag, heading):
+    story = f"<{tag}>{STORY}</{tag}>"
+    teaser = f"<article>{heading}<p>Read next how the island came by its name.</p></article>"
+    assert main_text(story + teaser) == main_text(teaser + story) == TEXT
+    assert TEXT in main_text(story.replace("h1>", "h2>") + teaser)
+
+
+def test_a_longer_remark_does_not_displace_the_story():
+    assert TEXT in main_text(f"<div>{STORY}</div><article>{REMARK}</article>{LINKS}")
+    assert main_text(f"<article>{STORY}</article><div>{REMARK}</div>{LINKS}") == TEXT
+    assert TEXT in main_text(f"<article>{STORY}</article><div>{REMARK * 5}</div>{LINKS}")
+
+
 def test_blocks_are_decoded_and_tidied():
     page = "<p> a &amp;\n\t b&#33; <b>c<i>d</b> <a href=x>e</a>&eacute;<br>f &lt;p&gt;<p>g<!--h-->"
     assert main_text(page) == "a & b! cd eé\nf <p>\ng"
