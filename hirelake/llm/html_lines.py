@@ -6,7 +6,6 @@ happens to be wrapped or minified.
 
 import re
 from collections import Counter
-from contextlib import suppress
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import count
@@ -57,6 +56,7 @@ BOX_HEADING = re.compile(
 # A wrapper holds at least this much prose, and this many times that of the rest of the page.
 WRAPPED_PROSE, WRAPPED_FACTOR = 100, 2
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+CLOSED_CDATA = re.compile(r"<!\[CDATA\[(?:(?!<!\[).)*?]]>", re.IGNORECASE | re.DOTALL)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -109,10 +109,8 @@ def read_lines(html: str) -> list[Line]:
 
 def _read(html: str, wrappers: frozenset[int]) -> "_LineReader":
     reader = _LineReader(wrappers)
-    # The parser asserts on some malformed declarations; what came before them still counts.
-    with suppress(AssertionError):
-        reader.feed(html)
-        reader.close()
+    reader.feed(html)
+    reader.close()
     reader.end_line()
     return reader
 
@@ -152,6 +150,11 @@ class _LineReader(HTMLParser):
             self._parts.append(data)
             self._prose += 0 if element.in_link else len(data.strip())
 
+    def parse_marked_section(self, i, report=True):
+        """Skip closed CDATA whole, and any other section up to the next ">" as browsers do."""
+        section = CLOSED_CDATA.match(self.rawdata, i)
+        return section.end() if section else self.parse_bogus_comment(i, report)
+
     def end_line(self):
         text = " ".join("".join(self._parts).split())
         if text or self._has_excluded_text:

@@ -88,6 +88,17 @@ def test_blocks_are_decoded_and_tidied():
     assert main_text(page) == "a & b! cd eé\nf <p>\ng"
 
 
+# The broken markup is made up for the test.
+@pytest.mark.parametrize(
+    "section",
+    ["<![ endif ]>", "<![endif-->", "<![ CDATA[x]]>", "<![foo]>", "<![if x>", "<![CDATA[>"],
+)
+def test_text_survives_a_malformed_marked_section(section):
+    closed = "<![CDATA[a > b]]><![endif]>"
+    assert main_text(f"<head>{section}</head><div>{STORY}{closed}</div>") == TEXT
+    assert main_text("<div>" + STORY.replace("<h2>", f"{section}<h2>")) == TEXT
+
+
 def test_smoothing_and_clustering_separate_dense_lines():
     ratios = smooth(np.array([0, 1, 0, 0, 90, 2, 80, 90, 0, 1, 0.0]))
     assert np.flatnonzero(ratios >= two_means_threshold(ratios)).tolist() == [4, 5, 6, 7]
