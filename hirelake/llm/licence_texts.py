@@ -1,4 +1,9 @@
-"""The built-in catalogue of licences: short licences in full, standard headers, and notices."""
+"""The built-in catalogue of licences: entire texts, standard headers, and notices.
+
+Texts that are not given here lie verbatim in ``licence_files``, named by their SPDX identifiers.
+"""
+
+from importlib.resources import files
 
 # The wording of the licences and headers, as their stewards publish it.
 MIT = """
@@ -101,11 +106,21 @@ LICENCES = (
 # How a one-line notice commonly begins.
 NOTICE_SUBJECTS = ("", "This work is", "This project is", "This software is")
 NOTICE_VERBS = ("licensed under", "released under", "distributed under")
+# What follows this line only tells how to apply the licence, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def licence_file(licence: str) -> str | None:
+    """The text that ``licence_files`` holds of a licence, if any."""
+    file = files(__package__) / "licence_files" / f"{licence}.txt"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
 def built_in_catalogue() -> list[tuple[str, str, str]]:
     """(licence, terms, text) for every wording that the scan knows unless it is given others."""
     entries = [("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved.")]
+    # Within a longer text, a header is only seen paragraph by paragraph.
+    entries.append(("Apache-2.0", "permissive", APACHE_HEADER.split("\n\n")[0]))
     for licence, terms, name, version in LICENCES:
         names = [licence, f"the {licence} license", f"the {name} {version}"]
         if version:
@@ -120,5 +135,8 @@ def built_in_catalogue() -> list[tuple[str, str, str]]:
         if licence in WORDINGS:
             titles = ("", name, f"The {name}", f"The {name} ({licence})")
             texts += [title + WORDINGS[licence] for title in titles]
+        if whole := licence_file(licence):
+            body, end, _ = whole.partition(END_OF_TERMS)
+            texts += [whole, body + end, body] if end else [whole]
         entries += [(licence, terms, text) for text in texts]
     return entries

@@ -5,7 +5,7 @@ import textwrap
 
 from hirelake.llm import queries
 from hirelake.llm.corpus import read_corpus
-from hirelake.llm.licence_texts import WORDINGS
+from hirelake.llm.licence_texts import WORDINGS, licence_file
 from hirelake.llm.licences import scan_licences
 from tests.llm.corpora import awkward_documents, by_id, corpus, prose
 from tests.support import bag, frame
@@ -41,6 +41,25 @@ def test_notices_are_found_inside_texts_and_the_strictest_counts(spark):
     assert found[1][1:] == (None, None, [], False)
 
 
+def test_long_licence_files_are_known(spark):
+    names = "Apache-2.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0 Unlicense"
+    apache = licence_file("Apache-2.0")
+    forms = {licence_file(name): name for name in names.split()} | {
+        apache.split("APPENDIX")[0]: "Apache-2.0",
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Ann Example"): "Apache-2.0",
+        licence_file("GPL-3.0").replace("You may convey", "You may not convey"): None,
+    }
+    found = scan_licences(corpus(spark, forms))
+    expected = [(at, [name] if name else [], bool(name)) for at, name in enumerate(forms.values())]
+    assert bag(found, "doc_id", "licences", "is_licence_text") == bag(expected)
+
+
+def test_the_apache_header_is_found_above_other_text(spark):
+    header = textwrap.indent(f"Copyright 2020 Ann Example{WORDINGS['Apache-2.0']}", "# ")
+    (found,) = scan_licences(corpus(spark, [header + prose(0, 30)])).collect()
+    assert found[1:] == ("Apache-2.0", "permissive", ["Apache-2.0"], False)
+
+
 def test_a_callers_catalogue_replaces_the_built_in_one(spark):
     entries = [("Own", "house rules", "Share, whilst it lasts"), ("Blank", None, None)]
     catalogue = frame(spark, "licence string, terms string, text string", entries)
