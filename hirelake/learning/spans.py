@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.functions.text import matches
 from hirelake.functions.values import long_array, once
-from hirelake.runtime import shuffle_width, write_table
+from hirelake.runtime import materialize, shuffle_width, write_table
 
 # A word with inner punctuation, as in an address or "R&D", or else any one character. The spaces
 # before a token are kept with it, so that tokens join up to the exact text again.
@@ -40,6 +40,8 @@ CONTEXTS = (
 
 # A context gets a rule once it has been seen this often, however much other text there is.
 MIN_SUPPORT = 2
+# At most this many rules, those of the commonest contexts, are sent to every executor.
+BROADCAST_RULES = 250_000
 
 # Small letters, capitals and digits each share a shape; any other ASCII character is its own.
 _ASCII_SHAPES = [
@@ -141,17 +143,7 @@ class SpanTagger:
 
     def find(self, texts: DataFrame) -> DataFrame:
         """Per ``ingest_seq``, the distinct ``name`` and ``kind`` of the spans in its ``text``."""
-        contexts = f"explode(array({', '.join(_contexts())})) AS context"
-        tagged = (
-            _tokenized(texts.repartition(shuffle_width(texts.sparkSession), "ingest_seq"))
-            .selectExpr("*", "posexplode(tokens) AS (pos, token)")
-            .selectExpr("ingest_seq", "pos", "token", contexts)
-            .join(self.rules, "context")
-            .groupBy("ingest_seq", "pos")
-            .agg(F.max(F.struct("reliability", "confidence", "tag", "token")).alias("best"))
-            .select("ingest_seq", "pos", "best.*")
-        )
-
+        tagged = self._tagged(texts)
         reading = Window.partitionBy("ingest_seq").orderBy("pos")
         follows_gap = F.lag("pos", 1, -2).over(reading) < F.col("pos") - 1
         begins = F.col("tag").startswith("B") | follows_gap
@@ -170,6 +162,57 @@ class SpanTagger:
             .agg(F.max("confidence").alias("confidence"))
         )
 
+    def _tagged(self, texts: DataFrame) -> DataFrame:
+        """The most reliable rule of each token, leaving out tokens that are surely in no span.
+
+        The common rules are tried where the text lies. A context is sent to the rare rules only if
+        it has no common one and a rare one could still win, so the outcome is that of all rules.
+        """
+        common, rare, rare_at_best = self._by_support()
+        contexts = {f"context_{kind}": sql for kind, sql in enumerate(_contexts())}
+        tokens = (
+            _tokenized(texts.repartition(shuffle_width(texts.sparkSession), "ingest_seq"))
+            .selectExpr("*", "posexplode(tokens) AS (pos, token)")
+            .selectExpr("ingest_seq", "pos", "token", *contexts.values())
+            .toDF("ingest_seq", "pos", "token", *contexts)
+        )
+        for name in contexts:
+            tokens = tokens.join(F.broadcast(common.toDF(name, f"rule_of_{name}")), name, "left")
+        tokens = tokens.withColumn("rule", F.greatest(*(f"rule_of_{name}" for name in contexts)))
+        could_win = f"coalesce(rule.reliability, 0) <= {rare_at_best!r}D"
+        unknown = ", ".join(f"IF(rule_of_{name} IS NULL, {name}, NULL)" for name in contexts)
+        any_unknown = " OR ".join(f"rule_of_{name} IS NULL" for name in contexts)
+        untried = f"IF({could_win} AND ({any_unknown}), array({unknown}), NULL) AS untried"
+        offer = ["ingest_seq", "pos", "token", "rule"]
+        tokens = materialize(
+            tokens.selectExpr(*offer, untried).where("rule.tag != 'O' OR untried IS NOT NULL")
+        )
+        asking = tokens.drop("rule").withColumn("context", F.explode("untried"))
+        return (
+            tokens.where("rule IS NOT NULL")
+            .select(offer)
+            .union(asking.join(rare, "context").select(offer))
+            .repartition(shuffle_width(texts.sparkSession), "ingest_seq")
+            .groupBy("ingest_seq", "pos", "token")
+            .agg(F.max("rule").alias("best"))
+            .select("ingest_seq", "pos", "token", "best.*")
+        )
+
+    def _by_support(self) -> tuple[DataFrame, DataFrame, float]:
+        """The common and the rare (context, rule), and the highest reliability of a rare one."""
+        # This rises by four whenever the support doubles, so there are few levels.
+        level = F.expr("floor(-4 * log2(1 - reliability / confidence))")
+        levels = self.rules.groupBy(level).agg(F.count("*"), F.max("reliability")).collect()
+        room, last_rare, rare_at_best = BROADCAST_RULES, -1, -1.0
+        for at, count, reliability in sorted(levels, reverse=True):
+            room -= count
+            if room < 0:
+                last_rare, rare_at_best = max(last_rare, at), max(rare_at_best, reliability)
+        rule = F.struct("reliability", "confidence", "tag").alias("rule")
+        common = self.rules.where(level > last_rare).select("context", rule)
+        rare = self.rules.where(level <= last_rare).select("context", rule)
+        return common, rare, rare_at_best
+
     def with_key_phrases(self, frame: DataFrame, text_column: str) -> DataFrame:
         """An analyser: add the spans of a text column as ``key_phrases``."""
         return self._with_spans(frame, text_column, F.col("name"), "key_phrases")

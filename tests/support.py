@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date, datetime
 from importlib import resources
 from pathlib import Path
@@ -12,7 +12,7 @@ from types import ModuleType
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -131,3 +131,33 @@ def scan_metric(result: DataFrame, metric: str) -> int:
     scans = fixed._jdf.queryExecution().executedPlan().collectLeaves()
     found = (scans.apply(at).metrics().get(metric) for at in range(scans.size()))
     return sum(value.get().value() for value in found if value.isDefined())
+
+
+def shuffled_rows(result: DataFrame, holding: str) -> int:
+    """Run a frame, and count the rows written by its shuffles that hold a given column."""
+
+    def written(node) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from written(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from written(node.plan())
+        elif kind == "ShuffleExchangeExec" and holding in node.schema().fieldNames():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from written(node.children().apply(at))
+
+    result.collect()
+    return sum(written(result._jdf.queryExecution().executedPlan()))
+
+
+def watch_writes(monkeypatch, holding: str) -> list[int]:
+    """A list that gains the `shuffled_rows` of every Parquet table written from now on."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted(writer, *args, **options):
+        counts.append(shuffled_rows(writer._df, holding))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return counts

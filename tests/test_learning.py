@@ -9,13 +9,13 @@ from decimal import Decimal
 import pytest
 
 from hirelake.enrichment.analysis import Analysers, analyse
-from hirelake.learning import queries
+from hirelake.learning import queries, spans
 from hirelake.learning.sentiment import SentimentModel
 from hirelake.learning.spans import SpanTagger
 from hirelake.operators.replies import parse_payloads
 from hirelake.sources.tables import read_table
 from tests.odd_rows import odd_tables
-from tests.support import bag, frame, write_data_folder
+from tests.support import bag, frame, shuffled_rows, write_data_folder
 
 TRAINING_RUNS = [
     queries.learn_sentiment,
@@ -93,6 +93,20 @@ def test_a_rare_name_keeps_its_rule_among_much_unrelated_text(spark, tmp_path):
     assert bag(found, "name", "kind") == bag([("quuxml", "Skill")])
 
 
+def test_only_contexts_that_a_rare_rule_could_decide_are_shuffled(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    schema = "text string, spans array<struct<name:string,kind:string>>"
+    usual = [("we hire in Oakham today", [("oakham", "Location")])] * 50
+    rare = [("# 7", [("7", "Quantity")])] * 2
+    tagger = SpanTagger.train(frame(spark, schema, usual + rare), str(tmp_path / "tagger"))
+    monkeypatch.setattr(spans, "BROADCAST_RULES", 60)
+    texts = [(at, text) for at, (text, _) in enumerate(usual + rare)]
+    found = tagger.find(frame(spark, "ingest_seq bigint, text string", texts))
+    assert 0 < shuffled_rows(found, holding="context") < 100
+    assert bag(found, "name", "kind") == {("oakham", "Location"): 50, ("7", "Quantity"): 2}
+
+
 def test_unusual_pay_is_learned_but_held_out_and_mis_scaled_pay_is_not(spark, tmp_path):
     def estimates(held_out_pay: int) -> dict:
         pay = {at: 50_000 if at < 400 else 5_000_000 for at in range(700)} | {1: 50_000_000}
