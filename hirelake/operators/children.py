@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.names import name_key
+from hirelake.keysets import KeySet
 from hirelake.operators.dimensions import DimensionMerge
-from hirelake.operators.keys import with_fresh_ids
-from hirelake.runtime import materialize, shuffle_width
+from hirelake.operators.keys import LANE, fresh_id, in_lanes
+from hirelake.runtime import materialize_compactly, shuffle_width
+
+# Spark merges partitions by their compressed size, which says little about three sorts of their
+# rows. Beyond this many lists, the full width of the shuffle is kept so that they do not spill.
+FEW_LISTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,27 +67,35 @@ def sync_children(
     after_id: int,
     skills: DimensionMerge | None = None,
     dedupe: bool = False,
+    repeated_jobs: KeySet | None = None,
 ) -> DataFrame:
     """A child table after a batch; new rows get ids above ``after_id``.
 
     The skill links also need ``skills``, the batch's merge into the skill dimension. With
-    ``dedupe``, only the first listing of each name counts.
+    ``dedupe``, only the first listing of each name counts. ``repeated_jobs``, if known, are all
+    that have several rows in the batch; the lists of the others then need no grouping.
     """
-    lists = _latest_lists(child, batch)
+    lists = _latest_lists(child, batch, repeated_jobs)
     if child is SKILL_LINKS:
-        listed = skills.look_up(lists)
+        listed = skills.look_up(lists).select("job_id", "position", *child.identity)
     else:
         listed = lists.selectExpr("job_id", f"posexplode({child.list_column}) AS (position, entry)")
         listed = listed.select("job_id", "position", "entry.*")
 
-    occurrence = F.row_number().over(Window.partitionBy("pairing").orderBy("position"))
+    both = listed.unionByName(_reusable_rows(child, stored, lists), allowMissingColumns=True)
+    both = in_lanes(both, "job_id")
+    if lists.count() > FEW_LISTS:
+        both = both.repartition(shuffle_width(stored.sparkSession), LANE)
+    # Listed and stored rows are shuffled together, once: all three windows lie within a lane.
+    equal = Window.partitionBy(LANE, "pairing", "is_listed").orderBy("position", child.id)
+    couple = Window.partitionBy(LANE, "pairing", "occurrence")
+    stored_row = F.when(~F.col("is_listed"), F.struct(child.id, *child.identity))
     synced = (
-        with_fresh_ids(listed, "fresh_id", after_id, "job_id", ["position"])
-        .withColumn("pairing", child.pairing_key())
-        .withColumn("occurrence", occurrence)
-        .where("occurrence = 1" if dedupe else "true")
-        .join(_reusable_rows(child, stored, lists), "pairing", "left")
-        .withColumn("paired", F.expr("get(reusable, occurrence - 1)"))
+        both.withColumn("fresh_id", fresh_id(after_id, "job_id", ["position"], counted="position"))
+        .withColumns({"pairing": child.pairing_key(), "is_listed": F.isnotnull("position")})
+        .withColumn("occurrence", F.row_number().over(equal))
+        .withColumn("paired", F.first(stored_row, ignorenulls=True).over(couple))
+        .where("is_listed AND occurrence = 1" if dedupe else "is_listed")
         .selectExpr(
             f"coalesce(paired.{child.id}, fresh_id) AS {child.id}",
             "job_id",
@@ -94,21 +107,20 @@ def sync_children(
     return synced.union(untouched.selectExpr(*synced.columns))
 
 
-def _latest_lists(child: ChildTable, batch: DataFrame) -> DataFrame:
+def _latest_lists(child: ChildTable, batch: DataFrame, repeated_jobs: KeySet | None) -> DataFrame:
     """Each job's last list, as a table, so that Spark can split a hot job when joining to it."""
-    return materialize(
-        child.stated(batch)
-        .groupBy("job_id")
-        .agg(F.max_by(child.list_column, "ingest_seq").alias(child.list_column))
-        .withColumn("list_size", F.size(child.list_column))
-    )
+    name, stated = child.list_column, child.stated(batch)
+    rivals, sole = repeated_jobs.sift(stated) if repeated_jobs else (stated, stated.limit(0))
+    latest = rivals.groupBy("job_id").agg(F.max_by(name, "ingest_seq").alias(name))
+    lists = latest.union(sole.select("job_id", name))
+    return materialize_compactly(lists.withColumn("list_size", F.size(name)))
 
 
 def _reusable_rows(child: ChildTable, stored: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per pairing key, the stored rows that a listing could pair with, lowest id first.
+    """The stored rows that a listing could pair with.
 
     A job may have any number of equal stored rows, but no more of them can pair than its list is
-    long. They are salted and thinned to that many before they are gathered.
+    long. They are salted and thinned to that many, lowest id first, before they are gathered.
     """
     salt = F.pmod(F.xxhash64(child.id), F.lit(shuffle_width(stored.sparkSession)))
     turn = F.row_number().over(Window.partitionBy("pairing", "salt").orderBy(child.id))
@@ -117,6 +129,5 @@ def _reusable_rows(child: ChildTable, stored: DataFrame, lists: DataFrame) -> Da
         .withColumns({"pairing": child.pairing_key(), "salt": salt})
         .withColumn("turn", turn)
         .where("turn <= list_size")
-        .groupBy("pairing")
-        .agg(F.sort_array(F.collect_list(F.struct(child.id, *child.identity))).alias("reusable"))
+        .select(child.id, "job_id", *child.identity)
     )

@@ -39,8 +39,10 @@ def fact_rows(postings: DataFrame, merges: Merges) -> DataFrame:
     return _with_attributes(resolved).selectExpr("ingest_seq", *FACT_COLUMNS)
 
 
-def merge_jobs(stored: DataFrame, postings: DataFrame, merges: Merges) -> DataFrame:
-    """The fact table after upserting conformed postings.
+def merge_jobs(
+    stored: DataFrame, postings: DataFrame, merges: Merges, analyses: DataFrame | None = None
+) -> DataFrame:
+    """The fact table after upserting conformed postings, scored by their ``analyses`` if given.
 
     A job's last posting overwrites all five foreign keys, even with null. Every other column takes
     its last non-null value and otherwise stays as stored. The ids are looked up on the narrow
@@ -51,6 +53,9 @@ def merge_jobs(stored: DataFrame, postings: DataFrame, merges: Merges) -> DataFr
         .groupBy("job_id")
         .agg(*(F.expr(f"max_by({name}, ingest_seq) AS {name}") for name in FOREIGN_KEYS))
     )
+    if analyses is not None:
+        scores = analyses.select("ingest_seq", "job_id", "sentiment_score").dropna()
+        postings = postings.unionByName(scores, allowMissingColumns=True)
     attributes = (
         _with_attributes(postings)
         .groupBy("job_id")

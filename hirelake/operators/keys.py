@@ -11,6 +11,7 @@ from hirelake.warehouse import Warehouse
 
 # A constant, so that the ids do not depend on the size of the cluster.
 ID_LANES = 65_536
+LANE = "_lane"
 
 
 def highest_ids(warehouse: Warehouse, tables: Iterable[str]) -> dict[str, int]:
@@ -32,12 +33,19 @@ def with_fresh_ids(
     Owners are hashed into lanes, and each lane counts in steps of the number of lanes. That leaves
     gaps, but needs neither a global sort nor a look at how many rows the other lanes hold.
     """
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(owner, *order)).cast("bigint")
-    return (
-        frame.withColumn("_lane", _lane(owner))
-        .withColumn(name, (turn - 1) * ID_LANES + F.col("_lane") + (after + 1))
-        .drop("_lane")
-    )
+    return in_lanes(frame, owner).withColumn(name, fresh_id(after, owner, order)).drop(LANE)
+
+
+def in_lanes(frame: DataFrame, owner: str) -> DataFrame:
+    """Add each owner's `LANE`. Windows that start with it share the shuffle of `fresh_id`."""
+    return frame.withColumn(LANE, _lane(owner))
+
+
+def fresh_id(after: int, owner: str, order: Sequence[str], counted: str = "*") -> Column:
+    """The id of `with_fresh_ids` for rows `in_lanes`; those with a null ``counted`` use none up."""
+    so_far = Window.partitionBy(LANE).orderBy(owner, *order)
+    turn = F.count(counted).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    return (turn - 1) * ID_LANES + F.col(LANE) + (after + 1)
 
 
 def id_spans(owners: DataFrame, owner: str, counts: Sequence[str]) -> dict[str, int]:

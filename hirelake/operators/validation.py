@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
@@ -18,6 +18,8 @@ from hirelake.operators.conform import (
 from hirelake.operators.replies import distinct_replies, is_unsound, parse_payloads
 
 REQUIRED = ("job_id", "company_name", "city", "country", "role_name", "portal_name")
+# What an analysis of its text adds to a posting.
+RESULTS = ("sentiment_score", "key_phrases", "entities")
 
 _NO_ANALYSIS = schemas.record(
     sentiment_score=schemas.SCORE,
@@ -51,6 +53,20 @@ def _with_analyses(feed: DataFrame, replies: DataFrame | None, mode: ScoreMode)
     return parse_payloads(feed.join(distinct_replies(analyses), "ingest_seq", "left"))
 
 
+def _storable_results(text_column: str, mode: ScoreMode) -> dict[str, Column]:
+    return {
+        "sentiment_score": stored_score(F.col("confidence_scores"), mode),
+        "key_phrases": F.when(F.col("analysed"), storable_key_phrases(text_column)),
+        "entities": F.when(F.col("analysed"), storable_entities()),
+    }
+
+
+def analyses_of(analysed: DataFrame, text_column: str, mode: ScoreMode) -> DataFrame:
+    """The `RESULTS` of analysed postings as `check_analysed` gives them, without their texts."""
+    results = analysed.withColumns(_storable_results(text_column, mode))
+    return results.select("ingest_seq", "job_id", *RESULTS)
+
+
 def check_analysed(
     analysed: DataFrame, text_column: str, mode: ScoreMode = ScoreMode.CONFIDENCE
 ) -> DataFrame:
@@ -59,11 +75,7 @@ def check_analysed(
     A phrase or mention that does not fit the warehouse is left out, and a posting whose text was
     not analysed says nothing about its job's phrases and entities.
     """
-    results = {
-        "sentiment_score": stored_score(F.col("confidence_scores"), mode),
-        "key_phrases": F.when(F.col("analysed"), storable_key_phrases(text_column)),
-        "entities": F.when(F.col("analysed"), storable_entities()),
-    }
+    results = _storable_results(text_column, mode)
     feed = as_feed(analysed.withColumns(results), keep=list(results))
     return _checked(_with_analyses(feed, None, mode))
 

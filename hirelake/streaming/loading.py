@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.enrichment.analysis import DESCRIPTION, Analysers, analyse
-from hirelake.operators.validation import check_analysed, check_postings, count_verdicts
+from hirelake.operators.validation import (
+    RESULTS,
+    accepted_postings,
+    analyses_of,
+    check_postings,
+    count_verdicts,
+)
 from hirelake.plans.load import STANDARD, LoadOptions, merge_batch
-from hirelake.runtime import materialize, union_all
+from hirelake.runtime import materialize_compactly, union_all
 from hirelake.sources.store import Draft, TableStore
 from hirelake.streaming.batches import apply_batches
 
@@ -32,13 +38,12 @@ def load_continuously(
     """
 
     def change(draft: Draft, batch: DataFrame) -> None:
-        if analysers is None:
-            checked = check_postings(batch, None, options.score_mode)
-        else:
-            analysed = materialize(analyse(materialize(batch), DESCRIPTION, analysers))
-            checked = check_analysed(analysed, DESCRIPTION, options.score_mode)
-        checked = materialize(checked)
-        merge_batch(draft, checked, options, analysed=analysers is not None)
+        checked = materialize_compactly(check_postings(batch, None, options.score_mode))
+        analyses = None
+        if analysers is not None:
+            analysed = analyse(accepted_postings(checked).drop(*RESULTS), DESCRIPTION, analysers)
+            analyses = materialize_compactly(analyses_of(analysed, DESCRIPTION, options.score_mode))
+        merge_batch(draft, checked, options, analysers is not None, analyses)
         log.info("version %d: %s", draft.version, count_verdicts(checked))
 
     return apply_batches(postings, store, "load", change, every)
