@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.calendar import month_start
+from hirelake.keysets import KeySet
 from hirelake.operators.validation import check_postings
 from hirelake.plans.load import STANDARD, LoadOptions, merge_batch
-from hirelake.runtime import materialize, scratch_space
+from hirelake.runtime import materialize, materialize_compactly, scratch_space
 from hirelake.sources.store import Draft, Snapshot, TableStore
 from hirelake.warehouse import Warehouse
 
@@ -52,7 +53,8 @@ def load_new_months(
             return finished
         jobs = Warehouse.at(snapshot).fact_job.count()
         checked = check_postings(pending, replies, options.score_mode)
-        staged = materialize(checked.withColumn("batch_month", _arrival_month()), ["batch_month"])
+        dated = checked.withColumn("batch_month", _arrival_month())
+        staged = materialize_compactly(dated, ["batch_month"])
         for batch in _batches(staged):
             draft = snapshot.draft()
             rows = staged.where(F.col("batch_month") == batch.batch_month)
@@ -70,13 +72,19 @@ def load_new_months(
 def pending_postings(snapshot: Snapshot, postings: DataFrame) -> DataFrame:
     """The postings that no batch has processed.
 
-    They are found on their arrival numbers alone, so that a few new ones among many old ones can be
-    fetched without shuffling any text.
+    They are found on their arrival numbers alone, and fetched through a sieve if they are many.
+    The few old ones that slip through it are sifted out in turn, so hardly any text is shuffled.
     """
     if PROCESSED not in snapshot:
         return postings
-    new = postings.select("ingest_seq").join(snapshot.read(PROCESSED), "ingest_seq", "left_anti")
-    return postings.join(materialize(new), "ingest_seq", "left_semi")
+
+    def numbers(rows: DataFrame, how: str) -> KeySet:
+        found = rows.select("ingest_seq").join(snapshot.read(PROCESSED), "ingest_seq", how)
+        return KeySet.of(materialize(found))
+
+    new = numbers(postings, "left_anti")
+    likely, _ = new.sift(postings)
+    return likely if new.sieve is None else numbers(likely, "left_semi").others(likely)
 
 
 def progress_by_month(snapshot: Snapshot) -> DataFrame:

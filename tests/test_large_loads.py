@@ -48,3 +48,12 @@ def test_a_streamed_batch_is_analysed_apart_from_its_long_texts(
     after = Warehouse.at(stocked.latest())
     assert bag(after.fact_job, "responsibilities") == {("old",): STORED - 1, ("new",): ARRIVING}
     assert bag(after.job_entity, "entity_name") == {("rust",): ARRIVING}
+
+
+def test_pending_postings_are_found_without_shuffling_their_texts(spark, store):
+    done = spark.range(0, STORED, 2).toDF("ingest_seq")
+    snapshot = store.new().commit({incremental.PROCESSED: done})
+    feed = postings_frame(spark, map(posting, range(STORED)))
+    pending = incremental.pending_postings(snapshot, feed)
+    assert support.shuffled_rows(pending, holding="job_description") < STORED / 20
+    assert bag(pending, "ingest_seq") == bag(zip(range(1, STORED, 2)))
