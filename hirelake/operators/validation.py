@@ -9,6 +9,7 @@ from hirelake import schemas
 from hirelake.functions.payloads import storable_entities, storable_key_phrases
 from hirelake.functions.postings import has_long_skill, skill_list
 from hirelake.functions.sentiment import ScoreMode, stored_score
+from hirelake.keysets import KeySet
 from hirelake.operators.conform import (
     as_feed,
     fit_to_warehouse,
@@ -16,11 +17,13 @@ from hirelake.operators.conform import (
     has_unreadable_value,
 )
 from hirelake.operators.replies import distinct_replies, is_unsound, parse_payloads
+from hirelake.runtime import materialize_compactly
 
 REQUIRED = ("job_id", "company_name", "city", "country", "role_name", "portal_name")
 # What an analysis of its text adds to a posting.
 RESULTS = ("sentiment_score", "key_phrases", "entities")
 
+_PAYLOADS = ("key_phrases_json", "entities_json")
 _NO_ANALYSIS = schemas.record(
     sentiment_score=schemas.SCORE,
     key_phrases_json=schemas.TEXT,
@@ -92,6 +95,30 @@ def check_postings(
     return _checked(_with_analyses(as_feed(source), replies, mode))
 
 
+def check_apart(
+    feed: DataFrame, replies: DataFrame, mode: ScoreMode = ScoreMode.CONFIDENCE
+) -> tuple[DataFrame, DataFrame]:
+    """`check_postings` as two stored tables: the postings, and the accepted ones' `RESULTS`.
+
+    Replies are joined to arrival numbers alone. Only a posting with an unsound reply meets it with
+    all its columns, on its way to the quarantine. The feed is read more than once.
+    """
+    feed, unsound = as_feed(feed), is_unsound("key_phrases") | is_unsound("entities")
+    arrivals = check_postings(feed).select("ingest_seq", "job_id", "accepted")
+    payloads = (F.when(unsound, F.col(name)).alias(name) for name in _PAYLOADS)
+    replied = materialize_compactly(
+        _with_analyses(arrivals, replies, mode).select(
+            *arrivals.columns, *RESULTS, *payloads, unsound.alias("unsound")
+        )
+    )
+    spoilt = replied.where("unsound").select("ingest_seq", *_NO_ANALYSIS.names)
+    suspects, rest = KeySet.of(spoilt.select("ingest_seq")).sift(feed)
+    suspects = suspects.join(spoilt.dropDuplicates(["ingest_seq"]), "ingest_seq", "left")
+    checked = _checked(_with_analyses(rest, None, mode).unionByName(suspects))
+    analyses = replied.where("accepted AND NOT unsound").select("ingest_seq", "job_id", *RESULTS)
+    return materialize_compactly(checked), analyses
+
+
 def _checked(postings: DataFrame) -> DataFrame:
     faults = {f"missing_{name}": F.isnull(name) for name in REQUIRED} | {
         "bad_coordinate": has_bad_coordinate(),

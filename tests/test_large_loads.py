@@ -57,3 +57,20 @@ def test_pending_postings_are_found_without_shuffling_their_texts(spark, store):
     pending = incremental.pending_postings(snapshot, feed)
     assert support.shuffled_rows(pending, holding="job_description") < STORED / 20
     assert bag(pending, "ingest_seq") == bag(zip(range(1, STORED, 2)))
+
+
+def test_only_postings_with_unsound_replies_are_joined_to_them_whole(
+    spark, stocked, arriving, monkeypatch
+):
+    scores = {"positive": 0.75, "neutral": 0.25, "negative": 0.0}
+    replies = [support.reply(at, ["rust"], confidence_scores=scores) for at in range(1, ARRIVING)]
+    # A made-up broken payload, delivered twice.
+    replies += [support.reply(0, key_phrases_json="[{")] * 2
+    shuffled = watch_writes(monkeypatch, holding="responsibilities")
+    report = load(stocked.latest(), arriving, support.replies_frame(spark, replies))
+    assert sum(shuffled) < ARRIVING
+    assert (report.loaded, report.rejected, report.key_phrases) == (ARRIVING - 1, 1, ARRIVING - 1)
+    refused = bag(stocked.latest().read(QUARANTINE), "key_phrases_json", "reasons")
+    assert refused == bag([("[{", ["bad_key_phrases"])])
+    labels = bag(stocked.latest().read("fact_job"), "sentiment_label")
+    assert labels == {(None,): STORED, ("Positive",): ARRIVING - 1}
