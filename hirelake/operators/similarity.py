@@ -21,7 +21,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.values import long_array
+from hirelake.functions.values import long_array, once
+from hirelake.keysets import KeySet
 from hirelake.operators.baskets import job_skill_sets
 from hirelake.operators.ordering import first_rows_per_group
 from hirelake.runtime import materialize, shuffle_width
@@ -49,7 +50,7 @@ def nearest_jobs(links: DataFrame, limit: int = 5, threshold: float = 0.6) -> Da
     proposed = _short_pairs(sets.where(size <= LONGEST_SHORT_SET), limit, least).unionByName(
         _long_pairs(long_enough, limit, least)
     )
-    first = materialize(_scored(proposed, sets, least))
+    first = materialize(_nearest_sets(proposed, limit))
     last_offers = _best_offers(sets, first, limit).where(F.col("turn") == limit + 1)
     bars = last_offers.selectExpr("set_id", "-distance AS bar")
     better = _better_pairs(_rare_skills(long_enough, bars, least), limit)
@@ -109,22 +110,30 @@ def _subset_masks(size: int, least: Fraction) -> list[int]:
     ]
 
 
-def _scored(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The similar enough ones among pairs of ``set_id`` and ``other_id``, each once."""
-    others = sets.selectExpr("set_id AS other_id", "skills AS other_skills", "size AS other_size")
-    shared = F.size(F.array_intersect("skills", "other_skills"))
-    return (
+def _nearest_sets(pairs: DataFrame, limit: int) -> DataFrame:
+    """Each set's ``limit`` best proposals. They hold its best jobs, as a set's id is its lowest."""
+    distinct = (
         pairs.where("set_id != other_id")
-        .distinct()
-        .join(others, "other_id")
-        .join(sets, "set_id")
-        .where(_reaches(shared, least))
-        .select("set_id", "other_id", _similarity(shared).alias("similarity"))
+        .repartition(shuffle_width(pairs.sparkSession), "set_id")
+        .groupBy("set_id", "other_id")
+        .agg(F.max("similarity").alias("similarity"))
     )
+    order = [F.desc("similarity"), "other_id"]
+    return first_rows_per_group(distinct, ["set_id"], order, limit, "turn").drop("turn")
+
+
+def _scored(pairs: DataFrame, shared: Column, least: Fraction) -> DataFrame:
+    """The pairs that are similar enough by the number of their ``shared`` skills."""
+    similar = pairs.where(_reaches(shared, least))
+    return similar.select("set_id", "other_id", _similarity(shared).alias("similarity"))
 
 
 def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
-    """Pairs of short sets that include every set's ``limit`` best."""
+    """Pairs of short sets that include every set's ``limit`` best, scored by where they meet.
+
+    A best partner leads the subset of all that the two share, so its highest score is exact. Only
+    a set that all those leaders beat can be scored too low.
+    """
     masks = F.array(*(long_array(_subset_masks(n, least)) for n in range(LONGEST_SHORT_SET + 1)))
     dealt_out = sets.repartition(shuffle_width(sets.sparkSession), "set_id")
     holders = dealt_out.withColumn("mask", F.explode(F.get(masks, "size"))).selectExpr(
@@ -137,35 +146,47 @@ def _short_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
         .where("size(leaders) > 1")
     )
     proposals = holders.join(shared_subsets, "subset").selectExpr("*", "inline(leaders)")
-    return proposals.where(_reaches(F.size("subset"), least)).select("set_id", "other_id")
+    return _scored(proposals, F.size("subset"), least)
 
 
 def _long_pairs(sets: DataFrame, limit: int, least: Fraction) -> DataFrame:
-    """Pairs with a long set, between the members and the leaders of each band's buckets."""
-    skills = sets.repartition(shuffle_width(sets.sparkSession), "set_id").select(
-        "set_id", "size", F.explode("skills").alias("skill_id")
-    )
-    banded = skills.select("*", F.posexplode(long_array(BAND_WIDTHS)).alias("band", "width"))
-    minima = (
-        F.min(F.when(F.col("width") > row, F.xxhash64("skill_id", "band", F.lit(row))))
-        for row in range(max(BAND_WIDTHS))
-    )
-    members = banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    members = materialize(members.withColumn("is_long", F.col("size") > LONGEST_SHORT_SET))
+    """Scored pairs with a long set, between the members and the leaders of each band's buckets.
+
+    Short sets go only to buckets that may hold a long one. Pairs are scored in the bucket, so the
+    many that are not similar are never shuffled.
+    """
+
+    def least_hash(row: int) -> Column:
+        hashes = F.transform("skills", lambda skill: F.xxhash64(skill, "band", F.lit(row)))
+        return F.when(F.col("width") > row, F.array_min(hashes))
+
+    def banded(some: DataFrame) -> DataFrame:
+        bucket = F.xxhash64(*map(least_hash, range(max(BAND_WIDTHS))))
+        return (
+            some.repartition(shuffle_width(some.sparkSession), "set_id")
+            .select("*", F.posexplode(long_array(BAND_WIDTHS)).alias("band", "width"))
+            .select("set_id", "size", "skills", once(bucket).alias("bucket"))
+        )
+
+    is_long = F.col("size") > LONGEST_SHORT_SET
+    long_members = materialize(banded(sets.where(is_long)))
+    short_members, _ = KeySet.of(long_members.select("bucket")).sift(banded(sets.where(~is_long)))
+    members = long_members.unionByName(materialize(short_members)).withColumn("is_long", is_long)
     lot = [F.xxhash64("bucket", "set_id")]
+    leader = F.expr("struct(set_id AS other_id, size AS other_size, skills AS other_skills)")
     shared_buckets = materialize(
         first_rows_per_group(members, ["bucket", "is_long"], lot, limit + 1, "turn")
         .groupBy("bucket")
-        .agg(F.expr("collect_list(struct(set_id AS other_id, size AS other_size)) AS leaders"))
+        .agg(F.collect_list(leader).alias("leaders"))
         .where(f"size(leaders) > 1 AND array_max(leaders.other_size) > {LONGEST_SHORT_SET}")
     )
-    return (
+    proposals = (
         members.join(shared_buckets, "bucket")
         .selectExpr("*", "inline(leaders)")
         .where(F.greatest("size", "other_size") > LONGEST_SHORT_SET)
         .where(_reaches(F.least("size", "other_size"), least))
-        .select("set_id", "other_id")
     )
+    return _scored(proposals, F.size(F.array_intersect("skills", "other_skills")), least)
 
 
 def _rare_skills(sets: DataFrame, bars: DataFrame, least: Fraction) -> DataFrame:
