@@ -15,7 +15,13 @@ from hirelake.operators.validation import (
     count_verdicts,
 )
 from hirelake.plans.load import STANDARD, LoadOptions, merge_batch
-from hirelake.runtime import materialize_compactly, union_all
+from hirelake.runtime import (
+    COMPACT_CODEC,
+    materialize_compactly,
+    scratch_path,
+    union_all,
+    write_table,
+)
 from hirelake.sources.store import Draft, TableStore
 from hirelake.streaming.batches import apply_batches
 
@@ -38,8 +44,7 @@ def load_continuously(
     """
 
     def change(draft: Draft, batch: DataFrame) -> None:
-        checked = materialize_compactly(check_postings(batch, None, options.score_mode))
-        analyses = None
+        checked, analyses = _staged(check_postings(batch, None, options.score_mode), store), None
         if analysers is not None:
             analysed = analyse(accepted_postings(checked).drop(*RESULTS), DESCRIPTION, analysers)
             analyses = materialize_compactly(analyses_of(analysed, DESCRIPTION, options.score_mode))
@@ -49,6 +54,13 @@ def load_continuously(
     return apply_batches(postings, store, "load", change, every)
 
 
+def _staged(batch: DataFrame, store: TableStore) -> DataFrame:
+    """A batch as a table of the store's session: a stream's shuffles are sized for its state."""
+    path = scratch_path(store.spark)
+    written = write_table(batch, path, codec=COMPACT_CODEC)
+    return store.spark.read.schema(written.schema).parquet(path)
+
+
 def pass_on_unseen_jobs(
     postings: DataFrame, known_jobs: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:

@@ -74,3 +74,17 @@ def test_only_postings_with_unsound_replies_are_joined_to_them_whole(
     assert refused == bag([("[{", ["bad_key_phrases"])])
     labels = bag(stocked.latest().read("fact_job"), "sentiment_label")
     assert labels == {(None,): STORED, ("Positive",): ARRIVING - 1}
+
+
+def test_a_streamed_batch_is_merged_at_the_width_of_the_session(
+    spark, store, arriving, tmp_path, monkeypatch
+):
+    def note_width(draft, checked, *options):
+        widths.append(checked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    widths = []
+    monkeypatch.setattr(loading, "merge_batch", note_width)
+    arriving.write.parquet(str(tmp_path / "inbox"))
+    feed = read_feed(spark, str(tmp_path / "inbox"), partitions=1)
+    loading.load_continuously(feed, store).awaitTermination()
+    assert widths == [spark.conf.get("spark.sql.shuffle.partitions")]
