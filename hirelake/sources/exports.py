@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.operators.ordering import number_rows
-from hirelake.runtime import materialize
+from hirelake.runtime import materialize_compactly
 from hirelake.sources import filesystem
 from hirelake.sources.files import CSV_DIALECT, read_landing_files
 
@@ -52,7 +52,8 @@ def _read_csv(spark: SparkSession, path: str) -> Source:
     columns = schemas.record(**dict.fromkeys(headings, schemas.TEXT))
     # One task reads a file from start to end, so these numbers rise with the position in it.
     records = read_landing_files(spark, path, "csv", columns).drop("file_format")
-    records = materialize(records.withColumn("file_position", F.monotonically_increasing_id()))
+    placed = records.withColumn("file_position", F.monotonically_increasing_id())
+    records = materialize_compactly(placed)
     postings = _in_file_order(records.where("raw_text IS NULL").drop("raw_text"))
     return Source(postings, records.where("raw_text IS NOT NULL").select("file_name", "raw_text"))
 

@@ -88,3 +88,9 @@ def test_a_streamed_batch_is_merged_at_the_width_of_the_session(
     feed = read_feed(spark, str(tmp_path / "inbox"), partitions=1)
     loading.load_continuously(feed, store).awaitTermination()
     assert widths == [spark.conf.get("spark.sql.shuffle.partitions")]
+
+
+def test_parsed_csv_records_are_kept_compactly(spark, tmp_path):
+    (tmp_path / "jobs.csv").write_text("Job Id,Company\n1,Acme\n")
+    (file,) = read_source(spark, str(tmp_path / "jobs.csv")).damaged.inputFiles()
+    assert file.endswith(".zstd.parquet")
