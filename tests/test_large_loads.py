@@ -94,3 +94,10 @@ def test_parsed_csv_records_are_kept_compactly(spark, tmp_path):
     (tmp_path / "jobs.csv").write_text("Job Id,Company\n1,Acme\n")
     (file,) = read_source(spark, str(tmp_path / "jobs.csv")).damaged.inputFiles()
     assert file.endswith(".zstd.parquet")
+
+
+def test_a_first_load_does_not_shuffle_finished_rows_again(store, arriving, monkeypatch):
+    shuffled = watch_writes(monkeypatch, holding="bucket")
+    report = load(store.new(), arriving)
+    assert (report.jobs, report.skill_links) == (ARRIVING, 2 * ARRIVING)
+    assert sum(shuffled) == store.latest().read("dim_company").count() == 1
