@@ -21,6 +21,7 @@ from hirelake.llm.batches import (
     map_texts,
     owners,
     ranges,
+    release_memory,
 )
 from hirelake.llm.corpus import id_of, text_of
 
@@ -54,6 +55,7 @@ def token_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(rows: pa.RecordBatch) -> dict:
+        release_memory()
         ids, bounds = _encoder(shared.value).encode(rows["text"])
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
         counts = -(-sizes // capacity)
@@ -110,6 +112,8 @@ class WordEncoder:
 
         known = len(self._words)
         coded = pa.concat_arrays([self._words, as_blobs(content, word_bounds)]).dictionary_encode()
+        # The hash table of all words was the largest thing held, and later steps cannot reuse it.
+        release_memory()
         self._ids = pa.concat_arrays([self._ids, self._ask(coded.dictionary[known:])])
         self._words, codes = coded.dictionary, coded.indices[known:]
         encoded = self._ids.take(codes)
