@@ -18,7 +18,13 @@ from hirelake.learning.segments import assign_segments, describe_segments
 from hirelake.learning.sentiment import SentimentModel
 from hirelake.learning.spans import SpanTagger, span_accuracy
 from hirelake.operators.replies import parse_payloads
-from hirelake.runtime import log_reports, materialize, output_folder, write_table
+from hirelake.runtime import (
+    log_reports,
+    materialize,
+    materialize_compactly,
+    output_folder,
+    write_table,
+)
 from hirelake.sources.tables import read_table
 from hirelake.warehouse import Warehouse
 
@@ -77,7 +83,9 @@ def _learn_spans(
     target = output_folder(spark, kind, target)
     texts = parse_payloads(_texts(spark, data_dir, f"{kind}_json", held_out_from), kind)
     spans = f"array_distinct(transform({kind}, element -> {_SPANS[kind]})) AS spans"
-    texts = materialize(texts.selectExpr("ingest_seq", "text", "held_out", spans))
+    # An earlier posting without a sound reply is neither learned from nor tagged.
+    used = texts.where(f"held_out OR {kind} IS NOT NULL")
+    texts = materialize_compactly(used.selectExpr("ingest_seq", "text", "held_out", spans))
     examples = texts.where("spans IS NOT NULL")
     tagger = SpanTagger.train(examples.where("NOT held_out"), f"{target}/model")
     found = materialize(tagger.find(texts.where("held_out")))

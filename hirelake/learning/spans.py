@@ -166,7 +166,8 @@ class SpanTagger:
         """The most reliable rule of each token, leaving out tokens that are surely in no span.
 
         The common rules are tried where the text lies. A context is sent to the rare rules only if
-        it has no common one and a rare one could still win, so the outcome is that of all rules.
+        it has no common one and a rare one could still win, and only a rare rule that does win is
+        sent back, so the outcome is that of all rules.
         """
         common, rare, rare_at_best = self._by_support()
         contexts = {f"context_{kind}": sql for kind, sql in enumerate(_contexts())}
@@ -187,11 +188,14 @@ class SpanTagger:
         tokens = materialize(
             tokens.selectExpr(*offer, untried).where("rule.tag != 'O' OR untried IS NOT NULL")
         )
-        asking = tokens.drop("rule").withColumn("context", F.explode("untried"))
+        to_beat = "coalesce(rule.reliability, 0) AS to_beat"
+        asking = tokens.selectExpr("*", to_beat, "explode(untried) AS context").drop("rule")
+        # Of two equally reliable rules, the rarer has the higher confidence, so it wins a tie.
+        winning = asking.join(rare, "context").where("rule.reliability >= to_beat")
         return (
-            tokens.where("rule IS NOT NULL")
+            tokens.where("rule.tag != 'O'")
             .select(offer)
-            .union(asking.join(rare, "context").select(offer))
+            .union(winning.select(offer))
             .repartition(shuffle_width(texts.sparkSession), "ingest_seq")
             .groupBy("ingest_seq", "pos", "token")
             .agg(F.max("rule").alias("best"))

@@ -1,9 +1,16 @@
 """A tagger finds the same phrases however its rules are split between broadcast and shuffle."""
 
 import random
+from datetime import datetime
+
+from pyspark.sql import DataFrameWriter
 
 from hirelake.learning import spans
-from tests.support import bag, frame
+from hirelake.learning.queries import learn_key_phrases
+from tests.support import bag, frame, posting, reply, shuffled_rows, write_data_folder
+
+EXAMPLES = "text string, spans array<struct<name:string,kind:string>>"
+GO = [("go", "")]
 
 
 def test_phrases_do_not_depend_on_how_many_rules_are_broadcast(spark, tmp_path, monkeypatch):
@@ -19,3 +26,41 @@ def test_phrases_do_not_depend_on_how_many_rules_are_broadcast(spark, tmp_path,
         monkeypatch.setattr(spans, "BROADCAST_RULES", room)
         found.append(bag(tagger.find(examples)))
     assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_rare_rules_that_lose_are_not_sent_back(spark, tmp_path, monkeypatch, as_if_large):
+    rows = [("go", GO)] * 30 + [("go", [])] * 10 + [("# 7", [])] * 10 + [("go on", GO)] * 2
+    tagger = spans.SpanTagger.train(frame(spark, EXAMPLES, rows), str(tmp_path / "tagger"))
+    monkeypatch.setattr(spans, "BROADCAST_RULES", len(spans.CONTEXTS))
+    found = tagger.find(frame(spark, "ingest_seq bigint, text string", [(1, "go on")]))
+    # All contexts of "on" are rare. Seven of "go" are, and its common rule beats them all.
+    asked, sent_back = 12 + 7, 12 + 1
+    assert shuffled_rows(found, holding="token") == asked + sent_back
+    assert bag(found, "name") == {("go",): 1}
+
+
+def test_a_rare_rule_wins_over_an_equally_reliable_common_one(spark, tmp_path, monkeypatch):
+    rows = [("go", [])] * 6 + [("go", GO)] * 2 + [("go on", GO)] * 2
+    tagger = spans.SpanTagger.train(frame(spark, EXAMPLES, rows), str(tmp_path / "tagger"))
+    for room in (len(spans.CONTEXTS), 10**6):
+        monkeypatch.setattr(spans, "BROADCAST_RULES", room)
+        found = tagger.find(frame(spark, "ingest_seq bigint, text string", [(1, "go on")]))
+        assert bag(found, "name", "confidence") == bag([("go", 1.0)])
+
+
+def test_only_texts_that_are_learned_from_or_tagged_are_stored(spark, tmp_path, monkeypatch):
+    def note_texts(writer, *args, **options):
+        if "text" in writer._df.columns:
+            stored.append(bag(writer._df, "ingest_seq"))
+        write(writer, *args, **options)
+
+    postings = [
+        posting(at, job_description="Rust", received_at=datetime(2024, month, 1))
+        for at, month in enumerate((1, 2, 3, 6))
+    ]
+    replies = [reply(at, ["rust"]) for at in (0, 1)]
+    folder = write_data_folder(tmp_path / "data", raw_postings=postings, text_analyses=replies)
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_texts)
+    assert bag(learn_key_phrases(spark, folder), "ingest_seq", "phrase") == {(3, "rust"): 1}
+    assert stored == [bag([(0,), (1,), (3,)])]
