@@ -92,7 +92,8 @@ class JobChanges:
         stored, after_id = self.stored(child.table), self.after_ids[child.table]
         is_apart = self._analyses is not None and child.list_column in self._analyses.columns
         batch = self._analyses if is_apart else self._batch
-        rows = sync_children(child, stored, batch, after_id, skills, dedupe, self._repeated)
+        is_new = child.table not in self._draft
+        rows = sync_children(child, stored, batch, after_id, skills, dedupe, self._repeated, is_new)
         save_rows(self._draft, child.table, rows, self._jobs)
 
     def _reserve_ids(self, jobs: DataFrame, tables: list[str]) -> dict[str, int]:

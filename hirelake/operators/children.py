@@ -68,12 +68,14 @@ def sync_children(
     skills: DimensionMerge | None = None,
     dedupe: bool = False,
     repeated_jobs: KeySet | None = None,
+    is_new: bool = False,
 ) -> DataFrame:
     """A child table after a batch; new rows get ids above ``after_id``.
 
     The skill links also need ``skills``, the batch's merge into the skill dimension. With
     ``dedupe``, only the first listing of each name counts. ``repeated_jobs``, if known, are all
-    that have several rows in the batch; the lists of the others then need no grouping.
+    that have several rows in the batch; the lists of the others then need no grouping. A table that
+    ``is_new`` has no stored rows, so its listings need no pairing.
     """
     lists = _latest_lists(child, batch, repeated_jobs)
     if child is SKILL_LINKS:
@@ -86,13 +88,16 @@ def sync_children(
     both = in_lanes(both, "job_id")
     if lists.count() > FEW_LISTS:
         both = both.repartition(shuffle_width(stored.sparkSession), LANE)
+    both = both.withColumn("fresh_id", fresh_id(after_id, "job_id", ["position"], "position"))
+    if is_new and not dedupe:
+        columns = ("job_id", *child.identity, *child.overwritten)
+        return both.selectExpr(f"fresh_id AS {child.id}", *columns)
     # Listed and stored rows are shuffled together, once: all three windows lie within a lane.
     equal = Window.partitionBy(LANE, "pairing", "is_listed").orderBy("position", child.id)
     couple = Window.partitionBy(LANE, "pairing", "occurrence")
     stored_row = F.when(~F.col("is_listed"), F.struct(child.id, *child.identity))
     synced = (
-        both.withColumn("fresh_id", fresh_id(after_id, "job_id", ["position"], counted="position"))
-        .withColumns({"pairing": child.pairing_key(), "is_listed": F.isnotnull("position")})
+        both.withColumns({"pairing": child.pairing_key(), "is_listed": F.isnotnull("position")})
         .withColumn("occurrence", F.row_number().over(equal))
         .withColumn("paired", F.first(stored_row, ignorenulls=True).over(couple))
         .where("is_listed AND occurrence = 1" if dedupe else "is_listed")

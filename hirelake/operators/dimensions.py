@@ -215,10 +215,9 @@ def _mentioned_names(
         attributes = [name for name in dimension.attributes if name not in derived]
         keyed = [dimension.key().alias("match_key"), F.lit(dimension.table).alias("dimension")]
         stored = warehouse[dimension.table].withColumnRenamed(dimension.id, "stored_id")
-        mentions = dimension.mentions(postings)
         sightings += [
             stored.select(*keyed, *dimension.names, "stored_id"),
-            mentions.select(*keyed, *dimension.names, *attributes, "ingest_seq", "position"),
+            _distinct_mentions(dimension, postings, attributes).select(*keyed, "*"),
         ]
         names += dimension.names
         brought += attributes
@@ -229,11 +228,31 @@ def _mentioned_names(
         .groupBy("match_key", "dimension")
         .agg(
             F.min(precedence).alias("owner"),
-            F.expr("count(ingest_seq, match_key) AS mentions"),
-            *(last_non_null(name, "ingest_seq").alias(name) for name in brought),
+            F.expr("sum(IF(match_key IS NULL, 0, mentions)) AS mentions"),
+            *(last_non_null(name, "last_seq").alias(name) for name in brought),
         )
         .where("mentions > 0")
         .selectExpr("match_key", "dimension", "mentions", "owner.*", *brought)
         .withColumn("created_by", F.when(F.isnull("stored_id"), F.struct("ingest_seq", "position")))
         .drop("ingest_seq", "position")
     )
+
+
+def _distinct_mentions(
+    dimension: Dimension, postings: DataFrame, attributes: Sequence[str]
+) -> DataFrame:
+    """Identical mentions as one row, with their number and their first and last arrival.
+
+    Spark can count and compare numbers in a hash table, whereas choosing among texts makes it sort
+    the rows. So the repeats are folded before any spelling or attribute is chosen.
+    """
+    return (
+        dimension.mentions(postings)
+        .groupBy(*dimension.names, *attributes, "position")
+        .agg(
+            F.count("ingest_seq").alias("mentions"),
+            # A null sorts before every arrival number.
+            F.expr("IF(bool_or(ingest_seq IS NULL), NULL, min(ingest_seq)) AS ingest_seq"),
+            F.max("ingest_seq").alias("last_seq"),
+        )
+    )
